@@ -3,6 +3,7 @@
 import sys
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from reelstats.functions import as_column
 
@@ -23,6 +24,11 @@ def is_on_scale(rating: Column | str) -> Column:
     return as_column(rating).isin(*STAR_SCALE)
 
 
+def clamp_to_scale(rating: Column | str) -> Column:
+    """A finite rating, moved to the nearer end of the scale if it lies beyond."""
+    return F.greatest(F.lit(LOWEST_RATING), F.least(F.lit(HIGHEST_RATING), rating))
+
+
 def is_like(rating: Column | str) -> Column:
     """Whether a finite rating says that the user liked the movie."""
     return as_column(rating) >= LIKE_FROM

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from reelstats.functions import UNKNOWN, all_of, all_present
 
@@ -25,16 +26,17 @@ def last_per_key(rows: DataFrame, key: str | Sequence[str], order: str = "line_n
 def lookup(
     facts: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Equi-join ``facts``, in which one key may be hot, to ``table``. The first key is an integer.
+    """Equi-join ``facts``, in which one key may be hot, to ``table``.
 
     Adaptive execution splits an oversized join partition only if both sides are shuffled directly
     below the join and nothing above it reuses that partitioning. An aggregate on the same key,
-    such as `last_per_key`, breaks this silently. Joining on the key's complement matches the same
+    such as `last_per_key`, breaks this silently. Joining on the key's mirror image matches the same
     rows, but gives the join shuffles of its own, so a hot key is always spread over many tasks.
     """
     first, *others = keys = _as_list(key)
     renamed = {name: f"_lookup_{name}" for name in keys}
-    matches = [F.bitwise_not(first) == F.bitwise_not(renamed[first])]
+    mirror = F.reverse if isinstance(table.schema[first].dataType, StringType) else F.bitwise_not
+    matches = [mirror(first) == mirror(renamed[first])]
     matches += [F.col(name) == F.col(renamed[name]) for name in others]
     joined = facts.join(table.withColumnsRenamed(renamed), all_of(matches), how)
     return joined.drop(*renamed.values())

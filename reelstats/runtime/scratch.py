@@ -9,7 +9,7 @@ import tempfile
 import uuid
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from reelstats.runtime import files
 
@@ -43,7 +43,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 def measure(rows: DataFrame, label: str, **metrics: Column) -> Measured:
-    """Like `materialize`, and also evaluate whole-table aggregates during the write."""
+    """Like `materialize`, and also return the named aggregates over the whole table."""
     return _write(rows, files.child(new_folder(rows.sparkSession, label), "rows"), metrics)
 
 
@@ -66,9 +66,11 @@ class LoopState:
 
 
 def _write(rows: DataFrame, path: str, metrics: dict[str, Column]) -> Measured:
-    observation = Observation()
-    if metrics:
-        rows = rows.observe(observation, *(value.alias(name) for name, value in metrics.items()))
     rows.write.parquet(path)
     table = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return table, observation.get if metrics else {}
+    if not metrics:
+        return table, {}
+    # An Observation would save this scan of a few columns, but in Spark 4.1 it leaves the session
+    # unserializable, which breaks every MLlib model that keeps a training summary.
+    totals = table.agg(*(value.alias(name) for name, value in metrics.items()))
+    return table, totals.first().asDict()
