@@ -9,17 +9,33 @@ from reelstats.functions import as_column
 
 EMPTY_CELL = "N/A"
 
-
-def two_decimals(value: Column | str) -> Column:
+# From 2^46 on, a double needs fewer digits to name it than a report prints, and Spark pads those
+# with zeros. Such a value is halved until it fits an integer, whose digits are then doubled back.
+_HALVINGS = "greatest(ceil(log2(abs({x}))) - 60, 0)"
+_ALL_DIGITS = f"""
+    concat(
+        if({{x}} < 0, '-', ''),
+        trim(LEADING '0' FROM array_join(aggregate(
+            array_repeat(2, int({_HALVINGS})),
+            CAST(split(lpad(floor(abs({{x}}) / pow(2, {_HALVINGS})), 309, '0'), '') AS array<int>),
+            (digits, two) -> transform(digits, (d, i) -> d * two % 10 + if(get(digits, i + 1) > 4, 1, 0))
+        ), '')),
+        right(format_number(abs({{x}}) % 1, '0.00'), 3)
+    )
+"""
+
+
+def two_decimals(name: str) -> Column:
     """A double's exact value to two decimals, ties to even: 4.125 prints as ``4.12``.
 
     ``round``, ``bround`` and ``%.2f`` start from the shortest decimal that names the double, which
     changes the last digit of some means. ``format_number`` with a pattern does not.
     """
-    return F.call_function("format_number", value, F.lit("0.00"))
+    is_huge = f"abs({name}) >= pow(2, 46) AND abs({name}) < double('inf')"
+    return F.expr(f"if({is_huge}, {_ALL_DIGITS.format(x=name)}, format_number({name}, '0.00'))")
 
 
-def mean_cell(mean: Column | str, count: Column | str) -> Column:
+def mean_cell(mean: str, count: Column | str) -> Column:
     """``3.50(12)``, or ``N/A`` where there is no mean."""
     cell = F.concat(two_decimals(mean), F.lit("("), as_column(count).cast("string"), F.lit(")"))
     return F.coalesce(cell, F.lit(EMPTY_CELL))

@@ -1,16 +1,30 @@
-"""Arithmetic on arrays of doubles."""
+"""Arithmetic on short arrays of doubles.
 
+The sums are spelled out, because Spark compiles those but interprets functions that take a lambda.
+"""
+
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def dot(a: Column | str, b: Column | str) -> Column:
-    """The dot product; null if either vector is."""
-    products = F.zip_with(a, b, lambda x, y: x * y)
-    return F.aggregate(products, F.lit(0.0), lambda total, value: total + value)
+def dot(a: str, b: str, dimensions: int) -> Column:
+    """The dot product of two columns; null if either is."""
+    return F.expr(_dot(a, b, dimensions))
 
 
-def unit_length(vector: Column | str) -> Column:
+def unit_length(vector: str, dimensions: int) -> Column:
     """The vector scaled to length 1. A zero vector stays as it is."""
-    lengths = F.array_repeat(F.sqrt(dot(vector, vector)), F.size(vector))
-    return F.zip_with(vector, lengths, lambda value, length: F.zeroifnull(F.try_divide(value, length)))
+    length = f"sqrt({_dot(vector, vector, dimensions)})"
+    scaled = (f"nvl(try_divide({vector}[{n}], {length}), 0)" for n in range(dimensions))
+    return F.expr(f"array({', '.join(scaled)})")
+
+
+def projected(vector: str, matrix: np.ndarray) -> Column:
+    """The vector's dot product with each row of a constant matrix."""
+    rows = f"from_json('{matrix.tolist()}', 'array<array<double>>')"
+    return F.expr(f"transform({rows}, axis -> {_dot(vector, 'axis', matrix.shape[1])})")
+
+
+def _dot(a: str, b: str, dimensions: int) -> str:
+    return " + ".join(f"{a}[{n}] * {b}[{n}]" for n in range(dimensions))

@@ -1,22 +1,21 @@
 """Taste vectors for users and movies, by alternating least squares."""
 
 import math
+from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.operators.kernels import solve_each
 from reelstats.operators.lookups import lookup
 from reelstats.operators.ordering import with_rank
 from reelstats.operators.totals import PAIR, aggregate
 from reelstats.runtime.scratch import materialize, measure
 from reelstats.runtime.session import run_concurrently
 
-DIMENSIONS = 8
-PASSES = 6
-# ALS holds all votes of one id in one task, so an id with more than this is split up.
-MAX_VOTES_PER_ID = 1_000_000
 _VOTES_PER_BLOCK = 10_000_000
 
 
@@ -27,65 +26,102 @@ class Factors(NamedTuple):
     movies: DataFrame
 
 
-def factorize(
-    values: DataFrame,
-    implicit: bool,
-    regularization: float,
-    seed: int = 0,
-    max_votes_per_id: int = MAX_VOTES_PER_ID,
-) -> Factors:
-    """Fit vectors to ``user_id, movie_id, value``, which has one row per pair.
+@dataclass(frozen=True)
+class Factorizer:
+    """MLlib's ALS for 64-bit ids of any popularity.
+
+    ALS takes 32-bit ids and holds all votes of an id in one task. So every id gets a numbered slot,
+    and one with more than ``max_votes_per_id`` gets several that share its votes. Afterwards such
+    an id's vector is solved from sums over all its votes, which are computed in parallel.
 
     With ``implicit``, a value is the confidence that the user cares for the movie, and absent pairs
     count as weak evidence that they don't.
-
-    ALS takes 32-bit ids, so every id gets one or more numbered slots. A hot id's votes are spread
-    over its slots, and their vectors are merged afterwards: averaged where each fits the same
-    values, and added where each has seen only its part of the implicit evidence.
     """
-    spark = values.sparkSession
-    values, found = measure(values, "values", count=F.count("*"))
-    if not found["count"]:
-        no_vector = F.lit(None).cast("array<double>").alias("vector")
-        return Factors(*(values.select(key, no_vector) for key in PAIR))
-
-    slots = run_concurrently(spark, lambda key: _slots(values, key, max_votes_per_id), PAIR)
-    slots = dict(zip(PAIR, slots, strict=True))
-    for key in PAIR:
-        values = _with_slot(values, slots[key], key)
-    blocks = max(spark.sparkContext.defaultParallelism, math.ceil(found["count"] / _VOTES_PER_BLOCK))
-    model = ALS(
-        userCol="user_id_slot",
-        itemCol="movie_id_slot",
-        ratingCol="value",
-        implicitPrefs=implicit,
-        rank=DIMENSIONS,
-        maxIter=PASSES,
-        regParam=regularization,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        checkpointInterval=PASSES // 2,
-        seed=seed,
-    ).fit(values)
-
-    def vectors(key: str) -> DataFrame:
-        fitted = model.userFactors if key == "user_id" else model.itemFactors
-        merge = F.sum if implicit else F.avg
-        vector = F.array(*(merge(F.get("features", n)) for n in range(DIMENSIONS)))
-        per_slot = slots[key].join(fitted.withColumnRenamed("id", "slot"), "slot")
-        return materialize(aggregate(per_slot, key, vector=vector), "vectors")
-
-    return Factors(*run_concurrently(spark, vectors, PAIR))
-
-
-def _slots(values: DataFrame, key: str, max_votes: int) -> DataFrame:
-    """One row for each of an id's ``parts``, with consecutive ``slot`` numbers."""
-    sized = aggregate(values, key, parts=F.ceil(F.count("*") / max_votes))
-    parts = sized.selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
-    return with_rank(parts, [key, "part"], name="slot", sql_type="int")
+
+    implicit: bool
+    regularization: float
+    dimensions: int = 8
+    passes: int = 6
+    max_votes_per_id: int = 1_000_000
+
+    def fit(self, values: DataFrame, seed: int = 0) -> Factors:
+        """Fit vectors to ``user_id, movie_id, value``, which has one row per pair."""
+        spark = values.sparkSession
+        values, found = measure(values, "values", count=F.count("*"))
+        if not found["count"]:
+            no_vector = F.lit(None).cast("array<double>").alias("vector")
+            return Factors(*(values.select(key, no_vector) for key in PAIR))
+
+        slots = run_concurrently(spark, lambda key: self._slots(values, key), PAIR)
+        slotted = _with_slot(_with_slot(values, slots[0], "user_id"), slots[1], "movie_id")
+        model = self._estimator(found["count"], spark.sparkContext.defaultParallelism, seed)
+        model = model.fit(slotted)
+        sides = zip(slots, (model.userFactors, model.itemFactors), strict=True)
+        users, movies = run_concurrently(spark, lambda side: _first_slot_vectors(*side), sides)
+        movies = self._refit_split_ids(movies, "movie_id", values, users, "user_id")
+        users = self._refit_split_ids(users, "user_id", values, movies, "movie_id")
+        return Factors(users, movies)
+
+    def gram(self, vectors: DataFrame) -> np.ndarray:
+        """The sum of all vectors' outer products."""
+        sums = vectors.agg(self._outer_sums("1")).first()[0]
+        return np.reshape(sums, (self.dimensions, self.dimensions))
+
+    def _estimator(self, votes: int, cores: int, seed: int) -> ALS:
+        blocks = max(cores, math.ceil(votes / _VOTES_PER_BLOCK))
+        return ALS(
+            userCol="user_id_slot",
+            itemCol="movie_id_slot",
+            ratingCol="value",
+            implicitPrefs=self.implicit,
+            rank=self.dimensions,
+            maxIter=self.passes,
+            regParam=self.regularization,
+            numUserBlocks=blocks,
+            numItemBlocks=blocks,
+            checkpointInterval=4,
+            seed=seed,
+        )
+
+    def _slots(self, values: DataFrame, key: str) -> DataFrame:
+        """Per id, its number of ``parts`` and the first of that many consecutive slots."""
+        sized = aggregate(values, key, parts=F.ceil(F.count("*") / self.max_votes_per_id))
+        parts = sized.selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
+        numbered = with_rank(parts, [key, "part"], name="slot", sql_type="int")
+        return numbered.where("part = 0").drop("part")
+
+    def _refit_split_ids(
+        self, vectors: DataFrame, key: str, values: DataFrame, partners: DataFrame, partner_key: str
+    ) -> DataFrame:
+        """Replace the vector of each split id by the solution of its whole normal equations."""
+        split = vectors.where("parts > 1")
+        if split.isEmpty():
+            return vectors.select(key, "vector")
+        weight, target = ("value", "(1 + value)") if self.implicit else ("1", "value")
+        equations = aggregate(
+            lookup(lookup(values, split, key, "left_semi"), partners, partner_key),
+            key,
+            matrix=self._outer_sums(weight),
+            ridge=F.count("*") * self.regularization,
+            target=F.array(*(F.expr(f"sum({target} * vector[{n}])") for n in range(self.dimensions))),
+        )
+        absent_pairs = self.gram(partners) if self.implicit else 0.0
+        solve = F.arrow_udf(lambda *terms: solve_each(absent_pairs, *terms), "array<double>")
+        refitted = equations.select(key, solve("matrix", "ridge", "target").alias("vector"))
+        whole = vectors.where("parts = 1").select(key, "vector")
+        return whole.unionByName(materialize(refitted, "refitted"))
+
+    def _outer_sums(self, weight: str) -> Column:
+        axes = range(self.dimensions)
+        sums = (f"nvl(sum({weight} * vector[{a}] * vector[{b}]), 0)" for a in axes for b in axes)
+        return F.expr(f"array({', '.join(sums)})")
 
 
 def _with_slot(values: DataFrame, slots: DataFrame, key: str) -> DataFrame:
-    part = F.pmod(F.xxhash64(*PAIR), "parts")
-    matched = lookup(values, slots.where("part = 0"), key)
-    return matched.select(*values.columns, (F.col("slot") + part).alias(f"{key}_slot"))
+    slot = F.col("slot") + F.pmod(F.xxhash64(*PAIR), "parts")
+    return lookup(values, slots, key).select(*values.columns, slot.alias(f"{key}_slot"))
+
+
+def _first_slot_vectors(slots: DataFrame, fitted: DataFrame) -> DataFrame:
+    vectors = fitted.selectExpr("id AS slot", "CAST(features AS array<double>) AS vector")
+    return materialize(slots.join(vectors, "slot").drop("slot"), "vectors")

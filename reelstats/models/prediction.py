@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelstats.functions.stars import HIGHEST_RATING, LOWEST_RATING, clamp_to_scale
 from reelstats.functions.vectors import dot
-from reelstats.models.factors import Factors, factorize
+from reelstats.models.factors import Factorizer, Factors
 from reelstats.models.holdout import hold_out_newest
 from reelstats.operators.lookups import lookup
 from reelstats.operators.totals import PAIR, aggregate
@@ -15,7 +15,7 @@ from reelstats.runtime.scratch import materialize, measure
 
 # An offset is estimated as if there were this many more votes without one.
 OFFSET_PRIOR = 5
-REGULARIZATION = 0.17
+RESIDUALS = Factorizer(implicit=False, regularization=0.17)
 
 
 @dataclass(frozen=True)
@@ -43,8 +43,7 @@ class RatingModel:
             shrunk_mean = F.sum("value") / (F.count("*") + OFFSET_PRIOR)
             offsets.append(materialize(aggregate(rest, key, offset=shrunk_mean), "offsets"))
             rest = lookup(rest, offsets[-1], key).selectExpr(*PAIR, "value - offset AS value")
-        factors = factorize(rest, implicit=False, regularization=REGULARIZATION, seed=seed)
-        return cls(mean, *offsets, factors)
+        return cls(mean, *offsets, RESIDUALS.fit(rest, seed))
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``predicted_rating``. For an unknown user or movie the known parts still apply."""
@@ -52,7 +51,8 @@ class RatingModel:
         users = self.user_offsets.join(self.factors.users, "user_id")
         known = lookup(pairs, movies.toDF("movie_id", "appeal", "traits"), "movie_id", "left")
         known = lookup(known, users.toDF("user_id", "leniency", "taste"), "user_id", "left")
-        parts = (F.zeroifnull(part) for part in ("appeal", "leniency", dot("taste", "traits")))
+        match = dot("taste", "traits", RESIDUALS.dimensions)
+        parts = (F.zeroifnull(part) for part in ("appeal", "leniency", match))
         estimate = clamp_to_scale(sum(parts, F.lit(self.mean)))
         return known.select(*pairs.columns, estimate.alias("predicted_rating"))
 

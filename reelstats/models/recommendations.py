@@ -2,14 +2,15 @@
 
 import math
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.functions.vectors import dot, unit_length
+from reelstats.functions.vectors import dot, projected, unit_length
 from reelstats.graph.links import links
-from reelstats.models.factors import DIMENSIONS, Factors, factorize
+from reelstats.models.factors import Factorizer, Factors
 from reelstats.models.holdout import hold_out_newest
 from reelstats.operators.dimensions import current_movies
 from reelstats.operators.lookups import lookup
@@ -19,43 +20,40 @@ from reelstats.operators.totals import PAIR, aggregate
 from reelstats.operators.unseen import first_unseen
 from reelstats.runtime.scratch import materialize
 
+TASTES = Factorizer(implicit=True, regularization=0.05)
 # How much more a rated movie says about a user's taste than an unrated one.
 CONFIDENCE = 3.0
-REGULARIZATION = 0.05
 MAX_TASTE_GROUPS = 256
-# The list that every user draws from beside that of their taste group.
-_EVERYONE = -1
+# Shortlisted movies per recommended one.
+SHORTLIST_FACTOR = 3
 
 
 def learn_tastes(rated: DataFrame, seed: int = 0) -> Factors:
     """Vectors whose dot product tells how likely a user is to pick a movie, from who rated what."""
-    evidence = rated.select(*PAIR, F.lit(CONFIDENCE).alias("value"))
-    return factorize(evidence, implicit=True, regularization=REGULARIZATION, seed=seed)
+    return TASTES.fit(rated.select(*PAIR, F.lit(CONFIDENCE).alias("value")), seed)
 
 
 def recommend(rated: DataFrame, users: DataFrame, count: int = 10, seed: int = 0) -> DataFrame:
-    """``user_id, rank_no, movie_id``: movies for each of ``users`` that they have not rated.
+    """``user_id, rank_no, movie_id``: movies for each of ``users`` that they have not ``rated``.
 
     Scoring every movie for every user would cost users times movies. So users are grouped by taste,
-    and each draws a shortlist of unseen movies from their group's favourites and from everyone's.
-    Their own vector then ranks it. The second list holds all rated movies, so a user comes short
-    only if too few exist.
+    each draws a shortlist of unseen movies from their group's favourites, and their own vector
+    ranks it. Whoever has used their group's movies up draws from everyone's as well, so a user
+    comes short only if too few movies exist.
     """
     tastes = learn_tastes(rated, seed)
-    lists = materialize(_lists_by_taste(tastes.users, seed), "taste-groups")
-    favourites = aggregate(lookup(rated, lists, "user_id"), "list", "movie_id", raters=F.count("*"))
-    shortlists = first_unseen(
-        readers=lists.join(users, "user_id", "left_semi"),
-        entries=favourites,
-        seen=rated,
-        list_key=["list"],
-        order=[F.desc("raters"), "movie_id"],
-        count=2 * count,
-    )
-    candidates = shortlists.select(*PAIR).distinct()
-    candidates = lookup(candidates, tastes.movies.toDF("movie_id", "traits"), "movie_id")
-    scored = candidates.join(tastes.users, "user_id").select(
-        *PAIR, dot("vector", "traits").alias("score")
+    groups = materialize(_taste_groups(tastes.users, seed), "taste-groups")
+    shortlists = _shortlists(rated, groups, users, SHORTLIST_FACTOR * count)
+    shortlists = materialize(shortlists, "shortlists")
+    candidates = shortlists.select(*PAIR)
+    short = users.join(shortlists.where(F.col("rank_no") == count), "user_id", "left_anti")
+    if not short.isEmpty():
+        general = _shortlists(rated, groups.withColumn("group", F.lit(0)), short, count)
+        candidates = candidates.unionByName(general.select(*PAIR)).distinct()
+
+    described = lookup(candidates, tastes.movies.toDF("movie_id", "traits"), "movie_id")
+    scored = described.join(tastes.users, "user_id").select(
+        *PAIR, dot("vector", "traits", TASTES.dimensions).alias("score")
     )
     best = top_per_group(scored, ["user_id"], [F.desc("score"), "movie_id"], count)
     return best.select("user_id", "rank_no", "movie_id")
@@ -67,19 +65,28 @@ def learned_recommendations(ratings: DataFrame, count: int = 10, seed: int = 0)
     return recommend(training, held_out.select("user_id"), count, seed)
 
 
-def movie_embedding_neighbours(
-    ratings: DataFrame, movies: DataFrame, count: int = 10, seed: int = 0
-) -> DataFrame:
-    """For each listed and rated movie, those with the most similar taste vector.
+def movie_embeddings(ratings: DataFrame, seed: int = 0) -> DataFrame:
+    """``movie_id, vector``: unit vectors that are close if the same kind of people pick the movies.
 
-    Two movies are close if the same kind of people pick them, even where no one rated both.
+    The axes that ALS finds are arbitrary. They are stretched here by how much users vary along
+    them, which makes the cosine of two movies that of their predicted audiences.
     """
-    listed = learn_tastes(links(ratings), seed).movies.join(
-        current_movies(movies, "title"), "movie_id"
+    tastes = learn_tastes(links(ratings), seed)
+    variances, axes = np.linalg.eigh(TASTES.gram(tastes.users))
+    stretch = (axes * np.sqrt(np.maximum(variances, 0))).T
+    return tastes.movies.withColumn("vector", projected("vector", stretch)).withColumn(
+        "vector", unit_length("vector", TASTES.dimensions)
     )
-    listed = materialize(listed.withColumn("vector", unit_length("vector")), "embeddings")
+
+
+def movie_embedding_neighbours(
+    ratings: DataFrame, movies: DataFrame, count: int = 10, seed: int = 0
+) -> DataFrame:
+    """For each listed and rated movie, its nearest ones by taste, even where no one rated both."""
+    listed = movie_embeddings(ratings, seed).join(current_movies(movies, "title"), "movie_id")
+    listed = materialize(listed, "embeddings")
     nearest = nearest_neighbours(
-        listed.selectExpr("movie_id AS id", "vector"), DIMENSIONS, count, seed=seed
+        listed.selectExpr("movie_id AS id", "vector"), TASTES.dimensions, count, seed=seed
     ).withColumnsRenamed({"id": "movie_id", "neighbour": "neighbour_id"})
     titles = listed.select("movie_id", "title")
     titled = lookup(
@@ -90,12 +97,20 @@ def movie_embedding_neighbours(
     return titled.select("movie_id", "title", "rank_no", "neighbour_id", "neighbour_title", "cosine")
 
 
-def _lists_by_taste(vectors: DataFrame, seed: int) -> DataFrame:
-    """``user_id, list``: each user once with their taste group and once with everyone."""
-    everyone = vectors.select("user_id", F.lit(_EVERYONE).alias("list"))
-    groups = min(MAX_TASTE_GROUPS, math.isqrt(vectors.count()) // 4)
+def _taste_groups(vectors: DataFrame, seed: int) -> DataFrame:
+    """``user_id, group``, by the direction of the users' vectors."""
+    groups = min(MAX_TASTE_GROUPS, math.isqrt(vectors.count()))
     if groups < 2:
-        return everyone
-    points = vectors.withColumn("features", array_to_vector(unit_length("vector")))
-    model = KMeans(k=groups, initMode="random", maxIter=5, solver="row", seed=seed).fit(points)
-    return everyone.unionByName(model.transform(points).selectExpr("user_id", "prediction AS list"))
+        return vectors.selectExpr("user_id", "0 AS group")
+    direction = unit_length("vector", TASTES.dimensions)
+    points = vectors.withColumn("features", array_to_vector(direction))
+    model = KMeans(k=groups, initMode="random", maxIter=3, solver="row", seed=seed).fit(points)
+    return model.transform(points).selectExpr("user_id", "prediction AS group")
+
+
+def _shortlists(rated: DataFrame, groups: DataFrame, users: DataFrame, length: int) -> DataFrame:
+    """For each of ``users``, the unseen movies with most raters in their group."""
+    entries = aggregate(lookup(rated, groups, "user_id"), "group", "movie_id", raters=F.count("*"))
+    readers = groups.join(users, "user_id", "left_semi")
+    picks = first_unseen(readers, entries, rated, ["group"], [F.desc("raters"), "movie_id"], length)
+    return picks.select(*PAIR, "rank_no")

@@ -1,4 +1,4 @@
-"""The two matrix products that run in NumPy, each on one bounded block that Spark has cut.
+"""The matrix arithmetic that runs in NumPy, always on one bounded block that Spark has cut.
 
 The functions travel to the executors by value, so the package need not be installed there.
 """
@@ -64,6 +64,17 @@ def nearest_in_block(block: pa.Table, count: int) -> pa.Table:
     )
 
 
+def solve_each(
+    common: np.ndarray | float, matrices: pa.ListArray, ridges: pa.Array, targets: pa.ListArray
+) -> pa.Array:
+    """Per row, the x for which (common + matrix + ridge * identity) x = target."""
+    right = targets.flatten().to_numpy().reshape(len(targets), -1, 1)
+    size = right.shape[1]
+    left = common + matrices.flatten().to_numpy().reshape(-1, size, size)
+    left = left + ridges.to_numpy()[:, None, None] * np.eye(size)
+    return pa.array(np.linalg.solve(left, right)[:, :, 0].tolist())
+
+
 def _columns(lists: pa.ListArray) -> dict[str, np.ndarray]:
     entries = lists.flatten()
     return {field.name: entries.field(field.name).to_numpy() for field in entries.type}

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.functions.vectors import dot
+from reelstats.functions.vectors import projected
 from reelstats.operators.kernels import nearest_in_block
 from reelstats.operators.ordering import top_per_group, with_rank
 from reelstats.operators.totals import aggregate
@@ -45,9 +45,8 @@ def nearest_neighbours(
 
 def _signature(planes: np.ndarray) -> Column:
     """One bit per hyperplane, the first plane's in the highest place."""
-    normals = F.from_json(F.lit(str(planes.tolist())), "array<array<double>>")
     return F.aggregate(
-        normals,
+        projected("vector", planes),
         F.lit(0).cast("long"),
-        lambda bits, normal: bits * 2 + (dot(normal, "vector") > 0).cast("long"),
+        lambda bits, side: bits * 2 + (side > 0).cast("long"),
     )

@@ -92,9 +92,9 @@ def approx_most_rated_movies(
         "merge_task",
         sketch=F.expr(f"approx_top_k_accumulate(movie_id, {tracked})"),
     )
-    merged = sketches.selectExpr(
-        f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {count}) AS leaders"
-    )
+    # Grouping by a constant gives no row where there are no sketches, which Spark cannot combine.
+    combined = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {count})"
+    merged = aggregate(sketches, F.lit("all"), leaders=F.expr(combined))
     leaders = merged.selectExpr("inline(leaders) AS (movie_id, count_estimate)")
     leaders, found = measure(leaders, "leaders", count=F.count("*"))
     order = [F.desc("count_estimate"), "movie_id"]
