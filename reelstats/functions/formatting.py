@@ -9,30 +9,16 @@ from reelstats.functions import as_column
 
 EMPTY_CELL = "N/A"
 
-# From 2^46 on, a double needs fewer digits to name it than a report prints, and Spark pads those
-# with zeros. Such a value is halved until it fits an integer, whose digits are then doubled back.
-_HALVINGS = "greatest(ceil(log2(abs({x}))) - 60, 0)"
-_ALL_DIGITS = f"""
-    concat(
-        if({{x}} < 0, '-', ''),
-        trim(LEADING '0' FROM array_join(aggregate(
-            array_repeat(2, int({_HALVINGS})),
-            CAST(split(lpad(floor(abs({{x}}) / pow(2, {_HALVINGS})), 309, '0'), '') AS array<int>),
-            (digits, two) -> transform(digits, (d, i) -> d * two % 10 + if(get(digits, i + 1) > 4, 1, 0))
-        ), '')),
-        right(format_number(abs({{x}}) % 1, '0.00'), 3)
-    )
-"""
-
 
 def two_decimals(name: str) -> Column:
-    """A double's exact value to two decimals, ties to even: 4.125 prints as ``4.12``.
+    """A double column's exact value to two decimals, ties to even: 4.125 prints as ``4.12``.
 
     ``round``, ``bround`` and ``%.2f`` start from the shortest decimal that names the double, which
-    changes the last digit of some means. ``format_number`` with a pattern does not.
+    changes the last digit of some means. ``format_number`` with a pattern is exact below 2^46, but
+    pads larger values with zeros.
     """
     is_huge = f"abs({name}) >= pow(2, 46) AND abs({name}) < double('inf')"
-    return F.expr(f"if({is_huge}, {_ALL_DIGITS.format(x=name)}, format_number({name}, '0.00'))")
+    return F.expr(f"if({is_huge}, {_all_digits(name)}, format_number({name}, '0.00'))")
 
 
 def mean_cell(mean: str, count: Column | str) -> Column:
@@ -49,3 +35,13 @@ def labelled_line(fields: Mapping[str, Column | str]) -> Column:
 
 def _text(value: Column | str) -> Column:
     return F.coalesce(as_column(value).cast("string"), F.lit(""))
+
+
+def _all_digits(name: str) -> str:
+    """SQL for a huge double in full: halve it until it fits an integer, then double the digits."""
+    halvings = f"int(greatest(log2(abs({name})) - 60, 0))"
+    digits = f"split(lpad(floor(abs({name}) / pow(2, {halvings})), 309, '0'), '')::array<int>"
+    doubled = "transform(digits, (digit, i) -> digit * 2 % 10 + if(get(digits, i + 1) > 4, 1, 0))"
+    whole = f"aggregate(array_repeat(0, {halvings}), {digits}, (digits, step) -> {doubled})"
+    sign, decimals = f"if({name} < 0, '-', '')", f"right(format_number({name} % 1, '0.00'), 3)"
+    return f"concat({sign}, trim(LEADING '0' FROM array_join({whole}, '')), {decimals})"

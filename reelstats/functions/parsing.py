@@ -3,6 +3,8 @@
 Spark's casts alone are too lenient here: they read ``4f``, ``nan`` and hexadecimal as ratings.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,13 @@ from reelstats.functions.stars import is_finite
 
 _INTEGER = r"\A[ \t]*[+-]?[0-9]+[ \t]*\z"
 _DECIMAL = r"\A[ \t]*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?[ \t]*\z"
+# Spellings that are certain to parse and to fit their type.
+_PLAIN = {
+    "bigint": r"[0-9]{1,18}+",
+    "int": r"[0-9]{1,9}+",
+    "double": r"[0-9]{1,18}+(?:\.[0-9]*+)?+",
+    "string": r"[^,]*+",
+}
 
 
 def split_fields(line: Column | str) -> Column:
@@ -22,6 +31,11 @@ def is_blank(line: Column | str) -> Column:
     return F.btrim(line, F.lit(" \t")) == ""
 
 
+def is_plain(line: Column | str, sql_types: Iterable[str]) -> Column:
+    """One cheap test that nearly all good lines pass, after which their fields only need casts."""
+    return F.rlike(line, F.lit(rf"\A{','.join(_PLAIN[sql_type] for sql_type in sql_types)}\z"))
+
+
 def parse_field(text: Column, sql_type: str) -> Column:
     """A field as ``string`` (as written), ``double`` (finite), ``int`` or ``bigint`` (in range)."""
     if sql_type == "string":

@@ -1,16 +1,18 @@
 """Sets of movies that many users like together."""
 
 import math
+from collections.abc import Iterator
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.graph.links import likes
 from reelstats.operators.lookups import lookup
-from reelstats.operators.totals import aggregate
-from reelstats.runtime.scratch import materialize, measure
+from reelstats.operators.overlaps import overlaps
+from reelstats.operators.totals import PAIR, aggregate
+from reelstats.runtime.scratch import LoopState, materialize, measure
 
 
 def frequent_liked_sets(
@@ -18,25 +20,55 @@ def frequent_liked_sets(
 ) -> DataFrame:
     """All sets of any size that ``min_likers`` users, and ``min_support`` of all likers, like.
 
-    Baskets are built from frequent movies only. There are at most (likes per user) /
-    ``min_support`` of those at any data size, which bounds the basket of even the busiest user.
+    Sets grow one movie at a time through joins and counts. MLlib's FP-growth would instead hold
+    the likes of all fans of a movie in one task's memory.
     """
-    liked = materialize(likes(ratings), "likes")
-    likers = liked.select("user_id").distinct().count()
-    threshold = max(min_likers, math.ceil(likers * min_support))
-    frequent = liked.groupBy("movie_id").count().where(F.col("count") >= threshold)
-    baskets, found = measure(
-        aggregate(lookup(liked, frequent, "movie_id"), "user_id", items=F.collect_list("movie_id")),
-        "baskets",
-        count=F.count("*"),
+    liked, overall = measure(likes(ratings), "likes", likers=F.count_distinct("user_id"))
+    threshold = max(min_likers, math.ceil(overall["likers"] * min_support))
+
+    singles = aggregate(liked, "movie_id", liker_count=F.count("*")).selectExpr(
+        "array(movie_id) AS movies", "liker_count"
+    )
+    fans = liked.selectExpr("user_id AS group", "movie_id AS member", "1D AS weight")
+    pairs = overlaps(fans, threshold).selectExpr(
+        "member_a AS movie_id", "member_b AS next_id", "shared AS liker_count"
     )
-    # FP-growth takes a share of the baskets and goes up to the next whole number of them.
-    share = (threshold - 0.5) / max(found["count"], threshold)
-    tasks = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sets = FPGrowth(minSupport=share, numPartitions=tasks).fit(baskets).freqItemsets
-    return sets.select(
-        F.array_join(F.sort_array("items").cast("array<string>"), "|").alias("movie_ids"),
-        F.size("items").alias("set_size"),
-        F.col("freq").alias("liker_count"),
-        (F.col("freq") / likers).alias("support"),
+    pairs = materialize(pairs, "frequent-pairs")
+    levels = [
+        singles.where(F.col("liker_count") >= threshold),
+        pairs.selectExpr("array(movie_id, next_id) AS movies", "liker_count"),
+        *_larger_sets(liked, pairs.drop("liker_count"), threshold),
+    ]
+    return reduce(DataFrame.unionByName, levels).select(
+        F.array_join(F.sort_array("movies").cast("array<string>"), "|").alias("movie_ids"),
+        F.size("movies").alias("set_size"),
+        "liker_count",
+        (F.col("liker_count") / overall["likers"]).alias("support"),
     )
+
+
+def _larger_sets(liked: DataFrame, pairs: DataFrame, threshold: int) -> Iterator[DataFrame]:
+    """The frequent sets of three movies, then of four, and so on.
+
+    ``pairs`` lead from a movie to a more popular one, and a frequent set is a path along them. So a
+    user who holds a frequent set can only extend it by a frequent pair that they hold as well.
+    """
+    offered = lookup(liked, pairs, "movie_id")
+    steps = lookup(offered, liked.toDF("user_id", "next_id"), ["user_id", "next_id"], "left_semi")
+    steps = materialize(steps, "held-pairs")
+    loop = LoopState(liked.sparkSession, "held-sets")
+    held = steps.selectExpr("user_id", "array(movie_id, next_id) AS movies", "next_id AS movie_id")
+    while True:
+        extended, _ = loop.save(
+            lookup(held, steps, PAIR).selectExpr(
+                "user_id", "array_append(movies, next_id) AS movies", "next_id AS movie_id"
+            )
+        )
+        counts = aggregate(extended, "movie_id", "movies", liker_count=F.count("*"))
+        frequent, found = measure(
+            counts.where(F.col("liker_count") >= threshold), "frequent-sets", sets=F.count("*")
+        )
+        if not found["sets"]:
+            return
+        yield frequent.drop("movie_id")
+        held = lookup(extended, frequent, ["movie_id", "movies"], "left_semi")

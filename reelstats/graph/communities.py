@@ -70,7 +70,8 @@ def _best_communities(rated: DataFrame, key: str, partners: _Side) -> DataFrame:
         for n, share in enumerate(partners.shares)
     )
     labelled = lookup(rated, partners.members.select(partners.key, "community_id"), partners.key)
-    return aggregate(labelled, key, link_count=F.count("*"), options=F.array(*surpluses)).selectExpr(
+    choices = aggregate(labelled, key, link_count=F.count("*"), options=F.array(*surpluses))
+    return choices.selectExpr(
         key,
         "link_count",
         "array_max(options) AS surplus",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelstats.graph.links import links
 from reelstats.operators.lookups import lookup
-from reelstats.operators.totals import MIN_RATINGS, aggregate
+from reelstats.operators.totals import MIN_RATINGS
 from reelstats.runtime.scratch import LoopState, materialize
 
 _MEMBER = ["member_id", "kind"]
@@ -22,22 +22,37 @@ def dense_rating_core(ratings: DataFrame, min_links: int = MIN_RATINGS) -> DataF
     once; a pass follows only those of the members that just dropped, and lowers their partners'
     counts.
     """
-    both_ways = materialize(links(ratings), "links").selectExpr(
-        "stack(2, 'user', user_id, 'movie', movie_id, 'movie', movie_id, 'user', user_id)"
-        " AS (kind, member_id, partner_kind, partner_id)"
-    )
+    rated = materialize(links(ratings), "links")
     falls_short = F.col("core_links") < min_links
     loop = LoopState(ratings.sparkSession, "core")
-    members = aggregate(both_ways, *_MEMBER, core_links=F.count("*"), all_links=F.count("*"))
+    members = _link_counts(rated, rated, "all_links").withColumn("core_links", F.col("all_links"))
     while True:
         members, found = loop.save(members, dropped=F.count_if(falls_short))
         log.info("%d members drop out", found["dropped"])
         if not found["dropped"]:
             return members.select("kind", "member_id", "core_links", "all_links")
-        cut = lookup(both_ways, members.where(falls_short), _MEMBER, "left_semi")
-        losses = cut.groupBy("partner_id", "partner_kind").count().toDF(*_MEMBER, "lost")
+        dropped = members.where(falls_short)
+        losses = _link_counts(
+            for_users=_links_of(rated, dropped, "movie"),
+            for_movies=_links_of(rated, dropped, "user"),
+            name="lost",
+        )
         members = (
             members.where(~falls_short)
             .join(losses, _MEMBER, "left")
-            .selectExpr(*_MEMBER, "core_links - coalesce(lost, 0) AS core_links", "all_links")
+            .selectExpr(*_MEMBER, "all_links", "core_links - coalesce(lost, 0) AS core_links")
         )
+
+
+def _links_of(rated: DataFrame, members: DataFrame, kind: str) -> DataFrame:
+    ids = members.where(F.col("kind") == kind).selectExpr(f"member_id AS {kind}_id")
+    return lookup(rated, ids, f"{kind}_id", "left_semi")
+
+
+def _link_counts(for_users: DataFrame, for_movies: DataFrame, name: str) -> DataFrame:
+    """Count one set of links per user and another per movie, as one table of members."""
+    users, movies = (
+        rows.groupBy(f"{kind}_id").count().toDF("member_id", name).withColumn("kind", F.lit(kind))
+        for kind, rows in (("user", for_users), ("movie", for_movies))
+    )
+    return users.unionByName(movies)

@@ -1,10 +1,14 @@
 """The ways to read ratings as a graph, each with one row per user and movie."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions.stars import is_like
+from reelstats.operators.lookups import lookup
 from reelstats.operators.totals import PAIR, aggregate, counted
+from reelstats.runtime.scratch import measure
+
+MAX_LINKS_IN_ONE_TASK = 50_000
 
 
 def links(ratings: DataFrame) -> DataFrame:
@@ -20,3 +24,39 @@ def likes(ratings: DataFrame) -> DataFrame:
 def votes(ratings: DataFrame) -> DataFrame:
     """The links with ``vote``, the mean of the user's ratings of the movie."""
     return aggregate(counted(ratings, *PAIR), *PAIR, vote=F.avg("rating"))
+
+
+class UserLinks:
+    """Written links, arranged for loops that go from movies to their users and back.
+
+    The links of ordinary users are shuffled and sorted by user once, and cached. While the movies'
+    figures are small enough to broadcast, a pass then moves no links at all. Users with more than
+    ``max_links`` stay spread over the tasks and take an aggregate and a join instead. A lost part
+    of the cache is rebuilt from the written links. Use it in a ``with`` block, which frees it.
+    """
+
+    def __init__(self, written: DataFrame, max_links: int = MAX_LINKS_IN_ONE_TASK):
+        sizes = written.groupBy("user_id").count()
+        busy, found = measure(sizes.where(F.col("count") > max_links), "busy", users=F.count("*"))
+        self._busy = lookup(written, busy, "user_id", "left_semi") if found["users"] else None
+        ordinary = lookup(written, busy, "user_id", "left_anti")
+        self._ordinary = ordinary.repartition("user_id").sortWithinPartitions("user_id")
+
+    def __enter__(self) -> "UserLinks":
+        # Spark plans with the cache's partitioning only once it has been filled.
+        self._ordinary.persist().count()
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._ordinary.unpersist()
+
+    def with_user_figures(self, movie_figures: DataFrame, **figures: Column) -> DataFrame:
+        """Each link with its movie's figures and with plain aggregates over its user's links."""
+        per_user = Window.partitionBy("user_id")
+        rows = lookup(self._ordinary, movie_figures, "movie_id", "left").withColumns(
+            {name: figure.over(per_user) for name, figure in figures.items()}
+        )
+        if self._busy is None:
+            return rows
+        spread = lookup(self._busy, movie_figures, "movie_id", "left")
+        return rows.unionByName(lookup(spread, aggregate(spread, "user_id", **figures), "user_id"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.graph.links import likes, votes
+from reelstats.graph.links import UserLinks, likes, votes
 from reelstats.graph.solver import solve_for_movies
 from reelstats.operators.lookups import lookup
 from reelstats.operators.totals import PAIR, aggregate, counted, roll_up, totals_by
@@ -26,22 +26,19 @@ def leniency_adjusted_means(
     )
     mean, count = overall["mean"] or 0.0, F.col("rating_count")
     excess = F.col("rating_sum") - count * mean
-    leniency = roll_up(rated, "user_id").select("user_id", (excess / (count + penalty)).alias("lift"))
+    users = roll_up(rated, "user_id").withColumn("leniency", excess / (count + penalty))
     equations = aggregate(
-        lookup(rated, leniency, "user_id"),
+        lookup(rated, users.select("user_id", "leniency"), "user_id"),
         "movie_id",
         diagonal=F.sum(count) + penalty,
-        target=F.sum(excess - count * F.col("lift")),
+        target=F.sum(excess - count * F.col("leniency")),
         rating_count=F.sum(count),
     )
     # No offset is further from its best value than the largest residual divided by the penalty.
-    offsets = solve_for_movies(
-        rated.select(*PAIR, count.alias("weight")),
-        equations,
-        coupling=1.0,
-        user_prior=penalty,
-        tolerance=tolerance * penalty,
-    )
+    with UserLinks(rated.select(*PAIR, count.alias("weight"))) as weighted:
+        offsets = solve_for_movies(
+            weighted, equations, coupling=1.0, user_prior=penalty, tolerance=tolerance * penalty
+        )
     return offsets.select("movie_id", count, (F.col("solution") + mean).alias("adjusted_rating"))
 
 
@@ -53,10 +50,13 @@ def movie_walk_rank(ratings: DataFrame, jump: float = 0.15, tolerance: float = 1
     """
     liked = materialize(likes(ratings), "likes").withColumn("weight", F.lit(1))
     equations = aggregate(liked, "movie_id", diagonal=F.count("*"), target=F.lit(jump))
-    per_liker = solve_for_movies(
-        liked, equations, coupling=1 - jump, user_prior=0.0, tolerance=tolerance * jump
+    with UserLinks(liked) as weighted:
+        per_liker = solve_for_movies(
+            weighted, equations, coupling=1 - jump, user_prior=0.0, tolerance=tolerance * jump
+        )
+    return per_liker.selectExpr(
+        "movie_id", "diagonal AS liker_count", "solution * diagonal AS score"
     )
-    return per_liker.selectExpr("movie_id", "diagonal AS liker_count", "solution * diagonal AS score")
 
 
 def trust_weighted_movie_scores(ratings: DataFrame, passes: int = 5) -> DataFrame:
@@ -75,8 +75,9 @@ def trust_weighted_movie_scores(ratings: DataFrame, passes: int = 5) -> DataFram
 
     loop = LoopState(ratings.sparkSession, "trust")
     scores, _ = loop.save(scored(cast.withColumn("weight", F.lit(1.0))))
-    for _ in range(passes):
-        straying = F.avg((vote - F.col("trusted_score")) ** 2)
-        trust = aggregate(lookup(cast, scores, "movie_id"), "user_id", weight=1 / (1 + straying))
-        scores, _ = loop.save(scored(lookup(cast, trust, "user_id")))
+    straying = F.avg((vote - F.col("trusted_score")) ** 2)
+    with UserLinks(cast) as voters:
+        for _ in range(passes):
+            judged = voters.with_user_figures(scores, straying=straying)
+            scores, _ = loop.save(scored(judged.withColumn("weight", 1 / (1 + F.col("straying")))))
     return scores

@@ -20,9 +20,9 @@ MIN_EQUAL_BANDS = 2
 def movie_pair_similarity(ratings: DataFrame, min_common: int = MIN_RATINGS) -> DataFrame:
     """The cosine between the votes of every two movies that share ``min_common`` raters."""
     voters = votes(ratings).selectExpr("user_id AS group", "movie_id AS member", "vote AS weight")
-    return overlaps(voters, min_common).selectExpr(
-        "member_a AS movie_a",
-        "member_b AS movie_b",
+    return overlaps(materialize(voters, "votes"), min_common).selectExpr(
+        "least(member_a, member_b) AS movie_a",
+        "greatest(member_a, member_b) AS movie_b",
         "shared AS common_raters",
         "try_divide(product, norm_a * norm_b) AS cosine",
     )
@@ -65,13 +65,13 @@ def lookalike_raters(
     rated = materialize(links(ratings), "links")
     active = aggregate(rated, "user_id", size=F.count("*")).where(F.col("size") >= min_movies)
     active = materialize(active, "active-raters")
-    candidates = overlaps(_band_buckets(lookup(rated, active, "user_id")), MIN_EQUAL_BANDS)
-
-    movies_of_a = lookup(
-        rated.selectExpr("user_id AS user_a", "movie_id"),
-        candidates.selectExpr("member_a AS user_a", "member_b AS user_b"),
-        "user_a",
+    buckets = materialize(_band_buckets(lookup(rated, active, "user_id", "left_semi")), "buckets")
+    candidates = overlaps(buckets, MIN_EQUAL_BANDS).selectExpr(
+        "least(member_a, member_b) AS user_a", "greatest(member_a, member_b) AS user_b"
     )
+
+    of_a = rated.selectExpr("user_id AS user_a", "movie_id")
+    movies_of_a = lookup(of_a, materialize(candidates, "candidates"), "user_a")
     of_b = rated.selectExpr("user_id AS user_b", "movie_id")
     of_both = lookup(movies_of_a, of_b, ["user_b", "movie_id"])
     pairs = aggregate(of_both, "user_a", "user_b", common_movies=F.count("*"))
@@ -83,9 +83,14 @@ def lookalike_raters(
 
 
 def _band_buckets(rated: DataFrame) -> DataFrame:
-    """Each account as a member of one bucket per band. Minima need no list of its movies."""
+    """Each account as a member of one bucket per band.
+
+    Bringing an account's links together first lets its minima combine before the shuffle. Spark
+    still splits a partition that a very busy account would overfill.
+    """
     minima = (F.min(F.xxhash64("movie_id", "band", F.lit(n))) for n in range(HASHES_PER_BAND))
-    banded = rated.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(BANDS))))
+    bands = F.explode(F.sequence(F.lit(1), F.lit(BANDS)))
+    banded = rated.hint("rebalance", "user_id").withColumn("band", bands)
     buckets = aggregate(banded, "user_id", "band", bucket=F.xxhash64(*minima))
     return buckets.selectExpr("bucket AS group", "user_id AS member", "1D AS weight")
 

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.operators.lookups import lookup
+from reelstats.graph.links import UserLinks
 from reelstats.operators.totals import aggregate
 from reelstats.runtime.scratch import LoopState
 
@@ -13,7 +13,7 @@ log = logging.getLogger(__name__)
 
 
 def solve_for_movies(
-    links: DataFrame,
+    links: UserLinks,
     equations: DataFrame,
     coupling: float,
     user_prior: float,
@@ -31,10 +31,10 @@ def solve_for_movies(
     that plain iteration does. In this form (Chronopoulos and Gear 1989) a pass is a single job.
 
     Args:
-        links: ``user_id, movie_id, weight``, already written down: every pass reads it twice.
+        links: ``user_id, movie_id, weight``.
         equations: ``movie_id, diagonal, target`` for every linked movie. Other columns are kept.
     """
-    loop = LoopState(links.sparkSession, "solver")
+    loop = LoopState(equations.sparkSession, "solver")
     start = equations.selectExpr(
         "*", "0D AS solution", "target AS residual", "0D AS direction", "0D AS effect"
     )
@@ -72,12 +72,11 @@ def solve_for_movies(
     raise ArithmeticError(f"residual {totals['worst']} is left after {max_passes} passes")
 
 
-def _through_users(links: DataFrame, values: DataFrame, user_prior: float) -> DataFrame:
+def _through_users(links: UserLinks, values: DataFrame, user_prior: float) -> DataFrame:
     """Send each movie's ``value`` to its users and their means back, as ``echo``."""
-    weighted_sum = F.sum(F.col("weight") * F.col("value"))
-    means = aggregate(
-        lookup(links, values, "movie_id"),
-        "user_id",
-        value=weighted_sum / (F.sum("weight") + user_prior),
+    weight = F.col("weight")
+    informed = links.with_user_figures(
+        values, value_sum=F.sum(weight * F.col("value")), weight_sum=F.sum(weight)
     )
-    return aggregate(lookup(links, means, "user_id"), "movie_id", echo=weighted_sum)
+    mean = F.col("value_sum") / (F.col("weight_sum") + user_prior)
+    return aggregate(informed, "movie_id", echo=F.sum(weight * mean))

@@ -21,7 +21,7 @@ def load_ratings(lines: DataFrame, output_dir: str) -> DataFrame:
 
 
 def load_movies(lines: DataFrame, output_dir: str) -> DataFrame:
-    """Write and return the catalogue with ``genre_list``; ``is_current`` marks an id's last line."""
+    """Write and return the catalogue with ``genre_list``. An id's last line ``is_current``."""
     accepted = MOVIES.accepted(lines).select("line_no", *MOVIES.fields)
     last_lines = current_movies(accepted, "line_no").withColumnRenamed("line_no", "last_line_no")
     catalogue = lookup(accepted, last_lines, "movie_id").select(

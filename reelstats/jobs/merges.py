@@ -131,10 +131,10 @@ class UserHistory(Store):
 
     def _changes(self, current: DataFrame, delivered: DataFrame) -> DataFrame:
         content = F.struct(*self.attributes)
-        newest = last_per_key(current, "user_id", order="version_no")
+        versions = current.select("user_id", "version_no", content.alias("before"))
         return (
             current_users(delivered, *self.attributes)
-            .join(newest.select("user_id", "version_no", content.alias("before")), "user_id", "left")
+            .join(last_per_key(versions, "user_id", order="version_no"), "user_id", "left")
             .where(~content.eqNullSafe(F.col("before")))
             .withColumn("version_no", F.zeroifnull("version_no") + 1)
         )

@@ -40,7 +40,8 @@ def cold_start_like_model(
         liked_share=F.expr("coalesce(sum(if(liked, weight, 0)) / sum(weight), 0.5D)"),
         has_both=F.bool_or("liked") & ~F.bool_and("liked"),
     )
-    later = described.where(~is_earlier)
+    # Ratings lie in time order, so the later ones would otherwise be scored by a few tasks.
+    later = described.where(~is_earlier).hint("rebalance")
     if training["has_both"]:
         regression = LogisticRegression(weightCol="weight", regParam=REGULARIZATION, maxIter=20)
         model = regression.fit(_with_features(examples.selectExpr("*", "double(liked) AS label")))
@@ -60,7 +61,8 @@ def _with_features(rows: DataFrame) -> DataFrame:
 
     def alone_and_per_genre(name: str) -> Column:
         trait = F.concat_ws("=", F.lit(name), name)
-        return F.array_append(F.transform(genres, lambda each: F.concat_ws("|", trait, each)), trait)
+        tastes = F.transform(genres, lambda genre: F.concat_ws("|", trait, genre))
+        return F.array_append(tastes, trait)
 
     terms = F.concat(genres, *(alone_and_per_genre(name) for name in USER_ATTRIBUTES))
     hashing = HashingTF(

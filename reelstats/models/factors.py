@@ -54,8 +54,8 @@ class Factorizer:
 
         slots = run_concurrently(spark, lambda key: self._slots(values, key), PAIR)
         slotted = _with_slot(_with_slot(values, slots[0], "user_id"), slots[1], "movie_id")
-        model = self._estimator(found["count"], spark.sparkContext.defaultParallelism, seed)
-        model = model.fit(slotted)
+        cores = spark.sparkContext.defaultParallelism
+        model = self._estimator(found["count"], cores, seed).fit(slotted)
         sides = zip(slots, (model.userFactors, model.itemFactors), strict=True)
         users, movies = run_concurrently(spark, lambda side: _first_slot_vectors(*side), sides)
         movies = self._refit_split_ids(movies, "movie_id", values, users, "user_id")
@@ -98,12 +98,13 @@ class Factorizer:
         if split.isEmpty():
             return vectors.select(key, "vector")
         weight, target = ("value", "(1 + value)") if self.implicit else ("1", "value")
+        targets = (F.expr(f"sum({target} * vector[{n}])") for n in range(self.dimensions))
         equations = aggregate(
             lookup(lookup(values, split, key, "left_semi"), partners, partner_key),
             key,
             matrix=self._outer_sums(weight),
             ridge=F.count("*") * self.regularization,
-            target=F.array(*(F.expr(f"sum({target} * vector[{n}])") for n in range(self.dimensions))),
+            target=F.array(*targets),
         )
         absent_pairs = self.gram(partners) if self.implicit else 0.0
         solve = F.arrow_udf(lambda *terms: solve_each(absent_pairs, *terms), "array<double>")

@@ -13,6 +13,8 @@ from reelstats.runtime.scratch import materialize, measure
 
 # Cluster centres are dense, so the rarest genres beyond this many share one dimension.
 MAX_GENRE_DIMENSIONS = 128
+# Leaving one movie out lowers a genre's count by one at most, so only leaders can be the fallback.
+_FALLBACK_GENRES = 128
 # A rater's say is this divided by their number of movies. Whole numbers subtract exactly.
 _SAY_SCALE = 10_000
 
@@ -50,7 +52,8 @@ def _genre_profiles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         total=F.sum(F.size("genre_list")),
         counts=F.array(*(F.sum(F.get("flags", n)) for n in range(len(names) + 1))),
     )
-    return counts.selectExpr("user_id", "movie_count", "transform(counts, n -> n / total) AS features")
+    shares = F.transform("counts", lambda count: count / F.col("total"))
+    return counts.select("user_id", "movie_count", shares.alias("features"))
 
 
 def infer_movie_genres(
@@ -84,10 +87,9 @@ def infer_movie_genres(
     heard = aggregate(heard, "movie_id", "genre", evidence=F.sum("evidence"))
     subjects = catalogue.where(F.col("raters") >= min_raters)
     best = _best_supported(lookup(heard.join(subjects, "movie_id"), usage, "genre"))
-    return subjects.join(best, "movie_id", "left").select(
-        "movie_id",
-        (F.size("genre_list") > 0).alias("is_labelled"),
-        F.coalesce("genre", _most_common_elsewhere(usage)).alias("predicted_genre"),
+    predicted = _with_fallback(subjects, usage).join(best, "movie_id", "left")
+    return predicted.selectExpr(
+        "movie_id", "size(genre_list) > 0 AS is_labelled", "nvl(genre, fallback) AS predicted_genre"
     )
 
 
@@ -100,14 +102,14 @@ def _best_supported(candidates: DataFrame) -> DataFrame:
     return aggregate(candidates.where(evidence > 0), "movie_id", genre=F.min_by("genre", standing))
 
 
-def _most_common_elsewhere(usage: DataFrame) -> Column:
-    """The genre that most movies other than the row's own have, the first by name on ties."""
-    leaders = usage.orderBy(F.desc("movie_count"), "genre").limit(MAX_GENRE_DIMENSIONS).collect()
-    standings = (
-        F.struct(
-            (F.array_contains("genre_list", row.genre).cast("long") - row.movie_count).alias("rank"),
-            F.lit(row.genre).alias("genre"),
-        )
-        for row in leaders
-    )
-    return F.array_min(F.array(*standings))["genre"] if leaders else F.lit(None)
+def _with_fallback(subjects: DataFrame, usage: DataFrame) -> DataFrame:
+    """Add ``fallback``, the genre that most other movies have, the first by name on ties."""
+    leaders = usage.orderBy(F.desc("movie_count"), "genre").limit(_FALLBACK_GENRES)
+    listed = leaders.agg(F.collect_list(F.struct("genre", "movie_count"))).scalar()
+
+    def standing(leader: Column) -> Column:
+        own = F.array_contains("genre_list", leader["genre"]).cast("int")
+        return F.struct(own - leader["movie_count"], leader["genre"].alias("genre"))
+
+    fallback = F.array_min(F.transform("leaders", standing))["genre"]
+    return subjects.withColumn("leaders", listed).withColumn("fallback", fallback).drop("leaders")

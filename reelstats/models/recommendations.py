@@ -94,7 +94,9 @@ def movie_embedding_neighbours(
         titles.toDF("neighbour_id", "neighbour_title"),
         "neighbour_id",
     )
-    return titled.select("movie_id", "title", "rank_no", "neighbour_id", "neighbour_title", "cosine")
+    return titled.select(
+        "movie_id", "title", "rank_no", "neighbour_id", "neighbour_title", "cosine"
+    )
 
 
 def _taste_groups(vectors: DataFrame, seed: int) -> DataFrame:

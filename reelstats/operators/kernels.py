@@ -13,51 +13,59 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def sparse_overlaps(block: pa.Table) -> pa.Table:
-    """Count the groups that the block's own members share with larger members.
+    """Count the groups that the block's own members share with members of a higher rank.
 
-    A row holds two lists from one group: ``owned``, the members that this block answers for, and
-    ``others``. A pair is returned only if it is found as often as its owner's ``need``.
+    A row comes from one group. It lists the ranks of the ``owned`` members and of ``others``, each
+    with their weights. A pair is returned only if it is found as often as its owner ``needs``.
     """
     owned, others = (block[name].combine_chunks() for name in ("owned", "others"))
-    a, b = _columns(owned), _columns(others)
-    members, codes = np.unique(np.concatenate([a["member"], b["member"]]), return_inverse=True)
-    code_a, code_b = np.split(codes, [len(a["member"])])
-
     row = owned.value_parent_indices().to_numpy()
-    bounds = others.offsets.to_numpy().astype(np.int64)
-    lengths = np.diff(bounds)[row]
+    ends = np.cumsum(others.value_lengths().to_numpy())
+    lengths = others.value_lengths().to_numpy()[row]
     left = np.repeat(np.arange(len(row)), lengths)
-    right = np.arange(len(left)) + (bounds[row + 1] - bounds[0] - np.cumsum(lengths))[left]
+    right = np.arange(len(left)) + (ends[row] - np.cumsum(lengths))[left]
 
-    is_owner = (a["size"] * len(members) + code_a)[left] < (b["size"] * len(members) + code_b)[right]
-    left, right = left[is_owner], right[is_owner]
-    cells = code_a[left] * len(members) + code_b[right]
-    _, first, cell, shared = np.unique(
-        cells, return_index=True, return_inverse=True, return_counts=True
-    )
-    product = np.bincount(cell, a["weight"][left] * b["weight"][right]).astype(np.float64)
-    pairs = pa.table(
+    owners, first, owner = np.unique(_flat(block, "owned"), return_index=True, return_inverse=True)
+    cells = _flat(block, "others")[right] * len(owners) + owner[left]
+    order = np.argsort(cells)
+    cells = cells[order]
+    starts = np.flatnonzero(np.diff(cells, prepend=-1))
+    products = _flat(block, "owned_weights")[left] * _flat(block, "other_weights")[right]
+
+    rank_b, owner = np.divmod(cells[starts], len(owners))
+    shared = np.diff(starts, append=len(cells))
+    kept = (shared >= _flat(block, "needs")[first][owner]) & (owners[owner] < rank_b)
+    return pa.table(
         {
-            "member_a": a["member"][left[first]],
-            "member_b": b["member"][right[first]],
-            "shared": shared,
-            "product": product,
+            "rank_a": owners[owner[kept]],
+            "rank_b": rank_b[kept],
+            "shared": shared[kept],
+            "product": np.add.reduceat(products[order], starts)[kept],
         }
     )
-    return pairs.filter(shared >= a["need"][left[first]])
+
+
+def signatures(vectors: pa.ListArray, planes: np.ndarray) -> pa.ListArray:
+    """Per vector and set of hyperplanes, an integer with one bit for its side of each plane."""
+    sets, bits, dimensions = planes.shape
+    points = vectors.flatten().to_numpy().reshape(-1, dimensions)
+    sides = (points @ planes.reshape(-1, dimensions).T > 0).reshape(-1, bits)
+    offsets = np.arange(len(points) + 1) * sets
+    return pa.ListArray.from_arrays(offsets, sides @ (1 << np.arange(bits)))
 
 
 def nearest_in_block(block: pa.Table, count: int) -> pa.Table:
     """For each ``id`` in the block, the ``count`` others whose unit ``vector`` is most alike."""
     block = block.sort_by("id")
     ids = block["id"].to_numpy()
-    vectors = block["vector"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+    vectors = _flat(block, "vector").reshape(len(ids), -1)
     cosines = vectors @ vectors.T
     np.fill_diagonal(cosines, -np.inf)
-    nearest = np.argsort(-cosines, axis=1, kind="stable")[:, : min(count, len(ids) - 1)]
+    count = min(count, len(ids) - 1)
+    nearest = np.argpartition(-cosines, count, axis=1)[:, :count]
     return pa.table(
         {
-            "id": np.repeat(ids, nearest.shape[1]),
+            "id": np.repeat(ids, count),
             "neighbour": ids[nearest].ravel(),
             "cosine": np.take_along_axis(cosines, nearest, axis=1).ravel(),
         }
@@ -75,6 +83,5 @@ def solve_each(
     return pa.array(np.linalg.solve(left, right)[:, :, 0].tolist())
 
 
-def _columns(lists: pa.ListArray) -> dict[str, np.ndarray]:
-    entries = lists.flatten()
-    return {field.name: entries.field(field.name).to_numpy() for field in entries.type}
+def _flat(block: pa.Table, name: str) -> np.ndarray:
+    return block[name].combine_chunks().flatten().to_numpy()

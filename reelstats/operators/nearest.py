@@ -1,11 +1,10 @@
 """Approximate nearest neighbours by cosine, in time linear in the number of vectors."""
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.functions.vectors import projected
-from reelstats.operators.kernels import nearest_in_block
+from reelstats.operators.kernels import nearest_in_block, signatures
 from reelstats.operators.ordering import top_per_group, with_rank
 from reelstats.operators.totals import aggregate
 
@@ -29,8 +28,8 @@ def nearest_neighbours(
     neighbour is missed only if it shares a block in none of the orderings.
     """
     planes = np.random.default_rng(seed).normal(size=(orderings, _SIGNATURE_BITS, dimensions))
-    signatures = F.array(*(_signature(group) for group in planes))
-    signed = vectors.select("id", "vector", F.posexplode(signatures).alias("ordering", "signature"))
+    sign = F.arrow_udf(lambda column: signatures(column, planes), "array<bigint>")
+    signed = vectors.select("*", F.posexplode(sign("vector")).alias("ordering", "signature"))
     found = (
         with_rank(signed, ["ordering", "signature", "id"])
         .selectExpr("ordering", f"rank_no DIV {block_size} AS block", "id", "vector")
@@ -41,12 +40,3 @@ def nearest_neighbours(
     )
     distinct = aggregate(found, "id", "neighbour", cosine=F.max("cosine"))
     return top_per_group(distinct, ["id"], [F.desc("cosine"), "neighbour"], count)
-
-
-def _signature(planes: np.ndarray) -> Column:
-    """One bit per hyperplane, the first plane's in the highest place."""
-    return F.aggregate(
-        projected("vector", planes),
-        F.lit(0).cast("long"),
-        lambda bits, side: bits * 2 + (side > 0).cast("long"),
-    )

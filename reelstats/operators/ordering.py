@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstats.runtime.scratch import materialize, measure
+from reelstats.runtime.scratch import materialize
 
 Order = Sequence[Column | str]
 Running = tuple[Callable[[str], Column], Column]
@@ -45,13 +45,18 @@ def with_rank(
             name: F.monotonically_increasing_id().bitwiseAND(_ROW_IN_BLOCK),
         }
     )
-    blocks, seen = measure(placed, "ranked", last_block=F.max("_block"))
-    first_ranks = [1]
-    if seen["last_block"]:
-        sizes = dict(blocks.groupBy("_block").count().collect())
-        first_ranks = accumulate((sizes.get(n, 0) for n in range(seen["last_block"])), initial=1)
-    first_rank = F.expr(f"array({', '.join(f'{rank}L' for rank in first_ranks)})[_block]")
-    return blocks.withColumn(name, (first_rank + F.col(name)).cast(sql_type)).drop("_block")
+    blocks = materialize(placed, "ranked")
+    rank = (_first_rank(blocks) + F.col(name)).cast(sql_type)
+    return blocks.withColumn(name, rank).drop("_block")
+
+
+def _first_rank(blocks: DataFrame) -> Column:
+    """The rank at which a row's block begins. Collects one count per shuffle partition."""
+    if len(blocks.inputFiles()) <= 1:
+        return F.lit(1)
+    sizes = dict(blocks.groupBy("_block").count().collect())
+    ranks = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=1)
+    return F.expr(f"array({', '.join(f'{rank}L' for rank in ranks)})[_block]")
 
 
 def with_running(

@@ -4,9 +4,10 @@ Joining the memberships to themselves would shuffle every pair of every group, a
 group would square its size. Here the answer is a sparse matrix product, cut into blocks of equal
 work from which only the qualifying pairs come out. The result is exact.
 
-* The ``min_shared - 1`` largest groups stay out of the product. A qualifying pair has at least one
-  other group in common, so it is still found, and their part is added to it afterwards.
-* A pair belongs to the block of its smaller member, so a hot member owns hardly any pairs.
+* The largest groups, fewer than ``min_shared``, stay out of the product. A qualifying pair has
+  another group in common, so it is still found, and their part is added to it afterwards.
+* Members are ranked by size, and a pair belongs to the block of its smaller member. So a hot member
+  owns hardly any pairs.
 * A member with too much work for one block is salted over several, and a long group is chunked.
 """
 
@@ -18,46 +19,56 @@ from pyspark.sql import functions as F
 
 from reelstats.operators.kernels import sparse_overlaps
 from reelstats.operators.lookups import lookup
+from reelstats.operators.ordering import with_rank
 from reelstats.operators.totals import aggregate
-from reelstats.runtime.scratch import materialize, measure
+from reelstats.runtime.scratch import measure
 
-# Multiplications per block. A task needs about 60 bytes of memory for each.
-BLOCK_WORK = 2_000_000
+# Multiplications per block, before ownership halves them. One takes about 60 bytes of memory.
+BLOCK_WORK = 4_000_000
+# Each group that is set aside costs a column per member.
+_MAX_ASIDE = 8
 
 
 def overlaps(memberships: DataFrame, min_shared: int, block_work: int = BLOCK_WORK) -> DataFrame:
     """Every two members that have at least ``min_shared`` groups in common.
 
     Args:
-        memberships: 64-bit ``group`` and ``member``, unique together, and a double ``weight``.
+        memberships: 64-bit ``group`` and ``member``, unique together, and a double ``weight``. It
+            is read several times, so it should be a written table.
 
     Returns:
-        ``member_a < member_b``, their number of ``shared`` groups, ``product``, the sum over those
-        of their two weights multiplied, and for each side its number of groups (``size_a``,
-        ``size_b``) and the Euclidean norm of all its weights (``norm_a``, ``norm_b``).
+        ``member_a`` and ``member_b``, the one with fewer groups first, their number of ``shared``
+        groups, ``product``, the sum over those of their two weights multiplied, and for each side
+        its number of groups (``size_a``, ``size_b``) and the Euclidean norm of all its weights
+        (``norm_a``, ``norm_b``).
     """
-    memberships = materialize(memberships, "memberships")
-    groups = materialize(aggregate(memberships, "group", group_size=F.count("*")), "groups")
-    largest = groups.orderBy(F.desc("group_size"), "group").limit(min_shared - 1)
-    aside = [row.group for row in largest.collect()]
-    in_product = (F.col("group_size") > 1) & ~F.col("group").isin(aside)
+    groups, total = measure(
+        aggregate(memberships, "group", group_size=F.count("*")).where("group_size > 1"),
+        "groups",
+        work=F.zeroifnull(F.sum(F.pow("group_size", 2))),
+    )
+    largest = groups.orderBy(F.desc("group_size"), "group").limit(min(min_shared - 1, _MAX_ASIDE))
+    aside = dict(largest.collect())
+    work = total["work"] - sum(size**2 for size in aside.values())
+    groups = groups.where(~F.col("group").isin(*aside))
 
-    sized = lookup(memberships, groups, "group")
     members = aggregate(
-        sized,
+        lookup(memberships, groups, "group", "left"),
         "member",
         size=F.count("*"),
         norm=F.sqrt(F.sum(F.col("weight") * F.col("weight"))),
-        work=F.sum(F.when(in_product, F.col("group_size"))),
-        aside=_weights_in(aside),
-    )
-    members, total = measure(
-        members.where(F.col("size") >= min_shared), "members", work=F.sum("work")
-    )
-    entries = lookup(sized.where(in_product), members, "member")
-    blocks = max(1, math.ceil((total["work"] or 0) / block_work))
-    found = _block_product(entries, min_shared, blocks, block_work)
-    return _completed(found, members).where(F.col("shared") >= min_shared)
+        work=F.sum("group_size"),
+        aside=_weights_in(list(aside)),
+    ).where((F.col("size") >= min_shared) & F.isnotnull("work"))
+    salts = F.ceil(F.col("work") / block_work)
+    # A salted member's blocks each see only some of its groups, so they must report every find.
+    need = F.when(salts > 1, 1).otherwise(min_shared - F.size(F.array_compact("aside")))
+    members = members.withColumns({"salts": salts, "need": need})
+    members = with_rank(members, ["size", "member"], name="rank")
+
+    entries = lookup(lookup(memberships, groups, "group"), members, "member")
+    found = _block_product(entries, max(1, math.ceil(work / block_work)), math.isqrt(block_work))
+    return _completed(found, members, len(aside)).where(F.col("shared") >= min_shared)
 
 
 def _weights_in(groups: Sequence[int]) -> Column:
@@ -66,51 +77,49 @@ def _weights_in(groups: Sequence[int]) -> Column:
     return F.array(*weights).cast("array<double>")
 
 
-def _block_product(entries: DataFrame, min_shared: int, blocks: int, block_work: int) -> DataFrame:
+def _block_product(entries: DataFrame, blocks: int, chunk_size: int) -> DataFrame:
     """The pairs that can still qualify, with what the groups in the product contribute."""
-    salts = F.ceil(F.col("work") / block_work)
-    salt = F.pmod(F.xxhash64("group"), salts)
-    # A salted member's blocks each see only some of its groups, so they must report every find.
-    need = F.when(salts > 1, 1).otherwise(min_shared - F.size(F.array_compact("aside")))
-    chunks = F.ceil(F.col("group_size") / math.isqrt(block_work))
-
+    salt = F.pmod(F.xxhash64("group"), "salts")
+    chunks = F.ceil(F.col("group_size") / chunk_size)
     owners = aggregate(
         entries,
         "group",
         chunks.alias("chunks"),
-        F.pmod(F.xxhash64("member", salt), blocks).alias("block"),
-        owned=F.collect_list(F.struct("member", "size", "weight", need.alias("need"))),
-    ).selectExpr("group", "explode(sequence(0, chunks - 1)) AS chunk", "block", "owned")
+        F.pmod(F.xxhash64("rank", salt), blocks).alias("block"),
+        own=F.collect_list(F.struct("rank", "weight", "need")),
+    ).selectExpr("*", "explode(sequence(0, chunks - 1)) AS chunk")
     partners = aggregate(
         entries,
         "group",
-        F.pmod(F.xxhash64("member"), chunks).alias("chunk"),
-        others=F.collect_list(F.struct("member", "size", "weight")),
-    )
-    parts = (
-        owners.join(partners, ["group", "chunk"])
-        .select("block", "owned", "others")
-        .groupBy("block")
-        .applyInArrow(sparse_overlaps, "member_a long, member_b long, shared long, product double")
+        F.pmod(F.xxhash64("rank"), chunks).alias("chunk"),
+        listed=F.sort_array(F.collect_list(F.struct("rank", "weight"))),
+    ).selectExpr("group", "chunk", "listed.rank AS ranks", "listed.weight AS weights")
+    # In the chunk that holds the lowest owner, only the partners after it are needed.
+    start = "int(array_position(ranks, array_min(own.rank))) + 1"
+    rows = owners.join(partners, ["group", "chunk"]).selectExpr(
+        "block",
+        "own.rank AS owned",
+        "own.weight AS owned_weights",
+        "own.need AS needs",
+        f"slice(ranks, {start}, size(ranks)) AS others",
+        f"slice(weights, {start}, size(ranks)) AS other_weights",
     )
-    return aggregate(
-        parts,
-        F.least("member_a", "member_b").alias("member_a"),
-        F.greatest("member_a", "member_b").alias("member_b"),
-        shared=F.sum("shared"),
-        product=F.sum("product"),
+    parts = rows.groupBy("block").applyInArrow(
+        sparse_overlaps, "rank_a long, rank_b long, shared long, product double"
     )
+    return aggregate(parts, "rank_a", "rank_b", shared=F.sum("shared"), product=F.sum("product"))
 
 
-def _completed(pairs: DataFrame, members: DataFrame) -> DataFrame:
+def _completed(pairs: DataFrame, members: DataFrame, aside_count: int) -> DataFrame:
     """Add both members' figures, and the part of the groups that were set aside."""
     for side in "ab":
-        figures = (f"{name} AS {name}_{side}" for name in ("member", "size", "norm", "aside"))
-        pairs = lookup(pairs, members.selectExpr(*figures), f"member_{side}")
-    products = F.array_compact(F.zip_with("aside_a", "aside_b", lambda a, b: a * b))
+        names = ("rank", "member", "size", "norm", "aside")
+        figures = members.selectExpr(*(f"{name} AS {name}_{side}" for name in names))
+        pairs = lookup(pairs, figures, f"rank_{side}")
+    products = [F.expr(f"aside_a[{n}] * aside_b[{n}]") for n in range(aside_count)]
     return pairs.withColumns(
         {
-            "shared": F.col("shared") + F.size(products),
-            "product": F.aggregate(products, "product", lambda total, value: total + value),
+            "shared": sum((F.isnotnull(each).cast("int") for each in products), F.col("shared")),
+            "product": sum((F.zeroifnull(each) for each in products), F.col("product")),
         }
-    ).drop("aside_a", "aside_b")
+    ).drop("rank_a", "rank_b", "aside_a", "aside_b")

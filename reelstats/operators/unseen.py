@@ -40,10 +40,15 @@ def first_unseen(
     numbered = with_running(entries, order, {"place": (F.sum, F.lit(1))}, group=list_key)
     numbered = materialize(numbered, "lists")
 
-    seen_by_readers = lookup(seen.select("user_id", "movie_id"), readers, "user_id")
-    seen_entries = lookup(seen_by_readers, numbered, ["movie_id", *list_key])
-    page = F.expr(f"(place - 1) DIV {page_size}").alias("page")
-    crossed_out = aggregate(seen_entries, *reader_key, page, taken=F.collect_set("place"))
+    # Nobody has to look further down than the number of movies they saw, plus ``count``.
+    depths = aggregate(seen, "user_id", depth=F.count("*") + count).join(readers, "user_id")
+    seen_by_readers = lookup(seen.select("user_id", "movie_id"), depths, "user_id")
+    crossed_out = aggregate(
+        lookup(seen_by_readers, numbered, ["movie_id", *list_key]).where("place <= depth"),
+        *reader_key,
+        F.expr(f"(place - 1) DIV {page_size}").alias("page"),
+        taken=F.collect_set("place"),
+    )
     crossed_out = materialize(crossed_out, "seen-pages")
 
     too_full = crossed_out.where(F.size("taken") > page_size - count)

@@ -40,12 +40,14 @@ def genre_pair_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     movies and ratings stand behind it, and only into rows that the result must hold.
     """
     listed = movie_totals(ratings).join(movie_genres(movies, once=True), "movie_id")
-    genre_sets = roll_up(listed, F.sort_array("genre_list").alias("names"), movie_count=F.count("*"))
-    combinations = genre_sets.selectExpr("*", "posexplode(names) AS (offset, genre_a)").withColumn(
-        "genre_b", F.explode(F.slice("names", F.col("offset") + 2, F.size("names")))
+    names = F.sort_array("genre_list").alias("names")
+    combinations = (
+        roll_up(listed, names, movie_count=F.count("*"))
+        .selectExpr("*", "posexplode(names) AS (offset, genre_a)")
+        .selectExpr("*", "explode(slice(names, offset + 2, size(names))) AS genre_b")
     )
-    stats = roll_up(combinations, "genre_a", "genre_b", movie_count=F.sum("movie_count"))
-    return with_mean(stats).select("genre_a", "genre_b", "movie_count", "avg_rating", "rating_count")
+    stats = with_mean(roll_up(combinations, "genre_a", "genre_b", movie_count=F.sum("movie_count")))
+    return stats.select("genre_a", "genre_b", "movie_count", "avg_rating", "rating_count")
 
 
 def release_decade_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:

@@ -110,7 +110,8 @@ def approx_audience_overlap(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     The ratings shrink to one theta sketch per genre; a result row then compares two sketches.
     """
     rated = per_genre(counted(ratings, "user_id"), movie_genres(movies, once=True))
-    audiences = with_rank(aggregate(rated, "genre", raters=F.theta_sketch_agg("user_id")), ["genre"])
+    sketch = F.theta_sketch_agg("user_id")
+    audiences = with_rank(aggregate(rated, "genre", raters=sketch), ["genre"])
     earlier = audiences.selectExpr("rank_no", "genre AS genre_a", "raters AS a")
     later = audiences.where("rank_no > 1").selectExpr(
         "explode(sequence(1, rank_no - 1)) AS rank_no", "genre AS genre_b", "raters AS b"

@@ -1,7 +1,7 @@
 """Checks to run on stored tables and new deliveries before trusting a report."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +20,9 @@ LATENESS_CLASSES = {"on_time": 0, "hour": HOUR, "day": DAY, "month": 30 * DAY}
 
 
 def malformed_line_audit(delivery: Mapping[LineFormat, DataFrame]) -> DataFrame:
-    """Every delivered line that is not well-formed, with the reason."""
-    columns = ["source", "line_no", "field_count", "reason", "bad_field"]
-    faults = (line_format.rejected(lines).select(columns) for line_format, lines in delivery.items())
-    return reduce(DataFrame.unionByName, faults)
+    """Every delivered line that is not well-formed, with its position, text and the reason."""
+    faults = (line_format.rejected(lines) for line_format, lines in delivery.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), faults)
 
 
 def shard_quality_profile(ratings: DataFrame) -> DataFrame:

@@ -191,7 +191,7 @@ def arrival_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def malformed_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered line that is not well-formed, with the reason."""
     delivery = {each: read_table(spark, data_dir, each.source) for each in FORMATS}
-    return quality.malformed_line_audit(delivery)
+    return quality.malformed_line_audit(delivery).drop("shard", "line")
 
 
 def approx_genre_reach(spark: SparkSession, data_dir: str) -> DataFrame:

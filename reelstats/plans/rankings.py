@@ -72,7 +72,8 @@ def popularity_long_tail(ratings: DataFrame) -> DataFrame:
         [F.desc("rating_count"), "movie_id"],
         {"rank_no": (F.sum, F.lit(1)), "cumulative_count": (F.sum, F.col("rating_count"))},
     )
-    return ranked.withColumn("cumulative_share", F.col("cumulative_count") / F.lit(overall["count"]))
+    share = F.col("cumulative_count") / F.lit(overall["count"])
+    return ranked.withColumn("cumulative_share", share)
 
 
 def movie_rating_distribution(ratings: DataFrame) -> DataFrame:

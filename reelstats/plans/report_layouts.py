@@ -46,7 +46,8 @@ def best_movie_lines(
     one_row = winner.agg(F.first(stats_line(Title="title")).alias("winner"))
     section = F.array(F.lit(""), F.lit(BEST_MOVIE_HEADER.format(min_count=min_count)), "winner")
     message = F.lit([NO_BEST_MOVIE.format(min_count=min_count)])
-    return one_row.select(F.posexplode(F.nvl2("winner", section, message)).alias("position", "line"))
+    lines = F.when(F.isnull("winner"), message).otherwise(section)
+    return one_row.select(F.posexplode(lines).alias("position", "line"))
 
 
 def genre_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -109,7 +110,7 @@ def _in_order(
 
 @dataclass(frozen=True)
 class Report:
-    """A report's layout, and the fields it needs from each input, in the layout's argument order."""
+    """A layout, and the fields it needs from each input, in the order of its arguments."""
 
     layout: Callable[..., DataFrame]
     needs: Mapping[LineFormat, Sequence[str]]

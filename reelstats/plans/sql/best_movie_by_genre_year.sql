@@ -5,7 +5,9 @@ WITH yearly AS (
 ),
 winners AS (
     SELECT * FROM yearly WHERE rating_count >= 5
-    QUALIFY row_number() OVER (PARTITION BY genre, rating_year ORDER BY avg_rating DESC, movie_id) = 1
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY genre, rating_year ORDER BY avg_rating DESC, movie_id
+    )
 ),
 contests AS (
     SELECT genre, rating_year, count(*) FILTER (rating_count >= 5) AS qualified_movies

@@ -4,7 +4,8 @@ FROM (
     UNION ALL
     SELECT 'user', user_id FROM ratings ANTI JOIN users USING (user_id)
     UNION ALL
-    SELECT 'occupation', occupation_id FROM current_users ANTI JOIN occupations USING (occupation_id)
+    SELECT 'occupation', occupation_id
+    FROM current_users ANTI JOIN occupations USING (occupation_id)
 )
 WHERE missing_id IS NOT NULL
 GROUP BY ALL

@@ -96,11 +96,13 @@ accepted_ratings AS (
     WHERE field_count = 4 AND COLUMNS(*) IS NOT NULL
 ),
 accepted_movies AS (
-    SELECT * EXCLUDE (field_count), line_no = max(line_no) OVER (PARTITION BY movie_id) AS is_current
+    SELECT * EXCLUDE (field_count),
+        line_no = max(line_no) OVER (PARTITION BY movie_id) AS is_current
     FROM parsed_movies WHERE field_count = 3 AND COLUMNS(*) IS NOT NULL
 ),
 accepted_users AS (
-    SELECT * EXCLUDE (field_count), line_no = max(line_no) OVER (PARTITION BY user_id) AS is_current
+    SELECT * EXCLUDE (field_count),
+        line_no = max(line_no) OVER (PARTITION BY user_id) AS is_current
     FROM parsed_users WHERE field_count = 5 AND COLUMNS(*) IS NOT NULL
 ),
 accepted_occupations AS (

@@ -1,13 +1,13 @@
 """The four comma-separated formats of a text delivery, and what makes a line faulty."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.functions import all_present
-from reelstats.functions.parsing import is_blank, parse_field, split_fields
+from reelstats.functions.parsing import is_blank, is_plain, parse_field, split_fields
 from reelstats.runtime import files
 
 
@@ -33,16 +33,11 @@ class LineFormat:
 
     def parse(self, lines: DataFrame) -> DataFrame:
         """Add ``field_count`` and one typed column per field, null if missing or unparsable."""
-        values = (
-            parse_field(F.get("_fields", position), sql_type).alias(name)
-            for position, (name, sql_type) in enumerate(self.fields.items())
-        )
-        record = F.struct(F.size("_fields").alias("field_count"), *values)
+        record = F.when(self._is_plain(), self._record(lambda text, to: text.try_cast(to)))
+        record = record.otherwise(self._record(parse_field))
         # Filters cannot move below a generator, so later ones don't parse each line again.
-        return (
-            lines.withColumn("_fields", split_fields("line"))
-            .select(*lines.columns, F.inline(F.array(record)))
-        )
+        parsed = F.inline(F.array(record))
+        return lines.withColumn("_fields", split_fields("line")).select(*lines.columns, parsed)
 
     def is_well_formed(self) -> Column:
         """Whether a parsed line has exactly this format's fields and all its numbers parse."""
@@ -62,7 +57,7 @@ class LineFormat:
             .otherwise("bad_number")
         )
         leftmost = F.coalesce(*(F.when(F.isnull(name), name) for name in self.fields))
-        faulty = self.parse(lines).where(~self.is_well_formed())
+        faulty = self.parse(lines.where(~self._is_plain())).where(~self.is_well_formed())
         return faulty.select(
             F.lit(self.source).alias("source"),
             *lines.columns,
@@ -71,6 +66,16 @@ class LineFormat:
             F.when(field_count == expected, leftmost).alias("bad_field"),
         )
 
+    def _is_plain(self) -> Column:
+        return is_plain("line", self.fields.values())
+
+    def _record(self, convert: Callable[[Column, str], Column]) -> Column:
+        values = (
+            convert(F.get("_fields", position), sql_type).alias(name)
+            for position, (name, sql_type) in enumerate(self.fields.items())
+        )
+        return F.struct(F.size("_fields").alias("field_count"), *values)
+
 
 RATINGS = LineFormat(
     table="ratings",

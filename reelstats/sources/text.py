@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from reelstats.runtime.scratch import materialize
 
-_SPLIT = ["shard", "_file", "_start"]
-_SHIFTS = pa.schema(
-    {"shard": pa.int32(), "_file": pa.string(), "_start": pa.int64(), "_shift": pa.int64()}
-)
+# Up to this many splits, their shifts are searched in a literal rather than joined.
+_MAX_LITERAL_SPLITS = 64
+# Up to this many, 32 MB of shifts for 256 TB of text, they are broadcast.
+_MAX_BROADCAST_SPLITS = 2_000_000
 
 
 def read_lines(
@@ -38,11 +38,9 @@ def read_lines(
     scans = (_scan(spark, path, shard) for shard, path in enumerate(paths, start=1))
     lines = reduce(DataFrame.unionByName, scans)
     lines = materialize(prepare(lines) if prepare else lines, "lines")
-    return (
-        lines.join(_shifts(lines), _SPLIT, "left")
-        .withColumn("line_no", F.col("_row") + F.col("_shift"))
-        .drop("_file", "_start", "_row", "_shift")
-    )
+    shifted = _with_shift(lines, _shifts(lines))
+    numbered = shifted.withColumn("line_no", F.col("_row") + F.col("_shift"))
+    return numbered.drop("_file", "_start", "_split", "_row", "_shift")
 
 
 def _scan(spark: SparkSession, path: str, shard: int) -> DataFrame:
@@ -50,23 +48,37 @@ def _scan(spark: SparkSession, path: str, shard: int) -> DataFrame:
         f"{shard} AS shard",
         "_metadata.file_path AS _file",
         "_metadata.file_block_start AS _start",
+        f"xxhash64({shard}, _metadata.file_path, _metadata.file_block_start) AS _split",
         "monotonically_increasing_id() AS _row",
         "value AS line",
     )
 
 
-def _shifts(lines: DataFrame) -> DataFrame:
-    """What to add to a split's consecutive row ids to get line numbers.
+def _shifts(lines: DataFrame) -> dict[int, int]:
+    """Per split, what to add to its consecutive row ids to get line numbers.
 
     This collects one short row per input split: no more than Spark held to schedule the scan.
     """
-    splits = lines.groupBy(_SPLIT).agg(F.min("_row").alias("first"), F.count("*").alias("size"))
+    splits = lines.groupBy("_split", "shard", "_file", "_start").agg(
+        F.min("_row").alias("first"), F.count("*").alias("size")
+    )
     lines_before: Counter[int] = Counter()
-    shifts = []
+    shifts = {}
     for split in sorted(splits.collect(), key=_reading_order):
-        shifts.append({**split.asDict(), "_shift": lines_before[split.shard] + 1 - split.first})
+        shifts[split["_split"]] = lines_before[split.shard] + 1 - split.first
         lines_before[split.shard] += split.size
-    return lines.sparkSession.createDataFrame(pa.Table.from_pylist(shifts, _SHIFTS))
+    return shifts
+
+
+def _with_shift(lines: DataFrame, shifts: dict[int, int]) -> DataFrame:
+    if 0 < len(shifts) <= _MAX_LITERAL_SPLITS:
+        entries = ", ".join(f"{split}L, {shift}L" for split, shift in shifts.items())
+        return lines.withColumn("_shift", F.expr(f"map({entries})[_split]"))
+    columns = [pa.array(values, pa.int64()) for values in (list(shifts), list(shifts.values()))]
+    table = lines.sparkSession.createDataFrame(pa.table(columns, names=["_split", "_shift"]))
+    if len(shifts) <= _MAX_BROADCAST_SPLITS:
+        table = F.broadcast(table)
+    return lines.join(table, "_split", "left")
 
 
 def _reading_order(split: Row) -> tuple[str, str, int]:

@@ -19,7 +19,8 @@ def data_dir(request) -> str:
 def assert_close_counts(estimated, exact):
     """All counts are within 10% and nine in ten within 4%, or within 2 if that is more."""
     assert estimated.keys() == exact.keys()
-    errors = [abs(estimated[key] - n) / n for key, n in exact.items() if abs(estimated[key] - n) > 2]
+    misses = {key: abs(estimated[key] - count) for key, count in exact.items()}
+    errors = [miss / exact[key] for key, miss in misses.items() if miss > 2]
     assert all(error <= 0.10 for error in errors)
     assert sum(error > 0.04 for error in errors) <= len(exact) / 10
 
@@ -28,7 +29,8 @@ def test_genre_reach(spark, data_dir):
     statement = """
         SELECT genre, coalesce(rating_year::TEXT, 'all'), count(DISTINCT user_id)
         FROM counted JOIN listed_genres USING (movie_id)
-        WHERE user_id IS NOT NULL AND rating_year IS NOT NULL GROUP BY genre, ROLLUP (rating_year)"""
+        WHERE user_id IS NOT NULL AND rating_year IS NOT NULL
+        GROUP BY genre, ROLLUP (rating_year)"""
     estimated = rows_of(queries.approx_genre_reach(spark, data_dir))
     exact = sql_rows(data_dir, statement)
     assert_close_counts({row[:2]: row[2] for row in estimated}, {row[:2]: row[2] for row in exact})
@@ -49,7 +51,8 @@ def test_active_raters(spark, data_dir):
 
 def test_activity_quantiles(spark, data_dir):
     statement = """
-        SELECT age_band, {'rating_count': list(n ORDER BY n), 'avg_rating': list(mean ORDER BY mean)}
+        SELECT age_band,
+            {'rating_count': list(n ORDER BY n), 'avg_rating': list(mean ORDER BY mean)}
         FROM (
             SELECT user_id, age_band, count(*) AS n, avg(rating) AS mean
             FROM labelled WHERE user_id IS NOT NULL GROUP BY ALL

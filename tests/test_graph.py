@@ -1,18 +1,21 @@
 """The iterative graph analyses against dense linear algebra and brute force."""
 
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 from itertools import combinations, pairwise, product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reelstats.graph import queries
+from reelstats.graph.bundles import frequent_liked_sets
 from reelstats.graph.components import rating_graph_components
 from reelstats.graph.dense_core import dense_rating_core
+from reelstats.graph.links import UserLinks
 from reelstats.graph.similarity import lookalike_raters
 from reelstats.registry import queries_in
-from tests.support import assert_same_rows, ratings_frame, sql_rows
+from tests.support import assert_same_rows, frame, ratings_frame, sql_rows
 
 
 @pytest.fixture(params=["small_dir", "awkward_dir"])
@@ -44,7 +47,9 @@ def peel(links, min_links):
 
 
 def test_adjusted_means_are_the_least_squares_solution(spark, data_dir):
-    statement = "SELECT user_id, movie_id, rating FROM counted SEMI JOIN links USING (user_id, movie_id)"
+    statement = """
+        SELECT user_id, movie_id, rating FROM counted
+        WHERE user_id IS NOT NULL AND movie_id IS NOT NULL"""
     user_ids, movie_ids, ratings = zip(*sql_rows(data_dir, statement), strict=True)
     movies, of_movie = indicators(movie_ids)
     design = np.hstack([of_movie, indicators(user_ids)[1]])
@@ -82,6 +87,29 @@ def test_trusted_scores_follow_five_reweightings(spark, data_dir):
     assert_same_rows(result, per_movie(movies, of_movie, plain, trusted))
 
 
+def test_busy_users_get_the_same_figures_as_ordinary_ones(spark):
+    links = [(user, movie) for user in range(1, 7) for movie in range(user)]
+    values = frame(spark, [(movie, 2**movie) for movie in range(6)], "movie_id bigint, n bigint")
+    with UserLinks(frame(spark, links, "user_id bigint, movie_id bigint"), max_links=3) as arranged:
+        informed = arranged.with_user_figures(values, total=F.sum("n"))
+        assert_same_rows(informed, [(user, movie, 2**movie, 2**user - 1) for user, movie in links])
+
+
+def test_every_subset_of_a_bundle_is_frequent_but_not_every_path_of_pairs(spark):
+    bundle, triangle = (-2, 9, 10, 100, 2**40), (1, 2, 3)
+    baskets = [bundle] * 3 + 3 * list(combinations(triangle, 2)) + [triangle] * 2
+    ratings = [(user, movie) for user, basket in enumerate(baskets) for movie in basket]
+    counts = Counter(
+        subset for basket in baskets for n in range(1, 6) for subset in combinations(basket, n)
+    )
+    expected = [
+        ("|".join(map(str, subset)), len(subset), count, count / len(baskets))
+        for subset, count in counts.items()
+        if count >= 3
+    ]
+    assert_same_rows(frequent_liked_sets(ratings_frame(spark, ratings), min_likers=3), expected)
+
+
 def test_a_long_chain_is_one_component(spark):
     movies = random.Random(1).sample(range(100, 400), 300)
     chain = [(user, movie) for user, pair in enumerate(pairwise(movies)) for movie in pair]
@@ -121,7 +149,8 @@ def test_lookalikes_are_found_with_exact_figures(spark):
     rated = {user: {0, *dice.sample(range(1, 200), dice.randint(5, 30))} for user in range(150)}
     for ring in range(1, 5):
         shared = dice.sample(range(200), 20)
-        rated |= {ring * 1000 + n: set(dice.sample(shared, dice.randint(16, 20))) for n in range(12)}
+        for account in range(12):
+            rated[ring * 1000 + account] = set(dice.sample(shared, dice.randint(16, 20)))
     rated |= {-1: set(range(9)), -2: set(range(9)), -3: set(range(10)), -4: set(range(10))}
     expected = {
         (a, b, len(rated[a] & rated[b]), len(rated[a] & rated[b]) / len(rated[a] | rated[b]))

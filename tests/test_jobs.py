@@ -122,4 +122,5 @@ def test_the_wide_table_is_split_by_year_and_replaced_as_a_whole(spark, tmp_path
         wide = marts.write_enriched_ratings(ratings, *lookups, str(tmp_path))
 
     assert_same_rows(wide.select("rating_year"), [(1970,), (None,)])
-    assert "PartitionFilters: [isnotnull(rating_year" in executed_plan(wide.where("rating_year = 1970"))
+    one_year = executed_plan(wide.where("rating_year = 1970"))
+    assert "PartitionFilters: [isnotnull(rating_year" in one_year

@@ -86,9 +86,11 @@ def test_recommendations_find_the_next_movie_with_more_variety_than_a_chart(spar
         assert rank_no == len(learned[user]) and movie in raters and movie not in seen[user]
 
     def hits(lists):
-        return sum(movie in lists[user] for user, movie, _ in votes_of(held_out) if movie != chart[0])
+        less_obvious = held_out[held_out.movie_id != chart[0]]
+        return sum(movie in lists[user] for user, movie, _ in votes_of(less_obvious))
 
-    assert {user: len(set(movies)) for user, movies in learned.items()} == dict.fromkeys(baseline, 10)
+    assert learned.keys() == baseline.keys()
+    assert all(len(movies) == len(set(movies)) == 10 for movies in learned.values())
     assert hits(learned) >= hits(baseline)
     assert len(set().union(*learned.values())) >= 1.5 * len(set().union(*baseline.values()))
 

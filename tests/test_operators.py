@@ -136,7 +136,7 @@ def test_overlaps_are_exact_with_hot_groups_and_hot_members(spark, min_shared, b
         for member in members:
             weights[member][group] = dice.choice([-1.0, 0.0, 0.5, 4.0])
     expected = []
-    for a, b in combinations(sorted(weights), 2):
+    for a, b in combinations(sorted(weights, key=lambda member: (len(weights[member]), member)), 2):
         shared = weights[a].keys() & weights[b].keys()
         if len(shared) >= min_shared:
             product = sum(weights[a][group] * weights[b][group] for group in shared)

@@ -17,11 +17,11 @@ from tests.support import assert_same_rows, frame, rows_of, settings
 COUNTS = "id bigint, n bigint"
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_lines_are_numbered_across_splits(spark, tmp_path, line_end):
+@pytest.mark.parametrize(("line_end", "split_bytes"), [("\n", "301"), ("\r\n", "41")])
+def test_lines_are_numbered_across_few_and_many_splits(spark, tmp_path, line_end, split_bytes):
     lines = ["" if number % 7 == 0 else f"dòng {number}" for number in range(1, 401)]
     (tmp_path / "a file.txt").write_bytes(line_end.join(lines).encode())
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "301"}):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
         numbered = read_lines(spark, [str(tmp_path / "a file.txt")])
     assert_same_rows(numbered.select("line_no", "line"), enumerate(lines, start=1))
 

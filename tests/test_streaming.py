@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelstats.definitions import definition_of
+from reelstats.functions.dates import DAY
 from reelstats.sources.commits import CommitTable
 from reelstats.sources.tables import SCHEMAS, read_tables
 from reelstats.streaming import queries
@@ -74,7 +75,8 @@ def test_batches_out_of_order_and_a_stop_change_nothing(spark, awkward_dir, inbo
 
 
 def test_ingest_neither_loses_nor_doubles_lines_across_a_stop(spark, inbox, tmp_path):
-    job, arrivals = IngestRatings(spark, str(tmp_path / "job")), rating_line_stream(spark, str(inbox))
+    job = IngestRatings(spark, str(tmp_path / "job"))
+    arrivals = rating_line_stream(spark, str(inbox))
     # The faulty lines are made up for this test.
     (inbox / "ratings_1.txt").write_bytes(b"1,1,4.0,10\r\n1,1,4.0,10\r\n\r\n1,1,nan,10")
     job.catch_up(arrivals)
@@ -99,6 +101,16 @@ def test_a_late_rating_joins_two_sessions(spark, inbox, tmp_path):
     assert_same_rows(joined, [(1, 0, 3600, 2.0, 3), (1, 5401, 5401, 5.0, 1)])
 
 
+def test_a_late_rating_lifts_a_movie_into_the_chart_with_its_earlier_ones(spark, inbox, tmp_path):
+    job = TrendingMovies(spark, str(tmp_path / "job"), days=2, count=1)
+    feed(job, inbox, (1, 1, 1.0, DAY), (1, 2, 2.0, DAY))
+    charts = feed(job, inbox, (2, 2, 4.0, 2 * DAY))
+    assert_same_rows(
+        charts.selectExpr("unix_date(last_day)", "movie_id", "rating_count", "avg_rating"),
+        [(1, 1, 1, 1.0), (2, 2, 2, 3.0), (3, 2, 1, 4.0)],
+    )
+
+
 def test_only_a_newer_rating_replaces_a_vote(spark, inbox, tmp_path):
     job = OneVoteStats(spark, str(tmp_path / "job"))
     assert rows_of(feed(job, inbox, (1, 7, 5.0, None), (2, 7, 3.0, 10))) == [(7, 2, 4.0)]
