@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from reelstats.functions.dates import utc_year
 from reelstats.operators.dimensions import AUDIENCE_DIMENSIONS, current_movies, user_segments
-from reelstats.operators.lookups import lookup, lookup_or_default
+from reelstats.operators.lookups import lookup_or_default, salted_lookup
 from reelstats.operators.totals import counted, segment_maps
 from reelstats.plans.audience import movie_segment_stats
 from reelstats.sources.delivery import RATINGS
@@ -16,21 +16,20 @@ def write_enriched_ratings(
 ) -> DataFrame:
     """Write and return ``enriched_ratings``: each finite rating with its movie, rater and year.
 
-    The table is partitioned by ``rating_year``, so one year can be read alone. Rebalancing gives
-    files of even size: it splits a busy year over many tasks and merges the scraps of a quiet one.
+    The table is partitioned by ``rating_year``, so one year can be read alone. Each task writes
+    its own file per year: there are too few years for a shuffle by year to pay.
     """
-    with_movie = lookup(
-        counted(ratings), current_movies(movies, "title", "genres"), "movie_id", "left"
-    )
-    wide = lookup_or_default(with_movie, user_segments(users, occupations), "user_id").select(
+    usable = counted(ratings)
+    wide = lookup_or_default(usable, user_segments(users, occupations), "user_id")
+    described = current_movies(movies, "title", "genres")
+    wide = salted_lookup(wide, described, "movie_id", "left", census=usable).select(
         *RATINGS.fields,
         utc_year("ts").alias("rating_year"),
         "title",
         "genres",
         *AUDIENCE_DIMENSIONS,
     )
-    balanced = wide.hint("rebalance", "rating_year")
-    return write_table(balanced, output_dir, "enriched_ratings", partition_by="rating_year")
+    return write_table(wide, output_dir, "enriched_ratings", partition_by="rating_year")
 
 
 def write_segment_maps(

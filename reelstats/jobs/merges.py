@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.operators.dimensions import current_movies, current_users
-from reelstats.operators.lookups import last_per_key, lookup
+from reelstats.operators.lookups import last_per_key, salted_lookup
 from reelstats.operators.totals import aggregate
 from reelstats.plans.core import movie_totals
 from reelstats.runtime import files
@@ -157,8 +157,9 @@ class RatingHistory(Store):
         # broadcast a small delivery and leave the history unshuffled.
         values = list(RATINGS.fields)
         delivered = materialize(delivered, "delivered")
-        sent_again = lookup(current, delivered.select(values).distinct(), values, "left_semi")
-        return lookup(delivered, sent_again.select(values).distinct(), values, "left_anti")
+        offered = delivered.select(values).distinct()
+        sent_again = salted_lookup(current.select(values), offered, values, "left_semi").distinct()
+        return salted_lookup(delivered, materialize(sent_again, "sent-again"), values, "left_anti")
 
 
 class MovieTotals(Store):

@@ -4,13 +4,13 @@ from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstats.functions.dates import epoch_day
+from reelstats.functions.dates import LAST_DAY, epoch_day
 from reelstats.functions.stars import HIGHEST_RATING, LOWEST_RATING, clamp_to_scale
 from reelstats.operators.dimensions import current_users
-from reelstats.operators.lookups import lookup
+from reelstats.operators.lookups import salted_lookup
 from reelstats.operators.totals import PAIR, aggregate, counted
 from reelstats.runtime.scratch import materialize, measure
 
@@ -23,6 +23,8 @@ ASPECTS = {
 HABITS = tuple(habit for habits in ASPECTS.values() for habit in habits)
 # An account is judged as if it had this many more ordinary ratings, so a few cannot condemn it.
 PRIOR_RATINGS = 5
+# The day that ratings without a usable ts are filed under.
+_UNDATED = LAST_DAY + 1
 
 
 def suspicious_rater_scores(ratings: DataFrame, users: DataFrame) -> DataFrame:
@@ -68,19 +70,19 @@ def _habit_sums(ratings: DataFrame) -> DataFrame:
     events = counted(ratings, *PAIR).select(
         *PAIR,
         clamp_to_scale("rating").alias("rating"),
-        epoch_day("ts").alias("day"),
+        F.coalesce(epoch_day("ts"), F.lit(_UNDATED)).alias("day"),
         F.floor(F.col("ts") / 60).alias("minute"),
     )
     daily = aggregate(events, "movie_id", "day", on_day=F.count("*"), day_sum=F.sum("rating"))
-    daily = materialize(daily, "movie-days")
-    movies = aggregate(
-        daily,
-        "movie_id",
-        consensus=F.sum("day_sum") / F.sum("on_day"),
-        audience=F.sum("on_day"),
-        usual_day=F.avg("on_day"),
+    movie = Window.partitionBy("movie_id")
+    context = daily.withColumns(
+        {
+            "consensus": F.sum("day_sum").over(movie) / F.sum("on_day").over(movie),
+            "audience": F.sum("on_day").over(movie),
+            "usual_day": F.avg("on_day").over(movie),
+        }
     )
-    known = lookup(lookup(events, movies, "movie_id"), daily, ["movie_id", "day"], "left")
+    known = salted_lookup(events, materialize(context, "movie-days"), ["movie_id", "day"])
     gap = F.col("rating") - F.col("consensus")
     judged = aggregate(
         known,
@@ -94,7 +96,7 @@ def _habit_sums(ratings: DataFrame) -> DataFrame:
         repeated=F.count("*") - F.count_distinct("movie_id"),
     )
     days = aggregate(
-        events.where(F.isnotnull("day")),
+        events.where(F.col("day") != _UNDATED),
         "user_id",
         "day",
         on_day=F.count("*"),

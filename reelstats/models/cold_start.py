@@ -10,7 +10,7 @@ from reelstats.functions.attributes import genre_list
 from reelstats.functions.dates import utc_year
 from reelstats.functions.stars import is_like
 from reelstats.operators.dimensions import current_movies, current_users
-from reelstats.operators.lookups import lookup
+from reelstats.operators.lookups import salted_lookup
 from reelstats.operators.totals import PAIR, aggregate, counted
 from reelstats.runtime.scratch import measure
 
@@ -27,8 +27,9 @@ def cold_start_like_model(
     Ratings with equal attributes are merged into one weighted example first, so the cost of fitting
     depends on the variety of attributes and not on the number of ratings.
     """
-    described = lookup(counted(ratings, dated=True), current_movies(movies, "genres"), "movie_id")
-    described = lookup(described, current_users(users, *USER_ATTRIBUTES), "user_id")
+    usable, raters = counted(ratings, dated=True), current_users(users, *USER_ATTRIBUTES)
+    described = salted_lookup(usable, current_movies(movies, "genres"), "movie_id")
+    described = salted_lookup(described, raters, "user_id", census=usable)
     described = described.withColumn("liked", is_like("rating"))
     is_earlier = utc_year("ts") < test_year
 

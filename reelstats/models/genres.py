@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.graph.links import links
-from reelstats.operators.dimensions import movie_genres, per_genre
+from reelstats.operators.dimensions import explode_genres, movie_genres, per_genre
 from reelstats.operators.lookups import lookup
 from reelstats.operators.totals import MIN_RATINGS, aggregate
 from reelstats.runtime.scratch import materialize, measure
@@ -38,7 +38,7 @@ def taste_clusters(
 def _genre_profiles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """``user_id, movie_count, features``, where the features add up to 1."""
     genres = materialize(movie_genres(movies, once=True), "genres")
-    usage = genres.select(F.explode("genre_list").alias("genre")).groupBy("genre").count()
+    usage = explode_genres(genres).groupBy("genre").count()
     common = usage.orderBy(F.desc("count"), "genre").limit(MAX_GENRE_DIMENSIONS)
     names = [row.genre for row in common.collect()]
 
@@ -76,7 +76,7 @@ def infer_movie_genres(
     audiences = aggregate(rated, "movie_id", raters=F.count("*"), own_say=F.sum("say"))
     catalogue = materialize(labels.join(audiences, "movie_id", "left"), "audiences")
     usage = aggregate(
-        catalogue.withColumn("genre", F.explode("genre_list")),
+        explode_genres(catalogue),
         "genre",
         movie_count=F.count("*"),
         exposure=F.sum("raters"),

@@ -47,10 +47,19 @@ def movie_genres(movies: DataFrame, *columns: str, once: bool = False) -> DataFr
     return listed.select("movie_id", *columns, genres.alias("genre_list"))
 
 
-def per_genre(facts: DataFrame, genres: DataFrame) -> DataFrame:
-    """Repeat each fact for every ``genre`` that `movie_genres` lists; unlisted movies drop out."""
-    listed = lookup(facts, genres, "movie_id")
-    return listed.withColumn("genre", F.explode("genre_list")).drop("genre_list")
+def per_genre(figures: DataFrame, genres: DataFrame) -> DataFrame:
+    """Repeat each row for every ``genre`` that `movie_genres` lists; unlisted movies drop out."""
+    return explode_genres(lookup(figures, genres, "movie_id"))
+
+
+def explode_genres(rows: DataFrame) -> DataFrame:
+    """Replace ``genre_list`` with one row per ``genre``."""
+    return rows.withColumn("genre", F.explode("genre_list")).drop("genre_list")
+
+
+def with_user_labels(per_user: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add user attributes to figures that have a few rows per user; ``Unknown`` if missing."""
+    return per_user.join(labels, "user_id", "left").fillna(UNKNOWN)
 
 
 def per_catalogue_line(figures: DataFrame, movies: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
-"""Joins from a large table to a lookup table.
+"""Joins from a large table, in which one key may be hot, to a lookup table.
 
-There are no broadcast hints, because movies and users grow with the ratings. Spark broadcasts a
-lookup table whose size it finds to be under its threshold, and shuffles any other.
+Movies and users grow with the ratings, so a lookup table is broadcast only if its size is under
+the session's ``spark.sql.autoBroadcastJoinThreshold``. Any other is shuffled.
 """
 
 from collections.abc import Sequence
@@ -12,9 +12,15 @@ from pyspark.sql.types import StringType
 
 from reelstats.functions import UNKNOWN, all_of, all_present
 
+# A key outside this many of the most frequent has under 1% of the rows; those are left to Spark.
+_HOT_KEYS = 100
+_CENSUS_FRACTION = 0.01
+# Salts are hashed to partitions, so it takes several for each to fill them evenly.
+_SALTS_PER_PARTITION = 4
+
 
 def last_per_key(rows: DataFrame, key: str | Sequence[str], order: str = "line_no") -> DataFrame:
-    """Per non-null key, the row with the highest ``order``, which must be unique within a key.
+    """Per non-null key, the row with the highest ``order``. Rows that tie in it must be equal.
 
     One aggregate per column lets Spark combine rows before the shuffle and skip unused columns.
     """
@@ -26,12 +32,12 @@ def last_per_key(rows: DataFrame, key: str | Sequence[str], order: str = "line_n
 def lookup(
     facts: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Equi-join ``facts``, in which one key may be hot, to ``table``.
+    """An equi-join whose oversized partitions adaptive execution is always able to split.
 
-    Adaptive execution splits an oversized join partition only if both sides are shuffled directly
-    below the join and nothing above it reuses that partitioning. An aggregate on the same key,
-    such as `last_per_key`, breaks this silently. Joining on the key's mirror image matches the same
-    rows, but gives the join shuffles of its own, so a hot key is always spread over many tasks.
+    It can do so only if both sides are shuffled directly below the join and nothing above reuses
+    that partitioning. An aggregate on the same key, such as `last_per_key`, breaks this silently.
+    Joining on the mirror image of the first key, an integer or text, matches the same rows but
+    gives the join shuffles of its own.
     """
     first, *others = keys = _as_list(key)
     renamed = {name: f"_lookup_{name}" for name in keys}
@@ -42,12 +48,50 @@ def lookup(
     return joined.drop(*renamed.values())
 
 
+def salted_lookup(
+    facts: DataFrame,
+    table: DataFrame,
+    key: str | Sequence[str],
+    how: str = "inner",
+    census: DataFrame | None = None,
+) -> DataFrame:
+    """`lookup` for facts that no aggregate has thinned out yet. ``table`` has one row per key.
+
+    Adaptive execution judges partitions by compressed size, and so overlooks a flood of identical
+    rows. Unless the table can be broadcast, the most frequent keys are therefore found in a sample
+    and salted: each input task sends its share of them to another copy of the table's row.
+    The sample affects only the balance, never the result. ``census`` names a frame with the same
+    keys that is cheaper to sample than ``facts``.
+    """
+    keys = _as_list(key)
+    if _fits_broadcast(table):
+        return lookup(facts, F.broadcast(table), keys, how)
+
+    digest = F.xxhash64(*(F.col(name).try_cast(facts.schema[name].dataType) for name in keys))
+    sample = (facts if census is None else census).sample(_CENSUS_FRACTION, seed=0)
+    frequent = sample.groupBy(digest).count().orderBy(F.desc("count")).limit(_HOT_KEYS)
+    is_hot = digest.isin([row[0] for row in frequent.collect()])
+
+    salts = _SALTS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Unlike a random salt, the task's number is the same when a lost task is run again.
+    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    copies = table.withColumn("_salt", F.explode(all_salts))
+    return lookup(facts.withColumn("_salt", salt), copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def lookup_or_default(
     facts: DataFrame, table: DataFrame, key: str, default: str = UNKNOWN
 ) -> DataFrame:
     """Add the table's text columns to every fact, with ``default`` where unmatched or null."""
     labels = [name for name in table.columns if name != key]
-    return lookup(facts, table, key, "left").fillna(default, labels)
+    return salted_lookup(facts, table, key, "left").fillna(default, labels)
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's size estimate for the table is within the session's broadcast threshold."""
+    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
 def _as_list(key: str | Sequence[str]) -> list[str]:

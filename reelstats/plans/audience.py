@@ -13,11 +13,13 @@ from reelstats.operators.dimensions import (
     per_genre,
     user_occupations,
     user_segments,
+    with_user_labels,
 )
-from reelstats.operators.lookups import lookup, lookup_or_default
+from reelstats.operators.lookups import lookup_or_default, salted_lookup
 from reelstats.operators.ordering import best_first, top_per_group
 from reelstats.operators.totals import (
     MIN_RATINGS,
+    PAIR,
     aggregate,
     counted,
     means_by,
@@ -69,7 +71,8 @@ def movie_gender_gap(
             f"{prefix}_avg": F.avg(rating),
             f"{prefix}_variance": F.var_samp(rating),
         }
-    labelled = lookup(counted(ratings, "movie_id"), current_users(users, "gender"), "user_id")
+    raters = current_users(users, "gender")
+    labelled = salted_lookup(counted(ratings, "movie_id"), raters, "user_id")
     return (
         aggregate(labelled, "movie_id", **figures)
         .where(F.least("f_count", "m_count") >= min_count)
@@ -130,11 +133,12 @@ def segment_favourites_unseen(
     """
     segment = ["gender", "age_band"]
     members = materialize(current_users(users, *segment).fillna(UNKNOWN), "members")
-    by_members = lookup(counted(ratings, "movie_id"), members, "user_id")
+    by_members = salted_lookup(counted(ratings, "movie_id"), members, "user_id")
     favourites = qualified(means_by(by_members, "movie_id", *segment), min_count).join(
         current_movies(movies), "movie_id", "left_semi"
     )
-    picks = first_unseen(members, favourites, ratings, segment, best_first("movie_id"), count)
+    seen = ratings.select(*PAIR).dropna().distinct()
+    picks = first_unseen(members, favourites, seen, segment, best_first("movie_id"), count)
     return picks.selectExpr("user_id", "rank_no", "movie_id", "avg_rating AS segment_avg")
 
 
@@ -143,5 +147,5 @@ def _totals_with_raters(ratings: DataFrame, labels: DataFrame) -> DataFrame:
 
     A user has one combination, so counting per-user rows is an exact distinct count that adds up.
     """
-    labelled = lookup_or_default(totals_by(counted(ratings), "user_id"), labels, "user_id")
+    labelled = with_user_labels(totals_by(counted(ratings), "user_id"), labels)
     return roll_up(labelled, *labels.drop("user_id").columns, rater_count=F.count("user_id"))

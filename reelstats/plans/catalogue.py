@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions.attributes import release_decade
-from reelstats.operators.dimensions import current_movies, movie_genres
+from reelstats.operators.dimensions import current_movies, explode_genres, movie_genres
 from reelstats.operators.totals import MIN_RATINGS, aggregate, roll_up, with_mean
 from reelstats.plans.core import movie_totals
 
@@ -24,7 +24,7 @@ def genre_catalogue_coverage(
     listed = movie_genres(movies, once=True).join(movie_totals(ratings), "movie_id", "left")
     rating_count = F.col("rating_count")
     return aggregate(
-        listed.withColumn("genre", F.explode("genre_list")),
+        explode_genres(listed),
         "genre",
         movie_count=F.count("*"),
         unrated_movies=F.count_if(rating_count.isNull()),

@@ -16,8 +16,9 @@ from reelstats.operators.dimensions import (
     per_catalogue_line,
     per_genre,
     user_occupations,
+    with_user_labels,
 )
-from reelstats.operators.lookups import lookup, lookup_or_default
+from reelstats.operators.lookups import salted_lookup
 from reelstats.operators.ordering import best_first, with_rank
 from reelstats.operators.totals import (
     MIN_RATINGS,
@@ -72,14 +73,14 @@ def movie_cells(
 ) -> DataFrame:
     """Per rated movie id, a mean and a count for each listed value of a user attribute."""
     raters = current_users(users, attribute)
-    labelled = lookup(counted(ratings, "movie_id"), raters, "user_id", "left")
+    labelled = salted_lookup(counted(ratings, "movie_id"), raters, "user_id", "left")
     return pivot_means(labelled, "movie_id", attribute, cells)
 
 
 def occupation_means(ratings: DataFrame, users: DataFrame, occupations: DataFrame) -> DataFrame:
     """Mean and count per occupation name; unmatched users and occupations are ``Unknown``."""
     per_user = totals_by(counted(ratings), "user_id")
-    labelled = lookup_or_default(per_user, user_occupations(users, occupations), "user_id")
+    labelled = with_user_labels(per_user, user_occupations(users, occupations))
     return with_mean(roll_up(labelled, "occupation"))
 
 

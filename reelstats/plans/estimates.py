@@ -8,8 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions.dates import epoch_day, utc_year
-from reelstats.operators.dimensions import current_users, movie_genres, per_genre, user_occupations
-from reelstats.operators.lookups import lookup, lookup_or_default
+from reelstats.operators.dimensions import (
+    current_users,
+    explode_genres,
+    movie_genres,
+    user_occupations,
+    with_user_labels,
+)
+from reelstats.operators.lookups import lookup, lookup_or_default, salted_lookup
 from reelstats.operators.ordering import with_rank
 from reelstats.operators.totals import aggregate, counted, means_by
 from reelstats.runtime.scratch import measure
@@ -25,7 +31,7 @@ _SKETCH_MERGE_TASKS = 256
 
 def approx_genre_reach(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Estimated distinct raters per genre, for each year and for the period ``all``."""
-    rated = per_genre(counted(ratings, "user_id", dated=True), movie_genres(movies, once=True))
+    rated = _per_distinct_genre(counted(ratings, "user_id", dated=True), movies)
     yearly = aggregate(rated, "genre", utc_year("ts").alias("year"), raters=_rater_sketch())
     periods = F.explode(F.array(F.col("year").cast("string"), F.lit("all")))
     return aggregate(
@@ -64,7 +70,7 @@ def approx_activity_quantiles(ratings: DataFrame, users: DataFrame) -> DataFrame
     """Percentiles of how much and how generously users rate, per age band."""
     metrics = ["rating_count", "avg_rating"]
     raters = means_by(counted(ratings, "user_id"), "user_id")
-    banded = lookup_or_default(raters, current_users(users, "age_band"), "user_id")
+    banded = with_user_labels(raters, current_users(users, "age_band"))
     bands = aggregate(
         banded.unpivot("age_band", metrics, "metric", "value"),
         "age_band",
@@ -109,7 +115,7 @@ def approx_audience_overlap(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
     The ratings shrink to one theta sketch per genre; a result row then compares two sketches.
     """
-    rated = per_genre(counted(ratings, "user_id"), movie_genres(movies, once=True))
+    rated = _per_distinct_genre(counted(ratings, "user_id"), movies)
     sketch = F.theta_sketch_agg("user_id")
     audiences = with_rank(aggregate(rated, "genre", raters=sketch), ["genre"])
     earlier = audiences.selectExpr("rank_no", "genre AS genre_a", "raters AS a")
@@ -151,5 +157,9 @@ def sampled_occupation_stats(
     )
 
 
+def _per_distinct_genre(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    return explode_genres(salted_lookup(ratings, movie_genres(movies, once=True), "movie_id"))
+
+
 def _rater_sketch() -> Column:
     return F.hll_sketch_agg("user_id", HLL_PRECISION)

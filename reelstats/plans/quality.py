@@ -10,7 +10,7 @@ from reelstats.functions.attributes import GENDERS
 from reelstats.functions.dates import DAY, HOUR, in_calendar
 from reelstats.functions.stars import is_finite, is_on_scale
 from reelstats.operators.dimensions import current_movies, current_users
-from reelstats.operators.lookups import lookup
+from reelstats.operators.lookups import salted_lookup
 from reelstats.operators.ordering import with_running
 from reelstats.operators.totals import aggregate, counted
 from reelstats.sources.delivery import RATINGS, LineFormat
@@ -110,7 +110,7 @@ def report_reconciliation(ratings: DataFrame, movies: DataFrame, users: DataFram
         F.isnotnull("age").alias("has_age_cell"),
     )
     kinds = aggregate(
-        lookup(ratings, raters, "user_id", "left"),
+        salted_lookup(ratings, raters, "user_id", "left"),
         "movie_id",
         "has_gender_cell",
         "has_age_cell",

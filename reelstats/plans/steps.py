@@ -18,7 +18,7 @@ from reelstats.operators.dimensions import (
     per_genre,
     user_occupations,
 )
-from reelstats.operators.lookups import last_per_key, lookup, lookup_or_default
+from reelstats.operators.lookups import last_per_key, lookup_or_default, salted_lookup
 from reelstats.operators.ordering import best_first, with_rank
 from reelstats.operators.totals import counted, qualified, segment_maps, totals_by, with_mean
 from reelstats.plans import core, report_layouts
@@ -67,7 +67,7 @@ def genre_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def ratings_with_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each counted rating of a listed movie, with the genres it counts for."""
     ratings = counted(read_table(spark, data_dir, "ratings"))
-    return lookup(ratings, genre_lists(spark, data_dir), "movie_id")
+    return salted_lookup(ratings, genre_lists(spark, data_dir), "movie_id")
 
 
 def ratings_with_gender(spark: SparkSession, data_dir: str) -> DataFrame:

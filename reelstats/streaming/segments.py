@@ -8,8 +8,12 @@ fill one task. A late rating simply adds to the totals of its own period.
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstats.functions.dates import epoch_day, utc_year
-from reelstats.operators.dimensions import movie_genres, per_genre, user_occupations
-from reelstats.operators.lookups import lookup_or_default
+from reelstats.operators.dimensions import (
+    movie_genres,
+    per_genre,
+    user_occupations,
+    with_user_labels,
+)
 from reelstats.operators.totals import counted, roll_up, totals_by, with_mean
 from reelstats.runtime.scratch import materialize
 from reelstats.streaming.base import StreamJob
@@ -63,5 +67,4 @@ class AudienceYearlyStats(StreamJob):
     def _apply(self, batch: DataFrame, number: int) -> None:
         year = utc_year("ts").alias("rating_year")
         yearly = totals_by(counted(batch, dated=True), "user_id", year)
-        labelled = lookup_or_default(yearly, self.raters, "user_id")
-        self.totals.add(number, roll_up(labelled, *self.totals.key))
+        self.totals.add(number, roll_up(with_user_labels(yearly, self.raters), *self.totals.key))

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import SparkSession
 
 from reelstats.definitions import definition_of, definition_path
 from reelstats.registry import QUERIES
@@ -17,12 +18,24 @@ UNSCALABLE = re.compile(
 )
 
 
+@pytest.fixture(scope="module")
+def without_shortcuts(spark) -> SparkSession:
+    """A session that plans as for large tables: nothing is broadcast and no partitions merge."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    return session
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, small_dir, awkward_dir, empty_dir, name):
+def test_query_matches_its_definition(
+    spark, without_shortcuts, small_dir, awkward_dir, empty_dir, name
+):
     query = QUERIES[name]
 
     def check(data_dir):
-        result = query(spark, data_dir)
+        result = query(without_shortcuts if data_dir == awkward_dir else spark, data_dir)
         assert_matches_sql(result, data_dir, definition_of(query))
         assert not UNSCALABLE.search(executed_plan(result))
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelstats.operators.lookups import last_per_key, lookup, lookup_or_default
+from reelstats.operators.lookups import last_per_key, lookup, lookup_or_default, salted_lookup
 from reelstats.operators.nearest import nearest_neighbours
 from reelstats.operators.ordering import top_per_group, with_rank, with_running
 from reelstats.operators.overlaps import overlaps
@@ -32,12 +32,28 @@ def test_the_last_line_wins_as_a_whole(spark):
     assert_same_rows(last_per_key(listed, "id"), [(1, 9, None), (2, 3, "only")])
 
 
-def test_lookups_default_for_null_and_unmatched_keys(spark):
+@pytest.mark.parametrize("broadcast_up_to", ["10m", "-1"])
+def test_lookups_default_for_null_and_unmatched_keys(spark, broadcast_up_to):
     facts = frame(spark, [(1,), (1,), (2,), (3,), (None,), (-(2**63),)], "id bigint")
     names = frame(spark, [(1, "a"), (2, None), (None, "n"), (-(2**63), "z")], "id bigint, s string")
     unknown = [(2, "Unknown"), (3, "Unknown"), (None, "Unknown")]
     expected = [(1, "a"), (1, "a"), (-(2**63), "z"), *unknown]
-    assert_same_rows(lookup_or_default(facts, names, "id"), expected)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_up_to}):
+        assert_same_rows(lookup_or_default(facts, names, "id"), expected)
+
+
+@pytest.mark.parametrize(("hot_key", "matched"), [("7", 60_000), ("null", 30_000)])
+def test_salting_spreads_a_flood_of_copies_without_adaptive_execution(spark, hot_key, matched):
+    rows = spark.range(60_000, numPartitions=64)
+    facts = rows.selectExpr(f"if(id % 2 = 0, {hot_key}, id) AS key")
+    table = spark.range(60_000).selectExpr("int(id) AS key", "id AS value")
+    unaided = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, unaided):
+        joined = salted_lookup(facts, table, "key", "left")
+        loads = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert joined.where("key = value").count() == matched
+    assert sum(loads) == 60_000
+    assert max(loads) <= 60_000 / 4
 
 
 @pytest.mark.parametrize("key_type", ["bigint", "string"])
