@@ -1,4 +1,4 @@
-"""Arithmetic on short arrays of doubles.
+"""Arithmetic on short arrays of numbers.
 
 The sums are spelled out, because Spark compiles those but interprets functions that take a lambda.
 """
@@ -20,6 +20,12 @@ def unit_length(vector: str, dimensions: int) -> Column:
     return F.expr(f"array({', '.join(scaled)})")
 
 
+def vector_sum(vector: str, dimensions: int, weight: str = "1") -> Column:
+    """An aggregate: the sum of the vectors, each times ``weight``; zeros if there are none."""
+    sums = (f"nvl(sum({weight} * {vector}[{n}]), 0)" for n in range(dimensions))
+    return F.expr(f"array({', '.join(sums)})")
+
+
 def projected(vector: str, matrix: np.ndarray) -> Column:
     """The vector's dot product with each row of a constant matrix."""
     rows = f"from_json('{matrix.tolist()}', 'array<array<double>>')"

@@ -12,6 +12,9 @@ from reelstats.operators.lookups import lookup
 from reelstats.operators.totals import aggregate
 from reelstats.runtime.scratch import LoopState, materialize
 
+# From a random start the modularity creeps for a few passes before the real structure takes over.
+MIN_PASSES = 5
+
 log = logging.getLogger(__name__)
 
 
@@ -58,7 +61,7 @@ def audience_communities(
         users = settle("user_id", _best_communities(rated, "user_id", movies))
         movies = settle("movie_id", _best_communities(rated, "movie_id", users))
         log.info("pass %d: modularity %.4f", number, movies.modularity)
-        if movies.modularity - before < min_gain:
+        if number >= MIN_PASSES and movies.modularity - before < min_gain:
             break
     return _listed("user", users).unionByName(_listed("movie", movies))
 

@@ -1,6 +1,7 @@
 """Solve for one value per movie, where each depends on the others through shared users."""
 
 import logging
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,6 +56,8 @@ def solve_for_movies(
         log.info("pass %d: largest residual %s", number, totals["worst"])
         if (totals["worst"] or 0.0) <= tolerance:
             return state.select(*equations.columns, "solution")
+        if not math.isfinite(totals["energy"]):
+            raise OverflowError("the targets are too large to solve for")
 
         carry = totals["energy"] / last_energy
         step = totals["energy"] / (totals["curvature"] - carry * totals["energy"] / last_step)

@@ -85,16 +85,18 @@ def _formats_for(reports: Iterable[Report]) -> list[LineFormat]:
 def _parse_inputs(
     spark: SparkSession, input_dir: str, reports: Sequence[Report]
 ) -> dict[LineFormat, DataFrame]:
-    """The parsed lines of each input. Only lines bound for a quarantine keep their text."""
+    """The needed fields of each input. Only lines bound for a quarantine keep their text."""
 
     def parse(line_format: LineFormat) -> DataFrame:
-        usable = all_of(each.can_use(line_format) for each in reports if line_format in each.needs)
-        kept_text = F.when(~usable, F.col("line"))
-        return read_lines(
-            spark,
-            line_format.paths(input_dir),
-            prepare=lambda lines: line_format.parse(lines).withColumn("line", kept_text),
-        )
+        readers = [report for report in reports if line_format in report.needs]
+        unused = set(line_format.fields).difference(*(each.needs[line_format] for each in readers))
+        kept_text = F.when(~all_of(each.can_use(line_format) for each in readers), F.col("line"))
+
+        def prepare(lines: DataFrame) -> DataFrame:
+            parsed = line_format.parse(lines).withColumn("line", kept_text)
+            return parsed.drop("field_count", *unused)
+
+        return read_lines(spark, line_format.paths(input_dir), prepare)
 
     formats = _formats_for(reports)
     return dict(zip(formats, run_concurrently(spark, parse, formats), strict=True))

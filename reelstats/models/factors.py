@@ -9,6 +9,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.functions.vectors import vector_sum
 from reelstats.operators.kernels import solve_each
 from reelstats.operators.lookups import lookup
 from reelstats.operators.ordering import with_rank
@@ -98,13 +99,12 @@ class Factorizer:
         if split.isEmpty():
             return vectors.select(key, "vector")
         weight, target = ("value", "(1 + value)") if self.implicit else ("1", "value")
-        targets = (F.expr(f"sum({target} * vector[{n}])") for n in range(self.dimensions))
         equations = aggregate(
             lookup(lookup(values, split, key, "left_semi"), partners, partner_key),
             key,
             matrix=self._outer_sums(weight),
             ridge=F.count("*") * self.regularization,
-            target=F.array(*targets),
+            target=vector_sum("vector", self.dimensions, target),
         )
         absent_pairs = self.gram(partners) if self.implicit else 0.0
         solve = F.arrow_udf(lambda *terms: solve_each(absent_pairs, *terms), "array<double>")
@@ -113,9 +113,8 @@ class Factorizer:
         return whole.unionByName(materialize(refitted, "refitted"))
 
     def _outer_sums(self, weight: str) -> Column:
-        axes = range(self.dimensions)
-        sums = (f"nvl(sum({weight} * vector[{a}] * vector[{b}]), 0)" for a in axes for b in axes)
-        return F.expr(f"array({', '.join(sums)})")
+        weights = (f"{weight} * vector[{n}]" for n in range(self.dimensions))
+        return F.concat(*(vector_sum("vector", self.dimensions, each) for each in weights))
 
 
 def _with_slot(values: DataFrame, slots: DataFrame, key: str) -> DataFrame:

@@ -1,20 +1,21 @@
 """What the mix of genres that people rate says about them, and about the movies they pick."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.functions.vectors import vector_sum
 from reelstats.graph.links import links
-from reelstats.operators.dimensions import explode_genres, movie_genres, per_genre
+from reelstats.operators.dimensions import explode_genres, movie_genres
 from reelstats.operators.lookups import lookup
 from reelstats.operators.totals import MIN_RATINGS, aggregate
 from reelstats.runtime.scratch import materialize, measure
 
-# Cluster centres are dense, so the rarest genres beyond this many share one dimension.
-MAX_GENRE_DIMENSIONS = 128
-# Leaving one movie out lowers a genre's count by one at most, so only leaders can be the fallback.
-_FALLBACK_GENRES = 128
+# The models give this many of the most common genres a dimension of their own.
+VOCABULARY_SIZE = 128
 # A rater's say is this divided by their number of movies. Whole numbers subtract exactly.
 _SAY_SCALE = 10_000
 
@@ -22,38 +23,29 @@ _SAY_SCALE = 10_000
 def taste_clusters(
     ratings: DataFrame, movies: DataFrame, clusters: int = 8, min_movies: int = 5, seed: int = 0
 ) -> DataFrame:
-    """Group raters with k-means by the share that each genre has of their movies."""
-    profiles, found = measure(
-        _genre_profiles(ratings, movies).where(F.col("movie_count") >= min_movies),
-        "profiles",
-        count=F.count("*"),
-    )
-    if not found["count"]:
-        return profiles.selectExpr("user_id", "movie_count", "0 AS cluster_id")
-    points = profiles.withColumn("features", array_to_vector(F.col("features")))
-    model = KMeans(k=clusters, maxIter=30, tol=1e-3, solver="row", seed=seed).fit(points)
-    return model.transform(points).selectExpr("user_id", "movie_count", "prediction AS cluster_id")
-
+    """Group raters with k-means by the share that each genre has of their movies.
 
-def _genre_profiles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """``user_id, movie_count, features``, where the features add up to 1."""
-    genres = materialize(movie_genres(movies, once=True), "genres")
-    usage = explode_genres(genres).groupBy("genre").count()
-    common = usage.orderBy(F.desc("count"), "genre").limit(MAX_GENRE_DIMENSIONS)
-    names = [row.genre for row in common.collect()]
-
-    known = F.lit(names).cast("array<string>")
-    flags = F.transform(known, lambda name: F.array_contains("genre_list", name).cast("int"))
-    flags = F.array_append(flags, F.size(F.array_except("genre_list", known)))
-    counts = aggregate(
-        lookup(links(ratings), genres.withColumn("flags", flags), "movie_id"),
+    Any genres outside the vocabulary share one more dimension.
+    """
+    catalogue, vocabulary = _with_flags(movie_genres(movies, once=True))
+    listed = F.size("genre_list")
+    rare = listed - F.size(F.array_remove("flags", 0))
+    catalogue = catalogue.withColumns({"flags": F.array_append("flags", rare), "listed": listed})
+    profiles = aggregate(
+        lookup(links(ratings), catalogue, "movie_id"),
         "user_id",
         movie_count=F.count("*"),
-        total=F.sum(F.size("genre_list")),
-        counts=F.array(*(F.sum(F.get("flags", n)) for n in range(len(names) + 1))),
-    )
+        total=F.sum("listed"),
+        counts=vector_sum("flags", len(vocabulary) + 1),
+    ).where(F.col("movie_count") >= min_movies)
+    profiles = materialize(profiles, "profiles")
+    if profiles.isEmpty():
+        return profiles.selectExpr("user_id", "movie_count", "0 AS cluster_id")
+
     shares = F.transform("counts", lambda count: count / F.col("total"))
-    return counts.select("user_id", "movie_count", shares.alias("features"))
+    points = profiles.withColumn("features", array_to_vector(shares))
+    model = KMeans(k=clusters, maxIter=30, tol=1e-3, solver="row", seed=seed).fit(points)
+    return model.transform(points).selectExpr("user_id", "movie_count", "prediction AS cluster_id")
 
 
 def infer_movie_genres(
@@ -63,53 +55,62 @@ def infer_movie_genres(
 
     Every rater speaks for the genres of their other movies, a busy rater less for each. Evidence is
     discounted for genres that everybody rates. A movie's own labels are subtracted from all counts,
-    so its prediction is the same whatever they say and can be used to question them. Without any
-    evidence the genre most common among the other movies is predicted.
+    so its prediction is the same whatever they say and can be used to question them.
     """
-    labels = movie_genres(movies, once=True).withColumn(
-        "genre_list", F.array_remove("genre_list", "")
+    labels = F.array_remove("genre_list", "")
+    catalogue, vocabulary = _with_flags(
+        movie_genres(movies, once=True).withColumn("genre_list", labels)
     )
-    labels = materialize(labels, "labels")
     rated = materialize(links(ratings), "links")
-    says = aggregate(rated, "user_id", say=F.ceil(_SAY_SCALE / F.count("*")))
-    rated = materialize(lookup(rated, says, "user_id"), "says")
-    audiences = aggregate(rated, "movie_id", raters=F.count("*"), own_say=F.sum("say"))
-    catalogue = materialize(labels.join(audiences, "movie_id", "left"), "audiences")
-    usage = aggregate(
-        explode_genres(catalogue),
-        "genre",
-        movie_count=F.count("*"),
-        exposure=F.sum("raters"),
+    raters = aggregate(
+        lookup(rated, catalogue, "movie_id"),
+        "user_id",
+        say=F.ceil(_SAY_SCALE / F.count("*")),
+        counts=vector_sum("flags", len(vocabulary)),
     )
-
-    tastes = aggregate(per_genre(rated, labels), "user_id", "genre", evidence=F.sum("say"))
-    heard = lookup(rated.drop("say"), tastes, "user_id")
-    heard = aggregate(heard, "movie_id", "genre", evidence=F.sum("evidence"))
-    subjects = catalogue.where(F.col("raters") >= min_raters)
-    best = _best_supported(lookup(heard.join(subjects, "movie_id"), usage, "genre"))
-    predicted = _with_fallback(subjects, usage).join(best, "movie_id", "left")
-    return predicted.selectExpr(
-        "movie_id", "size(genre_list) > 0 AS is_labelled", "nvl(genre, fallback) AS predicted_genre"
+    audiences = aggregate(
+        lookup(rated, raters, "user_id"),
+        "movie_id",
+        raters=F.count("*"),
+        own_say=F.sum("say"),
+        evidence=vector_sum("counts", len(vocabulary), weight="say"),
+    )
+    heard, overall = measure(
+        audiences.join(catalogue, "movie_id"),
+        "audiences",
+        exposure=vector_sum("flags", len(vocabulary), weight="raters"),
+        movies=F.count("*"),
+    )
+    return heard.where(F.col("raters") >= min_raters).select(
+        "movie_id",
+        (F.size("genre_list") > 0).alias("is_labelled"),
+        _best_supported(vocabulary, overall["exposure"]).alias("predicted_genre"),
     )
 
 
-def _best_supported(candidates: DataFrame) -> DataFrame:
-    """Per movie, the genre with most evidence once the movie's own part is taken out."""
-    own = F.array_contains("genre_list", F.col("genre")).cast("int")
-    evidence = F.col("evidence") - own * F.col("own_say")
-    exposure = F.col("exposure") - own * F.col("raters")
-    standing = F.struct(-F.try_divide(evidence, F.sqrt(exposure)), "genre")
-    return aggregate(candidates.where(evidence > 0), "movie_id", genre=F.min_by("genre", standing))
-
-
-def _with_fallback(subjects: DataFrame, usage: DataFrame) -> DataFrame:
-    """Add ``fallback``, the genre that most other movies have, the first by name on ties."""
-    leaders = usage.orderBy(F.desc("movie_count"), "genre").limit(_FALLBACK_GENRES)
-    listed = leaders.agg(F.collect_list(F.struct("genre", "movie_count"))).scalar()
-
-    def standing(leader: Column) -> Column:
-        own = F.array_contains("genre_list", leader["genre"]).cast("int")
-        return F.struct(own - leader["movie_count"], leader["genre"].alias("genre"))
-
-    fallback = F.array_min(F.transform("leaders", standing))["genre"]
-    return subjects.withColumn("leaders", listed).withColumn("fallback", fallback).drop("leaders")
+def _with_flags(genres: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """Add ``flags``, 0 or 1 per vocabulary genre; also return each such genre's movie count."""
+    genres = materialize(genres, "genres")
+    usage = explode_genres(genres).groupBy("genre").count()
+    common = usage.orderBy(F.desc("count"), "genre").limit(VOCABULARY_SIZE)
+    vocabulary = dict(sorted(common.collect()))
+    names = F.lit(list(vocabulary)).cast("array<string>")
+    flags = F.transform(names, lambda name: F.array_contains("genre_list", name).cast("int"))
+    return genres.withColumn("flags", flags), vocabulary
+
+
+def _best_supported(vocabulary: Mapping[str, int], exposures: Sequence[int]) -> Column:
+    """The genre with most evidence, or else most movies, once the row's own part is taken out."""
+    if not vocabulary:
+        return F.lit(None).cast("string")
+    standings = (
+        f"""named_struct(
+            'support', (evidence[{n}] - flags[{n}] * own_say)
+                / sqrt({exposures[n]} - flags[{n}] * raters + 1),
+            'other_movies', {movie_count} - flags[{n}],
+            'position', {n}
+        )"""
+        for n, movie_count in enumerate(vocabulary.values())
+    )
+    best = F.expr(f"array_max(array({', '.join(standings)})).position")
+    return F.get(F.lit(list(vocabulary)), best)

@@ -45,10 +45,11 @@ def shard_quality_profile(ratings: DataFrame) -> DataFrame:
 
 def duplicate_ratings(ratings: DataFrame) -> DataFrame:
     """Ratings that are stored more than once, and in how many files."""
-    complete = counted(ratings, *RATINGS.fields)
-    per_shard = aggregate(complete, *RATINGS.fields, "shard", copies=F.count("*"))
     return aggregate(
-        per_shard, *RATINGS.fields, copy_count=F.sum("copies"), shard_count=F.count("*")
+        counted(ratings, *RATINGS.fields),
+        *RATINGS.fields,
+        copy_count=F.count("*"),
+        shard_count=F.size(F.collect_set("shard")).cast("bigint"),
     ).where("copy_count > 1")
 
 

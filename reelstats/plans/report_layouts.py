@@ -96,16 +96,14 @@ def _in_order(
     header: str, body: DataFrame, line: Column, order: Order, closing: DataFrame | None = None
 ) -> DataFrame:
     """One sorted ``line`` column. The sort is range-partitioned, so executors can write it."""
-    sections = [
-        body.sparkSession.range(1, numPartitions=1).select(F.lit(header).alias("line")),
-        body.withColumn("line", line),
-    ]
+    opening = body.sparkSession.range(1, numPartitions=1).select(F.lit(header).alias("line"))
+    sections = [opening, body]
     if closing is not None:
         sections.append(closing)
         order = [*order, "position"]
     numbered = (rows.withColumn("section", F.lit(n)) for n, rows in enumerate(sections))
     report = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), numbered)
-    return report.orderBy("section", *order).select("line")
+    return report.orderBy("section", *order).select(F.coalesce("line", line).alias("line"))
 
 
 @dataclass(frozen=True)

@@ -7,18 +7,20 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SESSION_DEFAULTS = {
+    # Recording a Python call site for every column makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops and side-by-side reports use more compiled stages than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
 def start_session(name: str) -> SparkSession:
     """The application's session. Master, memory and partitions come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(name)
-        # Recording a Python call site for every column makes wide plans slow to build.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(name).config(map=SESSION_DEFAULTS).getOrCreate()
 
 
 def run_concurrently(

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,16 @@ from reelstats.sources.tables import SCHEMAS
 # A backlog is worked off in micro-batches of this size, so a failure repeats little work.
 MAX_BATCH_BYTES = 256 * 2**30
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Without a watermark state only grows. So it lives on disk rather than on the heap, a micro-batch
+# saves only its changes, and no extra lookup per row is spent on counting it.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_STARTING = Lock()
 
 
 def file_stream(spark: SparkSession, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataStreamReader:
@@ -59,7 +68,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", files.child(self.folder, "checkpoint"))
             .trigger(**trigger)
         )
-        with _state_on_disk(arrivals.sparkSession):
+        with _state_defaults(arrivals.sparkSession):
             return writer.start()
 
     def catch_up(self, arrivals: DataFrame) -> DataFrame:
@@ -84,16 +93,14 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start queries with RocksDB state unless the session has made its own choice.
-
-    Without a watermark state only grows, and Spark's default store keeps all of it on the heap.
-    """
-    if spark.conf.get(_STATE_PROVIDER, None):
-        yield
-        return
-    spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_PROVIDER)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open, just while a query copies them."""
+    with _STARTING:
+        missing = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+        for name in missing:
+            spark.conf.set(name, _STATE_DEFAULTS[name])
+        try:
+            yield
+        finally:
+            for name in missing:
+                spark.conf.unset(name)

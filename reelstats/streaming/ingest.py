@@ -17,7 +17,8 @@ def rating_line_stream(
     """
     text = file_stream(spark, max_batch_bytes).text(folder, recursiveFileLookup=True)
     path = F.col("_metadata.file_path")
-    shard = F.regexp_extract(path, r".*ratings_(-?[0-9]+)", 1).try_cast("int")
+    digits = F.regexp_extract(F.substring_index(path, "ratings_", -1), r"\A-?[0-9]+", 0)
+    shard = digits.try_cast("int")
     return text.select(shard.alias("shard"), path.alias("file"), F.col("value").alias("line"))
 
 

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from reelstats.runtime.session import SESSION_DEFAULTS
 from tests.datasets import awkward_tables
 from tests.support import write_data_folder
 
@@ -20,7 +21,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=SESSION_DEFAULTS)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -63,6 +63,18 @@ def test_commits_replace_by_key_across_snapshots(spark, tmp_path):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
+def test_a_writer_removes_only_its_own_outdated_commits(spark, tmp_path):
+    earlier_run, table = (
+        CommitTable(spark, str(tmp_path), COUNTS, key=["id"], snapshot_every=2) for _ in range(2)
+    )
+    earlier_run.commit(0, frame(spark, [(0, 1)], COUNTS))
+    for number in range(1, 7):
+        table.commit(number, frame(spark, [(number, 1)], COUNTS), "kept" if number == 1 else "")
+
+    assert [commit.number for commit in table.history()] == [6, 5, 4, 1, 0]
+    assert (table.read().count(), table.read(before=6).count()) == (7, 6)
+
+
 def test_a_repeated_commit_counts_once(spark, tmp_path):
     table = CommitTable(spark, str(tmp_path), COUNTS)
     for number in (0, 1, 1):
