@@ -41,3 +41,8 @@ def release_decade(title: Column | str) -> Column:
     """``1990s`` for a title that ends in ``(1994)``; ``Unknown`` if it ends in no year."""
     digits = F.regexp_extract(F.rtrim(title), r"\(([0-9]{3})[0-9]\)\z", 1)
     return F.when(digits != "", F.concat(digits, F.lit("0s"))).otherwise(UNKNOWN)
+
+
+def title_key(title: Column | str) -> Column:
+    """A title in lower case, with double quotes and runs of spaces reduced to single spaces."""
+    return F.trim(F.regexp_replace(F.lower(title), '[" ]+', " "))

@@ -1,5 +1,7 @@
 """The ways to read ratings as a graph, each with one row per user and movie."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,7 +10,8 @@ from reelstats.operators.lookups import lookup
 from reelstats.operators.totals import PAIR, aggregate, counted
 from reelstats.runtime.scratch import measure
 
-MAX_LINKS_IN_ONE_TASK = 50_000
+MAX_ORDINARY_LINKS = 50_000
+_LINKS_PER_TASK = 10_000_000
 
 
 def links(ratings: DataFrame) -> DataFrame:
@@ -35,12 +38,14 @@ class UserLinks:
     of the cache is rebuilt from the written links. Use it in a ``with`` block, which frees it.
     """
 
-    def __init__(self, written: DataFrame, max_links: int = MAX_LINKS_IN_ONE_TASK):
+    def __init__(self, written: DataFrame, max_links: int = MAX_ORDINARY_LINKS):
         sizes = written.groupBy("user_id").count()
         busy, found = measure(sizes.where(F.col("count") > max_links), "busy", users=F.count("*"))
         self._busy = lookup(written, busy, "user_id", "left_semi") if found["users"] else None
         ordinary = lookup(written, busy, "user_id", "left_anti")
-        self._ordinary = ordinary.repartition("user_id").sortWithinPartitions("user_id")
+        cores = written.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, math.ceil(written.count() / _LINKS_PER_TASK))
+        self._ordinary = ordinary.repartition(tasks, "user_id").sortWithinPartitions("user_id")
 
     def __enter__(self) -> "UserLinks":
         # Spark plans with the cache's partitioning only once it has been filled.

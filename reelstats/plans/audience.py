@@ -15,7 +15,7 @@ from reelstats.operators.dimensions import (
     user_segments,
     with_user_labels,
 )
-from reelstats.operators.lookups import lookup_or_default, salted_lookup
+from reelstats.operators.lookups import lookup, lookup_or_default, salted_lookup
 from reelstats.operators.ordering import best_first, top_per_group
 from reelstats.operators.totals import (
     MIN_RATINGS,
@@ -104,6 +104,28 @@ def zip_area_stats(ratings: DataFrame, users: DataFrame) -> DataFrame:
     return with_mean(_totals_with_raters(ratings, areas))
 
 
+def audience_adjusted_means(ratings: DataFrame, users: DataFrame) -> DataFrame:
+    """Each movie id's mean if its raters had the gender and age mix of all ratings.
+
+    It makes a movie that one generous group happens to favour comparable with the others. Groups
+    that did not rate a movie cannot be weighed in; ``audience_share`` is the share of the rest.
+    """
+    segment = ["gender", "age_band"]
+    raters = current_users(users, *segment)
+    labelled = lookup_or_default(counted(ratings, "movie_id"), raters, "user_id")
+    cells, overall = measure(
+        totals_by(labelled, "movie_id", *segment), "cells", count=F.sum("rating_count")
+    )
+    shares = aggregate(cells, *segment, share=F.sum("rating_count") / F.lit(overall["count"]))
+    adjusted = roll_up(
+        lookup(cells, shares, segment),
+        "movie_id",
+        adjusted_rating=F.expr("sum(share * rating_sum / rating_count) / sum(share)"),
+        audience_share=F.sum("share"),
+    )
+    return with_mean(adjusted)
+
+
 def occupation_genre_affinity(
     ratings: DataFrame, movies: DataFrame, users: DataFrame, occupations: DataFrame
 ) -> DataFrame:

@@ -1,10 +1,11 @@
-"""Analyses of the catalogue: its genres and decades."""
+"""Analyses of the catalogue: its genres, decades and titles."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.functions.attributes import release_decade
+from reelstats.functions.attributes import release_decade, title_key
 from reelstats.operators.dimensions import current_movies, explode_genres, movie_genres
+from reelstats.operators.lookups import lookup
 from reelstats.operators.totals import MIN_RATINGS, aggregate, roll_up, with_mean
 from reelstats.plans.core import movie_totals
 
@@ -55,3 +56,20 @@ def release_decade_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     listed = movie_totals(ratings).join(current_movies(movies, "title"), "movie_id")
     stats = roll_up(listed, release_decade("title").alias("decade"), movie_count=F.count("*"))
     return with_mean(stats).select("decade", "movie_count", "avg_rating", "rating_count")
+
+
+def shared_titles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Movies listed under one title with several ids, which splits their ratings between them.
+
+    Titles are compared without regard to case, quotes and spacing. Each movie's own figures stand
+    beside those of all its namesakes together.
+    """
+    listed = current_movies(movies, "title").withColumn("title_key", title_key("title"))
+    figures = listed.where("title_key != ''").join(movie_totals(ratings), "movie_id", "left")
+    namesakes = roll_up(figures, "title_key", id_count=F.count("*")).where("id_count > 1")
+    combined = with_mean(namesakes).toDF("title_key", "combined_avg", "combined_count", "id_count")
+    return (
+        lookup(with_mean(figures), combined, "title_key")
+        .fillna(0, ["rating_count", "combined_count"])
+        .drop("title_key")
+    )

@@ -12,7 +12,7 @@ from reelstats.functions.stars import is_finite, is_on_scale
 from reelstats.operators.dimensions import current_movies, current_users
 from reelstats.operators.lookups import salted_lookup
 from reelstats.operators.ordering import with_running
-from reelstats.operators.totals import aggregate, counted
+from reelstats.operators.totals import MIN_RATINGS, aggregate, counted, totals_by
 from reelstats.sources.delivery import RATINGS, LineFormat
 
 # Each class of lateness and the most seconds it covers; anything later is "longer".
@@ -154,6 +154,36 @@ def arrival_lateness_profile(rating_lines: DataFrame) -> DataFrame:
     )
 
 
+def delivery_impact(
+    ratings: DataFrame, rating_lines: DataFrame, min_count: int = MIN_RATINGS
+) -> DataFrame:
+    """What a delivery would do to each movie that it rates, to check before merging it.
+
+    ``z_score`` measures the delivered mean against the stored ratings' own spread; a large one
+    points to a campaign or a faulty export. It is null where the stored ratings don't vary.
+    """
+    stored = aggregate(
+        counted(ratings, "movie_id"),
+        "movie_id",
+        stored_count=F.count("*"),
+        stored_sum=F.sum("rating"),
+        spread=F.stddev_samp("rating"),
+    )
+    both = totals_by(RATINGS.accepted(rating_lines), "movie_id").join(stored, "movie_id", "left")
+    standard_error = "spread * sqrt(1 / stored_count + 1 / rating_count)"
+    merged_count = "nvl(stored_count, 0) + rating_count"
+    return both.selectExpr(
+        "movie_id",
+        "nvl(stored_count, 0) AS stored_count",
+        "stored_sum / stored_count AS stored_avg",
+        "rating_count AS delivered_count",
+        "rating_sum / rating_count AS delivered_avg",
+        f"(nvl(stored_sum, 0) + rating_sum) / ({merged_count}) AS merged_avg",
+        f"try_divide(delivered_avg - stored_avg, {standard_error}) AS z_score",
+        f"nvl(stored_count, 0) < {min_count} AND {merged_count} >= {min_count} AS newly_qualified",
+    )
+
+
 def _account(analysis: str, usable: Column, matched: Column, visible: Column) -> Column:
     """Count every rating once, under the first test that it fails."""
     return F.struct(

@@ -63,6 +63,11 @@ def zip_area_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.zip_area_stats(*read_tables(spark, data_dir, "ratings", "users"))
 
 
+def audience_adjusted_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each movie's mean if its raters had the gender and age mix of all ratings."""
+    return audience.audience_adjusted_means(*read_tables(spark, data_dir, "ratings", "users"))
+
+
 def occupation_genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which genres each occupation rates more often than everyone does."""
     tables = read_tables(spark, data_dir, "ratings", "movies", "users", "occupations")
@@ -95,6 +100,16 @@ def release_decade_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.release_decade_stats(*read_tables(spark, data_dir, "ratings", "movies"))
 
 
+def shared_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies whose ratings are split between several ids with the same title."""
+    return catalogue.shared_titles(*read_tables(spark, data_dir, "ratings", "movies"))
+
+
+def top_movie_contenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The movies that might be the best one, within the margins of their means."""
+    return rankings.top_movie_contenders(*read_tables(spark, data_dir, "ratings", "movies"))
+
+
 def top_movies_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best movies of each genre."""
     return rankings.top_movies_per_genre(*read_tables(spark, data_dir, "ratings", "movies"))
@@ -188,6 +203,11 @@ def arrival_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.arrival_lateness_profile(read_table(spark, data_dir, "rating_lines"))
 
 
+def delivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the delivered ratings would move each movie's mean, and how unusual they are."""
+    return quality.delivery_impact(*read_tables(spark, data_dir, "ratings", "rating_lines"))
+
+
 def malformed_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered line that is not well-formed, with the reason."""
     delivery = {each: read_table(spark, data_dir, each.source) for each in FORMATS}

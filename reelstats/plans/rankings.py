@@ -14,12 +14,34 @@ from reelstats.operators.totals import (
     counted,
     means_by,
     qualified,
+    totals_by,
     with_mean,
 )
 from reelstats.plans.core import movie_totals
 from reelstats.runtime.scratch import materialize, measure
 
 
+def top_movie_contenders(
+    ratings: DataFrame, movies: DataFrame, min_count: int = MIN_RATINGS, z: float = 1.96
+) -> DataFrame:
+    """The qualified movies that might be the best one, given how few ratings some have.
+
+    A mean's margin is ``z`` standard errors, from the variance within movies pooled over all of
+    them. A movie contends if its upper bound reaches the highest lower bound.
+    """
+    totals = totals_by(counted(ratings, "movie_id"), "movie_id", variance=F.var_samp("rating"))
+    stats, overall = measure(
+        current_movies(movies, "title").join(qualified(with_mean(totals), min_count), "movie_id"),
+        "qualified",
+        variance=F.expr("try_divide(sum(variance * (rating_count - 1)), sum(rating_count - 1))"),
+    )
+    margin = z * F.sqrt((overall["variance"] or 0.0) / F.col("rating_count"))
+    bounded = stats.drop("variance").withColumns(
+        {"lower_bound": F.col("avg_rating") - margin, "upper_bound": F.col("avg_rating") + margin}
+    )
+    return bounded.where(F.col("upper_bound") >= bounded.agg(F.max("lower_bound")).scalar())
+
+
 def top_movies_per_genre(
     ratings: DataFrame, movies: DataFrame, count: int = 10, min_count: int = MIN_RATINGS
 ) -> DataFrame:
