@@ -65,7 +65,8 @@ def salted_lookup(
     """
     keys = _as_list(key)
     if _fits_broadcast(table):
-        return lookup(facts, F.broadcast(table), keys, how)
+        joined = facts.join(F.broadcast(table), keys, how)
+        return joined.select(*facts.columns, *joined.drop(*facts.columns).columns)
 
     digest = F.xxhash64(*(F.col(name).try_cast(facts.schema[name].dataType) for name in keys))
     sample = (facts if census is None else census).sample(_CENSUS_FRACTION, seed=0)
