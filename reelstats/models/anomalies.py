@@ -48,7 +48,7 @@ def suspicious_rater_scores(ratings: DataFrame, users: DataFrame) -> DataFrame:
     moments = _second_moments(accounts)
 
     scores = {f"{name}_score": _distance(habits, moments) for name, habits in ASPECTS.items()}
-    reasons = (F.struct(F.col(f"{name}_score").alias("score"), F.lit(name)) for name in ASPECTS)
+    reasons = (F.expr(f"struct({name}_score AS score, '{name}' AS aspect)") for name in ASPECTS)
     listed = current_users(users).withColumn("is_listed", F.lit(True))
     return (
         accounts.join(listed, "user_id", "left")
@@ -60,7 +60,7 @@ def suspicious_rater_scores(ratings: DataFrame, users: DataFrame) -> DataFrame:
             "rating_count",
             *scores,
             _distance(HABITS, moments).alias("score"),
-            F.greatest(*reasons)["col2"].alias("main_reason"),
+            F.greatest(*reasons)["aspect"].alias("main_reason"),
         )
     )
 

@@ -85,9 +85,8 @@ def movie_embedding_neighbours(
     """For each listed and rated movie, its nearest ones by taste, even where no one rated both."""
     listed = movie_embeddings(ratings, seed).join(current_movies(movies, "title"), "movie_id")
     listed = materialize(listed, "embeddings")
-    nearest = nearest_neighbours(
-        listed.selectExpr("movie_id AS id", "vector"), TASTES.dimensions, count, seed=seed
-    ).withColumnsRenamed({"id": "movie_id", "neighbour": "neighbour_id"})
+    nearest = nearest_neighbours(listed.selectExpr("movie_id AS id", "vector"), count)
+    nearest = nearest.withColumnsRenamed({"id": "movie_id", "neighbour": "neighbour_id"})
     titles = listed.select("movie_id", "title")
     titled = lookup(
         nearest.join(titles, "movie_id"),

@@ -11,6 +11,12 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Rows per dense product, which bounds its memory.
+_SLICE = 1024
+# More than floating-point error can change a cosine by.
+_NOISE = 1e-12
+_NEIGHBOURS = pa.schema({"id": pa.int64(), "neighbour": pa.int64(), "cosine": pa.float64()})
+
 
 def sparse_overlaps(block: pa.Table) -> pa.Table:
     """Count the groups that the block's own members share with members of a higher rank.
@@ -45,31 +51,51 @@ def sparse_overlaps(block: pa.Table) -> pa.Table:
     )
 
 
-def signatures(vectors: pa.ListArray, planes: np.ndarray) -> pa.ListArray:
-    """Per vector and set of hyperplanes, an integer with one bit for its side of each plane."""
-    sets, bits, dimensions = planes.shape
-    points = vectors.flatten().to_numpy().reshape(-1, dimensions)
-    sides = (points @ planes.reshape(-1, dimensions).T > 0).reshape(-1, bits)
-    offsets = np.arange(len(points) + 1) * sets
-    return pa.ListArray.from_arrays(offsets, sides @ (1 << np.arange(bits)))
-
-
-def nearest_in_block(block: pa.Table, count: int) -> pa.Table:
-    """For each ``id`` in the block, the ``count`` others whose unit ``vector`` is most alike."""
-    block = block.sort_by("id")
-    ids = block["id"].to_numpy()
-    vectors = _flat(block, "vector").reshape(len(ids), -1)
-    cosines = vectors @ vectors.T
-    np.fill_diagonal(cosines, -np.inf)
-    count = min(count, len(ids) - 1)
-    nearest = np.argpartition(-cosines, count, axis=1)[:, :count]
-    return pa.table(
-        {
-            "id": np.repeat(ids, count),
-            "neighbour": ids[nearest].ravel(),
-            "cosine": np.take_along_axis(cosines, nearest, axis=1).ravel(),
-        }
-    )
+def nearest_pivot(vectors: pa.ListArray, pivots: np.ndarray) -> pa.Array:
+    """The position of each vector's nearest pivot."""
+    points = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    slices = (points[start : start + _SLICE] for start in range(0, len(points), _SLICE))
+    return pa.array(np.concatenate([(part @ pivots.T).argmax(axis=1) for part in slices]))
+
+
+def cells_to_search(block: pa.Table, pivots: np.ndarray, count: int) -> pa.Table:
+    """For vectors of one cell, a row for each cell that can hold one of their ``count`` nearest.
+
+    A vector that has enough copies right here ``is_settled``, and needs only this block.
+    """
+    points, home = _matrix(block), block["cell"][0].as_py()
+    to_pivots = points @ pivots.T
+    # One more than ``count``, as a vector meets itself. Pivots are vectors too, so they also vouch.
+    local_floor = _largest(points @ points.T, count + 1)
+    floor = np.maximum(local_floor, _largest(to_pivots, count + 1)) - _NOISE
+    is_settled = local_floor >= 1 - _NOISE
+
+    radius = np.sqrt(2 - 2 * floor)
+    pivot_gaps = np.sqrt(2 - 2 * (pivots @ pivots[home] - _NOISE))
+    in_reach = to_pivots[:, [home]] - to_pivots <= np.outer(radius, pivot_gaps)
+    in_reach[is_settled] = False
+    in_reach[:, home] = True
+
+    rows, cells = np.nonzero(in_reach)
+    asking = {name: block[name].take(rows) for name in ("id", "vector")}
+    return pa.table(asking | {"floor": floor[rows], "cell": cells, "is_settled": is_settled[rows]})
+
+
+def nearest_points(asking: pa.Table, block: pa.Table, count: int) -> pa.Table:
+    """For each asking vector, up to ``count`` others in the block that reach its ``floor``."""
+    found = [_NEIGHBOURS.empty_table()]
+    if block.num_rows:
+        others, points = block["id"].to_numpy(), _matrix(block)
+        for start in range(0, asking.num_rows, _SLICE):
+            part = asking.slice(start, _SLICE)
+            ids = part["id"].to_numpy()
+            cosines = np.where(ids[:, None] == others, -np.inf, _matrix(part) @ points.T)
+            best = np.argpartition(-cosines, min(count, len(others) - 1), axis=1)[:, :count]
+            cosines = np.take_along_axis(cosines, best, axis=1)
+            rows, places = np.nonzero(cosines >= part["floor"].to_numpy()[:, None])
+            columns = [ids[rows], others[best[rows, places]], cosines[rows, places]]
+            found.append(pa.table(columns, schema=_NEIGHBOURS))
+    return pa.concat_tables(found)
 
 
 def solve_each(
@@ -83,5 +109,16 @@ def solve_each(
     return pa.array(np.linalg.solve(left, right)[:, :, 0].tolist())
 
 
+def _largest(cosines: np.ndarray, place: int) -> np.ndarray:
+    """Each row's ``place``-th largest cosine, or the lowest possible one if it has too few."""
+    if cosines.shape[1] < place:
+        return np.full(len(cosines), -1.0)
+    return np.partition(cosines, -place, axis=1)[:, -place]
+
+
+def _matrix(block: pa.Table) -> np.ndarray:
+    return _flat(block, "vector").reshape(block.num_rows, -1)
+
+
 def _flat(block: pa.Table, name: str) -> np.ndarray:
     return block[name].combine_chunks().flatten().to_numpy()

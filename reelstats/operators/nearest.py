@@ -1,42 +1,60 @@
-"""Approximate nearest neighbours by cosine, in time linear in the number of vectors."""
+"""Exact nearest neighbours by cosine, without comparing every vector with every other.
+
+Some of the vectors serve as pivots, and each vector belongs to the cell of its nearest pivot. Its
+cell-mates give it a ``floor``: a cosine that enough neighbours are known to reach. Another cell is
+searched only if its border is close enough for a member to reach that floor, which in a few
+dimensions rules out most cells.
+"""
+
+import math
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.operators.kernels import nearest_in_block, signatures
-from reelstats.operators.ordering import top_per_group, with_rank
+from reelstats.operators.kernels import cells_to_search, nearest_pivot, nearest_points
+from reelstats.operators.lookups import lookup
+from reelstats.operators.ordering import top_per_group
 from reelstats.operators.totals import aggregate
+from reelstats.runtime.scratch import materialize
 
-# With 2^32 signatures, even a huge catalogue has few vectors that the sort cannot tell apart.
-_SIGNATURE_BITS = 32
+# Every task gets a copy of the pivots.
+MAX_PIVOTS = 8192
 
 
-def nearest_neighbours(
-    vectors: DataFrame,
-    dimensions: int,
-    count: int,
-    orderings: int = 8,
-    block_size: int = 512,
-    seed: int = 0,
-) -> DataFrame:
-    """``id, neighbour, cosine, rank_no`` for a table of ``id`` and unit-length ``vector``.
+def nearest_neighbours(vectors: DataFrame, count: int, block_size: int = 2048) -> DataFrame:
+    """``id, neighbour, cosine, rank_no`` for a written table of ``id`` and unit ``vector``.
 
-    Sorting by the side on which a vector lies of some random hyperplanes brings similar vectors
-    together (Charikar 2002). Each of several such orderings is cut into blocks that are searched
-    exactly. Unlike hash buckets, blocks have a fixed size however many vectors coincide. A true
-    neighbour is missed only if it shares a block in none of the orderings.
+    A cell with more than ``block_size`` vectors is cut into chunks, all of which are searched.
+    Which of several equally near vectors takes a last place is left open.
     """
-    planes = np.random.default_rng(seed).normal(size=(orderings, _SIGNATURE_BITS, dimensions))
-    sign = F.arrow_udf(lambda column: signatures(column, planes), "array<bigint>")
-    signed = vectors.select("*", F.posexplode(sign("vector")).alias("ordering", "signature"))
+    pivot_count = min(MAX_PIVOTS, math.isqrt(vectors.count()) + count)
+    drawn = vectors.orderBy(F.xxhash64("id")).limit(pivot_count)
+    pivots = np.array([row.vector for row in drawn.collect()])
+
+    cell_of = F.arrow_udf(lambda column: nearest_pivot(column, pivots), "bigint")
+    placed = materialize(vectors.select("id", "vector", cell_of("vector").alias("cell")), "cells")
+    cells = aggregate(placed, "cell", chunks=F.ceil(F.count("*") / block_size))
+    points = lookup(placed, cells, "cell").withColumn("chunk", F.pmod(F.xxhash64("id"), "chunks"))
+    plans = points.groupBy("cell", "chunk").applyInArrow(
+        lambda block: cells_to_search(block, pivots, count),
+        "id long, vector array<double>, floor double, cell long, is_settled boolean",
+    )
+
+    # A cell's searchers are cut into as many lanes as it has chunks; a task pairs one of each.
+    searchers = (
+        lookup(plans, cells, "cell")
+        .withColumn("lane", F.pmod(F.xxhash64("id"), "chunks"))
+        .selectExpr("*", "explode(if(is_settled, array(lane), sequence(0, chunks - 1))) AS chunk")
+    )
+    searched = points.selectExpr("*", "explode(sequence(0, chunks - 1)) AS lane")
+    task = ["cell", "chunk", "lane"]
     found = (
-        with_rank(signed, ["ordering", "signature", "id"])
-        .selectExpr("ordering", f"rank_no DIV {block_size} AS block", "id", "vector")
-        .groupBy("ordering", "block")
+        searchers.groupBy(task)
+        .cogroup(searched.groupBy(task))
         .applyInArrow(
-            lambda block: nearest_in_block(block, count), "id long, neighbour long, cosine double"
+            lambda asking, block: nearest_points(asking, block, count),
+            "id long, neighbour long, cosine double",
         )
     )
-    distinct = aggregate(found, "id", "neighbour", cosine=F.max("cosine"))
-    return top_per_group(distinct, ["id"], [F.desc("cosine"), "neighbour"], count)
+    return top_per_group(found, ["id"], [F.desc("cosine"), "neighbour"], count)

@@ -172,14 +172,18 @@ def test_one_giant_group_is_never_multiplied_out(spark):
     assert rows_of(found.select("member_a", "member_b", "shared")) == [(5, 9, 2)]
 
 
-def test_nearest_neighbours_recall_the_exact_ones(spark):
-    points = np.random.default_rng(4).normal(size=(3000, 8))
+@pytest.mark.parametrize(("size", "block_size"), [(1, 2048), (3, 2048), (2000, 2048), (600, 16)])
+def test_nearest_neighbours_are_exact_even_among_copies(spark, size, block_size):
+    points = np.random.default_rng(4).normal(size=(size, 8))
+    points[: size // 3] = points[0]
     points /= np.linalg.norm(points, axis=1, keepdims=True)
-    cosines = points @ points.T - 2 * np.eye(len(points))
-    exact = {(a, b) for a, row in enumerate(np.argsort(-cosines)[:, :5].tolist()) for b in row}
+    points[-1] = 0
+    cosines = points @ points.T - 9 * np.eye(size)
+    best = -np.sort(-cosines)[:, : min(5, size - 1)]
 
     vectors = spark.createDataFrame(enumerate(points.tolist()), "id long, vector array<double>")
-    found = nearest_neighbours(vectors, dimensions=8, count=5, block_size=128).collect()
-    assert len(found) == len(exact)
-    assert all(row.cosine == pytest.approx(cosines[row.id, row.neighbour]) for row in found)
-    assert len(exact & {(row.id, row.neighbour) for row in found}) >= 0.9 * len(exact)
+    found = nearest_neighbours(vectors, count=5, block_size=block_size).collect()
+    assert len({(row.id, row.neighbour) for row in found}) == len(found) == best.size
+    for row in found:
+        assert row.cosine == pytest.approx(cosines[row.id, row.neighbour])
+        assert row.cosine == pytest.approx(best[row.id, row.rank_no - 1])

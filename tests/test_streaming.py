@@ -70,8 +70,11 @@ def test_batches_out_of_order_and_a_stop_change_nothing(spark, awkward_dir, inbo
     pq.write_table(ratings[300:700], inbox / "c.parquet")
     stop_after_first_commit(job, file_by_file)
 
-    result = kind(spark, job.folder, *lookups).catch_up(file_by_file)
-    assert_matches_sql(result, awkward_dir, definition_of(JOBS[kind]))
+    restarted = kind(spark, job.folder, *lookups)
+    for table in vars(restarted).values():
+        if isinstance(table, CommitTable):
+            table.snapshot_every = 2
+    assert_matches_sql(restarted.catch_up(file_by_file), awkward_dir, definition_of(JOBS[kind]))
 
 
 def test_ingest_neither_loses_nor_doubles_lines_across_a_stop(spark, inbox, tmp_path):
