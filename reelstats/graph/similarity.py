@@ -42,13 +42,13 @@ def also_liked_recommendations(
         _jaccard("shared").alias("overlap"),
     )
     closest = top_per_group(directed, ["movie_id"], [F.desc("overlap"), "neighbour"], neighbours)
-    suggestions = aggregate(
-        lookup(liked, closest.select("movie_id", "neighbour"), "movie_id"),
-        "user_id",
-        F.col("neighbour").alias("movie_id"),
-        votes=F.count("*"),
+    suggested = lookup(liked, closest.select("movie_id", "neighbour"), "movie_id").selectExpr(
+        "user_id", "neighbour AS movie_id", "false AS is_seen"
     )
-    unseen = suggestions.join(ratings.select(*PAIR).distinct(), list(PAIR), "left_anti")
+    # The seen movies go through the same aggregate as the votes, which saves an anti join.
+    mentions = suggested.unionByName(ratings.selectExpr(*PAIR, "true AS is_seen"))
+    tally = aggregate(mentions, *PAIR, votes=F.count("*"), is_seen=F.bool_or("is_seen"))
+    unseen = tally.where("NOT is_seen")
     best = top_per_group(unseen, ["user_id"], [F.desc("votes"), "movie_id"], count)
     return best.select("user_id", "rank_no", "movie_id", "votes")
 

@@ -15,7 +15,8 @@ from reelstats.models.factors import Factorizer
 from reelstats.models.forecast import forecast_genre_volume, market_curve
 from reelstats.models.genres import infer_movie_genres
 from reelstats.models.holdout import hold_out_newest
-from reelstats.models.recommendations import movie_embedding_neighbours
+from reelstats.models.prediction import predict_ratings
+from reelstats.models.recommendations import movie_embedding_neighbours, recommend
 from reelstats.registry import queries_in
 from reelstats.runtime.session import run_concurrently
 from reelstats.sources.tables import read_table, read_tables
@@ -62,6 +63,15 @@ def test_predictions_beat_the_movie_mean(spark, small_dir):
     assert math.dist(scored.predicted_rating, scored.actual_rating) <= 0.95 * baseline_error
 
 
+def test_held_out_ratings_do_not_sway_the_predictions(spark):
+    def predictions(newest_rating):
+        newest = [(user, 100 + user % 3, newest_rating, NEW_YEAR_2024) for user in range(120)]
+        result = predict_ratings(ratings_frame(spark, two_taste_groups() + newest + newest))
+        return rows_of(result.drop("actual_rating"))
+
+    assert_same_rows(*run_concurrently(spark, predictions, [0.5, 5.0]), tolerance=1e-5)
+
+
 @pytest.mark.parametrize("implicit", [False, True])
 def test_splitting_hot_ids_keeps_the_fit(spark, implicit):
     picked = [(user, movie * 2**40, 3.0) for user, movie, _, _ in two_taste_groups(400, 20)]
@@ -95,6 +105,19 @@ def test_recommendations_find_the_next_movie_with_more_variety_than_a_chart(spar
     assert len(set().union(*learned.values())) >= 1.5 * len(set().union(*baseline.values()))
 
 
+def test_a_user_gets_fewer_recommendations_only_if_too_few_movies_are_left(spark):
+    # Users 0 to 19 have rated all that their kind ever rated, and two others nearly everything.
+    histories = {user: range(5) for user in range(20)} | {-1: range(37), -2: range(40)}
+    histories |= {user: range(user - 15, user) for user in range(20, 41)}
+    rated = [(user, movie) for user, movies in histories.items() for movie in movies]
+    rated = frame(spark, rated, "user_id bigint, movie_id bigint")
+
+    picks = recommend(rated, rated.select("user_id").distinct()).collect()
+    assert not any(row.movie_id in histories[row.user_id] for row in picks)
+    expected = Counter({user: min(10, 40 - len(movies)) for user, movies in histories.items()})
+    assert Counter(user for user, _ in {(row.user_id, row.movie_id) for row in picks}) == expected
+
+
 def test_neighbours_share_a_taste_even_without_a_common_rater(spark):
     ratings = [row for row in two_taste_groups() if (row[1], row[0] % 4) not in {(0, 0), (2, 2)}]
     movies = frame(spark, [(n, n, f"Movie {n}", None) for n in range(39)], "movies")
