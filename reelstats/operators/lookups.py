@@ -55,7 +55,7 @@ def salted_lookup(
     how: str = "inner",
     census: DataFrame | None = None,
 ) -> DataFrame:
-    """`lookup` for facts that no aggregate has thinned out yet. ``table`` has one row per key.
+    """`lookup` for facts that no aggregate has thinned out yet. ``table`` has few rows per key.
 
     Adaptive execution judges partitions by compressed size, and so overlooks a flood of identical
     rows. Unless the table can be broadcast, the most frequent keys are therefore found in a sample
@@ -64,7 +64,7 @@ def salted_lookup(
     keys that is cheaper to sample than ``facts``.
     """
     keys = _as_list(key)
-    if _fits_broadcast(table):
+    if _fits_in_memory(table):
         joined = facts.join(F.broadcast(table), keys, how)
         return joined.select(*facts.columns, *joined.drop(*facts.columns).columns)
 
@@ -73,11 +73,15 @@ def salted_lookup(
     frequent = sample.groupBy(digest).count().orderBy(F.desc("count")).limit(_HOT_KEYS)
     is_hot = digest.isin([row[0] for row in frequent.collect()])
 
-    salts = _SALTS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _SALTS_PER_PARTITION * partitions
     # Unlike a random salt, the task's number is the same when a lost task is run again.
     salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     copies = table.withColumn("_salt", F.explode(all_salts))
+    if _fits_in_memory(table, parts=partitions):
+        # Hashing each part of the table saves sorting all the facts.
+        copies = copies.hint("shuffle_hash")
     return lookup(facts.withColumn("_salt", salt), copies, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -89,10 +93,10 @@ def lookup_or_default(
     return salted_lookup(facts, table, key, "left").fillna(default, labels)
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate for the table is within the session's broadcast threshold."""
+def _fits_in_memory(table: DataFrame, parts: int = 1) -> bool:
+    """Whether, by Spark's size estimate, a part of the table is within the broadcast threshold."""
     threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= parts * threshold
 
 
 def _as_list(key: str | Sequence[str]) -> list[str]:

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.operators.lookups import lookup
+from reelstats.operators.lookups import lookup, salted_lookup
 from reelstats.operators.ordering import Order, top_per_group, with_running
 from reelstats.operators.totals import aggregate
-from reelstats.runtime.scratch import materialize
+from reelstats.runtime.scratch import materialize, measure
 
 
 def first_unseen(
@@ -37,14 +37,19 @@ def first_unseen(
     page_size = 2 * count
     reader_key = ["user_id", *list_key]
     page_key = [*reader_key, "page"]
-    numbered = with_running(entries, order, {"place": (F.sum, F.lit(1))}, group=list_key)
-    numbered = materialize(numbered, "lists")
 
     # Nobody has to look further down than the number of movies they saw, plus ``count``.
-    depths = aggregate(seen, "user_id", depth=F.count("*") + count).join(readers, "user_id")
-    seen_by_readers = lookup(seen.select("user_id", "movie_id"), depths, "user_id")
+    depths, overall = measure(
+        aggregate(seen, "user_id", depth=F.count("*") + count).join(readers, "user_id"),
+        "depths",
+        deepest=F.coalesce(F.max("depth"), F.lit(count)),
+    )
+    numbered = with_running(entries, order, {"place": (F.sum, F.lit(1))}, group=list_key)
+    numbered = materialize(numbered.where(F.col("place") <= overall["deepest"]), "lists")
+
+    seen_by_readers = salted_lookup(seen.select("user_id", "movie_id"), depths, "user_id")
     crossed_out = aggregate(
-        lookup(seen_by_readers, numbered, ["movie_id", *list_key]).where("place <= depth"),
+        salted_lookup(seen_by_readers, numbered, ["movie_id", *list_key]).where("place <= depth"),
         *reader_key,
         F.expr(f"(place - 1) DIV {page_size}").alias("page"),
         taken=F.collect_set("place"),
