@@ -1,5 +1,7 @@
 """Attributes derived from a user's or a movie's own fields."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,11 +21,14 @@ AGE_BANDS = {
 AGE_CUTS = (18, 25, 35, 45, 55)
 
 
-def age_band(age: Column | str) -> Column:
+def age_band(
+    age: Column | str, cuts: Sequence[int] = AGE_CUTS, labels: Sequence[str] = tuple(AGE_BANDS)
+) -> Column:
     """The band of an age, however implausible; null for null."""
+    if len(labels) != len(cuts) + 1:
+        raise ValueError(f"{len(cuts)} cuts make {len(cuts) + 1} bands, not {len(labels)}")
     age = as_column(age)
-    cuts_reached = sum((age >= cut).cast("int") for cut in AGE_CUTS)
-    return F.get(F.lit(list(AGE_BANDS)), cuts_reached)
+    return F.get(F.lit(list(labels)), sum((age >= cut).cast("int") for cut in cuts))
 
 
 def zip_area(zip_code: Column | str) -> Column:

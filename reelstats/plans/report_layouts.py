@@ -27,10 +27,12 @@ OCCUPATION_HEADER = "--- ĐIỂM TRUNG BÌNH VÀ SỐ LƯỢT ĐÁNH GIÁ THEO N
 YEAR_HEADER = "--- TỔNG LƯỢT ĐÁNH GIÁ VÀ ĐIỂM TRUNG BÌNH THEO NĂM ---"
 
 
-def movie_report(ratings: DataFrame, movies: DataFrame, min_count: int = MIN_RATINGS) -> DataFrame:
+def movie_report(
+    ratings: DataFrame, movies: DataFrame, min_count: int = MIN_RATINGS, header: str = MOVIE_HEADER
+) -> DataFrame:
     """Every rated movie by id, then the best one among those with enough ratings."""
     return _in_order(
-        MOVIE_HEADER,
+        header,
         core.movie_stats(ratings, movies),
         stats_line(MovieID="movie_id", Title="title"),
         ["movie_id", "line_no"],
@@ -39,46 +41,55 @@ def movie_report(ratings: DataFrame, movies: DataFrame, min_count: int = MIN_RAT
 
 
 def best_movie_lines(
-    ratings: DataFrame, movies: DataFrame, min_count: int = MIN_RATINGS
+    ratings: DataFrame,
+    movies: DataFrame,
+    min_count: int = MIN_RATINGS,
+    header: str = BEST_MOVIE_HEADER,
+    fallback: str = NO_BEST_MOVIE,
 ) -> DataFrame:
-    """``position, line``: the section on the best movie, or a message if none qualifies."""
+    """``position, line``: the section on the best movie, or the ``fallback`` if none qualifies."""
     winner = core.top_movie(ratings, movies, min_count)
     one_row = winner.agg(F.first(stats_line(Title="title")).alias("winner"))
-    section = F.array(F.lit(""), F.lit(BEST_MOVIE_HEADER.format(min_count=min_count)), "winner")
-    message = F.lit([NO_BEST_MOVIE.format(min_count=min_count)])
+    section = F.array(F.lit(""), F.lit(header.format(min_count=min_count)), "winner")
+    message = F.lit([fallback.format(min_count=min_count)])
     lines = F.when(F.isnull("winner"), message).otherwise(section)
     return one_row.select(F.posexplode(lines).alias("position", "line"))
 
 
-def genre_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+def genre_report(ratings: DataFrame, movies: DataFrame, header: str = GENRE_HEADER) -> DataFrame:
     """Genres, best first."""
     means = core.genre_means(ratings, movies)
-    return _in_order(GENRE_HEADER, means, stats_line(Genre="genre"), best_first("genre"))
+    return _in_order(header, means, stats_line(Genre="genre"), best_first("genre"))
 
 
-def movie_gender_report(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
+def movie_gender_report(
+    ratings: DataFrame, users: DataFrame, movies: DataFrame, header: str = GENDER_HEADER
+) -> DataFrame:
     """Every rated movie by id, with a cell for each of the genders F and M."""
     stats = core.movie_gender_stats(ratings, users, movies)
-    return _in_order(GENDER_HEADER, stats, cells_line(GENDERS), ["movie_id", "line_no"])
+    return _in_order(header, stats, cells_line(GENDERS), ["movie_id", "line_no"])
 
 
-def movie_age_report(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
+def movie_age_report(
+    ratings: DataFrame, users: DataFrame, movies: DataFrame, header: str = AGE_HEADER
+) -> DataFrame:
     """Every rated movie by id, with a cell for each age band."""
     stats = core.movie_age_stats(ratings, users, movies)
-    return _in_order(AGE_HEADER, stats, cells_line(AGE_BANDS), ["movie_id", "line_no"])
+    return _in_order(header, stats, cells_line(AGE_BANDS), ["movie_id", "line_no"])
 
 
-def occupation_report(ratings: DataFrame, users: DataFrame, occupations: DataFrame) -> DataFrame:
+def occupation_report(
+    ratings: DataFrame, users: DataFrame, occupations: DataFrame, header: str = OCCUPATION_HEADER
+) -> DataFrame:
     """The raters' occupations, most generous first."""
     means = core.occupation_means(ratings, users, occupations)
-    line = stats_line(Occupation="occupation")
-    return _in_order(OCCUPATION_HEADER, means, line, best_first("occupation"))
+    return _in_order(header, means, stats_line(Occupation="occupation"), best_first("occupation"))
 
 
-def yearly_report(ratings: DataFrame) -> DataFrame:
+def yearly_report(ratings: DataFrame, header: str = YEAR_HEADER) -> DataFrame:
     """The years with ratings, ascending."""
     stats = core.yearly_stats(ratings)
-    return _in_order(YEAR_HEADER, stats, stats_line(Year="rating_year"), ["rating_year"])
+    return _in_order(header, stats, stats_line(Year="rating_year"), ["rating_year"])
 
 
 def stats_line(**leading: str) -> Column:

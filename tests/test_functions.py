@@ -79,6 +79,10 @@ def test_age_bands_include_their_lower_bound(spark):
     assert_maps(spark, "int", age_band("x"), expected)
 
 
+def test_age_bands_can_be_redefined(spark):
+    assert_maps(spark, "int", age_band("x", [21], ["minor", "adult"]), {20: "minor", 21: "adult"})
+
+
 def test_genre_lists_keep_every_piece(spark):
     expected = {"A|a| A|A": ["A", "a", " A", "A"], "A|": ["A", ""], "": [""], None: [""]}
     assert_maps(spark, "string", genre_list("x"), expected)

@@ -47,6 +47,11 @@ def test_the_fallback_message_names_the_threshold(spark):
     assert rows_of(closing) == [(0, "Không có phim nào có >= 6 lượt đánh giá.")]
 
 
+def test_a_report_can_have_another_header(spark):
+    report = report_layouts.yearly_report(ratings_frame(spark, [(1, 1, 2.0, -1)]), header="Years")
+    assert rows_of(report) == [("Years",), ("Year: 1969, Avg: 2.00, Count: 1",)]
+
+
 def test_gender_maps_hold_every_segment(spark, awkward_dir):
     entries = [
         (movie_id, gender, figures["avg_rating"], figures["rating_count"])
