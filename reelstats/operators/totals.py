@@ -37,7 +37,7 @@ def roll_up(totals: DataFrame, *keys: Column | str, **extra: Column) -> DataFram
     )
 
 
-def aggregate(rows: DataFrame, *keys: Column | str, **figures: Column) -> DataFrame:
+def aggregate(rows: DataFrame, /, *keys: Column | str, **figures: Column) -> DataFrame:
     """Group by ``keys`` and name each aggregate by its keyword."""
     return rows.groupBy(*keys).agg(*(figure.alias(name) for name, figure in figures.items()))
 

@@ -56,3 +56,13 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     storage, location = resolve(spark, path)
     storage.createNewFile(location)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file with this content; fails if it exists."""
+    storage, location = resolve(spark, path)
+    stream = storage.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()

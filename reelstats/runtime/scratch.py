@@ -7,13 +7,21 @@ Spark its true size, so a later join broadcasts it only if it really is small.
 import re
 import tempfile
 import uuid
-from typing import Any
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
+from typing import Any, ParamSpec, TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from reelstats.runtime import files
 
 Measured = tuple[DataFrame, dict[str, Any]]
+Arguments = ParamSpec("Arguments")
+Result = TypeVar("Result")
+
+# The folders of the tables that the innermost running `frees_scratch` job has written.
+_job_tables: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("job_tables")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -24,8 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="reelstats-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -42,19 +49,53 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return measure(rows, label)[0]
 
 
-def measure(rows: DataFrame, label: str, **metrics: Column) -> Measured:
+def measure(rows: DataFrame, label: str, /, **metrics: Column) -> Measured:
     """Like `materialize`, and also return the named aggregates over the whole table."""
-    return _write(rows, files.child(new_folder(rows.sparkSession, label), "rows"), metrics)
+    return _write(rows, files.child(table_folder(rows.sparkSession, label), "rows"), metrics)
+
+
+def table_folder(spark: SparkSession, label: str) -> str:
+    """A `new_folder` that the running `frees_scratch` job removes unless its result reads it."""
+    folder = new_folder(spark, label)
+    _job_tables.get([]).append((spark, folder))
+    return folder
+
+
+def frees_scratch(job: Callable[Arguments, Result]) -> Callable[Arguments, Result]:
+    """When ``job`` ends, remove the scratch tables it wrote, except those that its result reads.
+
+    The result is a DataFrame, a tuple that holds some, or anything that holds none. The tables
+    that stay pass to the job that called this one.
+    """
+
+    @wraps(job)
+    def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> Result:
+        callers_tables, tables, result = _job_tables.get([]), [], None
+        token = _job_tables.set(tables)
+        try:
+            result = job(*args, **kwargs)
+            return result
+        finally:
+            _job_tables.reset(token)
+            still_read = _paths_read(result) if tables else ""
+            for spark, folder in tables:
+                storage, location = files.resolve(spark, folder)
+                if location.getName() in still_read:
+                    callers_tables.append((spark, folder))
+                else:
+                    storage.delete(location, True)
+
+    return run
 
 
 class LoopState:
     """The table that a loop carries from pass to pass. Only the last two passes take up space."""
 
     def __init__(self, spark: SparkSession, label: str):
-        self._folder = new_folder(spark, label)
+        self._folder = table_folder(spark, label)
         self._written: list[str] = []
 
-    def save(self, rows: DataFrame, **metrics: Column) -> Measured:
+    def save(self, rows: DataFrame, /, **metrics: Column) -> Measured:
         """Write this pass's table; return it with the aggregates that steer the loop."""
         path = files.child(self._folder, f"pass-{len(self._written)}")
         saved = _write(rows, path, metrics)
@@ -74,3 +115,19 @@ def _write(rows: DataFrame, path: str, metrics: dict[str, Column]) -> Measured:
     # unserializable, which breaks every MLlib model that keeps a training summary.
     totals = table.agg(*(value.alias(name) for name, value in metrics.items()))
     return table, totals.first().asDict()
+
+
+def _paths_read(result: object) -> str:
+    """The folders that the DataFrames in ``result`` scan, as one text."""
+    if isinstance(result, tuple):
+        return " ".join(map(_paths_read, result))
+    if not isinstance(result, DataFrame):
+        return ""
+    leaves = result._jdf.queryExecution().analyzed().collectLeaves()
+    sources = (leaves.apply(place) for place in range(leaves.size()))
+    relations = (source.relation() for source in sources if source.nodeName() == "LogicalRelation")
+    return " ".join(
+        relation.location().rootPaths().toString()
+        for relation in relations
+        if relation.getClass().getSimpleName() == "HadoopFsRelation"
+    )
