@@ -36,7 +36,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     storage, location = resolve(spark, folder)
     if not storage.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in storage.listStatus(location))
+    # Joined in the JVM, because every entry would otherwise cost several calls into it.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(storage.listStatus(location))
+    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return sorted(posixpath.basename(path) for path in joined.split("\0") if path)
 
 
 def fingerprint(spark: SparkSession, paths: Iterable[str]) -> int:

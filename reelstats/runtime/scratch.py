@@ -44,9 +44,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table."""
-    return measure(rows, label)[0]
+    if partition_by:
+        rows = rows.hint("rebalance", partition_by)
+    path = files.child(table_folder(rows.sparkSession, label), "rows")
+    return _write(rows, path, {}, partition_by)[0]
 
 
 def measure(rows: DataFrame, label: str, /, **metrics: Column) -> Measured:
@@ -106,8 +109,10 @@ class LoopState:
         return saved
 
 
-def _write(rows: DataFrame, path: str, metrics: dict[str, Column]) -> Measured:
-    rows.write.parquet(path)
+def _write(
+    rows: DataFrame, path: str, metrics: dict[str, Column], partition_by: str | None = None
+) -> Measured:
+    rows.write.parquet(path, partitionBy=partition_by)
     table = rows.sparkSession.read.schema(rows.schema).parquet(path)
     if not metrics:
         return table, {}

@@ -1,8 +1,11 @@
 """Helpers to build small data folders and to compare results."""
 
 import math
+import re
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -14,6 +17,7 @@ from reelstats.definitions import with_shared_views
 from reelstats.sources.tables import SCHEMAS, file_name
 
 ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.utf8()}
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
@@ -86,6 +90,35 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles_of(result: DataFrame) -> list[str]:
+    """The partitioning of each shuffle that a result plans, above any cached table."""
+    partitionings, cache_depth = [], math.inf
+    for line in executed_plan(result).splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if depth <= cache_depth:
+            cache_depth = depth if "InMemoryTableScan" in line else math.inf
+            partitionings += re.findall(r"\bExchange (.*), \[plan_id", line)
+    return partitionings
+
+
+@contextmanager
+def records_moved(spark: SparkSession) -> Iterator[Counter]:
+    """Afterwards, the records that the block's stages ``read``, ``wrote`` and ``shuffled``."""
+    context = spark.sparkContext._jsc.sc()
+
+    def stages() -> Iterator:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        newest_first = context.statusStore().stageList(None, False, False, no_quantiles, None)
+        return (newest_first.apply(place) for place in range(newest_first.size()))
+
+    before, moved = next((stage.stageId() for stage in stages()), -1), Counter()
+    yield moved
+    for stage in takewhile(lambda stage: stage.stageId() > before, stages()):
+        moved.update(read=stage.inputRecords(), wrote=stage.outputRecords())
+        moved.update(shuffled=stage.shuffleWriteRecords())
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a ``with`` block."""
