@@ -12,9 +12,10 @@ from reelstats.graph.links import likes
 from reelstats.operators.lookups import lookup
 from reelstats.operators.overlaps import overlaps
 from reelstats.operators.totals import PAIR, aggregate
-from reelstats.runtime.scratch import LoopState, materialize, measure
+from reelstats.runtime.scratch import LoopState, frees_scratch, materialize, measure
 
 
+@frees_scratch
 def frequent_liked_sets(
     ratings: DataFrame, min_likers: int = 20, min_support: Fraction = Fraction(1, 1000)
 ) -> DataFrame:

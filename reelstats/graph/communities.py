@@ -1,88 +1,129 @@
 """Communities of users and movies that mostly rate among themselves."""
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.graph.links import links
 from reelstats.operators.lookups import lookup
-from reelstats.operators.totals import aggregate
-from reelstats.runtime.scratch import LoopState, materialize
+from reelstats.operators.totals import PAIR, aggregate
+from reelstats.runtime.scratch import LoopState, frees_scratch, materialize, measure
 
+# Below this modularity, a division says little about the audience.
+WEAK_MODULARITY = 0.15
+
+# A coarse attempt splits each community into up to this many. Later attempts split those again.
+_COARSE_PARTS = 16
 # From a random start the modularity creeps for a few passes before the real structure takes over.
-MIN_PASSES = 5
+_COARSE_PASSES = 5
+# Less than any real change of a community's surplus, and more than rounding.
+_NOISE = 1e-6
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class _Side:
-    """The users or the movies with their communities, and each community's share of the links."""
+@frees_scratch
+def audience_communities(ratings: DataFrame, min_gain: float = 0.005, seed: int = 0) -> DataFrame:
+    """Divide linked users and movies into as many communities as raise the bipartite modularity.
 
-    key: str
-    members: DataFrame
-    shares: Sequence[float]
-    modularity: float
+    All start in one community. An attempt tries to split every community at once, and keeps the
+    splits that raise the modularity. Coarse attempts start from a few random parts and find broad
+    tastes; fine ones start from single movies and find small circles. They take turns until two in
+    a row gain less than ``min_gain``, which is certain to happen as modularity cannot exceed 1.
+    """
+    if min_gain <= 0:
+        raise ValueError("min_gain must be positive")
+    rated, found = measure(links(ratings), "links", links=F.count("*"))
+    users, movies = (
+        materialize(aggregate(rated, key, link_count=F.count("*"), community_id=F.expr("0L")), key)
+        for key in PAIR
+    )
+    gains = []
+    while found["links"] and (len(gains) < 2 or max(gains[-2:]) >= min_gain):
+        drawn = F.xxhash64("movie_id", F.lit(seed), F.lit(len(gains)))
+        start = (drawn, 1) if len(gains) % 2 else (F.pmod(drawn, _COARSE_PARTS), _COARSE_PASSES)
+        users, movies, gain = _split(rated, users, movies, found["links"], min_gain, *start)
+        gains.append(gain)
+        log.info("attempt %d: modularity %.4f", len(gains), sum(gains))
+    if gains and sum(gains) < WEAK_MODULARITY:
+        log.warning("the audience has no clear communities: modularity %.3f", sum(gains))
+    return _listed("user", users).unionByName(_listed("movie", movies))
 
 
-def audience_communities(
-    ratings: DataFrame,
-    max_communities: int = 16,
-    min_gain: float = 0.005,
-    max_passes: int = 30,
-    seed: int = 0,
-) -> DataFrame:
-    """Divide linked users and movies so that the bipartite modularity is high.
-
-    From a random division of the movies, all users and then all movies move to the community that
-    suits them best given the other side (Barber 2007). No move lowers the modularity, and the
-    search ends when a pass raises it by less than ``min_gain``.
+@frees_scratch
+def _split(
+    rated: DataFrame,
+    users: DataFrame,
+    movies: DataFrame,
+    all_links: int,
+    min_gain: float,
+    first_part: Column,
+    min_passes: int,
+) -> tuple[DataFrame, DataFrame, float]:
+    """One attempt: the users and movies with their new communities, and the gain in modularity.
+
+    All users and then all movies move to the part of their community that suits them best given
+    the other side (Barber 2007), until a pass gains less than ``min_gain``.
     """
-    rated = materialize(links(ratings), "links")
-    loop = LoopState(ratings.sparkSession, "communities")
-
-    def settle(key: str, members: DataFrame) -> _Side:
-        sizes = (f"sum(if(community_id = {n}, link_count, 0))" for n in range(max_communities))
-        members, totals = loop.save(
-            members,
-            shares=F.array(*(F.expr(f"coalesce({size} / sum(link_count), 0)") for size in sizes)),
-            modularity=F.expr("coalesce(sum(surplus) / sum(link_count), 0)"),
+    homes = (side.select(key, "community_id") for key, side in zip(PAIR, (users, movies)))
+    inner = lookup(lookup(rated, next(homes), "user_id"), next(homes), ["movie_id", "community_id"])
+    inner = materialize(inner, "inner-links")
+    loop = LoopState(rated.sparkSession, "parts")
+    moved_movies = movies.withColumn("part", F.xxhash64("community_id", first_part))
+    modularity = float("-inf")
+    for number in count(1):
+        moved_users, _ = loop.save(_best_parts(inner, users, moved_movies, all_links))
+        moved_movies, total = loop.save(
+            _best_parts(inner, movies, moved_users, all_links), surplus=F.sum("surplus")
         )
-        return _Side(key, members, **totals)
-
-    drawn = F.pmod(F.xxhash64("movie_id", F.lit(seed)), max_communities)
-    start = aggregate(rated, "movie_id", link_count=F.count("*"), surplus=F.lit(0.0))
-    movies = settle("movie_id", start.withColumn("community_id", drawn))
-    for number in range(1, max_passes + 1):
-        before = movies.modularity
-        users = settle("user_id", _best_communities(rated, "user_id", movies))
-        movies = settle("movie_id", _best_communities(rated, "movie_id", users))
-        log.info("pass %d: modularity %.4f", number, movies.modularity)
-        if number >= MIN_PASSES and movies.modularity - before < min_gain:
+        before, modularity = modularity, total["surplus"] / all_links
+        if modularity - before < (min_gain if number >= min_passes else _NOISE / all_links):
             break
-    return _listed("user", users).unionByName(_listed("movie", movies))
 
-
-def _best_communities(rated: DataFrame, key: str, partners: _Side) -> DataFrame:
-    """Per member, the community to which it has the greatest ``surplus`` of links over chance."""
-    surpluses = (
-        F.expr(f"count_if(community_id = {n}) - count(*) * {share}D")
-        for n, share in enumerate(partners.shares)
+    gain = F.expr(f"surplus - nvl(inner_links, 0) + user_links / {all_links} * movie_links")
+    splits = (
+        aggregate(moved_movies, "community_id", surplus=F.sum("surplus"), movie_links=_link_total())
+        .join(aggregate(users, "community_id", user_links=_link_total()), "community_id")
+        .join(aggregate(inner, "community_id", inner_links=F.count("*")), "community_id", "left")
+        .select("community_id", gain.alias("gain"))
     )
-    labelled = lookup(rated, partners.members.select(partners.key, "community_id"), partners.key)
-    choices = aggregate(labelled, key, link_count=F.count("*"), options=F.array(*surpluses))
-    return choices.selectExpr(
-        key,
-        "link_count",
-        "array_max(options) AS surplus",
-        "array_position(options, array_max(options)) - 1 AS community_id",
+    kept, total = measure(splits.where(F.col("gain") > _NOISE), "splits", gain=F.sum("gain"))
+
+    def regrouped(key: str, moved: DataFrame) -> DataFrame:
+        chosen = "if(gain IS NULL, community_id, part) AS community_id"
+        members = lookup(moved, kept, "community_id", "left").selectExpr(key, "link_count", chosen)
+        return materialize(members, "members")
+
+    return *map(regrouped, PAIR, (moved_users, moved_movies)), (total["gain"] or 0) / all_links
+
+
+def _best_parts(
+    inner: DataFrame, members: DataFrame, partners: DataFrame, all_links: int
+) -> DataFrame:
+    """Add the ``part`` to which a member has the greatest ``surplus`` of links over chance.
+
+    A member without a link inside its community gets a part of its own.
+    """
+    key, partner_key = members.columns[0], partners.columns[0]
+    labelled = lookup(inner, partners.select(partner_key, "part"), partner_key)
+    shares = aggregate(partners, "part", share=_link_total() / all_links)
+    options = lookup(aggregate(labelled, key, "part", links=F.count("*")), shares, "part")
+    choice = F.struct(
+        F.expr("nvl(links - link_count * share, 0) AS surplus"),
+        F.expr(f"nvl(part, xxhash64('{key}', {key})) AS part"),
     )
+    weighed = members.join(options, key, "left")
+    best = aggregate(weighed, *members.columns, best=F.max(choice))
+    return best.select(*members.columns, "best.*")
+
+
+def _link_total() -> Column:
+    return F.sum("link_count")
 
 
-def _listed(kind: str, side: _Side) -> DataFrame:
-    return side.members.selectExpr(
-        f"'{kind}' AS kind", f"{side.key} AS member_id", "link_count", "community_id"
+def _listed(kind: str, members: DataFrame) -> DataFrame:
+    return members.selectExpr(
+        f"'{kind}' AS kind", f"{kind}_id AS member_id", "link_count", "community_id"
     )

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from reelstats.graph.links import links
 from reelstats.operators.lookups import lookup
 from reelstats.operators.totals import aggregate
-from reelstats.runtime.scratch import LoopState, materialize
+from reelstats.runtime.scratch import LoopState, frees_scratch, materialize
 
 
+@frees_scratch
 def rating_graph_components(ratings: DataFrame) -> DataFrame:
     """Per linked movie, its component, named by its lowest movie id, and that component's size.
 

@@ -1,58 +1,108 @@
 """The users and movies that keep enough links to each other."""
 
 import logging
+import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.graph.links import links
+from reelstats.operators.kernels import peel_block
 from reelstats.operators.lookups import lookup
-from reelstats.operators.totals import MIN_RATINGS
-from reelstats.runtime.scratch import LoopState, materialize
+from reelstats.operators.totals import MIN_RATINGS, aggregate
+from reelstats.runtime.scratch import LoopState, frees_scratch, materialize, measure
+
+BLOCK_LINKS = 500_000
 
 _MEMBER = ["member_id", "kind"]
+_BUCKETS_PER_BLOCK = 8
+# Each bucket is a folder, so beyond this many the buckets grow instead.
+_MAX_BUCKETS = 16_384
 
 log = logging.getLogger(__name__)
 
 
-def dense_rating_core(ratings: DataFrame, min_links: int = MIN_RATINGS) -> DataFrame:
+@frees_scratch
+def dense_rating_core(
+    ratings: DataFrame, min_links: int = MIN_RATINGS, block_links: int = BLOCK_LINKS
+) -> DataFrame:
     """The largest set of users and movies in which each has ``min_links`` links to the others.
 
-    Members below the threshold drop out pass by pass until none is left. The links are written
-    once; a pass follows only those of the members that just dropped, and lowers their partners'
-    counts.
+    While many members fall short, the links are cut into blocks of ``block_links``. Each block
+    follows the cascades within it to their end and returns only its surviving links. The last few
+    cascades, which cross blocks, are then followed step by step in a bucketed table, where a step
+    reads only the buckets of the members that just dropped out.
     """
-    rated = materialize(links(ratings), "links")
-    falls_short = F.col("core_links") < min_links
     loop = LoopState(ratings.sparkSession, "core")
-    members = _link_counts(rated, rated, "all_links").withColumn("core_links", F.col("all_links"))
-    while True:
-        members, found = loop.save(members, dropped=F.count_if(falls_short))
-        log.info("%d members drop out", found["dropped"])
-        if not found["dropped"]:
-            return members.select("kind", "member_id", "core_links", "all_links")
-        dropped = members.where(falls_short)
-        losses = _link_counts(
-            for_users=_links_of(rated, dropped, "movie"),
-            for_movies=_links_of(rated, dropped, "user"),
-            name="lost",
-        )
-        members = (
-            members.where(~falls_short)
-            .join(losses, _MEMBER, "left")
-            .selectExpr(*_MEMBER, "all_links", "core_links - coalesce(lost, 0) AS core_links")
+    alive = materialize(links(ratings), "links")
+    census = {"short": F.count_if(F.col("core_links") < min_links), "ends": F.sum("core_links")}
+    members, found = measure(_members(alive), "members", **census)
+    all_links = members.withColumnRenamed("core_links", "all_links")
+    while found["short"]:
+        blocks = math.ceil(found["ends"] / 2 / block_links)
+        dealt = _with_counts(alive, members).withColumn("block", _bucket(blocks, "user_id"))
+        alive, _ = loop.save(
+            dealt.groupBy("block").applyInArrow(
+                lambda block: peel_block(block, min_links), "user_id long, movie_id long"
+            )
         )
+        members, found = loop.save(_members(alive), **census)
+        log.info("%d members still fall short", found["short"])
+        buckets = min(_BUCKETS_PER_BLOCK * blocks, _MAX_BUCKETS)
+        if 0 < found["short"] < buckets:
+            members = _after_cascades(alive, members, min_links, buckets)
+            break
+    return members.join(all_links, _MEMBER).select("kind", "member_id", "core_links", "all_links")
+
+
+def _members(alive: DataFrame) -> DataFrame:
+    ends = alive.selectExpr("stack(2, user_id, 'user', movie_id, 'movie') AS (member_id, kind)")
+    return aggregate(ends, *_MEMBER, core_links=F.count("*"))
 
 
-def _links_of(rated: DataFrame, members: DataFrame, kind: str) -> DataFrame:
-    ids = members.where(F.col("kind") == kind).selectExpr(f"member_id AS {kind}_id")
-    return lookup(rated, ids, f"{kind}_id", "left_semi")
+def _with_counts(alive: DataFrame, members: DataFrame) -> DataFrame:
+    """Add ``user_links`` and ``movie_links``, the numbers of links that the two ends have."""
+    for kind in ("user", "movie"):
+        counts = members.where(F.col("kind") == kind).select("member_id", "core_links")
+        alive = lookup(alive, counts.toDF(f"{kind}_id", f"{kind}_links"), f"{kind}_id")
+    return alive
 
 
-def _link_counts(for_users: DataFrame, for_movies: DataFrame, name: str) -> DataFrame:
-    """Count one set of links per user and another per movie, as one table of members."""
-    users, movies = (
-        rows.groupBy(f"{kind}_id").count().toDF("member_id", name).withColumn("kind", F.lit(kind))
-        for kind, rows in (("user", for_users), ("movie", for_movies))
+def _bucket(count: int, *key: str) -> Column:
+    return F.pmod(F.xxhash64(*key), count)
+
+
+def _after_cascades(
+    alive: DataFrame, members: DataFrame, min_links: int, buckets: int
+) -> DataFrame:
+    """The members that are left once those who fall short have taken all they can with them."""
+    bucket = _bucket(buckets, *_MEMBER)
+    ends = _with_counts(alive, members).selectExpr(
+        """stack(2,
+            user_id, 'user', movie_id, 'movie', movie_links,
+            movie_id, 'movie', user_id, 'user', user_links
+        ) AS (member_id, kind, partner_id, partner_kind, partner_links)"""
     )
-    return users.unionByName(movies)
+    ends = materialize(ends.withColumn("bucket", bucket), "ends", partition_by="bucket")
+
+    # A row for each member that the cascades have reached; ``falls`` marks those just dropping out.
+    reached = members.where(F.col("core_links") < min_links)
+    reached = reached.selectExpr("*", "0L AS lost", "true AS falls")
+    loop = LoopState(alive.sparkSession, "cascade")
+    is_short = F.col("core_links") - F.col("lost") < min_links
+    while True:
+        reached, step = loop.save(reached, buckets=F.collect_set(F.when(F.col("falls"), bucket)))
+        if not step["buckets"]:
+            break
+        nearby = ends.where(F.col("bucket").isin(step["buckets"]))
+        losses = lookup(nearby, reached.where("falls"), _MEMBER, "left_semi").selectExpr(
+            "partner_id", "partner_kind", "partner_links", "1L", "false"
+        )
+        reached = aggregate(
+            reached.drop("falls").withColumn("was_short", is_short).union(losses),
+            *members.columns,
+            lost=F.sum("lost"),
+            was_short=F.bool_or("was_short"),
+        ).select(*members.columns, "lost", (is_short & ~F.col("was_short")).alias("falls"))
+    left = members.join(reached.select(*_MEMBER, "lost"), _MEMBER, "left").fillna(0)
+    return left.where(~is_short).selectExpr(*_MEMBER, "core_links - lost AS core_links")

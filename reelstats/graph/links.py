@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from reelstats.functions.stars import is_like
 from reelstats.operators.lookups import lookup
 from reelstats.operators.totals import PAIR, aggregate, counted
-from reelstats.runtime.scratch import measure
+from reelstats.runtime.scratch import materialize, measure
 
 MAX_ORDINARY_LINKS = 50_000
-_LINKS_PER_TASK = 10_000_000
+_LINKS_PER_TASK = 2_000_000
+# Blocks are hashed to tasks, so it takes several for each to fill them evenly.
+_BLOCKS_PER_TASK = 4
 
 
 def links(ratings: DataFrame) -> DataFrame:
@@ -29,39 +31,67 @@ def votes(ratings: DataFrame) -> DataFrame:
     return aggregate(counted(ratings, *PAIR), *PAIR, vote=F.avg("rating"))
 
 
-class UserLinks:
-    """Written links, arranged for loops that go from movies to their users and back.
+class LinkBlocks:
+    """Written links, arranged once for a loop in which only figures move.
 
-    The links of ordinary users are shuffled and sorted by user once, and cached. While the movies'
-    figures are small enough to broadcast, a pass then moves no links at all. Users with more than
-    ``max_links`` stay spread over the tasks and take an aggregate and a join instead. A lost part
-    of the cache is rebuilt from the written links. Use it in a ``with`` block, which frees it.
+    The links are dealt into blocks by ``key``, the user or the movie, and cached. An id with more
+    than ``max_links`` is ``is_busy`` and spread over several blocks. A table of routes says which
+    ids of the other side each block needs, so a pass sends a block one parcel of their figures and
+    shuffles no link. A lost part of the cache is rebuilt from the written links. Use it in a
+    ``with`` block, which frees the cache.
     """
 
-    def __init__(self, written: DataFrame, max_links: int = MAX_ORDINARY_LINKS):
-        sizes = written.groupBy("user_id").count()
-        busy, found = measure(sizes.where(F.col("count") > max_links), "busy", users=F.count("*"))
-        self._busy = lookup(written, busy, "user_id", "left_semi") if found["users"] else None
-        ordinary = lookup(written, busy, "user_id", "left_anti")
+    def __init__(self, written: DataFrame, key: str, max_links: int = MAX_ORDINARY_LINKS):
+        self.key, (self._partner,) = key, set(PAIR) - {key}
+        self._columns = written.columns
+        sizes = aggregate(written, key, parts=F.ceil(F.count("*") / max_links))
+        busy, found = measure(sizes.where("parts > 1"), "busy", ids=F.count("*"))
+        self._has_busy = found["ids"] > 0
+
         cores = written.sparkSession.sparkContext.defaultParallelism
-        tasks = max(cores, math.ceil(written.count() / _LINKS_PER_TASK))
-        self._ordinary = ordinary.repartition(tasks, "user_id").sortWithinPartitions("user_id")
+        self._tasks = max(cores, math.ceil(written.count() / _LINKS_PER_TASK))
+        part = F.pmod(F.xxhash64(self._partner), "parts")
+        block = F.pmod(F.xxhash64(key, part), _BLOCKS_PER_TASK * self._tasks)
+        slot = F.dense_rank().over(Window.partitionBy("block").orderBy(self._partner))
+        self._links = (
+            lookup(written, busy, key, "left")
+            .select(*self._columns, block.alias("block"), F.isnotnull("parts").alias("is_busy"))
+            .repartition(self._tasks, "block")
+            .withColumn("slot", slot)
+            .sortWithinPartitions("block", key)
+        )
 
-    def __enter__(self) -> "UserLinks":
-        # Spark plans with the cache's partitioning only once it has been filled.
-        self._ordinary.persist().count()
+    def __enter__(self) -> "LinkBlocks":
+        # This also fills the cache, and only then does Spark plan with its partitioning.
+        routes = self._links.persist().select("block", "slot", self._partner).distinct()
+        self._routes = materialize(routes, "routes")
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._ordinary.unpersist()
-
-    def with_user_figures(self, movie_figures: DataFrame, **figures: Column) -> DataFrame:
-        """Each link with its movie's figures and with plain aggregates over its user's links."""
-        per_user = Window.partitionBy("user_id")
-        rows = lookup(self._ordinary, movie_figures, "movie_id", "left").withColumns(
-            {name: figure.over(per_user) for name, figure in figures.items()}
+        self._links.unpersist()
+
+    def with_figures(self, partner_figures: DataFrame) -> DataFrame:
+        """Each link with the figures of its other end, or nulls where that has none."""
+        names = partner_figures.drop(self._partner).columns
+        sent = lookup(self._routes, partner_figures, self._partner, "left")
+        parcels = aggregate(
+            sent.repartition(self._tasks, "block"),
+            "block",
+            parcel=F.sort_array(F.collect_list(F.struct("slot", *names))),
+        )
+        figures = (F.element_at("parcel", F.col("slot"))[name].alias(name) for name in names)
+        delivered = self._links.join(parcels.hint("shuffle_hash"), "block")
+        return delivered.select(*self._links.columns, *figures)
+
+    def with_totals(self, partner_figures: DataFrame, **totals: Column) -> DataFrame:
+        """`with_figures`, and with plain aggregates over all links of each link's ``key``."""
+        informed = self.with_figures(partner_figures)
+        together = Window.partitionBy("block", self.key)
+        rows = informed.where("NOT is_busy").withColumns(
+            {name: total.over(together) for name, total in totals.items()}
         )
-        if self._busy is None:
-            return rows
-        spread = lookup(self._busy, movie_figures, "movie_id", "left")
-        return rows.unionByName(lookup(spread, aggregate(spread, "user_id", **figures), "user_id"))
+        if self._has_busy:
+            spread = informed.where("is_busy")
+            sums = materialize(aggregate(spread, self.key, **totals), "busy-totals")
+            rows = rows.unionByName(lookup(spread, sums, self.key))
+        return rows.drop("block", "is_busy", "slot")

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.graph.links import UserLinks, likes, votes
+from reelstats.graph.links import LinkBlocks, likes, votes
 from reelstats.graph.solver import solve_for_movies
 from reelstats.operators.lookups import lookup
 from reelstats.operators.totals import PAIR, aggregate, counted, roll_up, totals_by
-from reelstats.runtime.scratch import LoopState, materialize, measure
+from reelstats.runtime.scratch import LoopState, frees_scratch, materialize, measure
 
 
+@frees_scratch
 def leniency_adjusted_means(
     ratings: DataFrame, penalty: float = 5.0, tolerance: float = 1e-6
 ) -> DataFrame:
@@ -35,13 +36,14 @@ def leniency_adjusted_means(
         rating_count=F.sum(count),
     )
     # No offset is further from its best value than the largest residual divided by the penalty.
-    with UserLinks(rated.select(*PAIR, count.alias("weight"))) as weighted:
+    with LinkBlocks(rated.select(*PAIR, count.alias("weight")), "user_id") as weighted:
         offsets = solve_for_movies(
             weighted, equations, coupling=1.0, user_prior=penalty, tolerance=tolerance * penalty
         )
     return offsets.select("movie_id", count, (F.col("solution") + mean).alias("adjusted_rating"))
 
 
+@frees_scratch
 def movie_walk_rank(ratings: DataFrame, jump: float = 0.15, tolerance: float = 1e-6) -> DataFrame:
     """PageRank of a walk from a movie through one of its fans to a movie they like; averages 1.
 
@@ -50,7 +52,7 @@ def movie_walk_rank(ratings: DataFrame, jump: float = 0.15, tolerance: float = 1
     """
     liked = materialize(likes(ratings), "likes").withColumn("weight", F.lit(1))
     equations = aggregate(liked, "movie_id", diagonal=F.count("*"), target=F.lit(jump))
-    with UserLinks(liked) as weighted:
+    with LinkBlocks(liked, "user_id") as weighted:
         per_liker = solve_for_movies(
             weighted, equations, coupling=1 - jump, user_prior=0.0, tolerance=tolerance * jump
         )
@@ -59,6 +61,7 @@ def movie_walk_rank(ratings: DataFrame, jump: float = 0.15, tolerance: float = 1
     )
 
 
+@frees_scratch
 def trust_weighted_movie_scores(ratings: DataFrame, passes: int = 5) -> DataFrame:
     """Movie scores in which a user weighs less the further their votes stray from the scores."""
     cast = materialize(votes(ratings), "votes")
@@ -76,8 +79,9 @@ def trust_weighted_movie_scores(ratings: DataFrame, passes: int = 5) -> DataFram
     loop = LoopState(ratings.sparkSession, "trust")
     scores, _ = loop.save(scored(cast.withColumn("weight", F.lit(1.0))))
     straying = F.avg((vote - F.col("trusted_score")) ** 2)
-    with UserLinks(cast) as voters:
+    with LinkBlocks(cast, "user_id") as voters:
         for _ in range(passes):
-            judged = voters.with_user_figures(scores, straying=straying)
+            consensus = scores.select("movie_id", "trusted_score")
+            judged = voters.with_totals(consensus, straying=straying)
             scores, _ = loop.save(scored(judged.withColumn("weight", 1 / (1 + F.col("straying")))))
     return scores

@@ -8,7 +8,7 @@ from reelstats.operators.lookups import lookup
 from reelstats.operators.ordering import top_per_group
 from reelstats.operators.overlaps import overlaps
 from reelstats.operators.totals import MIN_RATINGS, PAIR, aggregate
-from reelstats.runtime.scratch import materialize
+from reelstats.runtime.scratch import frees_scratch, materialize
 
 # Two accounts are compared if their MinHash signatures agree on enough whole bands. At a Jaccard
 # similarity of 0.8 that happens with chance 0.999, at 0.5 with 0.09 and at 0.2 with 0.000002.
@@ -37,7 +37,7 @@ def also_liked_recommendations(
     """
     liked = materialize(likes(ratings), "likes")
     fans = liked.selectExpr("user_id AS group", "movie_id AS member", "1D AS weight")
-    directed = overlaps(fans, min_common).select(
+    directed = overlaps(fans, min_common, closest=neighbours).select(
         F.expr("stack(2, member_a, member_b, member_b, member_a) AS (movie_id, neighbour)"),
         _jaccard("shared").alias("overlap"),
     )
@@ -53,6 +53,7 @@ def also_liked_recommendations(
     return best.select("user_id", "rank_no", "movie_id", "votes")
 
 
+@frees_scratch
 def lookalike_raters(
     ratings: DataFrame, min_movies: int = 10, min_jaccard: float = 0.8
 ) -> DataFrame:

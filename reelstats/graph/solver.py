@@ -6,7 +6,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.graph.links import UserLinks
+from reelstats.graph.links import LinkBlocks
 from reelstats.operators.totals import aggregate
 from reelstats.runtime.scratch import LoopState
 
@@ -14,7 +14,7 @@ log = logging.getLogger(__name__)
 
 
 def solve_for_movies(
-    links: UserLinks,
+    links: LinkBlocks,
     equations: DataFrame,
     coupling: float,
     user_prior: float,
@@ -32,7 +32,7 @@ def solve_for_movies(
     that plain iteration does. In this form (Chronopoulos and Gear 1989) a pass is a single job.
 
     Args:
-        links: ``user_id, movie_id, weight``.
+        links: ``user_id, movie_id, weight``, in blocks by user.
         equations: ``movie_id, diagonal, target`` for every linked movie. Other columns are kept.
     """
     loop = LoopState(equations.sparkSession, "solver")
@@ -75,10 +75,10 @@ def solve_for_movies(
     raise ArithmeticError(f"residual {totals['worst']} is left after {max_passes} passes")
 
 
-def _through_users(links: UserLinks, values: DataFrame, user_prior: float) -> DataFrame:
+def _through_users(links: LinkBlocks, values: DataFrame, user_prior: float) -> DataFrame:
     """Send each movie's ``value`` to its users and their means back, as ``echo``."""
     weight = F.col("weight")
-    informed = links.with_user_figures(
+    informed = links.with_totals(
         values, value_sum=F.sum(weight * F.col("value")), weight_sum=F.sum(weight)
     )
     mean = F.col("value_sum") / (F.col("weight_sum") + user_prior)

@@ -4,6 +4,8 @@ The functions travel to the executors by value, so the package need not be insta
 """
 
 import sys
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -12,43 +14,92 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Rows per dense product, which bounds its memory.
-_SLICE = 1024
+_SLICE = 256
+_BATCHES_AT_ONCE = 64
 # More than floating-point error can change a cosine by.
 _NOISE = 1e-12
 _NEIGHBOURS = pa.schema({"id": pa.int64(), "neighbour": pa.int64(), "cosine": pa.float64()})
+_PICKS = pa.schema({"user_id": pa.int64(), "movie_id": pa.int64(), "score": pa.float64()})
 
 
-def sparse_overlaps(block: pa.Table) -> pa.Table:
-    """Count the groups that the block's own members share with members of a higher rank.
+def tile_overlaps(tile: pa.Table, min_shared: int, closest: int | None) -> pa.Table:
+    """Count the groups that the members of two stripes share. A row lists one group's members.
 
-    A row comes from one group. It lists the ranks of the ``owned`` members and of ``others``, each
-    with their weights. A pair is returned only if it is found as often as its owner ``needs``.
+    A tile without salts has all groups of its pairs, so it returns only those that qualify.
     """
-    owned, others = (block[name].combine_chunks() for name in ("owned", "others"))
-    row = owned.value_parent_indices().to_numpy()
-    ends = np.cumsum(others.value_lengths().to_numpy())
-    lengths = others.value_lengths().to_numpy()[row]
-    left = np.repeat(np.arange(len(row)), lengths)
-    right = np.arange(len(left)) + (ends[row] - np.cumsum(lengths))[left]
-
-    owners, first, owner = np.unique(_flat(block, "owned"), return_index=True, return_inverse=True)
-    cells = _flat(block, "others")[right] * len(owners) + owner[left]
-    order = np.argsort(cells)
-    cells = cells[order]
-    starts = np.flatnonzero(np.diff(cells, prepend=-1))
-    products = _flat(block, "owned_weights")[left] * _flat(block, "other_weights")[right]
-
-    rank_b, owner = np.divmod(cells[starts], len(owners))
-    shared = np.diff(starts, append=len(cells))
-    kept = (shared >= _flat(block, "needs")[first][owner]) & (owners[owner] < rank_b)
-    return pa.table(
-        {
-            "rank_a": owners[owner[kept]],
-            "rank_b": rank_b[kept],
-            "shared": shared[kept],
-            "product": np.add.reduceat(products[order], starts)[kept],
-        }
-    )
+    lists = [tile[side].combine_chunks() for side in "ab"]
+    entries = pa.concat_arrays([each.flatten() for each in lists])
+    ids, weight, size, aside = (field.to_numpy() for field in entries.flatten())
+    ids, first, member = np.unique(ids, return_index=True, return_inverse=True)
+    size, aside = size[first], aside[first]
+
+    row, widths = lists[0].value_parent_indices().to_numpy(), lists[1].value_lengths().to_numpy()
+    left = np.repeat(np.arange(len(row)), widths[row])
+    shifts = len(row) + np.cumsum(widths)[row] - np.cumsum(widths[row])
+    right = np.arange(len(left)) + shifts[left]
+    if tile["stripe_a"][0] == tile["stripe_b"][0]:
+        once = member[left] < member[right]
+        left, right = left[once], right[once]
+    cells, pair = np.unique(member[left] * len(ids) + member[right], return_inverse=True)
+    shared, product = np.bincount(pair), np.bincount(pair, weight[left] * weight[right])
+
+    a, b = np.divmod(cells, len(ids))
+    kept = np.arange(len(cells))
+    if tile["salts"][0].as_py() == 1:
+        in_all = shared + np.bitwise_count(aside[a] & aside[b])
+        kept = np.flatnonzero(in_all >= min_shared)
+        if closest:
+            jaccard = in_all / (size[a] + size[b] - in_all)
+            kept = kept[_is_among_best(a[kept], b[kept], jaccard[kept], closest)]
+    a, b = a[kept], b[kept]
+    in_order = (size[a] < size[b]) | (size[a] == size[b]) & (a < b)
+    a, b = np.where(in_order, [a, b], [b, a])
+    columns = [ids[a], ids[b], shared[kept], product[kept].astype(np.float64)]
+    return pa.table(columns, ["member_a", "member_b", "shared", "product"])
+
+
+def peel_block(block: pa.Table, min_links: int) -> pa.Table:
+    """The links that are left when the members who fall short go, with all whom that takes along.
+
+    ``user_links`` and ``movie_links`` count a member's links in all blocks. Its losses elsewhere
+    are not known here, so nobody goes too early.
+    """
+    pairs = block.select(["user_id", "movie_id"])
+    users, movies = (np.unique(ids.to_numpy(), return_inverse=True)[1] for ids in pairs.columns)
+    # Link n has its user at place n of these arrays, and its movie one block's length further.
+    member = np.concatenate([users, movies + users.max() + 1])
+    links = np.empty(member.max() + 1, np.int64)
+    links[member] = np.concatenate([block["user_links"], block["movie_links"]])
+    counts, places = np.bincount(member), np.argsort(member)
+    ends = np.cumsum(counts)
+
+    is_gone = links < min_links
+    going = np.flatnonzero(is_gone)
+    while len(going):
+        shifts = np.repeat(ends[going] - np.cumsum(counts[going]), counts[going])
+        partners = member[places[np.arange(len(shifts)) + shifts] - len(block)]
+        np.subtract.at(links, partners, 1)
+        going = np.unique(partners[(links[partners] < min_links) & ~is_gone[partners]])
+        is_gone[going] = True
+    return pairs.filter(~is_gone[member].reshape(2, -1).any(axis=0))
+
+
+def frequent_items(batches: Iterable[pa.RecordBatch], tracked: int) -> Iterator[pa.RecordBatch]:
+    """A summary of the first column (Misra and Gries 1982): up to ``tracked`` items and counts.
+
+    No item's count is too high, or too low by more than the rows divided by ``tracked``. Items
+    whose count has fallen to zero stay as long as there is room.
+    """
+    items, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+    columns = (batch[0].to_numpy() for batch in batches)
+    while some := list(islice(columns, _BATCHES_AT_ONCE)):
+        new_items, new_counts = np.unique(np.concatenate(some), return_counts=True)
+        items, place = np.unique(np.concatenate([items, new_items]), return_inverse=True)
+        counts = np.bincount(place, np.concatenate([counts, new_counts])).astype(np.int64)
+        if len(items) > tracked:
+            order = np.argsort(-counts, kind="stable")
+            items, counts = items[order[:tracked]], counts[order[:tracked]] - counts[order[tracked]]
+    yield pa.record_batch({"item": items, "count": counts})
 
 
 def nearest_pivot(vectors: pa.ListArray, pivots: np.ndarray) -> pa.Array:
@@ -64,21 +115,23 @@ def cells_to_search(block: pa.Table, pivots: np.ndarray, count: int) -> pa.Table
     A vector that has enough copies right here ``is_settled``, and needs only this block.
     """
     points, home = _matrix(block), block["cell"][0].as_py()
-    to_pivots = points @ pivots.T
-    # One more than ``count``, as a vector meets itself. Pivots are vectors too, so they also vouch.
-    local_floor = _largest(points @ points.T, count + 1)
-    floor = np.maximum(local_floor, _largest(to_pivots, count + 1)) - _NOISE
-    is_settled = local_floor >= 1 - _NOISE
-
-    radius = np.sqrt(2 - 2 * floor)
     pivot_gaps = np.sqrt(2 - 2 * (pivots @ pivots[home] - _NOISE))
-    in_reach = to_pivots[:, [home]] - to_pivots <= np.outer(radius, pivot_gaps)
-    in_reach[is_settled] = False
-    in_reach[:, home] = True
-
-    rows, cells = np.nonzero(in_reach)
-    asking = {name: block[name].take(rows) for name in ("id", "vector")}
-    return pa.table(asking | {"floor": floor[rows], "cell": cells, "is_settled": is_settled[rows]})
+    plans = []
+    for start in range(0, len(points), _SLICE):
+        part = points[start : start + _SLICE]
+        to_pivots = part @ pivots.T
+        # One more than ``count``, as a vector meets itself. Pivots are vectors too, so they vouch.
+        local_floor = _largest(part @ points.T, count + 1)
+        floor = np.maximum(local_floor, _largest(to_pivots, count + 1)) - _NOISE
+        is_settled = local_floor >= 1 - _NOISE
+
+        in_reach = to_pivots[:, [home]] - to_pivots <= np.outer(np.sqrt(2 - 2 * floor), pivot_gaps)
+        in_reach[is_settled] = False
+        in_reach[:, home] = True
+        rows, cells = np.nonzero(in_reach)
+        asking = {name: block[name].take(start + rows) for name in ("id", "vector")}
+        plans.append(asking | {"floor": floor[rows], "cell": cells, "is_settled": is_settled[rows]})
+    return pa.concat_tables(map(pa.table, plans))
 
 
 def nearest_points(asking: pa.Table, block: pa.Table, count: int) -> pa.Table:
@@ -98,17 +151,63 @@ def nearest_points(asking: pa.Table, block: pa.Table, count: int) -> pa.Table:
     return pa.concat_tables(found)
 
 
+def promising_blocks(vectors: pa.ListArray, floors: pa.Array, bounds: pa.Table) -> pa.Array:
+    """For each vector, the blocks in which a dot product with it could reach its floor."""
+    points = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    low, high = (_flat(bounds, name).reshape(-1, points.shape[1]) for name in ("low", "high"))
+    blocks, lengths = bounds["block"].to_numpy(), bounds["length"].to_numpy()
+    found = []
+    for start in range(0, len(points), _SLICE):
+        part, floor = points[start : start + _SLICE], floors.to_numpy()[start : start + _SLICE]
+        by_box = np.maximum(part, 0) @ high.T + np.minimum(part, 0) @ low.T
+        by_length = np.outer(np.linalg.norm(part, axis=1), lengths)
+        best = np.minimum(by_box, by_length) + _NOISE * by_length
+        found += [blocks[row] for row in best >= floor[:, None]]
+    return pa.array(found, pa.list_(pa.int64()))
+
+
+def best_in_block(users: pa.Table, movies: pa.Table, count: int) -> pa.Table:
+    """Each user's ``count`` best movies that they have not ``seen`` and that reach their floor."""
+    movies = movies.sort_by("movie_id")
+    ids, traits, found = movies["movie_id"].to_numpy(), _matrix(movies), [_PICKS.empty_table()]
+    for start in range(0, users.num_rows, _SLICE):
+        part = users.slice(start, _SLICE)
+        scores, seen = _matrix(part) @ traits.T, part["seen"].combine_chunks()
+        scores[seen.value_parent_indices(), ids.searchsorted(seen.flatten())] = np.nan
+        best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
+        scores = np.take_along_axis(scores, best, axis=1)
+        rows, places = np.nonzero(scores >= part["floor"].to_numpy()[:, None])
+        columns = [part["user_id"].take(rows), ids[best[rows, places]], scores[rows, places]]
+        found.append(pa.table(columns, schema=_PICKS))
+    return pa.concat_tables(found)
+
+
+def symmetric(triangles: np.ndarray, size: int) -> np.ndarray:
+    """The symmetric matrices whose lower triangles are given, row by row, along the last axis."""
+    rows, columns = np.sort(np.indices((size, size)), axis=0)[::-1]
+    return triangles[..., rows * (rows + 1) // 2 + columns]
+
+
 def solve_each(
-    common: np.ndarray | float, matrices: pa.ListArray, ridges: pa.Array, targets: pa.ListArray
+    common: np.ndarray | float, triangles: pa.ListArray, ridges: pa.Array, targets: pa.ListArray
 ) -> pa.Array:
-    """Per row, the x for which (common + matrix + ridge * identity) x = target."""
+    """Per row, the x for which (common + `symmetric` matrix + ridge * identity) x = target."""
     right = targets.flatten().to_numpy().reshape(len(targets), -1, 1)
     size = right.shape[1]
-    left = common + matrices.flatten().to_numpy().reshape(-1, size, size)
+    left = common + symmetric(triangles.flatten().to_numpy().reshape(len(targets), -1), size)
     left = left + ridges.to_numpy()[:, None, None] * np.eye(size)
     return pa.array(np.linalg.solve(left, right)[:, :, 0].tolist())
 
 
+def _is_among_best(a: np.ndarray, b: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:
+    """Whether a pair is among the ``count`` best of either end; ties to the lower partner."""
+    ends, partners = np.concatenate([a, b]), np.concatenate([b, a])
+    order = np.lexsort((partners, -np.tile(scores, 2), ends))
+    is_best = np.empty(len(ends), bool)
+    is_best[order] = np.arange(len(ends)) - ends[order].searchsorted(ends[order]) < count
+    return is_best[: len(a)] | is_best[len(a) :]
+
+
 def _largest(cosines: np.ndarray, place: int) -> np.ndarray:
     """Each row's ``place``-th largest cosine, or the lowest possible one if it has too few."""
     if cosines.shape[1] < place:

@@ -18,17 +18,17 @@ from reelstats.operators.ordering import top_per_group
 from reelstats.operators.totals import aggregate
 from reelstats.runtime.scratch import materialize
 
-# Every task gets a copy of the pivots.
-MAX_PIVOTS = 8192
-
 
 def nearest_neighbours(vectors: DataFrame, count: int, block_size: int = 2048) -> DataFrame:
     """``id, neighbour, cosine, rank_no`` for a written table of ``id`` and unit ``vector``.
 
-    A cell with more than ``block_size`` vectors is cut into chunks, all of which are searched.
+    There are as many cells as the square root of the vectors, so the pivots that every task gets
+    take 6 MB for ten billion vectors in 8 dimensions. A cell with more than ``block_size`` vectors
+    is cut into chunks, all of which are searched.
+
     Which of several equally near vectors takes a last place is left open.
     """
-    pivot_count = min(MAX_PIVOTS, math.isqrt(vectors.count()) + count)
+    pivot_count = math.isqrt(vectors.count()) + count
     drawn = vectors.orderBy(F.xxhash64("id")).limit(pivot_count)
     pivots = np.array([row.vector for row in drawn.collect()])
 

@@ -1,14 +1,14 @@
 """Which members share enough groups: movies that share raters, accounts that share hash buckets.
 
 Joining the memberships to themselves would shuffle every pair of every group, and a single huge
-group would square its size. Here the answer is a sparse matrix product, cut into blocks of equal
-work from which only the qualifying pairs come out. The result is exact.
+group would square its size. Here the answer is a sparse matrix product, cut into square tiles from
+which only the qualifying pairs come out. The result is exact.
 
+* The members are dealt into stripes, and a tile pairs two stripes. So a long group is copied once
+  per stripe, which is about the square root of the number of tiles.
 * The largest groups, fewer than ``min_shared``, stay out of the product. A qualifying pair has
   another group in common, so it is still found, and their part is added to it afterwards.
-* Members are ranked by size, and a pair belongs to the block of its smaller member. So a hot member
-  owns hardly any pairs.
-* A member with too much work for one block is salted over several, and a long group is chunked.
+* A member with too many groups for one tile has a stripe of its own, whose tiles are salted.
 """
 
 import math
@@ -17,24 +17,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.operators.kernels import sparse_overlaps
+from reelstats.operators.kernels import tile_overlaps
 from reelstats.operators.lookups import lookup
-from reelstats.operators.ordering import with_rank
 from reelstats.operators.totals import aggregate
-from reelstats.runtime.scratch import measure
+from reelstats.runtime.scratch import materialize, measure
 
-# Multiplications per block, before ownership halves them. One takes about 60 bytes of memory.
-BLOCK_WORK = 4_000_000
+# Multiplications per tile. One takes about 60 bytes of memory.
+TILE_WORK = 2_000_000
 # Each group that is set aside costs a column per member.
 _MAX_ASIDE = 8
 
 
-def overlaps(memberships: DataFrame, min_shared: int, block_work: int = BLOCK_WORK) -> DataFrame:
+def overlaps(
+    memberships: DataFrame, min_shared: int, tile_work: int = TILE_WORK, closest: int | None = None
+) -> DataFrame:
     """Every two members that have at least ``min_shared`` groups in common.
 
     Args:
         memberships: 64-bit ``group`` and ``member``, unique together, and a double ``weight``. It
             is read several times, so it should be a written table.
+        closest: If given, a tile leaves a pair out when both its members have that many better
+            partners there, by Jaccard similarity and then the lower id.
 
     Returns:
         ``member_a`` and ``member_b``, the one with fewer groups first, their number of ``shared``
@@ -49,25 +52,30 @@ def overlaps(memberships: DataFrame, min_shared: int, block_work: int = BLOCK_WO
     )
     largest = groups.orderBy(F.desc("group_size"), "group").limit(min(min_shared - 1, _MAX_ASIDE))
     aside = dict(largest.collect())
-    work = total["work"] - sum(size**2 for size in aside.values())
+    work = max(1.0, total["work"] - sum(size**2 for size in aside.values()))
     groups = groups.where(~F.col("group").isin(*aside))
 
     members = aggregate(
-        lookup(memberships, groups, "group", "left"),
+        memberships,
         "member",
         size=F.count("*"),
         norm=F.sqrt(F.sum(F.col("weight") * F.col("weight"))),
-        work=F.sum("group_size"),
         aside=_weights_in(list(aside)),
-    ).where((F.col("size") >= min_shared) & F.isnotnull("work"))
-    salts = F.ceil(F.col("work") / block_work)
-    # A salted member's blocks each see only some of its groups, so they must report every find.
-    need = F.when(salts > 1, 1).otherwise(min_shared - F.size(F.array_compact("aside")))
-    members = members.withColumns({"salts": salts, "need": need})
-    members = with_rank(members, ["size", "member"], name="rank")
-
-    entries = lookup(lookup(memberships, groups, "group"), members, "member")
-    found = _block_product(entries, max(1, math.ceil(work / block_work)), math.isqrt(block_work))
+    )
+    members = materialize(members.where(F.col("size") >= min_shared), "members")
+    aside_bits = (F.isnotnull(F.col("aside")[n]).cast("int") * 2**n for n in range(len(aside)))
+    entries = lookup(
+        lookup(memberships, groups, "group", "left_semi"),
+        members.select("member", "size", sum(aside_bits, F.lit(0)).alias("aside")),
+        "member",
+    )
+    tiles = _tiles(entries, math.ceil(math.sqrt(work / tile_work)), max(1, tile_work // 8))
+    parts = tiles.groupBy("stripe_a", "stripe_b", "salt").applyInArrow(
+        lambda tile: tile_overlaps(tile, min_shared, closest),
+        "member_a long, member_b long, shared long, product double",
+    )
+    sums = {name: F.sum(name) for name in ("shared", "product")}
+    found = aggregate(parts, "member_a", "member_b", **sums)
     return _completed(found, members, len(aside)).where(F.col("shared") >= min_shared)
 
 
@@ -77,49 +85,35 @@ def _weights_in(groups: Sequence[int]) -> Column:
     return F.array(*weights).cast("array<double>")
 
 
-def _block_product(entries: DataFrame, blocks: int, chunk_size: int) -> DataFrame:
-    """The pairs that can still qualify, with what the groups in the product contribute."""
-    salt = F.pmod(F.xxhash64("group"), "salts")
-    chunks = F.ceil(F.col("group_size") / chunk_size)
-    owners = aggregate(
-        entries,
-        "group",
-        chunks.alias("chunks"),
-        F.pmod(F.xxhash64("rank", salt), blocks).alias("block"),
-        own=F.collect_list(F.struct("rank", "weight", "need")),
-    ).selectExpr("*", "explode(sequence(0, chunks - 1)) AS chunk")
-    partners = aggregate(
+def _tiles(entries: DataFrame, stripes: int, groups_per_salt: int) -> DataFrame:
+    """For each group and each two stripes that it has members in, those members as ``a``, ``b``."""
+    salts, digest = F.ceil(F.col("size") / groups_per_salt), F.xxhash64("member")
+    lists = aggregate(
         entries,
         "group",
-        F.pmod(F.xxhash64("rank"), chunks).alias("chunk"),
-        listed=F.sort_array(F.collect_list(F.struct("rank", "weight"))),
-    ).selectExpr("group", "chunk", "listed.rank AS ranks", "listed.weight AS weights")
-    # In the chunk that holds the lowest owner, only the partners after it are needed.
-    start = "int(array_position(ranks, array_min(own.rank))) + 1"
-    rows = owners.join(partners, ["group", "chunk"]).selectExpr(
-        "block",
-        "own.rank AS owned",
-        "own.weight AS owned_weights",
-        "own.need AS needs",
-        f"slice(ranks, {start}, size(ranks)) AS others",
-        f"slice(weights, {start}, size(ranks)) AS other_weights",
+        F.when(salts > 1, digest).otherwise(F.pmod(digest, stripes)),
+        salts,
+        listed=F.collect_list(F.struct("member", "weight", "size", "aside")),
     )
-    parts = rows.groupBy("block").applyInArrow(
-        sparse_overlaps, "rank_a long, rank_b long, shared long, product double"
+    sides = (lists.toDF("group", f"stripe_{side}", f"salts_{side}", side) for side in "ab")
+    return (
+        lookup(*sides, "group")
+        .where("stripe_a <= stripe_b")
+        .withColumn("salts", F.greatest("salts_a", "salts_b"))
+        .withColumn("salt", F.pmod(F.xxhash64("group"), "salts"))
+        .drop("group", "salts_a", "salts_b")
     )
-    return aggregate(parts, "rank_a", "rank_b", shared=F.sum("shared"), product=F.sum("product"))
 
 
 def _completed(pairs: DataFrame, members: DataFrame, aside_count: int) -> DataFrame:
     """Add both members' figures, and the part of the groups that were set aside."""
     for side in "ab":
-        names = ("rank", "member", "size", "norm", "aside")
-        figures = members.selectExpr(*(f"{name} AS {name}_{side}" for name in names))
-        pairs = lookup(pairs, figures, f"rank_{side}")
+        figures = members.toDF(*(f"{name}_{side}" for name in members.columns))
+        pairs = lookup(pairs, figures, f"member_{side}")
     products = [F.expr(f"aside_a[{n}] * aside_b[{n}]") for n in range(aside_count)]
     return pairs.withColumns(
         {
             "shared": sum((F.isnotnull(each).cast("int") for each in products), F.col("shared")),
             "product": sum((F.zeroifnull(each) for each in products), F.col("product")),
         }
-    ).drop("rank_a", "rank_b", "aside_a", "aside_b")
+    ).drop("aside_a", "aside_b")

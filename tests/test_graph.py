@@ -10,12 +10,23 @@ from pyspark.sql import functions as F
 
 from reelstats.graph import queries
 from reelstats.graph.bundles import frequent_liked_sets
+from reelstats.graph.communities import audience_communities
 from reelstats.graph.components import rating_graph_components
 from reelstats.graph.dense_core import dense_rating_core
-from reelstats.graph.links import UserLinks
+from reelstats.graph.links import LinkBlocks
 from reelstats.graph.similarity import lookalike_raters
 from reelstats.registry import queries_in
-from tests.support import assert_same_rows, frame, ratings_frame, sql_rows
+from tests.support import (
+    NO_BROADCASTS,
+    assert_same_rows,
+    executed_plan,
+    frame,
+    ratings_frame,
+    records_moved,
+    settings,
+    shuffles_of,
+    sql_rows,
+)
 
 
 @pytest.fixture(params=["small_dir", "awkward_dir"])
@@ -90,11 +101,22 @@ def test_trusted_scores_follow_five_reweightings(spark, data_dir):
 def test_busy_users_get_the_same_figures_as_ordinary_ones(spark):
     links = [(user, movie) for user in range(1, 7) for movie in range(user)]
     values = frame(spark, [(movie, 2**movie) for movie in range(6)], "movie_id bigint, n bigint")
-    with UserLinks(frame(spark, links, "user_id bigint, movie_id bigint"), max_links=3) as arranged:
-        informed = arranged.with_user_figures(values, total=F.sum("n"))
+    written = frame(spark, links, "user_id bigint, movie_id bigint")
+    with LinkBlocks(written, "user_id", max_links=3) as arranged:
+        informed = arranged.with_totals(values, total=F.sum("n"))
         assert_same_rows(informed, [(user, movie, 2**movie, 2**user - 1) for user, movie in links])
 
 
+def test_a_pass_shuffles_figures_and_routes_but_no_links(spark):
+    written = spark.range(1000).selectExpr("id DIV 10 AS user_id", "id % 17 AS movie_id")
+    values = spark.range(17).selectExpr("id AS movie_id", "id AS n")
+    with settings(spark, NO_BROADCASTS), LinkBlocks(written, "user_id") as arranged:
+        informed = arranged.with_totals(values, total=F.sum("n"))
+        above_links, _ = executed_plan(informed).split("InMemoryTableScan")
+        assert "Exchange" not in above_links and "Sort" not in above_links
+        assert not any("user_id" in partitioning for partitioning in shuffles_of(informed))
+
+
 def test_every_subset_of_a_bundle_is_frequent_but_not_every_path_of_pairs(spark):
     bundle, triangle = (-2, 9, 10, 100, 2**40), (1, 2, 3)
     baskets = [bundle] * 3 + 3 * list(combinations(triangle, 2)) + [triangle] * 2
@@ -132,6 +154,26 @@ def test_dropping_one_member_cascades_along_a_chain(spark):
     assert core.count() == 4
 
 
+@pytest.mark.parametrize(("steps", "block_links"), [(400, 10**6), (40, 400)])
+def test_a_deep_cascade_does_not_read_all_links_at_each_step(spark, steps, block_links):
+    squares = [(-user, -(user // 2 * 2 + side)) for user in range(1000) for side in (0, 1)]
+    links = squares + [(user, user - back) for user in range(1, steps // 2 + 1) for back in (0, 1)]
+    with records_moved(spark) as moved:
+        core = dense_rating_core(ratings_frame(spark, links), 2, block_links)
+        assert_same_rows(core, peel(links, 2))
+    assert moved["read"] < 20 * len(links)
+
+
+def test_any_number_of_planted_groups_comes_out_apart(spark):
+    groups = range(40)
+    circle = list(product(range(6), range(4)))
+    links = [(10 * n + user, 10 * n + movie) for n in groups for user, movie in circle]
+    bridges = [(10 * n, 10 * (n - 1)) for n in groups[1:]]
+    members = audience_communities(ratings_frame(spark, links + bridges)).collect()
+    found = {(row.member_id // 10, row.community_id) for row in members}
+    assert len(found) == len({community for _, community in found}) == len(groups)
+
+
 def test_communities_have_a_high_modularity(spark, small_dir):
     links = sql_rows(small_dir, "SELECT user_id, movie_id FROM links")
     members = queries.audience_communities(spark, small_dir).collect()
