@@ -4,8 +4,10 @@ The sums are spelled out, because Spark compiles those but interprets functions
 """
 
 import numpy as np
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def dot(a: str, b: str, dimensions: int) -> Column:
@@ -32,5 +34,12 @@ def projected(vector: str, matrix: np.ndarray) -> Column:
     return F.expr(f"transform({rows}, axis -> {_dot(vector, 'axis', matrix.shape[1])})")
 
 
+def sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """An MLlib vector from ascending indices and their values. In SQL, only a reader makes one."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    stored = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(stored)), StructType().add("vector", VectorUDT())).vector
+
+
 def _dot(a: str, b: str, dimensions: int) -> str:
     return " + ".join(f"{a}[{n}] * {b}[{n}]" for n in range(dimensions))

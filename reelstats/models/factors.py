@@ -1,23 +1,17 @@
 """Taste vectors for users and movies, by alternating least squares."""
 
-import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions.vectors import vector_sum
-from reelstats.operators.kernels import solve_each
-from reelstats.operators.lookups import lookup
-from reelstats.operators.ordering import with_rank
-from reelstats.operators.totals import PAIR, aggregate
-from reelstats.runtime.scratch import materialize, measure
-from reelstats.runtime.session import run_concurrently
-
-_VOTES_PER_BLOCK = 10_000_000
+from reelstats.graph.links import MAX_ORDINARY_LINKS, LinkBlocks
+from reelstats.operators.kernels import solve_each, symmetric
+from reelstats.operators.totals import aggregate
+from reelstats.runtime.scratch import LoopState, frees_scratch, materialize
 
 
 class Factors(NamedTuple):
@@ -29,99 +23,59 @@ class Factors(NamedTuple):
 
 @dataclass(frozen=True)
 class Factorizer:
-    """MLlib's ALS for 64-bit ids of any popularity.
+    """Alternating least squares for 64-bit ids of any popularity.
 
-    ALS takes 32-bit ids and holds all votes of an id in one task. So every id gets a numbered slot,
-    and one with more than ``max_votes_per_id`` gets several that share its votes. Afterwards such
-    an id's vector is solved from sums over all its votes, which are computed in parallel.
+    A vector is solved from a few sums over its id's votes. Sums can be taken in parts, so an id
+    with more than ``max_votes_per_block`` is spread over tasks without changing the result. MLlib's
+    ALS would hold all its votes in one task, and takes only 32-bit ids.
 
     With ``implicit``, a value is the confidence that the user cares for the movie, and absent pairs
-    count as weak evidence that they don't.
+    count as weak evidence that they don't (Hu, Koren and Volinsky 2008).
     """
 
     implicit: bool
     regularization: float
     dimensions: int = 8
     passes: int = 6
-    max_votes_per_id: int = 1_000_000
+    max_votes_per_block: int = MAX_ORDINARY_LINKS
 
+    @frees_scratch
     def fit(self, values: DataFrame, seed: int = 0) -> Factors:
         """Fit vectors to ``user_id, movie_id, value``, which has one row per pair."""
-        spark = values.sparkSession
-        values, found = measure(values, "values", count=F.count("*"))
-        if not found["count"]:
-            no_vector = F.lit(None).cast("array<double>").alias("vector")
-            return Factors(*(values.select(key, no_vector) for key in PAIR))
-
-        slots = run_concurrently(spark, lambda key: self._slots(values, key), PAIR)
-        slotted = _with_slot(_with_slot(values, slots[0], "user_id"), slots[1], "movie_id")
-        cores = spark.sparkContext.defaultParallelism
-        model = self._estimator(found["count"], cores, seed).fit(slotted)
-        sides = zip(slots, (model.userFactors, model.itemFactors), strict=True)
-        users, movies = run_concurrently(spark, lambda side: _first_slot_vectors(*side), sides)
-        movies = self._refit_split_ids(movies, "movie_id", values, users, "user_id")
-        users = self._refit_split_ids(users, "user_id", values, movies, "movie_id")
+        values = materialize(values, "values")
+        draws = (F.xxhash64("movie_id", F.lit(seed), F.lit(n)) for n in range(self.dimensions))
+        start = F.array(*(draw / 2.0**63 for draw in draws)).alias("vector")
+        movies = values.select("movie_id").distinct().select("movie_id", start)
+        loop = LoopState(values.sparkSession, "vectors")
+        with (
+            LinkBlocks(values, "user_id", self.max_votes_per_block) as by_user,
+            LinkBlocks(values, "movie_id", self.max_votes_per_block) as by_movie,
+        ):
+            users, _ = loop.save(self._best_vectors(by_user, movies))
+            for _ in range(self.passes):
+                movies, _ = loop.save(self._best_vectors(by_movie, users))
+                users, _ = loop.save(self._best_vectors(by_user, movies))
         return Factors(users, movies)
 
     def gram(self, vectors: DataFrame) -> np.ndarray:
         """The sum of all vectors' outer products."""
-        sums = vectors.agg(self._outer_sums("1")).first()[0]
-        return np.reshape(sums, (self.dimensions, self.dimensions))
-
-    def _estimator(self, votes: int, cores: int, seed: int) -> ALS:
-        blocks = max(cores, math.ceil(votes / _VOTES_PER_BLOCK))
-        return ALS(
-            userCol="user_id_slot",
-            itemCol="movie_id_slot",
-            ratingCol="value",
-            implicitPrefs=self.implicit,
-            rank=self.dimensions,
-            maxIter=self.passes,
-            regParam=self.regularization,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-            checkpointInterval=4,
-            seed=seed,
-        )
-
-    def _slots(self, values: DataFrame, key: str) -> DataFrame:
-        """Per id, its number of ``parts`` and the first of that many consecutive slots."""
-        sized = aggregate(values, key, parts=F.ceil(F.count("*") / self.max_votes_per_id))
-        parts = sized.selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
-        numbered = with_rank(parts, [key, "part"], name="slot", sql_type="int")
-        return numbered.where("part = 0").drop("part")
+        return symmetric(np.array(vectors.agg(self._outer_sums("1")).first()[0]), self.dimensions)
 
-    def _refit_split_ids(
-        self, vectors: DataFrame, key: str, values: DataFrame, partners: DataFrame, partner_key: str
-    ) -> DataFrame:
-        """Replace the vector of each split id by the solution of its whole normal equations."""
-        split = vectors.where("parts > 1")
-        if split.isEmpty():
-            return vectors.select(key, "vector")
+    def _best_vectors(self, votes: LinkBlocks, partners: DataFrame) -> DataFrame:
+        """Solve each id's normal equations, given the vectors of the other side."""
         weight, target = ("value", "(1 + value)") if self.implicit else ("1", "value")
         equations = aggregate(
-            lookup(lookup(values, split, key, "left_semi"), partners, partner_key),
-            key,
+            votes.with_figures(partners),
+            votes.key,
             matrix=self._outer_sums(weight),
             ridge=F.count("*") * self.regularization,
             target=vector_sum("vector", self.dimensions, target),
         )
         absent_pairs = self.gram(partners) if self.implicit else 0.0
         solve = F.arrow_udf(lambda *terms: solve_each(absent_pairs, *terms), "array<double>")
-        refitted = equations.select(key, solve("matrix", "ridge", "target").alias("vector"))
-        whole = vectors.where("parts = 1").select(key, "vector")
-        return whole.unionByName(materialize(refitted, "refitted"))
+        return equations.select(votes.key, solve("matrix", "ridge", "target").alias("vector"))
 
     def _outer_sums(self, weight: str) -> Column:
-        weights = (f"{weight} * vector[{n}]" for n in range(self.dimensions))
-        return F.concat(*(vector_sum("vector", self.dimensions, each) for each in weights))
-
-
-def _with_slot(values: DataFrame, slots: DataFrame, key: str) -> DataFrame:
-    slot = F.col("slot") + F.pmod(F.xxhash64(*PAIR), "parts")
-    return lookup(values, slots, key).select(*values.columns, slot.alias(f"{key}_slot"))
-
-
-def _first_slot_vectors(slots: DataFrame, fitted: DataFrame) -> DataFrame:
-    vectors = fitted.selectExpr("id AS slot", "CAST(features AS array<double>) AS vector")
-    return materialize(slots.join(vectors, "slot").drop("slot"), "vectors")
+        """The lower triangle of the weighted sum of outer products, row by row."""
+        rows = range(self.dimensions)
+        return F.concat(*(vector_sum("vector", n + 1, f"{weight} * vector[{n}]") for n in rows))

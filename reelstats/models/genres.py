@@ -1,53 +1,56 @@
-"""What the mix of genres that people rate says about them, and about the movies they pick."""
+"""What the mix of genres that people rate says about them, and about the movies they pick.
 
-from collections.abc import Mapping, Sequence
+Genres are free text, so there may be any number of them. They are kept as rows throughout.
+"""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.functions.vectors import vector_sum
+from reelstats.functions.vectors import sparse_vector
 from reelstats.graph.links import links
 from reelstats.operators.dimensions import explode_genres, movie_genres
 from reelstats.operators.lookups import lookup
+from reelstats.operators.ordering import with_rank
 from reelstats.operators.totals import MIN_RATINGS, aggregate
-from reelstats.runtime.scratch import materialize, measure
+from reelstats.runtime.scratch import frees_scratch, materialize
 
-# The models give this many of the most common genres a dimension of their own.
-VOCABULARY_SIZE = 128
 # A rater's say is this divided by their number of movies. Whole numbers subtract exactly.
 _SAY_SCALE = 10_000
 
 
+@frees_scratch
 def taste_clusters(
     ratings: DataFrame, movies: DataFrame, clusters: int = 8, min_movies: int = 5, seed: int = 0
 ) -> DataFrame:
-    """Group raters with k-means by the share that each genre has of their movies.
-
-    Any genres outside the vocabulary share one more dimension.
-    """
-    catalogue, vocabulary = _with_flags(movie_genres(movies, once=True))
-    listed = F.size("genre_list")
-    rare = listed - F.size(F.array_remove("flags", 0))
-    catalogue = catalogue.withColumns({"flags": F.array_append("flags", rare), "listed": listed})
+    """Group raters with k-means by the share that each genre has of their movies."""
+    picks = lookup(links(ratings), movie_genres(movies, once=True), "movie_id")
+    tastes = aggregate(
+        picks.select("user_id", F.posexplode("genre_list").alias("place", "genre")),
+        "user_id",
+        "genre",
+        movies=F.count("*"),
+        listed_first=F.count_if(F.col("place") == 0),
+    )
+    tastes = materialize(tastes, "tastes")
+    axes = with_rank(tastes.select("genre").distinct(), ["genre"], sql_type="int")
     profiles = aggregate(
-        lookup(links(ratings), catalogue, "movie_id"),
+        lookup(tastes, axes.selectExpr("genre", "rank_no - 1 AS axis"), "genre"),
         "user_id",
-        movie_count=F.count("*"),
-        total=F.sum("listed"),
-        counts=vector_sum("flags", len(vocabulary) + 1),
+        movie_count=F.sum("listed_first"),
+        total=F.sum("movies"),
+        counts=F.sort_array(F.collect_list(F.struct("axis", "movies"))),
     ).where(F.col("movie_count") >= min_movies)
-    profiles = materialize(profiles, "profiles")
-    if profiles.isEmpty():
-        return profiles.selectExpr("user_id", "movie_count", "0 AS cluster_id")
-
-    shares = F.transform("counts", lambda count: count / F.col("total"))
-    points = profiles.withColumn("features", array_to_vector(shares))
+    shares = F.transform("counts.movies", lambda count: count / F.col("total"))
+    features = sparse_vector(axes.count(), F.col("counts.axis"), shares).alias("features")
+    points = materialize(profiles.select("user_id", "movie_count", features), "profiles")
+    if points.isEmpty():
+        return points.selectExpr("user_id", "movie_count", "0 AS cluster_id")
     model = KMeans(k=clusters, maxIter=30, tol=1e-3, solver="row", seed=seed).fit(points)
     return model.transform(points).selectExpr("user_id", "movie_count", "prediction AS cluster_id")
 
 
+@frees_scratch
 def infer_movie_genres(
     ratings: DataFrame, movies: DataFrame, min_raters: int = MIN_RATINGS
 ) -> DataFrame:
@@ -55,62 +58,38 @@ def infer_movie_genres(
 
     Every rater speaks for the genres of their other movies, a busy rater less for each. Evidence is
     discounted for genres that everybody rates. A movie's own labels are subtracted from all counts,
-    so its prediction is the same whatever they say and can be used to question them.
+    so its prediction is the same whatever they say and can be used to question them. Without any
+    evidence it gets the most common label of the other movies, or null if they have none.
     """
     labels = F.array_remove("genre_list", "")
-    catalogue, vocabulary = _with_flags(
-        movie_genres(movies, once=True).withColumn("genre_list", labels)
-    )
-    rated = materialize(links(ratings), "links")
-    raters = aggregate(
-        lookup(rated, catalogue, "movie_id"),
-        "user_id",
-        say=F.ceil(_SAY_SCALE / F.count("*")),
-        counts=vector_sum("flags", len(vocabulary)),
-    )
-    audiences = aggregate(
-        lookup(rated, raters, "user_id"),
-        "movie_id",
-        raters=F.count("*"),
-        own_say=F.sum("say"),
-        evidence=vector_sum("counts", len(vocabulary), weight="say"),
-    )
-    heard, overall = measure(
-        audiences.join(catalogue, "movie_id"),
-        "audiences",
-        exposure=vector_sum("flags", len(vocabulary), weight="raters"),
-        movies=F.count("*"),
+    catalogue = movie_genres(movies, once=True).withColumn("genre_list", labels)
+    rated = materialize(lookup(links(ratings), catalogue, "movie_id"), "links")
+    says = aggregate(rated, "user_id", say=F.ceil(_SAY_SCALE / F.count("*")))
+    voices = lookup(rated, says, "user_id")
+    audiences = aggregate(voices, "movie_id", raters=F.count("*"), own_say=F.sum("say"))
+    catalogue = materialize(catalogue.join(audiences, "movie_id", "left").fillna(0), "audiences")
+    asked = catalogue.where(F.col("raters") >= min_raters)
+
+    genres = aggregate(
+        explode_genres(catalogue), "genre", movies=F.count("*"), exposure=F.sum("raters")
     )
-    return heard.where(F.col("raters") >= min_raters).select(
+    genres = with_rank(genres, [F.desc("movies"), "genre"])
+    tastes = aggregate(explode_genres(voices), "user_id", "genre", evidence=F.sum("say"))
+    heard = lookup(lookup(rated, asked, "movie_id", "left_semi"), tastes, "user_id")
+    # The most common label of the other movies is at most one place behind all of a movie's own.
+    leading = asked.selectExpr("movie_id", "explode(sequence(1L, size(genre_list) + 1)) AS rank_no")
+    unheard = lookup(leading, genres, "rank_no").selectExpr("movie_id", "genre", "0L AS evidence")
+    mentions = heard.select(unheard.columns).union(unheard)
+    options = aggregate(mentions, "movie_id", "genre", evidence=F.sum("evidence"))
+
+    is_own = F.array_contains("genre_list", F.col("genre")).cast("int")
+    evidence = F.col("evidence") - is_own * F.col("own_say")
+    support = evidence / F.sqrt(F.col("exposure") - is_own * F.col("raters") + 1)
+    other_movies = F.col("movies") - is_own
+    standing = F.when(other_movies > 0, F.struct(-support, -other_movies, "genre"))
+    return aggregate(
+        lookup(lookup(options, genres, "genre"), asked, "movie_id"),
         "movie_id",
         (F.size("genre_list") > 0).alias("is_labelled"),
-        _best_supported(vocabulary, overall["exposure"]).alias("predicted_genre"),
-    )
-
-
-def _with_flags(genres: DataFrame) -> tuple[DataFrame, dict[str, int]]:
-    """Add ``flags``, 0 or 1 per vocabulary genre; also return each such genre's movie count."""
-    genres = materialize(genres, "genres")
-    usage = explode_genres(genres).groupBy("genre").count()
-    common = usage.orderBy(F.desc("count"), "genre").limit(VOCABULARY_SIZE)
-    vocabulary = dict(sorted(common.collect()))
-    names = F.lit(list(vocabulary)).cast("array<string>")
-    flags = F.transform(names, lambda name: F.array_contains("genre_list", name).cast("int"))
-    return genres.withColumn("flags", flags), vocabulary
-
-
-def _best_supported(vocabulary: Mapping[str, int], exposures: Sequence[int]) -> Column:
-    """The genre with most evidence, or else most movies, once the row's own part is taken out."""
-    if not vocabulary:
-        return F.lit(None).cast("string")
-    standings = (
-        f"""named_struct(
-            'support', (evidence[{n}] - flags[{n}] * own_say)
-                / sqrt({exposures[n]} - flags[{n}] * raters + 1),
-            'other_movies', {movie_count} - flags[{n}],
-            'position', {n}
-        )"""
-        for n, movie_count in enumerate(vocabulary.values())
+        predicted_genre=F.min(standing)["genre"],
     )
-    best = F.expr(f"array_max(array({', '.join(standings)})).position")
-    return F.get(F.lit(list(vocabulary)), best)

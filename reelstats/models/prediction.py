@@ -11,7 +11,7 @@ from reelstats.models.factors import Factorizer, Factors
 from reelstats.models.holdout import hold_out_newest
 from reelstats.operators.lookups import lookup
 from reelstats.operators.totals import PAIR, aggregate
-from reelstats.runtime.scratch import materialize, measure
+from reelstats.runtime.scratch import frees_scratch, materialize, measure
 
 # An offset is estimated as if there were this many more votes without one.
 OFFSET_PRIOR = 5
@@ -57,6 +57,7 @@ class RatingModel:
         return known.select(*pairs.columns, estimate.alias("predicted_rating"))
 
 
+@frees_scratch
 def predict_ratings(ratings: DataFrame, seed: int = 0) -> DataFrame:
     """Each established user's newest movie, with their rating and a prediction made without it."""
     training, held_out = hold_out_newest(ratings)

@@ -1,31 +1,23 @@
 """Recommendations from learned taste vectors: movies for a user, and movies like a movie."""
 
-import math
-
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.functions.vectors import dot, projected, unit_length
+from reelstats.functions.vectors import projected, unit_length
 from reelstats.graph.links import links
 from reelstats.models.factors import Factorizer, Factors
 from reelstats.models.holdout import hold_out_newest
 from reelstats.operators.dimensions import current_movies
 from reelstats.operators.lookups import lookup
+from reelstats.operators.matches import best_unseen
 from reelstats.operators.nearest import nearest_neighbours
-from reelstats.operators.ordering import top_per_group
-from reelstats.operators.totals import PAIR, aggregate
-from reelstats.operators.unseen import first_unseen
-from reelstats.runtime.scratch import materialize
+from reelstats.operators.totals import PAIR
+from reelstats.runtime.scratch import frees_scratch, materialize
 
 TASTES = Factorizer(implicit=True, regularization=0.05)
 # How much more a rated movie says about a user's taste than an unrated one.
 CONFIDENCE = 3.0
-MAX_TASTE_GROUPS = 256
-# Shortlisted movies per recommended one.
-SHORTLIST_FACTOR = 3
 
 
 def learn_tastes(rated: DataFrame, seed: int = 0) -> Factors:
@@ -36,29 +28,15 @@ def learn_tastes(rated: DataFrame, seed: int = 0) -> Factors:
 def recommend(rated: DataFrame, users: DataFrame, count: int = 10, seed: int = 0) -> DataFrame:
     """``user_id, rank_no, movie_id``: movies for each of ``users`` that they have not ``rated``.
 
-    Scoring every movie for every user would cost users times movies. So users are grouped by taste,
-    each draws a shortlist of unseen movies from their group's favourites, and their own vector
-    ranks it. Whoever has used their group's movies up draws from everyone's as well, so a user
-    comes short only if too few movies exist.
+    They are the best of all trained movies by learned score, however few raters a movie has.
     """
     tastes = learn_tastes(rated, seed)
-    groups = materialize(_taste_groups(tastes.users, seed), "taste-groups")
-    shortlists = _shortlists(rated, groups, users, SHORTLIST_FACTOR * count)
-    shortlists = materialize(shortlists, "shortlists")
-    candidates = shortlists.select(*PAIR)
-    short = users.join(shortlists.where(F.col("rank_no") == count), "user_id", "left_anti")
-    if not short.isEmpty():
-        general = _shortlists(rated, groups.withColumn("group", F.lit(0)), short, count)
-        candidates = candidates.unionByName(general.select(*PAIR)).distinct()
-
-    described = lookup(candidates, tastes.movies.toDF("movie_id", "traits"), "movie_id")
-    scored = described.join(tastes.users, "user_id").select(
-        *PAIR, dot("vector", "traits", TASTES.dimensions).alias("score")
-    )
-    best = top_per_group(scored, ["user_id"], [F.desc("score"), "movie_id"], count)
+    asking = materialize(tastes.users.join(users, "user_id", "left_semi"), "tastes")
+    best = best_unseen(asking, tastes.movies, rated.select(*PAIR), TASTES.dimensions, count)
     return best.select("user_id", "rank_no", "movie_id")
 
 
+@frees_scratch
 def learned_recommendations(ratings: DataFrame, count: int = 10, seed: int = 0) -> DataFrame:
     """Recommendations for each established user, learned without their newest movie."""
     training, held_out = hold_out_newest(ratings)
@@ -79,6 +57,7 @@ def movie_embeddings(ratings: DataFrame, seed: int = 0) -> DataFrame:
     )
 
 
+@frees_scratch
 def movie_embedding_neighbours(
     ratings: DataFrame, movies: DataFrame, count: int = 10, seed: int = 0
 ) -> DataFrame:
@@ -96,22 +75,3 @@ def movie_embedding_neighbours(
     return titled.select(
         "movie_id", "title", "rank_no", "neighbour_id", "neighbour_title", "cosine"
     )
-
-
-def _taste_groups(vectors: DataFrame, seed: int) -> DataFrame:
-    """``user_id, group``, by the direction of the users' vectors."""
-    groups = min(MAX_TASTE_GROUPS, math.isqrt(vectors.count()))
-    if groups < 2:
-        return vectors.selectExpr("user_id", "0 AS group")
-    direction = unit_length("vector", TASTES.dimensions)
-    points = vectors.withColumn("features", array_to_vector(direction))
-    model = KMeans(k=groups, initMode="random", maxIter=3, solver="row", seed=seed).fit(points)
-    return model.transform(points).selectExpr("user_id", "prediction AS group")
-
-
-def _shortlists(rated: DataFrame, groups: DataFrame, users: DataFrame, length: int) -> DataFrame:
-    """For each of ``users``, the unseen movies with most raters in their group."""
-    entries = aggregate(lookup(rated, groups, "user_id"), "group", "movie_id", raters=F.count("*"))
-    readers = groups.join(users, "user_id", "left_semi")
-    picks = first_unseen(readers, entries, rated, ["group"], [F.desc("raters"), "movie_id"], length)
-    return picks.select(*PAIR, "rank_no")

@@ -13,7 +13,7 @@ from reelstats.models import queries
 from reelstats.models.anomalies import suspicious_rater_scores
 from reelstats.models.factors import Factorizer
 from reelstats.models.forecast import forecast_genre_volume, market_curve
-from reelstats.models.genres import infer_movie_genres
+from reelstats.models.genres import infer_movie_genres, taste_clusters
 from reelstats.models.holdout import hold_out_newest
 from reelstats.models.prediction import predict_ratings
 from reelstats.models.recommendations import movie_embedding_neighbours, recommend
@@ -76,9 +76,14 @@ def test_held_out_ratings_do_not_sway_the_predictions(spark):
 def test_splitting_hot_ids_keeps_the_fit(spark, implicit):
     picked = [(user, movie * 2**40, 3.0) for user, movie, _, _ in two_taste_groups(400, 20)]
     values = frame(spark, picked, "user_id bigint, movie_id bigint, value double")
-    factors = Factorizer(implicit, regularization=0.05, max_votes_per_id=60).fit(values)
-    users, movies = (dict(rows_of(vectors)) for vectors in factors)
 
+    def fit(max_votes_per_block):
+        model = Factorizer(implicit, 0.05, passes=3, max_votes_per_block=max_votes_per_block)
+        return [dict(rows_of(vectors)) for vectors in model.fit(values)]
+
+    (users, movies), whole = run_concurrently(spark, fit, [5, 10**6])
+    for split_side, whole_side in zip((users, movies), whole, strict=True):
+        assert all(np.allclose(split_side[id_], whole_side[id_]) for id_ in whole_side)
     assert (len(users), len(movies)) == (400, 20)
     fitted = np.mean([np.dot(users[user], movies[movie]) for user, movie, _ in picked])
     assert fitted == pytest.approx(0.9 if implicit else 3.0, abs=0.2)
@@ -118,6 +123,14 @@ def test_a_user_gets_fewer_recommendations_only_if_too_few_movies_are_left(spark
     assert Counter(user for user, _ in {(row.user_id, row.movie_id) for row in picks}) == expected
 
 
+def test_a_niche_movie_beats_many_popular_ones_for_the_user_it_suits(spark):
+    crowd = [(user, movie) for user, movie, _, _ in two_taste_groups(600, 100)]
+    circle = [(user, movie) for user in range(-20, 0) for movie in range(-10, 0)]
+    rated = frame(spark, crowd + circle[1:], "user_id bigint, movie_id bigint")
+    picks = recommend(rated, frame(spark, [(-20,)], "user_id bigint"), count=1)
+    assert rows_of(picks) == [(-20, 1, -10)]
+
+
 def test_neighbours_share_a_taste_even_without_a_common_rater(spark):
     ratings = [row for row in two_taste_groups() if (row[1], row[0] % 4) not in {(0, 0), (2, 2)}]
     movies = frame(spark, [(n, n, f"Movie {n}", None) for n in range(39)], "movies")
@@ -184,6 +197,25 @@ def test_a_movies_own_labels_do_not_sway_its_prediction(spark, own_genres):
     assert (predicted[0], predicted[99]) == ("Even", "Odd")
 
 
+def test_rare_genres_count_however_many_others_there_are(spark):
+    ratings = [(user, user // 10 * 6 + movie) for user in range(80) for movie in range(6)]
+    crowding = "|".join(f"Filler {n}" for n in range(200))
+    genres = [f"Rare {movie // 6}" for movie in range(48)] + [crowding] * 7
+    ratings = ratings_frame(spark, ratings)
+    movies = frame(spark, [(n, n, "", listed) for n, listed in enumerate(genres)], "movies")
+
+    assert_same_rows(infer_movie_genres(ratings, movies), [(n, True, genres[n]) for n in range(48)])
+    clustered = taste_clusters(ratings, movies).collect()
+    found = {(row.user_id // 10, row.cluster_id) for row in clustered}
+    assert len(found) == len({cluster for _, cluster in found}) == 8
+
+
+def test_the_only_labelled_movie_gets_no_genre(spark):
+    ratings = ratings_frame(spark, [(user, movie) for user in range(5) for movie in (1, 2)])
+    movies = frame(spark, [(1, 1, "", "Farce"), (2, 2, "", None)], "movies")
+    assert_same_rows(infer_movie_genres(ratings, movies), [(1, True, None), (2, False, "Farce")])
+
+
 def test_the_forecast_beats_last_year_without_seeing_the_future(spark, small_dir):
     statement = """
         SELECT genre, date_trunc('month', rating_day)::DATE, count(*)
