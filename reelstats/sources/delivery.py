@@ -49,6 +49,13 @@ class LineFormat:
 
     def rejected(self, lines: DataFrame) -> DataFrame:
         """All other lines, with ``source, field_count, reason`` and any ``bad_field``."""
+        faulty = self.parse(lines.where(~self._is_plain())).where(~self.is_well_formed())
+        faults = (fault.alias(name) for name, fault in self.faults().items())
+        source = F.lit(self.source).alias("source")
+        return faulty.select(source, *lines.columns, "field_count", *faults)
+
+    def faults(self) -> dict[str, Column]:
+        """The ``reason`` why a parsed line is not well-formed, and its leftmost ``bad_field``."""
         field_count, expected = F.col("field_count"), len(self.fields)
         reason = (
             F.when(is_blank("line"), "blank")
@@ -57,14 +64,7 @@ class LineFormat:
             .otherwise("bad_number")
         )
         leftmost = F.coalesce(*(F.when(F.isnull(name), name) for name in self.fields))
-        faulty = self.parse(lines.where(~self._is_plain())).where(~self.is_well_formed())
-        return faulty.select(
-            F.lit(self.source).alias("source"),
-            *lines.columns,
-            field_count,
-            reason.alias("reason"),
-            F.when(field_count == expected, leftmost).alias("bad_field"),
-        )
+        return {"reason": reason, "bad_field": F.when(field_count == expected, leftmost)}
 
     def _is_plain(self) -> Column:
         return is_plain("line", self.fields.values())

@@ -1,4 +1,4 @@
-"""What all streaming jobs share: the file source, the checkpoint and the exactly-once sink."""
+"""What all streaming jobs share: the file source, the checkpoint and the exactly-once sinks."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
@@ -7,7 +7,7 @@ from threading import Lock
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from reelstats.runtime import files
 from reelstats.sources.commits import CommitTable
@@ -45,11 +45,7 @@ def rating_stream(
 
 
 class StreamJob(ABC):
-    """A stream that keeps result tables in ``folder`` up to date.
-
-    Spark may run a micro-batch again after a stop. Jobs therefore commit under the batch's number
-    and read their own tables only as they were before that number, which makes a rerun harmless.
-    """
+    """A stream that keeps result tables in ``folder`` up to date, exactly once across stops."""
 
     # The static tables that the constructor takes after ``folder``.
     lookup_tables: ClassVar[tuple[str, ...]] = ()
@@ -62,9 +58,7 @@ class StreamJob(ABC):
         """Start or resume: poll ``every`` interval or, without one, stop once caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
-            self._transform(arrivals)
-            .writeStream.outputMode("update")
-            .foreachBatch(self._apply)
+            self._with_sink(self._transform(arrivals).writeStream)
             .option("checkpointLocation", files.child(self.folder, "checkpoint"))
             .trigger(**trigger)
         )
@@ -84,6 +78,38 @@ class StreamJob(ABC):
         """The streaming part of the job. An aggregate here passes on only its changed rows."""
         return arrivals
 
+    @abstractmethod
+    def _with_sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        """Say where the transformed stream goes."""
+
+
+class AppendingJob(StreamJob):
+    """A stream whose rows Spark's own file sink appends to the Parquet table ``<folder>/table``."""
+
+    schema: ClassVar[str]
+    partition_by: ClassVar[tuple[str, ...]] = ()
+
+    def _with_sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        path = files.child(self.folder, "table")
+        return writer.format("parquet").partitionBy(*self.partition_by).option("path", path)
+
+    def _written(self) -> DataFrame:
+        path = files.child(self.folder, "table")
+        if not files.exists(self.spark, path):
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(path)
+
+
+class UpsertingJob(StreamJob):
+    """A stream whose changed rows replace earlier ones in tables of commits.
+
+    Spark may run a micro-batch again after a stop. Jobs therefore commit under the batch's number
+    and read their own tables only as they were before that number, which makes a rerun harmless.
+    """
+
+    def _with_sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.outputMode("update").foreachBatch(self._apply)
+
     @abstractmethod
     def _apply(self, batch: DataFrame, number: int) -> None:
         """Commit one micro-batch of the transformed stream."""

@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from reelstats.operators.totals import aggregate, counted
 from reelstats.sources.delivery import RATINGS
-from reelstats.streaming.base import MAX_BATCH_BYTES, StreamJob, file_stream
+from reelstats.streaming.base import MAX_BATCH_BYTES, AppendingJob, file_stream
+from reelstats.streaming.kernels import distinct_rows
+
+_RATING = "user_id bigint, movie_id bigint, rating double, ts bigint"
 
 
 def rating_line_stream(
@@ -22,25 +25,31 @@ def rating_line_stream(
     return text.select(shard.alias("shard"), path.alias("file"), F.col("value").alias("line"))
 
 
-class IngestRatings(StreamJob):
-    """Appends well-formed lines to the table ``ratings`` and all others to ``quarantine``."""
+class IngestRatings(AppendingJob):
+    """Appends well-formed lines to `ratings` and all others to `quarantine`.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.ratings = self._table(
-            "ratings", "user_id bigint, movie_id bigint, rating double, ts bigint, shard int"
-        )
-        self.quarantine = self._table(
-            "quarantine", "shard int, file string, line string, reason string, bad_field string"
-        )
+    The two are partitions of one table, so a micro-batch appears in both at the same moment.
+    """
+
+    schema = (
+        f"{_RATING}, shard int, file string, line string, reason string, bad_field string,"
+        " outcome string"
+    )
+    partition_by = ("outcome",)
+
+    def ratings(self) -> DataFrame:
+        """The typed ratings so far, with the columns of the stored table."""
+        return self._written().where("outcome = 'accepted'").select(*RATINGS.fields, "shard")
+
+    def quarantine(self) -> DataFrame:
+        """The other lines so far, with their files and faults."""
+        rejected = self._written().where("outcome = 'rejected'")
+        return rejected.select("shard", "file", "line", "reason", "bad_field")
 
     def result(self) -> DataFrame:
-        """Per shard, the lines in each table, and the mean and time span of the accepted ones."""
-        # The ratings are committed last, so this leaves out a batch that is only half written.
-        finished = self.ratings.next_number()
-        accepted, rejected = self.ratings.read(finished), self.quarantine.read(finished)
+        """Per shard, the lines of each kind, and the mean and time span of the accepted ones."""
         return aggregate(
-            accepted.unionByName(rejected, allowMissingColumns=True),
+            self._written(),
             "shard",
             accepted_count=F.count("rating"),
             rejected_count=F.count("reason"),
@@ -49,36 +58,29 @@ class IngestRatings(StreamJob):
             max_ts=F.max("ts"),
         )
 
-    def _apply(self, batch: DataFrame, number: int) -> None:
-        self.quarantine.commit(number, RATINGS.rejected(batch))
-        self.ratings.commit(number, RATINGS.accepted(batch))
+    def _transform(self, arrivals: DataFrame) -> DataFrame:
+        is_good = RATINGS.is_well_formed()
+        faults = {"file": F.col("file"), "line": F.col("line"), **RATINGS.faults()}
+        return RATINGS.parse(arrivals).select(
+            *(F.when(is_good, F.col(name)).alias(name) for name in RATINGS.fields),
+            "shard",
+            *(F.when(~is_good, value).alias(name) for name, value in faults.items()),
+            F.when(is_good, "accepted").otherwise("rejected").alias("outcome"),
+        )
 
 
-class DistinctRatings(StreamJob):
-    """Appends each rating to the table ``ratings`` once, however much later a copy arrives."""
+class DistinctRatings(AppendingJob):
+    """Appends each rating once, however much later a copy arrives."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.ratings = self._table(
-            "ratings", "user_id bigint, movie_id bigint, rating double, ts bigint"
-        )
+    schema = _RATING
 
     def result(self) -> DataFrame:
         """All distinct ratings so far."""
-        return self.ratings.read()
+        return self._written()
 
     def _transform(self, arrivals: DataFrame) -> DataFrame:
-        # dropDuplicates would send all copies of a rating to one task; an aggregate combines them
-        # before the shuffle. The timestamp is fixed per micro-batch, also when it is run again, so
-        # a rating is new as long as it has been seen under just one.
-        usable = counted(arrivals, *RATINGS.fields, dated=True)
-        sightings = aggregate(
-            usable.withColumn("batch_time", F.current_timestamp()),
-            *RATINGS.fields,
-            first_seen=F.min("batch_time"),
-            last_seen=F.max("batch_time"),
-        )
-        return sightings.where("first_seen = last_seen")
-
-    def _apply(self, batch: DataFrame, number: int) -> None:
-        self.ratings.commit(number, batch)
+        usable = counted(arrivals, *RATINGS.fields, dated=True).select(*RATINGS.fields)
+        # Adding zero turns -0.0 into 0.0, which the state store would otherwise tell apart.
+        usable = usable.withColumn("rating", F.col("rating") + 0.0)
+        # All copies of a rating would go to one task, so each task first thins out its own.
+        return usable.mapInArrow(distinct_rows, self.schema).dropDuplicates()

@@ -16,10 +16,10 @@ from reelstats.operators.dimensions import (
 )
 from reelstats.operators.totals import counted, roll_up, totals_by, with_mean
 from reelstats.runtime.scratch import materialize
-from reelstats.streaming.base import StreamJob
+from reelstats.streaming.base import UpsertingJob
 
 
-class GenreDailyStats(StreamJob):
+class GenreDailyStats(UpsertingJob):
     """Mean rating and count per genre and UTC day."""
 
     lookup_tables = ("movies",)
@@ -45,7 +45,7 @@ class GenreDailyStats(StreamJob):
         self.totals.add(number, roll_up(per_genre(daily, self.genres), "day", "genre"))
 
 
-class AudienceYearlyStats(StreamJob):
+class AudienceYearlyStats(UpsertingJob):
     """Mean rating and count per UTC year, occupation and age band."""
 
     lookup_tables = ("users", "occupations")

@@ -1,66 +1,65 @@
 """Each user's sittings: runs of ratings without a long pause."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelstats.functions.dates import DAY
 from reelstats.operators.totals import counted, roll_up, totals_by, with_mean
-from reelstats.streaming.base import StreamJob
+from reelstats.streaming.base import UpsertingJob
 
+# A user's slots are joined up within periods of this many seconds first.
+_PERIOD = 30 * DAY
 
-class RatingSessions(StreamJob):
+
+class RatingSessions(UpsertingJob):
     """Sessions separated by more than ``max_gap`` seconds. A late rating can join two of them.
 
-    Spark's session windows need a watermark, or else emit every session in every micro-batch. This
-    job merges a batch into the stored sessions of just its own users and writes only what changed.
+    Spark's session windows need a watermark, or else emit every session in every micro-batch. But
+    ratings in one slot of ``max_gap`` seconds always share a session. So Spark keeps the slots as
+    state, a micro-batch writes only those it changed, and they are joined up when read.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_gap: int = 1800):
         super().__init__(spark, folder)
         self.max_gap = max_gap
-        # A session that another one has absorbed is overwritten with a count of 0.
-        self.sessions = self._table(
-            "sessions",
-            "user_id bigint, start_ts bigint, end_ts bigint, rating_sum double,"
+        self.slots = self._table(
+            "slots",
+            "user_id bigint, slot bigint, start_ts bigint, end_ts bigint, rating_sum double,"
             " rating_count bigint",
-            key=["user_id", "start_ts"],
+            key=["user_id", "slot"],
         )
 
     def result(self) -> DataFrame:
-        """All sessions, each user's latest included."""
-        return with_mean(self.sessions.read().where("rating_count > 0"))
+        """All sessions, each user's latest included.
 
-    def _apply(self, batch: DataFrame, number: int) -> None:
-        # Ratings in one slot of max_gap seconds share a session. Merging them first leaves even
-        # the busiest user with no more rows than the calendar has slots.
-        slots = totals_by(
-            counted(batch, "user_id", dated=True),
-            "user_id",
-            F.floor(F.col("ts") / self.max_gap).alias("slot"),
-            start_ts=F.min("ts"),
-            end_ts=F.max("ts"),
+        Only the first and the last session of a period can go on beyond it. So even the busiest
+        user has just two rows per period that must meet in one task.
+        """
+        dated = self.slots.read().withColumn("period", F.floor(F.col("start_ts") / _PERIOD))
+        last = F.max("session_no").over(Window.partitionBy("user_id", "period"))
+        is_inner = (F.col("session_no") > 1) & (F.col("session_no") < last)
+        partial = self._joined_up(dated).withColumn("period", F.when(is_inner, F.col("period")))
+        return with_mean(self._joined_up(partial)).select(
+            "user_id", "start_ts", "end_ts", "avg_rating", "rating_count"
         )
-        stored = self.sessions.read(number, matching=batch.select("user_id").distinct())
-        spans = slots.unionByName(stored.where("rating_count > 0"), allowMissingColumns=True)
-        self.sessions.commit(number, self._changes(spans))
 
-    def _changes(self, spans: DataFrame) -> DataFrame:
-        """Merge new slots and stored sessions; return the sessions that grew or were absorbed."""
-        in_time = Window.partitionBy("user_id").orderBy("start_ts")
-        reached = F.max("end_ts").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-        opens = F.coalesce(F.col("start_ts") - reached > self.max_gap, F.lit(True))
-        is_stored = F.isnull("slot")
-        numbered = spans.withColumn("opens", opens).withColumn(
+    def _transform(self, arrivals: DataFrame) -> DataFrame:
+        slot = F.floor(F.col("ts") / self.max_gap).alias("slot")
+        usable = counted(arrivals, "user_id", dated=True)
+        return totals_by(usable, "user_id", slot, **_span("ts", "ts"))
+
+    def _apply(self, batch: DataFrame, number: int) -> None:
+        self.slots.commit(number, batch)
+
+    def _joined_up(self, spans: DataFrame) -> DataFrame:
+        """Merge the spans of each user and ``period`` that no long pause separates."""
+        in_time = Window.partitionBy("user_id", "period").orderBy("start_ts")
+        pause = F.col("start_ts") - F.lag("end_ts").over(in_time)
+        numbered = spans.withColumn("opens", F.isnull(pause) | (pause > self.max_gap)).withColumn(
             "session_no", F.count_if("opens").over(in_time)
         )
-        grown = roll_up(
-            numbered,
-            "user_id",
-            "session_no",
-            first_ts=F.min("start_ts"),
-            end_ts=F.max("end_ts"),
-            has_news=F.bool_or(~is_stored),
-            stored_starts=F.collect_list(F.when(is_stored, F.col("start_ts"))),
-        ).where("has_news")
-        keys = F.explode(F.array_union(F.array("first_ts"), "stored_starts"))
-        own_count = F.when(F.col("start_ts") == F.col("first_ts"), F.col("rating_count"))
-        return grown.withColumn("start_ts", keys).withColumn("rating_count", own_count.otherwise(0))
+        return roll_up(numbered, "user_id", "period", "session_no", **_span("start_ts", "end_ts"))
+
+
+def _span(start: str, end: str) -> dict[str, Column]:
+    return {"start_ts": F.min(start), "end_ts": F.max(end)}

@@ -8,11 +8,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from reelstats.runtime.scratch import LoopState, materialize, shared_folder
+from reelstats.runtime.scratch import LoopState, frees_scratch, materialize, shared_folder
 from reelstats.sources.commits import CommitTable
 from reelstats.sources.outputs import write_table
 from reelstats.sources.text import read_lines
-from tests.support import assert_same_rows, frame, rows_of, settings
+from tests.support import assert_same_rows, frame, records_moved, rows_of, settings
 
 COUNTS = "id bigint, n bigint"
 
@@ -52,27 +52,40 @@ def test_an_output_stays_below_its_folder(spark, tmp_path, name):
         write_table(spark.range(1), str(tmp_path / "out" / "deep"), name)
 
 
-def test_commits_replace_by_key_across_snapshots(spark, tmp_path):
-    table = CommitTable(spark, str(tmp_path), COUNTS, key=["id"], snapshot_every=2)
+def folders_of(table):
+    return {Path(file).parent for file in table.inputFiles()}
+
+
+def test_commits_replace_by_key_across_compactions(spark, tmp_path):
+    table = CommitTable(spark, str(tmp_path), COUNTS, key=["id"], fan_in=2)
     for number in range(4):
         table.add(number, frame(spark, [(0, 1), (number + 1, 10)], COUNTS))
 
     assert_same_rows(table.read(), [(0, 4), (1, 10), (2, 10), (3, 10), (4, 10)])
     assert_same_rows(table.read(before=2), [(0, 2), (1, 10), (2, 10)])
-    assert_same_rows(table.changed_by(2), [(0, 3), (3, 10)])
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    assert len(folders_of(table.read())) == 3
+
+
+@pytest.mark.parametrize("key", [[], ["id"]])
+def test_compaction_bounds_the_folders_read_and_leaves_the_bulk_alone(spark, tmp_path, key):
+    table = CommitTable(spark, str(tmp_path), COUNTS, key, fan_in=3)
+    table.commit(0, spark.range(100, 5100).selectExpr("id", "1 AS n"))
+    with records_moved(spark) as moved:
+        for number in range(1, 14):
+            table.commit(number, frame(spark, [(number, 1)], COUNTS))
+    assert 13 < moved["wrote"] < 40
+    assert table.read().count() == 5013
+    assert len(folders_of(table.read())) == len([0, 9, 12, 13])
 
 
 def test_a_writer_removes_only_its_own_outdated_commits(spark, tmp_path):
-    earlier_run, table = (
-        CommitTable(spark, str(tmp_path), COUNTS, key=["id"], snapshot_every=2) for _ in range(2)
-    )
-    earlier_run.commit(0, frame(spark, [(0, 1)], COUNTS))
-    for number in range(1, 7):
-        table.commit(number, frame(spark, [(number, 1)], COUNTS), "kept" if number == 1 else "")
+    earlier_run, table = (CommitTable(spark, str(tmp_path), COUNTS, fan_in=2) for _ in range(2))
+    for number in range(9):
+        writer = earlier_run if number < 2 else table
+        writer.commit(number, frame(spark, [(number, 1)], COUNTS), "kept" if number == 3 else "")
 
-    assert [commit.number for commit in table.history()] == [6, 5, 4, 1, 0]
-    assert (table.read().count(), table.read(before=6).count()) == (7, 6)
+    assert [commit.number for commit in table.history()] == [8, 7, 6, 4, 3, 1, 0]
+    assert (table.read().count(), table.read(before=8).count()) == (9, 8)
 
 
 def test_a_repeated_commit_counts_once(spark, tmp_path):
@@ -110,3 +123,17 @@ def test_a_loop_keeps_only_its_last_two_passes(spark):
     assert totals == {"last": 4}
     folder = Path(urlparse(state.inputFiles()[0]).path).parents[1]
     assert sorted(entry.name for entry in folder.iterdir()) == ["pass-2", "pass-3"]
+
+
+def test_a_job_leaves_only_the_scratch_tables_that_its_result_reads(spark):
+    written = []
+
+    def step(rows):
+        written.append(materialize(rows.selectExpr("id + 1 AS id"), "test"))
+        return written[-1]
+
+    inner = frees_scratch(lambda rows: step(step(rows)))
+    result = frees_scratch(lambda: inner(inner(spark.range(1))).union(step(spark.range(1))))()
+    assert_same_rows(result, [(4,), (1,)])
+    left = [Path(urlparse(table.inputFiles()[0]).path).exists() for table in written]
+    assert left == [False, False, False, True, True]

@@ -11,12 +11,12 @@ from reelstats.functions.dates import DAY
 from reelstats.sources.commits import CommitTable
 from reelstats.sources.tables import SCHEMAS, read_tables
 from reelstats.streaming import queries
-from reelstats.streaming.base import rating_stream
+from reelstats.streaming.base import AppendingJob, rating_stream
 from reelstats.streaming.ingest import DistinctRatings, IngestRatings, rating_line_stream
 from reelstats.streaming.movies import MovieStats, OneVoteStats, TrendingMovies
 from reelstats.streaming.segments import AudienceYearlyStats, GenreDailyStats
 from reelstats.streaming.sessions import RatingSessions
-from tests.support import arrow_table, assert_matches_sql, assert_same_rows, rows_of
+from tests.support import arrow_table, assert_matches_sql, assert_same_rows, records_moved, rows_of
 
 JOBS = {
     MovieStats: queries.stream_movie_stats,
@@ -38,6 +38,13 @@ def inbox(tmp_path) -> Path:
 
 def stop_after_first_commit(job, arrivals):
     """Stop a job once it has written rows but before Spark has recorded the micro-batch."""
+    if isinstance(job, AppendingJob):
+        # Spark's file sink cannot be stopped from here, so its last record is taken back instead.
+        job.catch_up(arrivals)
+        last = max(Path(job.folder).glob("checkpoint/commits/[0-9]*"))
+        last.unlink()
+        last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+        return
     commit = CommitTable.commit
 
     def commit_and_stop(*arguments):
@@ -73,7 +80,7 @@ def test_batches_out_of_order_and_a_stop_change_nothing(spark, awkward_dir, inbo
     restarted = kind(spark, job.folder, *lookups)
     for table in vars(restarted).values():
         if isinstance(table, CommitTable):
-            table.snapshot_every = 2
+            table.fan_in = 2
     assert_matches_sql(restarted.catch_up(file_by_file), awkward_dir, definition_of(JOBS[kind]))
 
 
@@ -82,18 +89,22 @@ def test_ingest_neither_loses_nor_doubles_lines_across_a_stop(spark, inbox, tmp_
     arrivals = rating_line_stream(spark, str(inbox))
     # The faulty lines are made up for this test.
     (inbox / "ratings_1.txt").write_bytes(b"1,1,4.0,10\r\n1,1,4.0,10\r\n\r\n1,1,nan,10")
-    job.catch_up(arrivals)
+    assert job.result().isEmpty()
+    assert rows_of(job.catch_up(arrivals)) == [(1, 2, 2, 4.0, 10, 10)]
     (inbox / "later").mkdir()
     (inbox / "later" / "ratings_1.txt").write_bytes(b"2,1,1.0,-5\n")
     (inbox / "later" / "ratings_2.txt").write_bytes(b"1;2;3;4\n")
 
-    stop_after_first_commit(job, arrivals)
+    with pytest.raises(StreamingQueryException):
+        job.catch_up(arrivals.where("assert_true(shard = 1) IS NULL"))
     assert rows_of(job.result()) == [(1, 2, 2, 4.0, 10, 10)]
+    stop_after_first_commit(job, arrivals)
     assert_same_rows(job.catch_up(arrivals), [(1, 3, 2, 3.0, -5, 10), (2, 0, 1, None, None, None)])
     assert_same_rows(
-        job.quarantine.read().select("line", "reason"),
+        job.quarantine().select("line", "reason"),
         [("", "blank"), ("1,1,nan,10", "bad_number"), ("1;2;3;4", "too_few_fields")],
     )
+    assert_same_rows(job.ratings(), [(1, 1, 4.0, 10, 1), (1, 1, 4.0, 10, 1), (2, 1, 1.0, -5, 1)])
 
 
 def test_a_late_rating_joins_two_sessions(spark, inbox, tmp_path):
@@ -118,3 +129,21 @@ def test_only_a_newer_rating_replaces_a_vote(spark, inbox, tmp_path):
     job = OneVoteStats(spark, str(tmp_path / "job"))
     assert rows_of(feed(job, inbox, (1, 7, 5.0, None), (2, 7, 3.0, 10))) == [(7, 2, 4.0)]
     assert rows_of(feed(job, inbox, (1, 7, 1.0, -9), (2, 7, 5.0, 9))) == [(7, 2, 2.0)]
+
+
+def test_a_session_runs_on_through_several_periods(spark, inbox, tmp_path):
+    job = RatingSessions(spark, str(tmp_path / "job"), max_gap=10 * DAY)
+    days = [0, 12, 25, *range(35, 96, 10), 106, 119]
+    sessions = feed(job, inbox, *((1, 1, 4.0, day * DAY) for day in days))
+    spans = sessions.selectExpr(f"start_ts DIV {DAY}", f"end_ts DIV {DAY}", "rating_count")
+    assert_same_rows(spans, [(0, 0, 1), (12, 12, 1), (25, 95, 8), (106, 106, 1), (119, 119, 1)])
+
+
+@pytest.mark.parametrize("kind", [OneVoteStats, RatingSessions, TrendingMovies, DistinctRatings])
+def test_one_more_rating_does_not_pay_for_the_history(spark, small_dir, inbox, tmp_path, kind):
+    job = kind(spark, str(tmp_path / "job"))
+    pq.write_table(pq.read_table(f"{small_dir}/ratings.parquet"), inbox / "history.parquet")
+    job.catch_up(rating_stream(spark, str(inbox)))
+    with records_moved(spark) as moved:
+        feed(job, inbox, (-5, 1, 4.0, 1_600_000_000))
+    assert moved["read"] == 1 and 1 <= moved["wrote"] <= 7
