@@ -42,6 +42,15 @@ def aggregate(rows: DataFrame, /, *keys: Column | str, **figures: Column) -> Dat
     return rows.groupBy(*keys).agg(*(figure.alias(name) for name, figure in figures.items()))
 
 
+def variance(value: Column | str) -> Column:
+    """An aggregate: the sample variance, exactly 0 for equal values and null for fewer than two.
+
+    Spark's own leaves rounding noise when it merges tasks, which a division would blow up.
+    """
+    noisy = F.var_samp(value)
+    return F.when(F.isnotnull(noisy) & (F.min(value) == F.max(value)), 0.0).otherwise(noisy)
+
+
 def with_mean(totals: DataFrame) -> DataFrame:
     """Replace ``rating_sum`` with the unrounded ``avg_rating``."""
     mean = F.col("rating_sum") / F.col("rating_count")

@@ -4,6 +4,8 @@ A sketch has a fixed size and merges with others, so these analyses shuffle sket
 ones would shuffle users.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,18 +17,17 @@ from reelstats.operators.dimensions import (
     user_occupations,
     with_user_labels,
 )
+from reelstats.operators.kernels import frequent_items
 from reelstats.operators.lookups import lookup, lookup_or_default, salted_lookup
 from reelstats.operators.ordering import with_rank
 from reelstats.operators.totals import aggregate, counted, means_by
-from reelstats.runtime.scratch import measure
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 HLL_PRECISION = 14
 ACTIVITY_SPANS = (1, 7, 30)
 PERCENTILES = (10, 50, 90, 99)
 # A frequent-items sketch that tracks this many ids errs by less than 1/10000 of all ratings.
-TRACKED_MOVIES = 40_000
-_SKETCH_MERGE_TASKS = 256
+TRACKED_MOVIES = 10_000
 
 
 def approx_genre_reach(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -89,24 +90,19 @@ def approx_most_rated_movies(
 ) -> DataFrame:
     """The most rated movie ids according to a frequent-items sketch.
 
-    The tasks' sketches merge in two steps, so that no single task reads them all. If too few
-    movies stand out from the sketch's error to fill the list, they are counted exactly instead.
+    Each task sends on at most ``tracked`` ids, however many it has read. The sketches merge by
+    adding up their counts, so the total is short by less than all ratings divided by ``tracked``.
     """
-    rated = counted(ratings, "movie_id")
-    sketches = aggregate(
-        rated.withColumn("merge_task", F.spark_partition_id() % _SKETCH_MERGE_TASKS),
-        "merge_task",
-        sketch=F.expr(f"approx_top_k_accumulate(movie_id, {tracked})"),
+    sketches = (
+        counted(ratings, "movie_id")
+        .select("movie_id")
+        .mapInArrow(partial(frequent_items, tracked=max(tracked, count)), "item long, count long")
     )
-    # Grouping by a constant gives no row where there are no sketches, which Spark cannot combine.
-    combined = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {count})"
-    merged = aggregate(sketches, F.lit("all"), leaders=F.expr(combined))
-    leaders = merged.selectExpr("inline(leaders) AS (movie_id, count_estimate)")
-    leaders, found = measure(leaders, "leaders", count=F.count("*"))
+    # A listed movie has been seen at least once, even where the sketches have worn its count down.
+    estimate = F.greatest(F.sum("count"), F.lit(1))
     order = [F.desc("count_estimate"), "movie_id"]
-    if found["count"] < count:
-        exact = aggregate(rated, "movie_id", count_estimate=F.count("*"))
-        leaders = exact.orderBy(*order).limit(count)
+    merged = aggregate(sketches, F.col("item").alias("movie_id"), count_estimate=estimate)
+    leaders = merged.orderBy(*order).limit(count)
     return with_rank(leaders, order, sql_type="int").select("rank_no", "movie_id", "count_estimate")
 
 

@@ -12,7 +12,7 @@ from reelstats.functions.stars import is_finite, is_on_scale
 from reelstats.operators.dimensions import current_movies, current_users
 from reelstats.operators.lookups import salted_lookup
 from reelstats.operators.ordering import with_running
-from reelstats.operators.totals import MIN_RATINGS, aggregate, counted, totals_by
+from reelstats.operators.totals import MIN_RATINGS, aggregate, counted, totals_by, variance
 from reelstats.sources.delivery import RATINGS, LineFormat
 
 # Each class of lateness and the most seconds it covers; anything later is "longer".
@@ -167,7 +167,7 @@ def delivery_impact(
         "movie_id",
         stored_count=F.count("*"),
         stored_sum=F.sum("rating"),
-        spread=F.stddev_samp("rating"),
+        spread=F.sqrt(variance("rating")),
     )
     both = totals_by(RATINGS.accepted(rating_lines), "movie_id").join(stored, "movie_id", "left")
     standard_error = "spread * sqrt(1 / stored_count + 1 / rating_count)"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelstats.functions.dates import DAY, epoch_day, utc_year
 from reelstats.operators.dimensions import movie_genres, per_genre
-from reelstats.operators.lookups import lookup
+from reelstats.operators.lookups import lookup, salted_lookup
 from reelstats.operators.totals import PAIR, aggregate, counted, roll_up, totals_by, with_mean
 from reelstats.runtime.scratch import materialize
 
@@ -59,7 +59,11 @@ def rater_cohort_retention(ratings: DataFrame) -> DataFrame:
 
 def rerating_transitions(ratings: DataFrame) -> DataFrame:
     """How often one value follows another when a user rates a movie again, and how much later."""
-    events = counted(ratings, *PAIR, dated=True).select(*PAIR, "ts", "rating").distinct()
+    dated = counted(ratings, *PAIR, dated=True).select(*PAIR, "ts", "rating")
+    # Nearly all pairs are rated once, so only the few others are sorted.
+    varies = (F.min("ts") < F.max("ts")) | (F.min("rating") < F.max("rating"))
+    rerated = materialize(aggregate(dated, *PAIR, varies=varies).where("varies"), "rerated")
+    events = salted_lookup(dated, rerated, PAIR, "left_semi").distinct()
     return aggregate(
         _with_previous(events).where(F.isnotnull("previous")),
         F.col("previous.rating").alias("from_rating"),

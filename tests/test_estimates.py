@@ -7,7 +7,14 @@ import pytest
 
 from reelstats.plans import estimates, queries
 from reelstats.sources.tables import read_tables
-from tests.support import assert_same_rows, rows_of, settings, sql_rows, write_data_folder
+from tests.support import (
+    assert_same_rows,
+    records_moved,
+    rows_of,
+    settings,
+    sql_rows,
+    write_data_folder,
+)
 
 
 @pytest.fixture(params=["medium_dir", "awkward_dir", "empty_dir"])
@@ -83,7 +90,9 @@ def test_most_rated_movies(spark, data_dir):
 
 def test_most_rated_movies_fills_its_list_when_the_tail_is_flat(spark):
     ratings = spark.range(2 * 49_153, numPartitions=1).selectExpr("id AS movie_id", "4D AS rating")
-    leaders = estimates.approx_most_rated_movies(ratings).collect()
+    with records_moved(spark) as moved:
+        leaders = estimates.approx_most_rated_movies(ratings).collect()
+    assert moved["read"] < 1.1 * ratings.count() and moved["shuffled"] < 0.2 * ratings.count()
     assert len({row.movie_id for row in leaders}) == 50
     assert all(abs(row.count_estimate - 1) <= 9 for row in leaders)
 
