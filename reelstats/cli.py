@@ -8,14 +8,22 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstats.jobs import loads
-from reelstats.jobs.merges import MovieCatalogue, MovieTotals, RatingHistory, UserHistory
+from reelstats.jobs.erasure import ErasableStore
+from reelstats.jobs.merges import (
+    MovieCatalogue,
+    MovieTotals,
+    OccupationList,
+    RatingHistory,
+    UserHistory,
+)
+from reelstats.jobs.refresh import refresh
 from reelstats.jobs.reports import run_reports
 from reelstats.plans.quality import malformed_line_audit
 from reelstats.plans.report_layouts import REPORTS
 from reelstats.registry import QUERIES
 from reelstats.runtime import files
 from reelstats.runtime.session import start_session
-from reelstats.sources.delivery import FORMATS, LineFormat, require_files
+from reelstats.sources.delivery import FORMATS, USERS, LineFormat, require_files
 from reelstats.sources.outputs import write_table
 from reelstats.sources.tables import read_table, read_tables
 from reelstats.sources.text import read_lines
@@ -28,6 +36,7 @@ from reelstats.streaming.sessions import RatingSessions
 STORES = {
     "movies": MovieCatalogue,
     "users": UserHistory,
+    "occupations": OccupationList,
     "ratings": RatingHistory,
     "movie_totals": MovieTotals,
 }
@@ -91,6 +100,22 @@ def _merge(options: argparse.Namespace) -> None:
     store.read().show()
 
 
+def _refresh(options: argparse.Namespace) -> None:
+    """Merge a whole delivery into a store as a new version, and write each version's analyses."""
+    spark = start_session("reelstats refresh")
+    refresh(spark, options.store, options.input, options.output, options.data)
+
+
+def _erase(options: argparse.Namespace) -> None:
+    """Erase from a store the users that a delivery no longer lists, with all their ratings."""
+    spark = start_session("reelstats erase")
+    store = ErasableStore(spark, options.output)
+    (lines,) = _delivered(spark, options.input, USERS)
+    if options.data:
+        store.seed(*read_tables(spark, options.data, "users", "ratings"))
+    store.erase_departed(lines)
+
+
 def _stream(options: argparse.Namespace) -> None:
     """Follow a folder of arriving ratings: text files for ingest_ratings, else Parquet."""
     spark = start_session(f"reelstats {options.job}")
@@ -147,6 +172,11 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("store", choices=STORES)
     merge.add_argument("--data", help="the data folder whose table a new store starts from")
 
+    versioned = command("refresh", _refresh)
+    versioned.add_argument("--store", required=True, help="the folder of the versioned tables")
+    for seeded in (versioned, command("erase", _erase)):
+        seeded.add_argument("--data", help="the data folder whose tables a new store starts from")
+
     stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--data", help="the data folder with the lookup tables")

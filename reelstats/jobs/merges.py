@@ -11,16 +11,18 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelstats.operators.dimensions import current_movies, current_users
 from reelstats.operators.lookups import last_per_key, salted_lookup
 from reelstats.operators.totals import aggregate
 from reelstats.plans.core import movie_totals
 from reelstats.runtime import files
-from reelstats.runtime.scratch import materialize
+from reelstats.runtime.scratch import frees_scratch, materialize
 from reelstats.sources.commits import CommitTable
-from reelstats.sources.delivery import MOVIES, RATINGS, USERS, LineFormat
+from reelstats.sources.delivery import MOVIES, OCCUPATIONS, RATINGS, USERS, LineFormat
 from reelstats.sources.outputs import write_quarantine
+from reelstats.sources.tables import SCHEMAS
 
 log = logging.getLogger(__name__)
 
@@ -51,10 +53,14 @@ class Store(ABC):
         if self.table.next_number() == 0:
             self.table.commit(0, self._initial(stored))
 
-    def merge(self, lines: DataFrame) -> bool:
-        """Apply a delivery, unless it was applied before. Returns whether it was new."""
-        delivery = delivery_id(lines)
-        if delivery in self.applied():
+    @frees_scratch
+    def merge(self, lines: DataFrame, known_id: str | None = None) -> bool:
+        """Apply a delivery, unless it was applied before. Returns whether it was new.
+
+        ``known_id`` is its `delivery_id`, if that has been worked out already.
+        """
+        delivery = known_id or delivery_id(lines)
+        if any(self.table.history(lambda commit: commit.label == delivery)):
             log.info("delivery %s is already in %s", delivery, self.folder)
             return False
         write_quarantine(self.line_format.rejected(lines), self.folder, delivery)
@@ -71,6 +77,18 @@ class Store(ABC):
         """What the table holds now."""
         return self.table.read()
 
+    def stored(self, as_of: int | None = None) -> DataFrame:
+        """The store as the table of a data folder, which every analysis takes.
+
+        ``as_of`` names an earlier state by its commit: 0 for the seed, then one more per delivery.
+        """
+        rows = self._as_stored(self.table.read(before=None if as_of is None else as_of + 1))
+        return rows.to(StructType.fromDDL(SCHEMAS[self.line_format.table]))
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        """By default a key has one row, so it can stand in for the line number."""
+        return rows.withColumn("line_no", F.col(self.key[0])) if self.key else rows
+
     @abstractmethod
     def _initial(self, stored: DataFrame) -> DataFrame:
         """The table's first rows."""
@@ -109,6 +127,20 @@ class MovieCatalogue(Store):
         )
 
 
+class OccupationList(Store):
+    """One name per occupation id. Deliveries add and rename occupations."""
+
+    line_format = OCCUPATIONS
+    schema = "occupation_id bigint, occupation string"
+    key = ("occupation_id",)
+
+    def _initial(self, stored: DataFrame) -> DataFrame:
+        return last_per_key(stored, "occupation_id")
+
+    def _changes(self, current: DataFrame, delivered: DataFrame) -> DataFrame:
+        return last_per_key(delivered, "occupation_id")
+
+
 class UserHistory(Store):
     """Every version of every user, so that an older report can be reproduced."""
 
@@ -126,6 +158,10 @@ class UserHistory(Store):
         marked = versions.join(newest, "user_id")
         return marked.selectExpr(*versions.columns, "version_no = newest AS is_current")
 
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        newest = last_per_key(rows, "user_id", order="version_no")
+        return newest.withColumn("line_no", F.col("user_id"))
+
     def _initial(self, stored: DataFrame) -> DataFrame:
         return current_users(stored, *self.attributes).fillna("").withColumn("version_no", F.lit(1))
 
@@ -169,8 +205,10 @@ class MovieTotals(Store):
     schema = "movie_id bigint, stored_count bigint, added_count bigint, rating_sum double"
     key = ("movie_id",)
 
-    def merge(self, lines: DataFrame) -> bool:
+    def merge(self, lines: DataFrame, known_id: str | None = None) -> bool:
         """Apply each rating file as a delivery of its own, so that one sent again is skipped."""
+        if known_id:
+            return super().merge(lines, known_id)
         any_new = False
         for (shard,) in sorted(lines.select("shard").distinct().collect()):
             any_new |= super().merge(lines.where(F.col("shard") == shard))
@@ -186,6 +224,12 @@ class MovieTotals(Store):
             "rating_sum / (stored_count + added_count) AS avg_rating",
         )
 
+    def stored(self, as_of: int | None = None) -> DataFrame:
+        """The totals, now or as of a commit, in the form that the movie and genre reports take."""
+        totals = self.table.read(before=None if as_of is None else as_of + 1)
+        count = (F.col("stored_count") + F.col("added_count")).alias("rating_count")
+        return totals.select("movie_id", "rating_sum", count)
+
     def _initial(self, stored: DataFrame) -> DataFrame:
         return movie_totals(stored).selectExpr(
             "movie_id", "rating_count AS stored_count", "0 AS added_count", "rating_sum"

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.jobs import loads, marts
+from reelstats.jobs.erasure import ErasableStore
 from reelstats.jobs.merges import MovieCatalogue, MovieTotals, RatingHistory, Store, UserHistory
-from reelstats.plans import report_layouts
+from reelstats.plans import core, report_layouts
 from reelstats.runtime.scratch import new_folder
 from reelstats.sources.outputs import write_text
 from reelstats.sources.tables import read_table, read_tables
@@ -67,6 +68,16 @@ def incremental_movie_stats(
     return _merged(MovieTotals, spark, data_dir, output_dir)
 
 
+def erase_departed_users(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Erase from a store the users that the delivery no longer lists, and correct the totals."""
+    store = ErasableStore(spark, output_dir or new_folder(spark, "store"))
+    store.seed(*read_tables(spark, data_dir, "users", "ratings"))
+    store.erase_departed(read_table(spark, data_dir, "user_lines"))
+    return store.movie_figures()
+
+
 def enriched_ratings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -89,7 +100,8 @@ def stored_movie_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the movie report for the stored tables rather than for a delivery."""
-    lines = report_layouts.movie_report(*read_tables(spark, data_dir, "ratings", "movies"))
+    ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
+    lines = report_layouts.movie_report(core.movie_totals(ratings), movies)
     folder = write_text(lines, output_dir or new_folder(spark, "report"), "stored_movie_report")
     return read_lines(spark, [folder]).selectExpr("line_no AS row_no", "line")
 

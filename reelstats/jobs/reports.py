@@ -8,17 +8,19 @@ marker is still right and rewrites all others.
 
 import logging
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import xor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.functions import all_of
 from reelstats.plans.report_layouts import REPORTS, Report
+from reelstats.plans.report_totals import ReportTotals
 from reelstats.runtime import files
+from reelstats.runtime.scratch import frees_scratch, materialize
 from reelstats.runtime.session import run_concurrently
-from reelstats.sources.delivery import FORMATS, LineFormat, require_files
+from reelstats.sources.delivery import FORMATS, RATINGS, USERS, LineFormat, require_files
 from reelstats.sources.outputs import write_quarantine, write_text
 from reelstats.sources.text import read_lines
 
@@ -27,6 +29,7 @@ FINISHED = "_FINISHED-"
 log = logging.getLogger(__name__)
 
 
+@frees_scratch
 def run_reports(
     spark: SparkSession,
     input_dir: str,
@@ -36,8 +39,8 @@ def run_reports(
 ) -> list[str]:
     """Write the named reports and return the names of those that had to be written.
 
-    Each input file is read and parsed once, however many reports need it. Without ``resume``,
-    finished reports are rewritten too.
+    However many reports there are, each input file is parsed once, searched for faulty lines once
+    and totalled once. Without ``resume``, finished reports are rewritten too.
     """
     reports = {name: REPORTS[name] for name in names}
     formats = _formats_for(reports.values())
@@ -50,11 +53,19 @@ def run_reports(
 
     pending = [name for name in reports if not (resume and files.exists(spark, marker(name)))]
     log.info("%d of %d reports to write", len(pending), len(reports))
+    if not pending:
+        return pending
     parsed = _parse_inputs(spark, input_dir, [reports[name] for name in pending])
+    keys = {reports[name].key for name in pending}
+    passes = [
+        lambda: ReportTotals(parsed[RATINGS], parsed.get(USERS), keys),
+        lambda: _faulty_lines(parsed),
+    ]
+    totals, faulty = run_concurrently(spark, lambda run: run(), passes)
 
     def produce(name: str) -> None:
-        write_quarantine(_unusable_lines(reports[name], parsed), output_dir, name)
-        write_text(_report_lines(reports[name], parsed), output_dir, name)
+        write_quarantine(_unusable_lines(reports[name], faulty), output_dir, name)
+        write_text(_report_lines(reports[name], totals, parsed), output_dir, name)
         files.touch(spark, marker(name))
         log.info("finished %s", name)
 
@@ -102,22 +113,34 @@ def _parse_inputs(
     return dict(zip(formats, run_concurrently(spark, parse, formats), strict=True))
 
 
-def _report_lines(report: Report, parsed: Mapping[LineFormat, DataFrame]) -> DataFrame:
-    inputs = (
+def _report_lines(
+    report: Report, totals: ReportTotals, parsed: Mapping[LineFormat, DataFrame]
+) -> DataFrame:
+    names = (
         parsed[line_format].where(report.can_use(line_format)).select("line_no", *fields)
         for line_format, fields in report.needs.items()
+        if line_format not in (RATINGS, USERS)
+    )
+    return report.layout(report.figures(totals), *names)
+
+
+def _faulty_lines(parsed: Mapping[LineFormat, DataFrame]) -> DataFrame:
+    """A written table of the lines of all inputs that some report cannot use."""
+    found = (
+        lines.where(F.isnotnull("line")).withColumn("source", F.lit(line_format.source))
+        for line_format, lines in parsed.items()
     )
-    return report.layout(*inputs)
+    union = partial(DataFrame.unionByName, allowMissingColumns=True)
+    return materialize(reduce(union, found).hint("rebalance"), "faulty-lines")
 
 
-def _unusable_lines(report: Report, parsed: Mapping[LineFormat, DataFrame]) -> DataFrame:
+def _unusable_lines(report: Report, faulty: DataFrame) -> DataFrame:
     """Each line that the report cannot use, with the first needed field that is at fault."""
 
-    def set_aside(line_format: LineFormat, fields: Sequence[str]) -> DataFrame:
+    def bad_field(line_format: LineFormat, fields: Sequence[str]) -> Column:
         # A line that has all needed fields fails only for a ts outside the calendar.
-        bad_field = F.coalesce(*(F.when(F.isnull(name), name) for name in fields), F.lit("ts"))
-        source = F.lit(line_format.source).alias("source")
-        unusable = parsed[line_format].where(~report.can_use(line_format))
-        return unusable.select(source, "shard", "line_no", "line", bad_field.alias("bad_field"))
+        first = F.coalesce(*(F.when(F.isnull(name), name) for name in fields), F.lit("ts"))
+        return F.when((F.col("source") == line_format.source) & ~report.can_use(line_format), first)
 
-    return reduce(DataFrame.unionByName, (set_aside(*need) for need in report.needs.items()))
+    fault = F.coalesce(*(bad_field(*need) for need in report.needs.items())).alias("bad_field")
+    return faulty.select("source", "shard", "line_no", "line", fault).where("bad_field IS NOT NULL")

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions import UNKNOWN
-from reelstats.functions.attributes import GENDERS, zip_area
+from reelstats.functions.attributes import GENDERS, age_band, zip_area
+from reelstats.operators.as_of import as_of_lookup
 from reelstats.operators.dimensions import (
     AUDIENCE_DIMENSIONS,
     current_movies,
@@ -13,6 +14,7 @@ from reelstats.operators.dimensions import (
     per_genre,
     user_occupations,
     user_segments,
+    with_occupation,
     with_user_labels,
 )
 from reelstats.operators.lookups import lookup, lookup_or_default, salted_lookup
@@ -25,10 +27,11 @@ from reelstats.operators.totals import (
     qualified,
     roll_up,
     totals_by,
+    variance,
     with_mean,
 )
 from reelstats.operators.unseen import first_unseen
-from reelstats.runtime.scratch import materialize, measure
+from reelstats.runtime.scratch import frees_scratch, materialize, measure
 
 
 def movie_segment_stats(ratings: DataFrame, users: DataFrame, occupations: DataFrame) -> DataFrame:
@@ -68,7 +71,7 @@ def movie_gender_gap(
         figures |= {
             f"{prefix}_count": F.count(rating),
             f"{prefix}_avg": F.avg(rating),
-            f"{prefix}_variance": F.var_samp(rating),
+            f"{prefix}_variance": variance(rating),
         }
     raters = current_users(users, "gender")
     labelled = salted_lookup(counted(ratings, "movie_id"), raters, "user_id")
@@ -88,6 +91,18 @@ def movie_gender_gap(
     )
 
 
+@frees_scratch
+def ratings_by_user_version(
+    ratings: DataFrame, user_versions: DataFrame, occupations: DataFrame
+) -> DataFrame:
+    """Mean and count per age band and occupation, by who each rater was when they rated."""
+    versions = user_versions.select("line_no", "user_id", "valid_from", "age", "occupation_id")
+    matched = as_of_lookup(counted(ratings).select("user_id", "ts", "rating"), versions, "user_id")
+    totals = totals_by(matched, age_band("age").alias("age_band"), "occupation_id")
+    named = with_occupation(materialize(totals, "version-totals"), occupations).fillna(UNKNOWN)
+    return with_mean(roll_up(named, "age_band", "occupation"))
+
+
 def audience_cube(ratings: DataFrame, users: DataFrame, occupations: DataFrame) -> DataFrame:
     """Mean, ratings and raters for every mix of gender, age band and occupation; null means all."""
     cells = _totals_with_raters(ratings, user_segments(users, occupations))
@@ -141,6 +156,7 @@ def occupation_genre_affinity(
     return cells.withColumn("lift", own_share / general_share)
 
 
+@frees_scratch
 def segment_favourites_unseen(
     ratings: DataFrame,
     users: DataFrame,

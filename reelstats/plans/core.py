@@ -12,9 +12,9 @@ from reelstats.functions.attributes import AGE_BANDS, GENDERS
 from reelstats.functions.dates import utc_year
 from reelstats.operators.dimensions import (
     current_users,
+    explode_genres,
     movie_genres,
     per_catalogue_line,
-    per_genre,
     user_occupations,
     with_user_labels,
 )
@@ -44,13 +44,24 @@ def movie_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def top_movie(ratings: DataFrame, movies: DataFrame, min_count: int = MIN_RATINGS) -> DataFrame:
     """The listed movie with the highest mean among those with enough ratings; no row if none."""
-    contenders = qualified(movie_stats(ratings, movies), min_count)
+    return best_of(movie_stats(ratings, movies), min_count)
+
+
+def best_of(stats: DataFrame, min_count: int = MIN_RATINGS) -> DataFrame:
+    """`top_movie` from `movie_stats`."""
+    contenders = qualified(stats, min_count)
     return contenders.orderBy(*best_first("movie_id"), "line_no").limit(1).drop("line_no")
 
 
 def genre_means(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Mean and count per genre. A rating counts in full for every genre that its movie lists."""
-    return with_mean(roll_up(per_genre(movie_totals(ratings), movie_genres(movies)), "genre"))
+    return means_per_genre(movie_totals(ratings), movies)
+
+
+def means_per_genre(totals: DataFrame, movies: DataFrame) -> DataFrame:
+    """`genre_means` from `movie_totals`. Both sides have one row per movie, so no key is hot."""
+    listed = totals.join(movie_genres(movies), "movie_id")
+    return with_mean(roll_up(explode_genres(listed), "genre"))
 
 
 def genre_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:

@@ -2,7 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstats.plans import audience, catalogue, core, estimates, quality, rankings, raters, trends
+from reelstats.plans import (
+    audience,
+    backtests,
+    catalogue,
+    core,
+    estimates,
+    quality,
+    rankings,
+    raters,
+    trends,
+)
 from reelstats.sources.delivery import FORMATS
 from reelstats.sources.tables import read_table, read_tables
 
@@ -53,6 +63,23 @@ def movie_gender_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.movie_gender_gap(*read_tables(spark, data_dir, "ratings", "users", "movies"))
 
 
+def ratings_by_user_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and count per age band and occupation, by the profile valid at each rating's time."""
+    tables = read_tables(spark, data_dir, "ratings", "user_versions", "occupations")
+    return audience.ratings_by_user_version(*tables)
+
+
+def rating_variance_explained(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of the spread in ratings that each of the reports' groupings explains."""
+    tables = read_tables(spark, data_dir, "ratings", "movies", "users", "occupations")
+    return backtests.rating_variance_explained(*tables)
+
+
+def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the best movies under each minimum count held up in the following year."""
+    return backtests.threshold_backtest(*read_tables(spark, data_dir, "ratings", "movies"))
+
+
 def audience_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings and raters by gender, age band and occupation, with all subtotals."""
     return audience.audience_cube(*read_tables(spark, data_dir, "ratings", "users", "occupations"))

@@ -11,9 +11,11 @@ from reelstats.functions import all_present
 from reelstats.functions.attributes import AGE_BANDS, GENDERS
 from reelstats.functions.dates import in_calendar
 from reelstats.functions.formatting import labelled_line, mean_cell, two_decimals
+from reelstats.operators.dimensions import per_catalogue_line, with_occupation
 from reelstats.operators.ordering import Order, best_first
-from reelstats.operators.totals import MIN_RATINGS
+from reelstats.operators.totals import MIN_RATINGS, roll_up, with_mean
 from reelstats.plans import core
+from reelstats.plans.report_totals import ReportTotals
 from reelstats.sources.delivery import MOVIES, OCCUPATIONS, RATINGS, USERS, LineFormat
 
 # The fixed wording of the reports, which their readers expect in Vietnamese.
@@ -28,27 +30,23 @@ YEAR_HEADER = "--- TỔNG LƯỢT ĐÁNH GIÁ VÀ ĐIỂM TRUNG BÌNH THEO NĂM
 
 
 def movie_report(
-    ratings: DataFrame, movies: DataFrame, min_count: int = MIN_RATINGS, header: str = MOVIE_HEADER
+    totals: DataFrame, movies: DataFrame, min_count: int = MIN_RATINGS, header: str = MOVIE_HEADER
 ) -> DataFrame:
-    """Every rated movie by id, then the best one among those with enough ratings."""
-    return _in_order(
-        header,
-        core.movie_stats(ratings, movies),
-        stats_line(MovieID="movie_id", Title="title"),
-        ["movie_id", "line_no"],
-        closing=best_movie_lines(ratings, movies, min_count),
-    )
+    """From totals per movie: every rated movie by id, then the best one with enough ratings."""
+    stats = per_catalogue_line(with_mean(totals), movies)
+    line = stats_line(MovieID="movie_id", Title="title")
+    closing = best_movie_lines(stats, min_count)
+    return _in_order(header, stats, line, ["movie_id", "line_no"], closing)
 
 
 def best_movie_lines(
-    ratings: DataFrame,
-    movies: DataFrame,
+    stats: DataFrame,
     min_count: int = MIN_RATINGS,
     header: str = BEST_MOVIE_HEADER,
     fallback: str = NO_BEST_MOVIE,
 ) -> DataFrame:
-    """``position, line``: the section on the best movie, or the ``fallback`` if none qualifies."""
-    winner = core.top_movie(ratings, movies, min_count)
+    """``position, line``: the section on the best of `core.movie_stats`, or the ``fallback``."""
+    winner = core.best_of(stats, min_count)
     one_row = winner.agg(F.first(stats_line(Title="title")).alias("winner"))
     section = F.array(F.lit(""), F.lit(header.format(min_count=min_count)), "winner")
     message = F.lit([fallback.format(min_count=min_count)])
@@ -56,40 +54,37 @@ def best_movie_lines(
     return one_row.select(F.posexplode(lines).alias("position", "line"))
 
 
-def genre_report(ratings: DataFrame, movies: DataFrame, header: str = GENRE_HEADER) -> DataFrame:
-    """Genres, best first."""
-    means = core.genre_means(ratings, movies)
+def genre_report(totals: DataFrame, movies: DataFrame, header: str = GENRE_HEADER) -> DataFrame:
+    """From totals per movie: genres, best first."""
+    means = core.means_per_genre(totals, movies)
     return _in_order(header, means, stats_line(Genre="genre"), best_first("genre"))
 
 
 def movie_gender_report(
-    ratings: DataFrame, users: DataFrame, movies: DataFrame, header: str = GENDER_HEADER
+    cells: DataFrame, movies: DataFrame, header: str = GENDER_HEADER
 ) -> DataFrame:
-    """Every rated movie by id, with a cell for each of the genders F and M."""
-    stats = core.movie_gender_stats(ratings, users, movies)
+    """From `core.movie_cells`: every rated movie by id, with a cell each for F and M."""
+    stats = per_catalogue_line(cells, movies)
     return _in_order(header, stats, cells_line(GENDERS), ["movie_id", "line_no"])
 
 
-def movie_age_report(
-    ratings: DataFrame, users: DataFrame, movies: DataFrame, header: str = AGE_HEADER
-) -> DataFrame:
-    """Every rated movie by id, with a cell for each age band."""
-    stats = core.movie_age_stats(ratings, users, movies)
+def movie_age_report(cells: DataFrame, movies: DataFrame, header: str = AGE_HEADER) -> DataFrame:
+    """From `core.movie_cells`: every rated movie by id, with a cell for each age band."""
+    stats = per_catalogue_line(cells, movies)
     return _in_order(header, stats, cells_line(AGE_BANDS), ["movie_id", "line_no"])
 
 
 def occupation_report(
-    ratings: DataFrame, users: DataFrame, occupations: DataFrame, header: str = OCCUPATION_HEADER
+    totals: DataFrame, occupations: DataFrame, header: str = OCCUPATION_HEADER
 ) -> DataFrame:
-    """The raters' occupations, most generous first."""
-    means = core.occupation_means(ratings, users, occupations)
+    """From totals per ``occupation_id``: the raters' occupations, most generous first."""
+    means = with_mean(roll_up(with_occupation(totals, occupations), "occupation"))
     return _in_order(header, means, stats_line(Occupation="occupation"), best_first("occupation"))
 
 
-def yearly_report(ratings: DataFrame, header: str = YEAR_HEADER) -> DataFrame:
-    """The years with ratings, ascending."""
-    stats = core.yearly_stats(ratings)
-    return _in_order(header, stats, stats_line(Year="rating_year"), ["rating_year"])
+def yearly_report(totals: DataFrame, header: str = YEAR_HEADER) -> DataFrame:
+    """From totals per ``rating_year``: the years with ratings, ascending."""
+    return _in_order(header, with_mean(totals), stats_line(Year="rating_year"), ["rating_year"])
 
 
 def stats_line(**leading: str) -> Column:
@@ -119,9 +114,18 @@ def _in_order(
 
 @dataclass(frozen=True)
 class Report:
-    """A layout, and the fields it needs from each input, in the order of its arguments."""
+    """A report's layout, and what it takes from the delivered lines.
+
+    Attributes:
+        layout: Takes the figures, and then the movies or occupations if the report needs them.
+        key: What the ratings must be totalled by.
+        figures: Picks the report's figures from the totals.
+        needs: The fields that it needs from each input.
+    """
 
     layout: Callable[..., DataFrame]
+    key: str
+    figures: Callable[[ReportTotals], DataFrame]
     needs: Mapping[LineFormat, Sequence[str]]
 
     def can_use(self, line_format: LineFormat) -> Column:
@@ -133,13 +137,21 @@ class Report:
 
 REPORTS = {
     "movie_report": Report(
-        movie_report, {RATINGS: ["movie_id", "rating"], MOVIES: ["movie_id", "title"]}
+        movie_report,
+        "movie_id",
+        lambda totals: totals.by("movie_id"),
+        {RATINGS: ["movie_id", "rating"], MOVIES: ["movie_id", "title"]},
     ),
     "genre_report": Report(
-        genre_report, {RATINGS: ["movie_id", "rating"], MOVIES: ["movie_id", "genres"]}
+        genre_report,
+        "movie_id",
+        lambda totals: totals.by("movie_id"),
+        {RATINGS: ["movie_id", "rating"], MOVIES: ["movie_id", "genres"]},
     ),
     "movie_gender_report": Report(
         movie_gender_report,
+        "movie_id",
+        lambda totals: totals.movie_cells(GENDERS),
         {
             RATINGS: ["user_id", "movie_id", "rating"],
             USERS: ["user_id", "gender"],
@@ -148,6 +160,8 @@ REPORTS = {
     ),
     "movie_age_report": Report(
         movie_age_report,
+        "movie_id",
+        lambda totals: totals.movie_cells(AGE_BANDS),
         {
             RATINGS: ["user_id", "movie_id", "rating"],
             USERS: ["user_id", "age"],
@@ -156,11 +170,18 @@ REPORTS = {
     ),
     "occupation_report": Report(
         occupation_report,
+        "occupation_id",
+        ReportTotals.by_occupation,
         {
             RATINGS: ["user_id", "rating"],
             USERS: ["user_id", "occupation_id"],
             OCCUPATIONS: ["occupation_id", "occupation"],
         },
     ),
-    "yearly_report": Report(yearly_report, {RATINGS: ["rating", "ts"]}),
+    "yearly_report": Report(
+        yearly_report,
+        "rating_year",
+        lambda totals: totals.by("rating_year"),
+        {RATINGS: ["rating", "ts"]},
+    ),
 }

@@ -169,7 +169,8 @@ def gender_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_movie_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that close the movie report: the best movie, or a message if none qualifies."""
-    return report_layouts.best_movie_lines(*read_tables(spark, data_dir, "ratings", "movies"))
+    stats = core.movie_stats(*read_tables(spark, data_dir, "ratings", "movies"))
+    return report_layouts.best_movie_lines(stats)
 
 
 def _gender_maps(spark: SparkSession, data_dir: str) -> DataFrame:

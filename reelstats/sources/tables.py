@@ -11,6 +11,10 @@ SCHEMAS = {
         "line_no bigint, user_id bigint, gender string, age int, occupation_id bigint,"
         " zip_code string"
     ),
+    "user_versions": (
+        "line_no bigint, user_id bigint, valid_from bigint, gender string, age int,"
+        " occupation_id bigint, zip_code string"
+    ),
     "occupations": "line_no bigint, occupation_id bigint, occupation string",
     "rating_lines": "line_no bigint, shard int, line string",
     "movie_lines": "line_no bigint, line string",

@@ -126,6 +126,10 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "movie_lines": numbered(as_lines(movies() + stored_movies[-12:])),
         "user_lines": numbered(as_lines(users() + stored_users[-20:])),
         "occupation_lines": numbered(as_lines([*OCCUPATIONS, (6, "Cook, head")])),
+        # Versions begin at the times of ratings, and the hot user has a long history.
+        "user_versions": numbered(
+            (user, ts, *dice.choice(stored_users)[1:]) for user, _, _, ts in ratings[:300]
+        ),
     }
 
 

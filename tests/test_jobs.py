@@ -1,12 +1,25 @@
 """What the loads, merges and prepared tables leave on disk, also after reruns and stops."""
 
+from itertools import count
+
+import pyarrow.parquet as pq
 import pytest
 
-from reelstats.jobs import loads, marts
+from reelstats.jobs import erasure, loads, marts
 from reelstats.jobs.merges import MovieCatalogue, MovieTotals, RatingHistory, UserHistory
+from reelstats.jobs.refresh import VersionedStore, read_analyses, refresh
+from reelstats.plans import core
 from reelstats.sources.commits import CommitTable
 from reelstats.sources.tables import read_table
-from tests.support import assert_same_rows, executed_plan, frame, ratings_frame, rows_of
+from tests.datasets import SMALL_DELIVERY, write_delivery
+from tests.support import (
+    assert_same_rows,
+    executed_plan,
+    frame,
+    ratings_frame,
+    rows_of,
+    write_data_folder,
+)
 
 
 def lines_frame(spark, *lines, shard=None):
@@ -124,3 +137,72 @@ def test_the_wide_table_is_split_by_year_and_replaced_as_a_whole(spark, tmp_path
     assert_same_rows(wide.select("rating_year"), [(1970,), (None,)])
     one_year = executed_plan(wide.where("rating_year = 1970"))
     assert "PartitionFilters: [isnotnull(rating_year" in one_year
+
+
+def test_the_stores_feed_an_analysis_and_reproduce_an_earlier_one(spark, tmp_path):
+    movies, users = MovieCatalogue(spark, f"{tmp_path}/m"), UserHistory(spark, f"{tmp_path}/u")
+    movies.seed(frame(spark, [(1, 1, "Seeded", "")], "movies"))
+    users.seed(frame(spark, [], "users"))
+
+    def analysed(as_of=None):
+        tables = ratings_frame(spark, [(7, 1)]), users.stored(as_of), movies.stored(as_of)
+        return rows_of(core.movie_gender_stats(*tables).select("title", "f_count", "m_count"))
+
+    results = []
+    for title, gender in (("First", "F"), ("Second", "M")):
+        movies.merge(lines_frame(spark, f"1,{title},"))
+        users.merge(lines_frame(spark, f"7,{gender},30,1,"))
+        results.append(analysed())
+    assert results == [[("First", 1, 0)], [("Second", 0, 1)]]
+    assert [analysed(as_of) for as_of in range(3)] == [[("Seeded", 0, 0)], *results]
+
+
+@pytest.mark.parametrize("writes_before_stop", [2, 4])
+def test_a_stopped_erasure_ends_with_no_trace(spark, tmp_path, monkeypatch, writes_before_stop):
+    store = erasure.ErasableStore(spark, str(tmp_path))
+    users = [(n, user, "F", 30, 1, "") for n, user in enumerate([1, 2, 2, None])]
+    ratings = [(1, 1, 4.0), (2, 1, 1e300), (2, 2, 3.0), (2, 3, None), (9, 1, 2.0), (None, 1, 3.0)]
+    store.seed(frame(spark, users, "users"), ratings_frame(spark, ratings))
+    newer, write_table, writes = lines_frame(spark, "1,broken"), erasure.write_table, count()
+
+    def write_or_stop(*arguments):
+        if next(writes) == writes_before_stop:
+            raise InterruptedError
+        return write_table(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(erasure, "write_table", write_or_stop)
+        store.erase_departed(newer)
+    assert (store.read("users").count(), store.read("ratings").count()) in [(4, 6), (2, 3)]
+
+    store.erase_departed(newer)
+    assert store.erase_departed(newer) == 0
+    assert_same_rows(store.movie_figures(), [(1, 1, 3, 3.0), (2, 1, 0, None)])
+    on_disk = (pq.read_table(path).to_pylist() for path in tmp_path.rglob("*.parquet"))
+    assert {row.get("user_id") for rows in on_disk for row in rows} == {1, 9, None}
+
+
+def test_a_refresh_shows_a_delivery_whole_or_not_at_all(spark, tmp_path, monkeypatch):
+    stored = {"ratings": [(1, 1, 1.0, 0, 1)], "movies": [(1, 1, "Old", "Farce")]}
+    data_dir = write_data_folder(tmp_path, stored)
+    delivery = write_delivery(tmp_path / "in")
+    store_dir, output_dir = str(tmp_path / "store"), str(tmp_path / "out")
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(UserHistory, "_changes", stop)
+        refresh(spark, store_dir, delivery, output_dir, data_dir)
+    store = VersionedStore(spark, store_dir)
+    assert list(store.versions()) == [1] and store.tables(1)["ratings"].count() == 1
+    with pytest.raises(FileExistsError, match="finish it first"):
+        store.merge(write_delivery(tmp_path / "other", SMALL_DELIVERY | {"movies.txt": []}))
+
+    for _ in range(2):
+        assert refresh(spark, store_dir, delivery, output_dir, data_dir) == [1, 2]
+    cells = read_analyses(spark, output_dir, [1, 2]).where("label IN ('Farce', 'all')")
+    assert_same_rows(
+        cells.where("nvl(movie_id, 1) = 1").select("version_no", "label", "rating_count"),
+        [(1, "Farce", 1), (1, "all", 1), (2, "all", 6)],
+    )

@@ -9,12 +9,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reelstats.operators.as_of import as_of_lookup
 from reelstats.operators.lookups import last_per_key, lookup, lookup_or_default, salted_lookup
+from reelstats.operators.matches import best_unseen
 from reelstats.operators.nearest import nearest_neighbours
 from reelstats.operators.ordering import top_per_group, with_rank, with_running
 from reelstats.operators.overlaps import overlaps
 from reelstats.operators.unseen import first_unseen
-from tests.support import assert_same_rows, executed_plan, frame, rows_of, settings
+from tests.support import assert_same_rows, executed_plan, frame, records_moved, rows_of, settings
 
 MEMBERSHIPS = "group bigint, member bigint, weight double"
 
@@ -142,8 +144,8 @@ def test_first_unseen_walks_as_deep_as_a_user_needs(spark):
     assert_same_rows(picks.select("user_id", "list", "movie_id", "rank_no"), expected)
 
 
-@pytest.mark.parametrize(("min_shared", "block_work"), [(1, 10**6), (2, 50), (5, 50), (5, 10**6)])
-def test_overlaps_are_exact_with_hot_groups_and_hot_members(spark, min_shared, block_work):
+@pytest.mark.parametrize(("min_shared", "tile_work"), [(1, 10**6), (2, 50), (5, 50), (5, 10**6)])
+def test_overlaps_are_exact_with_hot_groups_and_hot_members(spark, min_shared, tile_work):
     dice = random.Random(3)
     groups = {group: {0, *dice.sample(range(1, 30), dice.randint(0, 7))} for group in range(60)}
     groups |= {-1: set(range(32)), 2**63 - 1: set(range(0, 40, 2))}
@@ -160,7 +162,7 @@ def test_overlaps_are_exact_with_hot_groups_and_hot_members(spark, min_shared, b
             expected.append((a, b, len(shared), product, len(weights[a]), len(weights[b]), *norms))
 
     rows = [(group, member, w) for member in weights for group, w in weights[member].items()]
-    found = overlaps(frame(spark, rows, MEMBERSHIPS), min_shared, block_work)
+    found = overlaps(frame(spark, rows, MEMBERSHIPS), min_shared, tile_work)
     columns = "member_a member_b shared product size_a size_b norm_a norm_b".split()
     assert_same_rows(found.select(columns), expected)
 
@@ -187,3 +189,49 @@ def test_nearest_neighbours_are_exact_even_among_copies(spark, size, block_size)
     for row in found:
         assert row.cosine == pytest.approx(cosines[row.id, row.neighbour])
         assert row.cosine == pytest.approx(best[row.id, row.rank_no - 1])
+
+
+def test_two_equal_groups_send_on_only_each_members_closest_partners(spark):
+    memberships = frame(spark, [(n % 2, n // 2, 1.0) for n in range(2000)], MEMBERSHIPS)
+    with records_moved(spark) as moved:
+        found = overlaps(memberships, 2, tile_work=200_000, closest=3)
+        pairs = set(rows_of(found.select("member_a", "member_b")))
+    assert pairs >= {(a, b) for a in range(3) for b in range(a + 1, 1000)}
+    assert moved["shuffled"] < 50 * 1000
+
+
+@pytest.mark.parametrize("min_block_size", [3, 1000])
+def test_the_best_unseen_movies_are_exact(spark, min_block_size):
+    random_ = np.random.default_rng(5)
+    users, movies = random_.normal(size=(60, 4)), random_.normal(size=(400, 4))
+    movies *= random_.gamma(1, size=(400, 1))
+    users[0] = movies[:50] = 0
+    is_seen = random_.random((60, 400)) < np.linspace(0, 1, 60)[:, None] ** 0.1
+    scores = np.where(is_seen, -np.inf, users @ movies.T)
+    expected = [
+        (user, movie, float(scores[user, movie]), rank_no)
+        for user, best in enumerate(np.argsort(-scores, kind="stable")[:, :5].tolist())
+        for rank_no, movie in enumerate(best, start=1)
+        if not is_seen[user, movie]
+    ]
+    tables = (
+        spark.createDataFrame(enumerate(vectors.tolist()), f"{key} long, vector array<double>")
+        for key, vectors in (("user_id", users), ("movie_id", movies))
+    )
+    seen = frame(spark, np.argwhere(is_seen).tolist(), "user_id bigint, movie_id bigint")
+    assert_same_rows(best_unseen(*tables, seen, 4, 5, min_block_size), expected)
+
+
+@pytest.mark.parametrize("max_short_history", [0, 2, 100])
+def test_each_event_gets_the_version_of_its_time(spark, max_short_history):
+    versions = [(1, 1, 10, "a"), (4, 1, 20, None), (3, 1, 20, "b"), (5, 1, None, "c")]
+    versions += [(2, 2, 5, "d")]
+    expected = [(1, 9, None), (1, 10, "a"), (1, 19, "a"), (1, 19, "a"), (1, 20, None)]
+    expected += [(1, None, None), (2, 99, "d"), (3, 99, None), (None, 99, None)]
+    found = as_of_lookup(
+        frame(spark, [row[:2] for row in expected], "id bigint, ts bigint"),
+        frame(spark, versions, "line_no bigint, id bigint, valid_from bigint, name string"),
+        "id",
+        max_short_history,
+    )
+    assert_same_rows(found, expected)

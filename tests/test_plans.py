@@ -4,8 +4,21 @@ import json
 
 import pytest
 
-from reelstats.plans import core, queries, report_layouts, steps
-from tests.support import assert_same_rows, executed_plan, frame, ratings_frame, rows_of, sql_rows
+from reelstats.plans import audience, backtests, core, quality, queries, report_layouts, steps
+from reelstats.plans.raters import rerating_transitions
+from reelstats.sources.tables import read_tables
+from tests.support import (
+    NO_BROADCASTS,
+    assert_same_rows,
+    executed_plan,
+    frame,
+    ratings_frame,
+    records_moved,
+    rows_of,
+    settings,
+    shuffles_of,
+    sql_rows,
+)
 
 
 @pytest.mark.parametrize(
@@ -43,12 +56,13 @@ def test_the_top_movie_is_listed_qualified_and_first_among_equals(spark, min_cou
 
 def test_the_fallback_message_names_the_threshold(spark):
     ratings, movies = ratings_frame(spark, [(1, 1)] * 5), frame(spark, [(1, 1, "A", "")], "movies")
-    closing = report_layouts.best_movie_lines(ratings, movies, min_count=6)
+    closing = report_layouts.best_movie_lines(core.movie_stats(ratings, movies), min_count=6)
     assert rows_of(closing) == [(0, "Không có phim nào có >= 6 lượt đánh giá.")]
 
 
 def test_a_report_can_have_another_header(spark):
-    report = report_layouts.yearly_report(ratings_frame(spark, [(1, 1, 2.0, -1)]), header="Years")
+    totals = frame(spark, [(1969, 2.0, 1)], "rating_year int, rating_sum double, rating_count int")
+    report = report_layouts.yearly_report(totals, header="Years")
     assert rows_of(report) == [("Years",), ("Year: 1969, Avg: 2.00, Count: 1",)]
 
 
@@ -62,3 +76,34 @@ def test_gender_maps_hold_every_segment(spark, awkward_dir):
         SELECT movie_id, gender, avg(rating), count(*) FROM labelled
         WHERE movie_id IS NOT NULL GROUP BY ALL"""
     assert_same_rows(entries, sql_rows(awkward_dir, statement))
+
+
+@pytest.mark.parametrize("tasks", [1, 2, 5])
+def test_equal_ratings_have_no_spread_however_many_tasks_read_them(spark, tasks):
+    ratings = spark.range(98 * tasks, numPartitions=tasks).selectExpr(
+        "id % 2 AS user_id", "1L AS movie_id", "4D - id % 2 AS rating", "0L AS ts"
+    )
+    users = frame(spark, [(1, 0, "F", 30, 1, ""), (2, 1, "M", 30, 1, "")], "users")
+    movies, codes = frame(spark, [(1, 1, "A", "")], "movies"), frame(spark, [], "occupations")
+    gap = audience.movie_gender_gap(ratings, users, movies)
+    assert rows_of(gap.select("gap", "std_error", "t_value")) == [(1.0, 0.0, None)]
+
+    fours, delivery = ratings.where("rating = 4"), frame(spark, [(1, 1, "1,1,3,0")], "rating_lines")
+    assert quality.delivery_impact(fours, delivery).first().z_score is None
+    explained = backtests.rating_variance_explained(fours, movies, users, codes)
+    assert [row.explained_share for row in explained.collect()] == [None] * 6
+
+
+def test_genre_means_shuffle_each_table_once(spark, small_dir):
+    ratings, movies = read_tables(spark, small_dir, "ratings", "movies")
+    with settings(spark, NO_BROADCASTS):
+        assert len(shuffles_of(core.genre_means(ratings, movies))) == 3
+
+
+def test_only_rerated_pairs_are_shuffled_again(spark):
+    ratings = spark.range(5100).selectExpr(
+        "id % 5000 AS user_id", "1L AS movie_id", "id AS ts", "4D AS rating"
+    )
+    with records_moved(spark) as moved:
+        assert [row.transition_count for row in rerating_transitions(ratings).collect()] == [100]
+    assert moved["shuffled"] < 1.2 * 5100

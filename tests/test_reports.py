@@ -10,7 +10,7 @@ from reelstats.jobs.reports import read_reports, run_reports
 from reelstats.plans import report_layouts as layouts
 from reelstats.plans.report_layouts import REPORTS
 from tests.datasets import SMALL_DELIVERY, write_delivery
-from tests.support import assert_same_rows, settings, sql_rows
+from tests.support import NO_BROADCASTS, assert_same_rows, records_moved, settings, sql_rows
 
 EXPECTED = {
     "movie_report": [
@@ -106,6 +106,16 @@ def test_a_line_is_set_aside_only_by_the_reports_that_need_its_faulty_field(spar
         assert_same_rows(spark.read.parquet(str(output / "quarantine" / name)), expected)
 
 
+def test_the_six_reports_share_their_passes_over_the_ratings(spark, tmp_path):
+    lines = [f"{n % 500},{n % 7},4.0,{n}" for n in range(20_000)]
+    delivery = write_delivery(tmp_path / "in", SMALL_DELIVERY | {"ratings_1.txt": lines})
+    with settings(spark, NO_BROADCASTS), records_moved(spark) as moved:
+        run_reports(spark, delivery, str(tmp_path / "out"))
+    # Parsing, numbering, faulty lines, the census of hot users, and the totals.
+    assert moved["read"] < 5.1 * len(lines)
+    assert moved["shuffled"] < 1.3 * len(lines)
+
+
 def test_reports_without_ratings_keep_their_headers(spark, tmp_path):
     delivery = write_delivery(tmp_path / "in", dict.fromkeys(SMALL_DELIVERY, ()))
     run_reports(spark, delivery, str(tmp_path / "out"))
