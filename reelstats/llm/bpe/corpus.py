@@ -6,6 +6,7 @@ training loaders map them, and Spark can cut, join and hash them without unpacki
 
 import posixpath
 import uuid
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from reelstats.llm.support.arrays import Batches, binary_array, bytes_of, small_
 from reelstats.llm.support.columns import doc_id, whole_text
 from reelstats.operators.totals import aggregate
 from reelstats.runtime import files
-from reelstats.runtime.scratch import new_folder
+from reelstats.runtime.scratch import frees_scratch, materialize, new_folder
 
 ID_TYPE = np.dtype("<u4")
 LEXICON_WORDS = 100_000
@@ -71,8 +72,7 @@ def compile_lexicon(
     spark = docs.sparkSession
     counts = word_counts(docs, vocabulary)
     repeated = counts.where((F.col("occurrences") > 1) & (F.length("word") <= _LONGEST_ENTRY))
-    frequent = repeated.orderBy(F.desc("occurrences"), "word").limit(max_words)
-    words = frequent.toArrow()["word"].combine_chunks()
+    words = _most_frequent(repeated, max_words)
     entries = zip(words.to_pylist(), vocabulary.merge(words).to_pylist(), strict=True)
     path = files.child(folder or new_folder(spark, "lexicon"), f"lexicon-{uuid.uuid4().hex}.arrow")
     files.write_bytes(spark, path, compile_transducer(dict(entries)))
@@ -126,6 +126,17 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.select(doc_id(), "ids").mapInArrow(decode_ids, schema)
 
 
+@frees_scratch
+def _most_frequent(counts: DataFrame, limit: int) -> pa.Array:
+    """A histogram first rules most words out, or every task would send on ``limit`` of its own."""
+    counts = materialize(counts.withColumn("level", F.floor(4 * F.log2("occurrences"))), "words")
+    levels = sorted(counts.groupBy("level").count().collect(), reverse=True)
+    enough = zip(levels, accumulate(words for _, words in levels))
+    lowest = next((level for (level, _), words in enough if words >= limit), 0)
+    frequent = counts.where(F.col("level") >= lowest).orderBy(F.desc("occurrences"), "word")
+    return frequent.limit(limit).toArrow()["word"].combine_chunks()
+
+
 def _added_up(tallies: list[pa.RecordBatch]) -> Batches:
     if tallies:
         grouped = pa.Table.from_batches(tallies).group_by("values", use_threads=False)

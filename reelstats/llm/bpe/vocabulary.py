@@ -2,7 +2,9 @@
 
 import heapq
 import json
+from array import array
 from dataclasses import dataclass
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -42,8 +44,9 @@ class Vocabulary:
         ids[starts[~is_plain]] = np.take(list(self.added_tokens.values()), added.drop_null())
         counts[~is_plain] = 1
         self._merge_short(ids, starts, counts, np.flatnonzero(is_plain & ~is_long))
+        rules = dict(zip(self.pairs.tolist(), count())) if is_long.any() else {}
         for word in np.flatnonzero(is_plain & is_long):
-            merged = self._merge_long(ids[offsets[word] : offsets[word + 1]].tolist())
+            merged = self._merge_long(ids[offsets[word] : offsets[word + 1]], rules)
             ids[starts[word] : starts[word] + len(merged)], counts[word] = merged, len(merged)
         return pa.LargeListArray.from_arrays(offsets_of(counts), ids[ranges(starts, counts)])
 
@@ -70,26 +73,26 @@ class Vocabulary:
             symbols = np.where(places[:-1] < at[:, None], symbols[:, :-1], symbols[:, 1:])
             symbols[np.arange(len(at)), at] = self.merged_ids[rule]
 
-    def _merge_long(self, symbols: list[int]) -> list[int]:
+    def _merge_long(self, ids: np.ndarray, rules: dict[int, int]) -> list[int]:
         """Merge a linked list in n log n steps. -1 marks its ends and the symbols that are gone."""
-        symbols = [-1, *symbols, -1]
-        before, after = list(range(-1, len(symbols))), list(range(1, len(symbols) + 1))
+        symbols = array("i", [-1, *ids.tolist(), -1])
+        before, after = array("i", range(-1, len(symbols))), array("i", range(1, len(symbols) + 1))
         queue = []
 
-        def pair_at(place: int) -> int:
-            return symbols[place] << 32 | symbols[after[place]]
+        def rule_at(place: int) -> int | None:
+            return rules.get(symbols[place] << 32 | symbols[after[place]])
 
         def offer(place: int) -> None:
-            if (pair := pair_at(place)) in self.pairs:
-                heapq.heappush(queue, (self.pairs.get_loc(pair), place, pair))
+            if (rule := rule_at(place)) is not None:
+                heapq.heappush(queue, rule << 32 | place)
 
-        for place in range(1, len(symbols) - 2):
+        for place in range(1, len(ids)):
             offer(place)
         while queue:
-            rule, place, pair = heapq.heappop(queue)
-            if pair == pair_at(place):
+            rule, place = divmod(heapq.heappop(queue), 1 << 32)
+            if rule == rule_at(place):
                 gone = after[place]
-                symbols[place], symbols[gone] = int(self.merged_ids[rule]), -1
+                symbols[place], symbols[gone] = self.merged_ids[rule], -1
                 after[place], before[after[gone]] = after[gone], place
                 offer(before[place])
                 offer(place)

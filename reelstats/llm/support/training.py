@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelstats.llm.support.arrays import Batches, columns_of, small_batches
 from reelstats.llm.support.columns import doc_id, whole_text
-from reelstats.runtime.scratch import materialize
+from reelstats.runtime.scratch import materialize, measure
 
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
@@ -49,7 +49,11 @@ def labelled_sample(
     """
     known = labels.select(doc_id(), F.col(label).cast("int").alias("label")).dropna().distinct()
     present = known.join(docs.select(doc_id()).distinct(), "doc_id")
-    drawn = present.orderBy(F.xxhash64("doc_id"), "label").limit(max_examples)
+    present, found = measure(present, "labelled", labels=F.count("*"))
+    draw = F.xxhash64("doc_id")
+    # Thinned out first, so that the task that takes the limit does not get a share of all labels.
+    drawn = present.where(F.pmod(draw, max(found["labels"], 1)) < max_examples)
+    drawn = drawn.orderBy(draw, "label").limit(max_examples)
     texts = docs.select(doc_id(), whole_text()).join(F.broadcast(drawn), "doc_id")
     examples = (
         texts.select("text", "label")
