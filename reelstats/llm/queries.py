@@ -1,32 +1,29 @@
-"""Each corpus operator with its production settings, over the whole tables of a data folder.
+"""Each corpus operator with its production settings, over the whole tables of a `data_folder`."""
 
-The folder holds ``documents.parquet`` (``doc_id``, ``text``), ``labels.parquet`` (``doc_id``,
-``quality`` and ``toxic``, each 0 or 1) and ``embeddings.parquet`` (``vec_id``, ``embedding``).
-"""
-
-import os
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.llm.bpe.corpus import compile_lexicon, decode, encode, token_count
-from reelstats.llm.bpe.vocabulary import Vocabulary, load_vocabulary
+from reelstats.llm.data_folder import (
+    READABLE,
+    is_held_out,
+    quality_model,
+    read_corpus_table,
+    standard_vocabulary,
+    toxicity_model,
+)
 from reelstats.llm.embedding_dedup import near_duplicate_vectors
 from reelstats.llm.licenses import scan_licenses
 from reelstats.llm.neighbours import nearest_neighbours
 from reelstats.llm.packing import cut_into_pieces, pack
 from reelstats.llm.passages import remove_repeated_passages
-from reelstats.llm.quality import QualityModel, fit_quality_model, grade_documents
+from reelstats.llm.quality import grade_documents
 from reelstats.llm.sharding import ADDED_COLUMNS, assign_shards, write_shards
 from reelstats.llm.simhash import near_duplicate_groups
-from reelstats.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
+from reelstats.llm.toxicity import score_toxicity
 from reelstats.runtime import files
 from reelstats.runtime.scratch import frees_scratch, table_folder
 
-TOKENIZER_FILE = "byte_bpe_50k.json"
-# The grades that a document's two labels amount to.
-JUNK, READABLE, READABLE_AND_CIVIL = range(3)
-
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence statements in each document, with their places."""
@@ -67,7 +64,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents")
     return score_toxicity(docs, toxicity_model(docs, data_dir)).select(
         "doc_id",
-        _is_held_out().alias("held_out"),
+        is_held_out().alias("held_out"),
         "score",
         F.col("is_toxic").cast("int").alias("predicted"),
     )
@@ -103,32 +100,3 @@ def document_shards(spark: SparkSession, data_dir: str, output_dir: str | None =
     folder = files.child(output_dir or table_folder(spark, "output"), "shards")
     shards = write_shards(assign_shards(read_corpus_table(spark, data_dir, "documents")), folder)
     return shards.select("doc_id", *ADDED_COLUMNS)
-
-
-def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One table of a data folder, with whatever columns it has."""
-    return spark.read.parquet(files.child(data_dir, f"{table}.parquet"))
-
-
-def standard_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
-    """The tokenizer in the given folder, or else in the one that ``TOKENIZER_DIR`` names."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return load_vocabulary(os.path.join(folder, TOKENIZER_FILE))
-
-
-def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
-    """Fit on the folder's labels of ``docs``, but for the third that is held out to measure it."""
-    labels = read_corpus_table(docs.sparkSession, data_dir, "labels")
-    return fit_toxicity_model(docs, labels.where(~_is_held_out()))
-
-
-def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
-    """Fit on the grades that the folder's labels give ``docs``."""
-    labels = read_corpus_table(docs.sparkSession, data_dir, "labels")
-    readable = F.when(F.col("toxic") > 0, READABLE).otherwise(READABLE_AND_CIVIL)
-    grade = F.when(F.col("quality") > 0, readable).when(F.col("quality") == 0, JUNK)
-    return fit_quality_model(docs, labels.select("doc_id", grade.alias("grade")))
-
-
-def _is_held_out() -> Column:
-    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from reelstats.llm.bpe.vocabulary import Vocabulary
-from reelstats.llm.queries import TOKENIZER_FILE, standard_vocabulary
+from reelstats.llm.data_folder import TOKENIZER_FILE, standard_vocabulary
 from tests.llm.corpora import AT_SCALE
 from tests.support import settings
 

@@ -11,6 +11,8 @@ import pytest
 
 import corpus_pipeline
 from reelstats.llm import queries
+from reelstats.llm.__main__ import main
+from reelstats.llm.data_folder import read_corpus_table
 from tests.llm.corpora import CLASHING_NAMES
 from tests.support import assert_same_rows, settings
 
@@ -61,8 +63,24 @@ def test_the_license_lines_of_the_sample_are_found(spark, medium_dir):
         assert {row.doc_id for row in found if row.license == name} == expected != set()
 
 
+def test_the_samples_neighbours_have_a_high_recall(spark, medium_dir):
+    stored = table(medium_dir, "embeddings").sort_by("vec_id")
+    vectors = np.array(stored["embedding"].to_pylist())
+    scores = vectors @ vectors.T - 9 * np.eye(len(vectors))
+    true = {(q, id_) for q in range(0, len(vectors), 20) for id_ in np.argsort(-scores[q])[:20]}
+    found = queries.embedding_neighbours(spark, medium_dir).select("query_id", "vec_id").collect()
+    assert len(found) == len(true) and len(true & set(map(tuple, found))) >= 0.95 * len(true)
+
+
+def test_the_command_line_writes_shards_and_their_listing(spark, small_dir, tmp_path):
+    main(["document_shards", "--data", small_dir, "--output", str(tmp_path)])
+    shards = spark.read.parquet(str(tmp_path / "shards"))
+    assert dict(shards.select("doc_id", "text").collect()) == texts_of(small_dir)
+    assert spark.read.parquet(str(tmp_path / "document_shards")).count() == shards.count()
+
+
 def test_each_stage_removes_what_it_is_for(spark, medium_dir, tmp_path):
-    docs = queries.read_corpus_table(spark, medium_dir, "documents")
+    docs = read_corpus_table(spark, medium_dir, "documents")
     labels, kept = table(medium_dir, "labels").to_pandas(), []
     for name, stage in corpus_pipeline.STAGES[:-1]:
         stage(spark, docs, medium_dir).write.parquet(str(tmp_path / name))
