@@ -7,7 +7,7 @@ stage takes the documents that the one before it kept; the data folder supplies
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm import queries
+from reelstats.llm import data_folder
 from reelstats.llm.bpe.corpus import encode
 from reelstats.llm.packing import cut_into_pieces, pack
 from reelstats.llm.passages import drop_repeated_passages
@@ -19,12 +19,12 @@ from reelstats.runtime.scratch import LoopState, frees_scratch
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the toxicity classifier rejects."""
-    return drop_toxic(docs, queries.toxicity_model(docs, sf_dir))
+    return drop_toxic(docs, data_folder.toxicity_model(docs, sf_dir))
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are more likely junk than not."""
-    return select_by_quality(docs, queries.quality_model(docs, sf_dir), queries.READABLE)
+    return select_by_quality(docs, data_folder.quality_model(docs, sf_dir), data_folder.READABLE)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every piece of every document, with its sequence and its offset there."""
-    return pack(cut_into_pieces(encode(docs, queries.standard_vocabulary())))
+    return pack(cut_into_pieces(encode(docs, data_folder.standard_vocabulary())))
 
 
 STAGES = [
@@ -58,7 +58,7 @@ STAGES = [
 @frees_scratch
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet and reread."""
-    docs = queries.read_corpus_table(spark, sf_dir, "documents")
+    docs = data_folder.read_corpus_table(spark, sf_dir, "documents")
     results = LoopState(spark, "pipeline")
 
     @frees_scratch
