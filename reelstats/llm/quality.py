@@ -37,6 +37,8 @@ _BUCKETS = 1 << _HASH_BITS
 _SPACE, _SYMBOL, _LOWER, _UPPER, _DIGIT = range(5)
 # Tokens from this many bytes on have the same shape.
 _LONG_TOKEN = 24
+_ECHO_LAGS = (1, 2, 3)
+_MAX_STEPS = 60
 # Keeps the thresholds finite when the examples can be told apart perfectly.
 _THRESHOLD_RIDGE = 1e-3
 
@@ -110,7 +112,8 @@ def fit_quality_model(
         return losses.sum() + penalty @ point, np.concatenate(gradient) + 2 * penalty
 
     shares = np.cumsum(np.bincount(level))[:-1] / len(level)
-    best = minimise(objective, np.concatenate([np.log(shares / (1 - shares)), np.zeros(_BUCKETS)]))
+    start = np.concatenate([np.log(shares / (1 - shares)), np.zeros(_BUCKETS)])
+    best = minimise(objective, start, _MAX_STEPS)
     return QualityModel(best[cuts:].astype(np.float32), grades.tolist(), best[:cuts].tolist())
 
 
@@ -151,16 +154,21 @@ def _kind_of(character: str) -> int:
 
 
 def _hashed_features(texts: pa.Array) -> SparseRows:
-    """The square roots of each text's shares of tokens and shapes, a vector of length 1.
+    """The square roots of each text's shares of tokens, shapes and echoes: a vector of length 1.
 
     A token is a word or a run of symbols, as written. Its shape is its length and the kinds of its
-    first and last character, which carries over to words and languages that were never rated.
+    first and last character. Its echo says which of the last few tokens it repeats. Both carry over
+    to words and languages that were never rated.
     """
     data, offsets = bytes_of(texts)
     kinds = byte_kinds(data, _kind_of)
     starts, ends, rows = find_words(np.minimum(kinds, _LOWER), offsets)
+    tokens = word_hashes(data, starts, ends)
     shapes = np.minimum(ends - starts, _LONG_TOKEN) << 8 | kinds[starts] << 4 | kinds[ends - 1]
-    hashes = np.stack([word_hashes(data, starts, ends), scrambled(shapes.view(np.uint64))])
+    echoes = (kinds[starts] == _SYMBOL).astype(np.uint64)
+    for lag in _ECHO_LAGS:
+        echoes[lag:][(tokens[lag:] == tokens[:-lag]) & (rows[lag:] == rows[:-lag])] += 1 << lag
+    hashes = np.stack([tokens, scrambled(shapes.view(np.uint64)), scrambled(echoes)])
     buckets = (hashes >> 64 - _HASH_BITS).view(np.int64)
     cells, counts = np.unique(rows << _HASH_BITS | buckets, return_counts=True)
     totals = len(hashes) * np.bincount(rows)

@@ -96,6 +96,16 @@ def test_held_out_grades_are_predicted_in_order(rated):
     assert held_out.sort_values("latent_score").expected_grade.is_monotonic_increasing
 
 
+def test_stuttering_is_recognised_in_words_that_were_never_rated(spark):
+    rng = random.Random(5)
+    texts = [prose(rng, 40, 10**6).split() for _ in range(400)]
+    texts[::2] = [sorted(words[:4] * 10) for words in texts[::2]]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    model = fit_quality_model(docs, frame(spark, [(n, n % 2) for n in range(200)], RATINGS))
+    kept = select_by_quality(docs.where("doc_id >= 200"), model, min_grade=1).collect()
+    assert sorted(row.doc_id for row in kept) == list(range(201, 400, 2))
+
+
 def test_quality_of_odd_rows(spark, rated):
     good = prose(random.Random(4), 600_000, 50)
     rows = [(1, None), (2, " "), (3, good), (None, good[:400]), (4, "$$$ $$$"), (4, "$$$ $$$")]
