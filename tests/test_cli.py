@@ -3,6 +3,7 @@
 import pytest
 
 from reelstats.cli import main
+from reelstats.jobs.erasure import ErasableStore
 from tests.datasets import SMALL_DELIVERY, write_delivery
 from tests.support import rows_of
 
@@ -42,6 +43,19 @@ def test_a_loaded_delivery_can_be_queried(spark, folders, tmp_path):
     assert rows_of(best) == [(1, "Harbor Lights (1990)", 4.0, 5)]
 
 
+def test_refresh_writes_the_analyses_of_both_versions(spark, folders, empty_dir, tmp_path):
+    main(["refresh", *folders, "--store", str(tmp_path / "store"), "--data", empty_dir])
+    years = (spark.read.parquet(f"{tmp_path}/out/version_{n}/yearly_stats") for n in (1, 2))
+    assert [each.isEmpty() for each in years] == [True, False]
+
+
+def test_erase_keeps_only_the_users_that_are_still_listed(spark, folders, awkward_dir, tmp_path):
+    main(["erase", *folders, "--data", awkward_dir])
+    left = ErasableStore(spark, str(tmp_path / "out")).read("users").select("user_id").dropna()
+    listed = {int(line.split(",")[0]) for line in SMALL_DELIVERY["users.txt"]}
+    assert set() < {user_id for (user_id,) in left.collect()} <= listed
+
+
 def test_merging_twice_makes_one_commit_after_the_seed(folders, empty_dir, tmp_path):
     for _ in range(2):
         main(["merge", "movies", *folders, "--data", empty_dir])
