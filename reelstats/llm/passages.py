@@ -13,8 +13,10 @@ mostly do too. So it is enough to keep the suffixes that begin at minimisers, ab
    ones to the first.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -52,8 +54,8 @@ _REPEATS = pa.schema(_OWNER | {"start": pa.int32(), "end": pa.int32()})
 _SPAN = pa.struct({"start": pa.int32(), "end": pa.int32()})
 _CLEANED = pa.struct({"text": pa.string(), "spans": pa.list_(_SPAN)})
 
-# The forms of an entry: a suffix with its words, one window as a digest, or windows that their task
-# already knows to be repeats.
+# The forms of an entry: a suffix with its words, equal windows as their digest, or windows that
+# their task already knows to be repeats.
 _WORDS, _DIGEST, _REPEAT = range(3)
 
 
@@ -195,24 +197,27 @@ def _fetch_words(batches: Batches, min_words: int) -> Batches:
 def _entries(row: dict, min_words: int, first_owners: dict[bytes, tuple]) -> Iterator[tuple]:
     """One document's entries. ``first_owners`` remembers the digests of the documents before it."""
     words, owner = row["text"].encode().split(), (row["doc"], row["version"])
-    for suffix in row["suffixes"]:
+    # Per digest, the stretches of its windows; under None, those of all that are known to repeat.
+    stretches = defaultdict(list)
+    for suffix in sorted(row["suffixes"], key=itemgetter("start")):
         bucket, start, windows, lead, is_crowded = suffix.values()
         if not is_crowded:
             content = b" ".join(words[start : start + windows + min_words - 1])
             yield *owner, bucket, start, windows, lead, _WORDS, content
             continue
-        repeats = []
         for at in range(start, start + windows):
             digest = xxhash.xxh3_128_digest(b" ".join(words[at : at + min_words]))
-            if first_owners.setdefault(digest, owner) == owner:
-                own_bucket = int.from_bytes(digest[:8], "big", signed=True)
-                yield *owner, own_bucket, at, 1, 0, _DIGEST, digest
+            alike = stretches[digest if first_owners.setdefault(digest, owner) == owner else None]
+            # Overlapping windows that share their fate travel as one, as in "ha ha ha ...".
+            if alike and at <= alike[-1][1] + min_words:
+                alike[-1][1] = at
             else:
-                repeats.append(at)
-        if repeats:
-            # The windows of a suffix overlap, so the first and the last cover those in between.
-            any_bucket = bucket ^ row["doc"] ^ start
-            yield *owner, any_bucket, repeats[0], repeats[-1] - repeats[0] + 1, 0, _REPEAT, None
+                alike.append([at, at])
+
+    for digest, alike in stretches.items():
+        for first, last in alike:
+            bucket = int.from_bytes(digest[:8], "big", signed=True) if digest else owner[0] ^ first
+            yield *owner, bucket, first, last - first + 1, 0, _DIGEST if digest else _REPEAT, digest
 
 
 def _find_repeats(batches: Batches, min_words: int) -> Batches:
@@ -226,9 +231,9 @@ def _find_repeats(batches: Batches, min_words: int) -> Batches:
         suffixes, digests, known = (
             batch.filter(pc.field("form") == form) for form in (_WORDS, _DIGEST, _REPEAT)
         )
-        yield spans(known, 0, known["windows"].to_numpy() - 1)
         windows = digests["content"].dictionary_encode().indices.to_numpy()
-        yield spans(digests.filter(_is_later(windows, _owner_numbers(digests))), 0, 0)
+        for repeats in (known, digests.filter(_is_later(windows, _owner_numbers(digests)))):
+            yield spans(repeats, 0, repeats["windows"].to_numpy() - 1)
         if len(suffixes):
             is_repeat = _extend_matches(suffixes, min_words)
             first = is_repeat.argmax(axis=1)
