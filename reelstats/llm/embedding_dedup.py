@@ -4,8 +4,13 @@ Equal vectors are first reduced to one. Only the 32-byte codes go to all Hamming
 follows to just those buckets in which its code has a candidate, to be reranked by exact cosine. A
 pair counts in the first table that retrieves it. No task returns pairs: it reports how many links
 each vector has, and one edge per vector that keeps its group connected.
+
+A flood of near copies would still cost the square of its size. But vectors within half the linking
+angle of one centre are certain to be linked with each other. The sample shows the centres of such
+large *cliques*, whose inner links are then counted without being compared.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -31,8 +36,9 @@ from reelstats.llm.support.arrays import (
     whole_groups,
 )
 from reelstats.llm.support.components import EDGES, lowest_connected, with_component_ids, with_roots
-from reelstats.llm.support.tiles import TILE, by_tile, with_tiles
+from reelstats.llm.support.tiles import NO_CLIQUE, TILE, by_tile, with_tiles
 from reelstats.llm.support.vectors import (
+    directions,
     draw_sample,
     is_comparable,
     matrix_of,
@@ -46,6 +52,8 @@ from reelstats.runtime.scratch import frees_scratch, materialize, measure
 
 # Two independent hashes stand for a vector where rows are matched with its distinct value.
 _DIGEST = ["digest", "second_digest"]
+# Cliques are sought around this many sampled vectors, and need so many members in the sample.
+_CLIQUE_SEEDS, _CLIQUE_SAMPLE = 512, 8
 
 
 @frees_scratch
@@ -95,7 +103,13 @@ def near_duplicate_vectors(
     sample = sample if len(sample) else np.ones((1, census.dimension))
     quantiser = learn_quantiser(sample[1::2], random)
     tables = plan_tables(quantiser, sample[::2], size["rows"], min_cosine, recall, random)
-    links = materialize(_links(nodes, quantiser, tables, min_cosine, part_rows), "links")
+    # Half the linking angle, less a margin for rounding.
+    clique_cosine = math.sqrt((1 + min_cosine) / 2) + 1e-9
+    least = max(_CLIQUE_SAMPLE, part_rows / 4 * len(sample) / max(size["rows"], 1))
+    centres = _clique_centres(directions(sample), clique_cosine, least)
+    codes = materialize(_encoded(nodes, quantiser, tables, centres, clique_cosine), "codes")
+    links = _links(nodes, codes, tables, census.dimension, min_cosine, part_rows)
+    links = materialize(links.union(_clique_links(codes)) if len(centres) else links, "links")
 
     rooted = with_roots(nodes.drop("embedding"), links.where("node != root").drop("links"))
     results = (
@@ -115,24 +129,63 @@ def near_duplicate_vectors(
     )
 
 
-def _links(
-    nodes: DataFrame, quantiser: Quantiser, tables: HammingTables, min_cosine: float, part_rows: int
+def _clique_centres(sample: np.ndarray, clique_cosine: float, least: float) -> np.ndarray:
+    """Directions that at least ``least`` of the sampled ones are within ``clique_cosine`` of."""
+    centres, is_free = [], np.ones(len(sample), bool)
+    for is_near in sample[:_CLIQUE_SEEDS] @ sample.T >= clique_cosine:
+        if (is_near & is_free).sum() >= least:
+            centres.append(directions(sample[is_near & is_free].sum(axis=0)))
+            is_free &= sample @ centres[-1] < clique_cosine
+    return np.reshape(centres, (-1, sample.shape[1]))
+
+
+def _encoded(
+    nodes: DataFrame,
+    quantiser: Quantiser,
+    tables: HammingTables,
+    centres: np.ndarray,
+    clique_cosine: float,
 ) -> DataFrame:
-    """Per tile and linked ``node``: its ``links`` to rows there, and the ``root`` of its group."""
-    dimension = len(quantiser.centre)
+    """Each node with its ``code``, its ``buckets`` and its ``clique``, in place of the vector."""
 
     def encode(batches: Batches) -> Batches:
         for batch in batches:
-            bits = quantiser.bits(matrix_of(batch["embedding"], dimension))
-            codes, buckets, rows = packed(bits), tables.buckets(bits), np.arange(len(batch) + 1)
+            vectors = matrix_of(batch["embedding"], len(quantiser.centre))
+            bits, rows = quantiser.bits(vectors), np.arange(len(batch) + 1)
+            codes, buckets = packed(bits), tables.buckets(bits)
+            cosines = np.insert(directions(vectors) @ centres.T, 0, clique_cosine, axis=1)
             yield pa.record_batch(
                 {
                     "node": batch["node"],
+                    "copies": batch["copies"],
+                    "clique": NO_CLIQUE + cosines.argmax(axis=1),
                     "code": binary_array(codes.ravel(), rows * codes.strides[0]),
                     "buckets": pa.ListArray.from_arrays(rows * buckets.shape[1], buckets.ravel()),
                 }
             )
 
+    schema = "node bigint, copies bigint, clique bigint, code binary, buckets array<bigint>"
+    return nodes.select("node", "copies", "embedding").mapInArrow(encode, schema)
+
+
+def _clique_links(codes: DataFrame) -> DataFrame:
+    members = codes.where(F.col("clique") != NO_CLIQUE)
+    cliques = aggregate(members, "clique", root=F.min("node"), size=F.sum("copies"))
+    # There are no more cliques than seeds.
+    joined = members.join(F.broadcast(cliques), "clique")
+    return joined.selectExpr("node", "root", "size - copies AS links")
+
+
+def _links(
+    nodes: DataFrame,
+    codes: DataFrame,
+    tables: HammingTables,
+    dimension: int,
+    min_cosine: float,
+    part_rows: int,
+) -> DataFrame:
+    """Per tile and linked ``node``: its ``links`` to rows there, and the ``root`` of its group."""
+
     def retrieve(batches: Batches) -> Batches:
         for batch in whole_groups(batches, *TILE):
             has_candidate = np.zeros(len(batch), bool)
@@ -140,9 +193,8 @@ def _links(
                 has_candidate[a] = has_candidate[b] = True
             yield batch.filter(has_candidate)
 
-    schema = "node bigint, code binary, buckets array<bigint>"
-    codes = materialize(nodes.select("node", "embedding").mapInArrow(encode, schema), "codes")
-    tiled = with_tiles(codes.selectExpr("node", "code", "explode(buckets) AS bucket"), part_rows)
+    filed = codes.selectExpr("node", "clique", "code", "explode(buckets) AS bucket")
+    tiled = with_tiles(filed, part_rows)
     retrieved = by_tile(tiled).mapInArrow(retrieve, tiled.schema)
     with_vectors = lookup(retrieved, nodes.select("node", "embedding", "copies"), "node")
     rerank = partial(_rerank, tables=tables, dimension=dimension, min_cosine=min_cosine)
@@ -152,8 +204,8 @@ def _links(
 def _candidates(
     batch: pa.RecordBatch, tables: HammingTables
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Tile by tile, the pairs of rows within the radius that no earlier table has retrieved."""
-    bucket, tile, side = columns_of(batch, *TILE, "side")
+    """Tile by tile, the pairs of rows within the radius that no clique or earlier table has."""
+    bucket, tile, side, clique = columns_of(batch, *TILE, "side", "clique")
     words = bytes_of(batch["code"])[0].view(np.uint64).reshape(len(batch), -1).T.copy()
     masks = tables.masks()
     for start, end in pairwise(run_offsets(bucket, tile)):
@@ -162,7 +214,8 @@ def _candidates(
         distances = np.zeros((len(left), len(right)), np.uint16)
         for word in words:
             distances += np.bitwise_count(word[left, None] ^ word[right])
-        a, b = np.nonzero((distances <= tables.radius) & (left[:, None] < right))
+        is_open = (clique[left, None] != clique[right]) | (clique[right] == NO_CLIQUE)
+        a, b = np.nonzero(is_open & (distances <= tables.radius) & (left[:, None] < right))
         a, b = left[a], right[b]
         for mask in masks[: tables.table_of(bucket[start])]:
             differs = np.zeros(len(a), bool)

@@ -8,6 +8,7 @@ from reelstats.operators.totals import aggregate
 from reelstats.runtime.scratch import materialize
 
 TILE = ("bucket", "tile")
+NO_CLIQUE = -1
 
 
 def with_tiles(members: DataFrame, part_rows: int) -> DataFrame:
@@ -16,14 +17,19 @@ def with_tiles(members: DataFrame, part_rows: int) -> DataFrame:
     An ordinary bucket is one tile. A larger one is dealt into parts of about ``part_rows``, with a
     tile for each part (side 0: its rows meet each other) and one for each two parts (side -1 meets
     side 1). So the work on a hot bucket spreads over the cluster, and none of it is lost.
+
+    Members may name a ``clique``, whose nodes need not meet each other. The largest clique of an
+    oversized bucket then gets parts of its own, which meet only the other parts.
     """
-    sizes = aggregate(members, "bucket", parts=F.ceil(F.count("*") / part_rows))
-    oversized = materialize(sizes.where("parts > 1"), "oversized")
-    parts = F.coalesce("parts", F.lit(1))
-    own, other = F.pmod(F.xxhash64("node"), parts), F.col("other")
+    oversized = materialize(_oversized(members, part_rows), "oversized")
+    digest, other = F.xxhash64("node"), F.col("other")
+    loose, parts = (F.coalesce(name, F.lit(1)) for name in ("loose_parts", "parts"))
+    is_apart = F.expr("clique = largest" if "clique" in members.columns else "false")
+    own = F.when(is_apart, loose + F.pmod(digest, parts - loose)).otherwise(F.pmod(digest, loose))
+    partners = F.when(is_apart, loose).otherwise(parts)
     return (
         salted_lookup(members, oversized, "bucket", "left")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .withColumn("other", F.explode(F.when(partners > 0, F.sequence(F.lit(0), partners - 1))))
         .select(
             *members.columns,
             (F.least(own, other) * parts + F.greatest(own, other)).alias("tile"),
@@ -35,3 +41,21 @@ def with_tiles(members: DataFrame, part_rows: int) -> DataFrame:
 def by_tile(tiled: DataFrame, *order: str) -> DataFrame:
     """Send each tile to one task, as consecutive rows sorted by side and ``order``."""
     return tiled.repartition(*TILE).sortWithinPartitions(*TILE, "side", *order)
+
+
+def _oversized(members: DataFrame, part_rows: int) -> DataFrame:
+    """Per oversized bucket, its ``parts``, of which ``loose_parts`` hold no ``largest`` clique."""
+    if "clique" in members.columns:
+        in_clique = F.when(F.col("clique") != NO_CLIQUE, F.col("size"))
+        sizes = aggregate(
+            aggregate(members, "bucket", "clique", size=F.count("*")),
+            "bucket",
+            total=F.sum("size"),
+            apart=F.zeroifnull(F.max(in_clique)),
+            largest=F.max_by("clique", in_clique),
+        )
+    else:
+        sizes = aggregate(members, "bucket", total=F.count("*"), apart=F.lit(0))
+    loose_parts = F.ceil((F.col("total") - F.col("apart")) / part_rows)
+    parts = {"loose_parts": loose_parts, "parts": loose_parts + F.ceil(F.col("apart") / part_rows)}
+    return sizes.where(F.col("total") > part_rows).withColumns(parts).drop("total", "apart")

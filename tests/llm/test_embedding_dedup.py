@@ -9,7 +9,10 @@ from reelstats.llm.binary_codes import learn_quantiser
 from reelstats.llm.embedding_dedup import near_duplicate_vectors
 from reelstats.llm.support.vectors import directions
 from tests.llm.corpora import components, embeddings, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, records_moved
+
+# How many vectors lie at which cosine from the centre of a hot group.
+HOT_GROUP = [(300, 0.995), (1, 0.972)]
 
 
 def at_cosine(random, vectors, cosine):
@@ -29,15 +32,26 @@ def plain_groups(vectors):
 def test_a_hot_group_a_chain_and_copies_are_counted_exactly(at_scale, part_rows):
     random = np.random.default_rng(1)
     loose = random.standard_normal((600, 64))
-    hot = at_cosine(random, np.tile(loose[0], (300, 1)), 0.995)
+    # The fringe lies outside the clique, and is linked with all of it.
+    hot, fringe = (at_cosine(random, np.tile(loose[0], (n, 1)), c) for n, c in HOT_GROUP)
     angles = 0.25 * np.arange(8)[:, None]
     chain = np.cos(angles) * np.eye(64)[0] + np.sin(angles) * np.eye(64)[1]
     copies = [hot[:20], 3 * loose[:50], chain[:2]]
-    vectors = random.permutation(np.vstack([loose, hot, chain, *copies]))
+    vectors = random.permutation(np.vstack([loose, hot, fringe, chain, *copies]))
     table = embeddings(at_scale, enumerate(vectors.tolist()))
     assert_same_rows(near_duplicate_vectors(table, part_rows=part_rows), plain_groups(vectors))
 
 
+def test_a_flood_of_near_copies_costs_no_more_than_other_vectors(spark):
+    random = np.random.default_rng(4)
+    flood = at_cosine(random, np.tile(random.standard_normal(64), (3000, 1)), 0.995)
+    table = embeddings(spark, enumerate(flood.tolist() + random.normal(size=(6000, 64)).tolist()))
+    with records_moved(spark) as moved:
+        found = near_duplicate_vectors(table, part_rows=50).select("vec_id", "n_links").collect()
+    assert dict(found) == {id_: 2999 * (id_ < 3000) for id_ in range(9000)}
+    assert moved["shuffled"] < 50 * 9000
+
+
 @pytest.mark.parametrize(("dimension", "offset"), [(64, 0), (64, 1.2), (300, 0)])
 def test_pairs_just_over_the_threshold_are_found_and_none_under_it(spark, dimension, offset):
     random = np.random.default_rng(2)

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from reelstats.llm.support.arrays import byte_slices, bytes_of, whole_groups
 from reelstats.llm.support.components import with_roots
-from reelstats.llm.support.tiles import with_tiles
+from reelstats.llm.support.tiles import NO_CLIQUE, with_tiles
 from reelstats.llm.support.training import labelled_sample, minimise
 from reelstats.llm.support.words import byte_kinds, find_words, word_hashes
 from tests.llm.corpora import components, documents
@@ -54,19 +54,29 @@ def test_components_are_found_across_many_blocks(at_scale):
     assert sorted(rows_of(found)) == sorted(expected.items())
 
 
-def test_the_rows_of_a_hot_bucket_meet_once_in_small_tiles(at_scale):
-    members = [(node, 0 if node < 90 else node // 3) for node in range(120)]
+def meetings(members, part_rows):
+    """How often each two nodes meet, and the size of the largest tile."""
     tiles = defaultdict(list)
-    for row in with_tiles(frame(at_scale, members, "node bigint, bucket bigint"), 10).collect():
+    for row in with_tiles(members, part_rows).collect():
         tiles[row.bucket, row.tile].append(row)
-    met = Counter(
-        frozenset((a.node, b.node))
-        for rows in tiles.values()
-        for a, b in combinations(rows, 2)
-        if a.side == -b.side
-    )
-    assert met == {frozenset((a, b)): 1 for (a, x), (b, y) in combinations(members, 2) if x == y}
-    assert max(map(len, tiles.values())) < 40
+    pairs = (pair for rows in tiles.values() for pair in combinations(sorted(rows), 2))
+    met = Counter((a.node, b.node) for a, b in pairs if a.side == -b.side)
+    return met, max(map(len, tiles.values()))
+
+
+def test_the_rows_of_a_hot_bucket_meet_once_in_small_tiles(at_scale):
+    members = [(node, 0 if node < 90 else node // 3) for node in range(120)]
+    met, largest = meetings(frame(at_scale, members, "node bigint, bucket bigint"), 10)
+    assert met == {(a, b): 1 for (a, x), (b, y) in combinations(members, 2) if x == y}
+    assert largest < 40
+
+
+def test_a_buckets_largest_clique_meets_only_the_others(at_scale):
+    cliques = [7] * 60 + [8] * 12 + [NO_CLIQUE] * 12
+    members = [(node, 0, clique) for node, clique in enumerate(cliques)]
+    members += [(node, 1, 9) for node in range(100, 130)]
+    met, _ = meetings(frame(at_scale, members, "node bigint, bucket bigint, clique int"), 10)
+    assert met == {(a, b): 1 for a, b in combinations(range(len(cliques)), 2) if cliques[b] != 7}
 
 
 def test_a_sample_keeps_to_its_bounds_and_counts_copies_once(spark):
