@@ -9,6 +9,7 @@ parent is half its number, and its ``depth`` is the count of hash bits in it.
 """
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,25 +17,38 @@ from pyspark.sql import functions as F
 from reelstats.functions import as_column
 from reelstats.llm.support.columns import carry
 from reelstats.operators.lookups import salted_lookup
+from reelstats.operators.ordering import with_rank
 from reelstats.operators.totals import aggregate
+from reelstats.runtime import files
 from reelstats.runtime.scratch import frees_scratch, materialize, measure
 
 MAX_BYTES = 64 << 20
-ADDED_COLUMNS = ("row_bytes", "shard", "depth", "shard_bytes")
+ADDED_COLUMNS = ("row_bytes", "shard", "shard_no", "depth", "shard_bytes")
 
 _HASH_BITS = 60
 # One aggregation decides the splits on this many bits, so a billion shards take three or four.
 _BITS_PER_PASS = 10
 
 
+class Shards(NamedTuple):
+    """The rows with the `ADDED_COLUMNS`, and a directory with one row per shard.
+
+    The directory has the ``shard``'s name, its ``shard_no`` from 0, its ``depth``, ``shard_bytes``
+    and ``shard_rows``.
+    """
+
+    rows: DataFrame
+    directory: DataFrame
+
+
 @frees_scratch
 def assign_shards(
     rows: DataFrame,
     max_bytes: int = MAX_BYTES,
     key: Column | str = "doc_id",
     size: Column | None = None,
-) -> DataFrame:
-    """Add ``row_bytes``, and the ``shard`` of each row with its ``depth`` and ``shard_bytes``.
+) -> Shards:
+    """Find the shards, and the one that each row belongs to.
 
     A shard is named ``h`` and its bits. ``size`` is a row's bytes, by default those of its
     ``text``; null counts as 0. No shard is empty, and none exceeds ``max_bytes`` unless it is a
@@ -51,28 +65,32 @@ def assign_shards(
     entries = rows.select(
         _address(as_column(key)), row_bytes.cast("bigint").alias("row_bytes"), *columns.hidden
     )
-    directory = _directory(materialize(entries.select("address", "row_bytes"), "sizes"), max_bytes)
-    placed = _place(entries, directory, "h")
-
+    buckets = _buckets(materialize(entries.select("address", "row_bytes"), "sizes"), max_bytes)
     overflows = (F.col("shard_bytes") > max_bytes) & (F.col("shard_rows") > 1)
-    if not directory.where(overflows).isEmpty():
-        crowded = placed.where(overflows).select(entries.columns)
+    directory = _named(buckets.where(~overflows), "h", first_number=0)
+    placed = _place(entries, directory)
+
+    if not buckets.where(overflows).isEmpty():
+        crowded = _place(entries, buckets.where(overflows)).select(entries.columns)
         # Written down, because row numbers may change when a lost task is run again.
         crowded = materialize(
             crowded.withColumn("address", _address(F.monotonically_increasing_id())), "overflow"
         )
-        overflow = _place(crowded, _directory(crowded, max_bytes), "o")
-        placed = placed.where(~overflows).union(overflow)
-    return placed.select(*columns.restored, *ADDED_COLUMNS)
+        overflow = _named(_buckets(crowded, max_bytes), "o", first_number=directory.count())
+        placed, directory = placed.union(_place(crowded, overflow)), directory.union(overflow)
+    return Shards(placed.select(*columns.restored, *ADDED_COLUMNS), directory.drop("bucket"))
 
 
-def write_shards(assigned: DataFrame, folder: str) -> DataFrame:
-    """Write one Parquet file per shard, as ``<folder>/shard=<name>/``, and return that table.
+def write_shards(shards: Shards, folder: str) -> DataFrame:
+    """Write each shard as one Parquet file in ``<folder>/rows/shard=<name>/``; return that table.
 
-    ``folder`` must not exist yet.
+    Every task writes exactly one shard. The table ``<folder>/directory`` is written last, so it
+    marks the shards as complete. Neither of the two may exist yet.
     """
-    assigned.repartition("shard").write.partitionBy("shard").parquet(folder)
-    return assigned.sparkSession.read.schema(assigned.schema).parquet(folder)
+    path, tasks = files.child(folder, "rows"), max(1, shards.directory.count())
+    shards.rows.repartitionById(tasks, F.col("shard_no")).write.partitionBy("shard").parquet(path)
+    shards.directory.write.parquet(files.child(folder, "directory"))
+    return shards.rows.sparkSession.read.schema(shards.rows.schema).parquet(path)
 
 
 def _address(key: Column) -> Column:
@@ -85,7 +103,7 @@ def _shortened(bucket: Column | str, bits: Column | int) -> Column:
     return F.call_function("shiftright", as_column(bucket), F.lit(bits))
 
 
-def _directory(entries: DataFrame, max_bytes: int) -> DataFrame:
+def _buckets(entries: DataFrame, max_bytes: int) -> DataFrame:
     """The buckets that were not split: ``bucket``, ``depth``, ``shard_bytes``, ``shard_rows``."""
     found = []
     for depth in range(_BITS_PER_PASS, _HASH_BITS + 1, _BITS_PER_PASS):
@@ -133,8 +151,16 @@ def _split(entries: DataFrame, depth: int, max_bytes: int) -> DataFrame:
     )
 
 
-def _place(entries: DataFrame, directory: DataFrame, series: str) -> DataFrame:
-    """Find each entry's bucket.
+def _named(buckets: DataFrame, series: str, first_number: int) -> DataFrame:
+    return with_rank(buckets, [F.bin("bucket")], sql_type="int").select(
+        F.overlay(F.bin("bucket"), F.lit(series), 1, 1).alias("shard"),
+        (F.col("rank_no") + (first_number - 1)).alias("shard_no"),
+        *buckets.columns,
+    )
+
+
+def _place(entries: DataFrame, directory: DataFrame) -> DataFrame:
+    """Add each entry's row of the directory. An entry that has none drops out.
 
     The directory is indexed by as many bits as every bucket has. A slot lists the few buckets that
     were split from it, so that one deep bucket does not double the whole directory again and again.
@@ -150,5 +176,4 @@ def _place(entries: DataFrame, directory: DataFrame, series: str) -> DataFrame:
         salted_lookup(indexed, materialize(slots, "slots"), "slot")
         .select(*entries.columns, F.inline("buckets"))
         .where(_shortened("address", _HASH_BITS - F.col("depth")) == F.col("bucket"))
-        .withColumn("shard", F.overlay(F.bin("bucket"), F.lit(series), 1, 1))
     )

@@ -29,7 +29,7 @@ def test_only_oversized_buckets_are_split(at_scale, max_bytes):
     rng = random.Random(1)
     sizes = {id_: int(rng.lognormvariate(4, 1)) for id_ in range(-100, 2000)}
     docs = documents(at_scale, [(id_, "x" * size) for id_, size in sizes.items()])
-    assigned = assign_shards(docs, max_bytes).select("doc_id", "shard", "depth")
+    assigned = assign_shards(docs, max_bytes).rows.select("doc_id", "shard", "depth")
     expected = [(id_, name, len(name) - 1) for id_, name in plain_shards(sizes, max_bytes).items()]
     assert_same_rows(assigned, expected)
     assert "Python" not in executed_plan(assigned) and "InArrow" not in executed_plan(assigned)
@@ -40,16 +40,19 @@ def test_hot_keys_and_odd_rows_end_up_in_files_within_the_limit(at_scale, tmp_pa
     rows += [(n, "x" * n) for n in range(10, 60)] + [(1, None), (2, ""), (3, "y" * 1_000_000)]
     docs = with_clashing_columns(documents(at_scale, rows)).withColumn("Shard", F.lit(1))
     assigned = assign_shards(docs, max_bytes=500)
-    assert assigned.columns == ["doc_id", "text", *CLASHING_NAMES, *ADDED_COLUMNS]
+    assert assigned.rows.columns == ["doc_id", "text", *CLASHING_NAMES, *ADDED_COLUMNS]
     stored = write_shards(assigned, str(tmp_path / "shards"))
     assert_same_rows(stored.drop(*ADDED_COLUMNS), [(*row, *CLASHING_NAMES) for row in rows])
 
     files = defaultdict(list)
-    for path in tmp_path.glob("shards/*/*.parquet"):
+    for path in tmp_path.glob("shards/rows/*/*.parquet"):
         files[path.parent.name].append(pq.ParquetFile(path).read().to_pydict())
-    for (shard,) in files.values():
+    directory = at_scale.read.parquet(str(tmp_path / "shards/directory")).collect()
+    assert sorted(entry.shard_no for entry in directory) == list(range(len(files)))
+    for entry in directory:
+        (shard,) = files[f"shard={entry.shard}"]
         size = sum(len((text or "").encode()) for text in shard["text"])
-        assert set(shard["shard_bytes"]) == {size}
+        assert (entry.shard_bytes, entry.shard_rows) == (size, len(shard["text"]))
         assert size <= 500 or shard["doc_id"] == [3]
 
 
