@@ -40,7 +40,9 @@ def dense_rating_core(
     all_links = members.withColumnRenamed("core_links", "all_links")
     while found["short"]:
         blocks = math.ceil(found["ends"] / 2 / block_links)
-        dealt = _with_counts(alive, members).withColumn("block", _bucket(blocks, "user_id"))
+        # A user's links stay together, unless they would fill a good part of a block.
+        part = _bucket(F.ceil(F.col("user_links") * _BUCKETS_PER_BLOCK / block_links), "movie_id")
+        dealt = _with_counts(alive, members).withColumn("block", _bucket(blocks, "user_id", part))
         alive, _ = loop.save(
             dealt.groupBy("block").applyInArrow(
                 lambda block: peel_block(block, min_links), "user_id long, movie_id long"
@@ -68,7 +70,7 @@ def _with_counts(alive: DataFrame, members: DataFrame) -> DataFrame:
     return alive
 
 
-def _bucket(count: int, *key: str) -> Column:
+def _bucket(count: Column | int, *key: Column | str) -> Column:
     return F.pmod(F.xxhash64(*key), count)
 
 

@@ -1,12 +1,13 @@
 """Helpers to build small data folders and to compare results."""
 
+import json
 import math
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from itertools import takewhile
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import duckdb
 import pyarrow as pa
@@ -103,20 +104,28 @@ def shuffles_of(result: DataFrame) -> list[str]:
 
 @contextmanager
 def records_moved(spark: SparkSession) -> Iterator[Counter]:
-    """Afterwards, the records that the block's stages ``read``, ``wrote`` and ``shuffled``."""
-    context = spark.sparkContext._jsc.sc()
-
-    def stages() -> Iterator:
+    """Afterwards, the records that the block's tasks ``read``, ``wrote`` and ``shuffled``."""
+    context, jvm, moved = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    plain.set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        event_log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri()), plain
+        )
+        event_log.start()
         context.listenerBus().waitUntilEmpty()
-        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
-        newest_first = context.statusStore().stageList(None, False, False, no_quantiles, None)
-        return (newest_first.apply(place) for place in range(newest_first.size()))
-
-    before, moved = next((stage.stageId() for stage in stages()), -1), Counter()
-    yield moved
-    for stage in takewhile(lambda stage: stage.stageId() > before, stages()):
-        moved.update(read=stage.inputRecords(), wrote=stage.outputRecords())
-        moved.update(shuffled=stage.shuffleWriteRecords())
+        context.addSparkListener(event_log)
+        try:
+            yield moved
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(event_log)
+            event_log.stop()
+        events = map(json.loads, Path(folder, "events").read_bytes().splitlines())
+        for task in filter(None, (event.get("Task Metrics") for event in events)):
+            moved["read"] += task["Input Metrics"]["Records Read"]
+            moved["wrote"] += task["Output Metrics"]["Records Written"]
+            moved["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
 
 
 @contextmanager
