@@ -6,12 +6,13 @@ training loaders map them, and Spark can cut, join and hash them without unpacki
 
 import posixpath
 import uuid
+from collections.abc import Callable
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.llm.bpe.lexicon import Lexicon, compile_transducer
@@ -28,10 +29,13 @@ LEXICON_WORDS = 100_000
 
 # Longer words are always merged, which bounds the lexicon's size and the length of a walk.
 _LONGEST_ENTRY = 64
-# The distinct words of a slice are handled once each, so larger slices save work.
-_SLICE_BYTES = 8 << 20
+# The distinct words of a slice are handled once each, so larger slices save work but cost memory.
+_SLICE_BYTES = 4 << 20
 # A task hands its word counts on to Spark when they have this many rows.
 _TALLY_ROWS = 500_000
+_ENCODED = "doc_id bigint, ids binary"
+_DECODED = f"{_ENCODED}, text string"
+_Step = Callable[[Batches], Batches]
 
 
 def token_count(ids: Column | str = "ids") -> Column:
@@ -86,29 +90,43 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, lexicon_path: str | None = N
     special tokens are added, but the spelling of one in a text becomes its id. A null or empty text
     has no ids. Null and repeated ``doc_id``s pass through.
     """
+    encoder = _encoder(docs.sparkSession, vocabulary, lexicon_path)
+    return docs.select(doc_id(), whole_text()).mapInArrow(encoder, _ENCODED)
+
+
+def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Per row, ``doc_id``, ``ids`` and the ``text`` that they spell, special tokens included.
+
+    Null ids spell the empty text and unknown ids nothing. Bytes that form no character, as at the
+    edge of a cut document, become U+FFFD.
+    """
+    return encoded.select(doc_id(), "ids").mapInArrow(_decoder(vocabulary), _DECODED)
+
+
+def round_trip(
+    docs: DataFrame, vocabulary: Vocabulary, lexicon_path: str | None = None
+) -> DataFrame:
+    """`encode` and then `decode`, to check a tokenizer on a corpus, in a single pass."""
+    encoder, decoder = _encoder(docs.sparkSession, vocabulary, lexicon_path), _decoder(vocabulary)
+    texts = docs.select(doc_id(), whole_text())
+    return texts.mapInArrow(lambda batches: decoder(encoder(batches)), _DECODED)
+
+
+def _encoder(spark: SparkSession, vocabulary: Vocabulary, lexicon_path: str | None) -> _Step:
     lexicon_name = lexicon_path and posixpath.basename(lexicon_path)
     if lexicon_path:
-        docs.sparkSession.sparkContext.addFile(lexicon_path)
+        spark.sparkContext.addFile(lexicon_path)
 
     def encode_texts(batches: Batches) -> Batches:
         lexicon = lexicon_name and Lexicon(SparkFiles.get(lexicon_name))
         for batch in small_batches(batches, "text", _SLICE_BYTES):
-            words, text_offsets = split_words(batch["text"], vocabulary.added_tokens)
-            words = words.dictionary_encode()
-            ids = _word_ids(words.dictionary, vocabulary, lexicon).take(words.indices)
-            offsets = ID_TYPE.itemsize * ids.offsets.to_numpy()[text_offsets]
-            packed = binary_array(ids.values.to_numpy().astype(ID_TYPE), offsets)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": packed})
-
-    return docs.select(doc_id(), whole_text()).mapInArrow(encode_texts, "doc_id bigint, ids binary")
+            ids = _text_ids(batch["text"], vocabulary, lexicon)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
 
+    return encode_texts
 
-def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Per row, ``doc_id``, ``ids`` and the ``text`` that they spell, special tokens included.
 
-    Null ids spell the empty text and unknown ids nothing. Bytes that form no character, as at the
-    edge of a cut document, become U+FFFD.
-    """
+def _decoder(vocabulary: Vocabulary) -> _Step:
     spellings = pa.concat_arrays([vocabulary.spellings, pa.array([b""])])
 
     def decode_ids(batches: Batches) -> Batches:
@@ -122,8 +140,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             texts = [text.decode(errors="replace") for text in spelled]
             yield batch.append_column("text", pa.array(texts, pa.string()))
 
-    schema = "doc_id bigint, ids binary, text string"
-    return encoded.select(doc_id(), "ids").mapInArrow(decode_ids, schema)
+    return decode_ids
 
 
 @frees_scratch
@@ -144,6 +161,14 @@ def _added_up(tallies: list[pa.RecordBatch]) -> Batches:
         yield from totals.rename_columns(["word", "occurrences"]).to_batches()
 
 
+def _text_ids(texts: pa.Array, vocabulary: Vocabulary, lexicon: Lexicon | None) -> pa.Array:
+    words, text_offsets = split_words(texts, vocabulary.added_tokens)
+    words = words.dictionary_encode()
+    ids = _word_ids(words.dictionary, vocabulary, lexicon).take(words.indices)
+    offsets = ID_TYPE.itemsize * ids.offsets.to_numpy()[text_offsets]
+    return binary_array(ids.values.to_numpy().astype(ID_TYPE), offsets)
+
+
 def _word_ids(words: pa.Array, vocabulary: Vocabulary, lexicon: Lexicon | None) -> pa.Array:
     if not lexicon:
         return vocabulary.merge(words)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm.bpe.corpus import compile_lexicon, decode, encode, token_count
+from reelstats.llm.bpe.corpus import compile_lexicon, encode, round_trip, token_count
 from reelstats.llm.data_folder import (
     READABLE,
     is_held_out,
@@ -51,7 +51,7 @@ def bpe_round_trip(
     """Each document's token count, with digests of its ids and of the text decoded from them."""
     docs = read_corpus_table(spark, data_dir, "documents")
     vocabulary = standard_vocabulary(tokenizer_dir)
-    return decode(encode(docs, vocabulary, compile_lexicon(docs, vocabulary)), vocabulary).select(
+    return round_trip(docs, vocabulary, compile_lexicon(docs, vocabulary)).select(
         "doc_id",
         token_count().alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
