@@ -31,7 +31,7 @@ class KdTree:
             return
         self._lows[node], self._highs[node] = points.min(axis=0), points.max(axis=0)
         if node >= self.leaf_count:
-            self._leaves[node] = rows, points
+            self._leaves[node] = rows, np.ascontiguousarray(points.T)
             return
         axis, half = points.var(axis=0).argmax(), len(rows) // 2
         order = points[:, axis].argpartition(half)
@@ -57,10 +57,11 @@ class KdTree:
                 else:
                     heapq.heappush(unopened, (bounds[2 * node], 2 * node))
                     heapq.heappush(unopened, (bounds[2 * node + 1], 2 * node + 1))
-            new_rows, points = zip(*leaves)
-            gaps = np.concatenate(points) - target
+            new_rows, coordinates = zip(*leaves)
+            gaps = np.concatenate(coordinates, axis=1)
+            gaps -= target[:, None]
             rows = np.concatenate([rows, *new_rows])
-            distances = np.concatenate([distances, np.einsum("ij,ij->i", gaps, gaps)])
+            distances = np.concatenate([distances, np.einsum("ij,ij->j", gaps, gaps)])
 
             is_due = distances <= unopened[0][0]
             due = np.flatnonzero(is_due)[distances[is_due].argsort()]

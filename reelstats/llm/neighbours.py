@@ -35,7 +35,7 @@ from reelstats.operators.ordering import top_per_group
 from reelstats.operators.totals import aggregate
 from reelstats.runtime.scratch import materialize
 
-_LEAF_ROWS = 128
+_LEAF_ROWS = 256
 # The top of the tree is only as deep as leaves this many sampled vectors for each cell.
 _SAMPLED_PER_CELL = 8
 # More than rounding can change a squared distance on the unit sphere by.
@@ -91,8 +91,8 @@ class BlockIndex:
             self.verified += len(in_reach)
             # Unlike a matrix product, this sums every row alike, so equal vectors tie exactly.
             products = np.einsum("ij,j->i", self._vectors.take(in_reach, axis=0), query)
-            contends = (products >= floor) & (self._ids[in_reach] != query_id)
-            if contends.any():
+            if len(contends := np.flatnonzero(products >= floor)):
+                contends = contends[self._ids[in_reach[contends]] != query_id]
                 ids = np.concatenate([ids, self._ids[in_reach[contends]]])
                 scores = np.concatenate([scores, products[contends]])
                 best = np.lexsort((ids, -scores))[:count]
