@@ -57,8 +57,10 @@ IDENTITY_TERMS = (
 
 # A word's stems are its first bytes, so that inflected forms share evidence in any language.
 _STEM_BYTES = (4, 5, 6, 7, 8)
-# The log likelihood ratio that a harmless feature exceeds by chance about once in a thousand.
+# The log likelihood ratio that a harmless feature rarely exceeds by chance.
 _MIN_EVIDENCE = 5.0
+# Damped counts are added up as whole hundredths, so that their order does not matter.
+_HUNDREDTHS = 100
 _SENTENCES_AT_ONCE = 2048
 
 
@@ -171,22 +173,28 @@ def _find_features(texts: pa.Array, known: pd.Index | None = None) -> tuple[Spar
 
 
 def _telling_features(sample: DataFrame, count: int) -> pd.Index:
-    """The features whose texts are toxic most significantly often, by likelihood ratio."""
+    """The features that occur in toxic texts most significantly often, by likelihood ratio."""
 
     def tally(batches: Batches) -> Batches:
         for batch in small_batches(batches, "text"):
             found, features = _find_features(batch["text"])
-            in_toxic = found.features[batch["label"].to_numpy()[found.rows] == 1]
-            counts = [np.bincount(found.features), np.bincount(in_toxic, minlength=len(features))]
-            yield pa.record_batch([features.to_numpy(), *counts], ["feature", "texts", "toxic"])
+            is_toxic = batch["label"].to_numpy()[found.rows]
+            weights = np.rint(_HUNDREDTHS * found.values)
+            parts = {"total": weights, "toxic": weights * is_toxic, "witnesses": is_toxic}
+            sums = {name: np.bincount(found.features, part) for name, part in parts.items()}
+            yield pa.record_batch({"feature": features.to_numpy(), **sums})
 
     usual = sample.agg((F.count_if(F.col("label") == 1) + 1) / (F.count("*") + 2)).first()[0]
-    tallies = sample.mapInArrow(tally, "feature bigint, texts bigint, toxic bigint")
-    totals = aggregate(tallies, "feature", texts=F.sum("texts"), toxic=F.sum("toxic"))
-    share = (F.col("toxic") + usual) / (F.col("texts") + 1)
-    surprise = share * F.log(share / usual) + (1 - share) * F.log((1 - share) / (1 - usual))
-    evidence = F.col("texts") * surprise
-    telling = totals.where((F.col("toxic") > 1) & (share > usual) & (evidence > _MIN_EVIDENCE))
+    tallies = sample.mapInArrow(tally, "feature long, total double, toxic double, witnesses double")
+    totals = aggregate(tallies, "feature", **{name: F.sum(name) for name in tallies.columns[1:]})
+    total, toxic = F.col("total"), F.col("toxic")
+    evidence = sum(
+        F.zeroifnull(seen * F.log(seen / (share * total))) / _HUNDREDTHS
+        for seen, share in ((toxic, usual), (total - toxic, 1 - usual))
+    )
+    telling = totals.where(
+        (F.col("witnesses") > 1) & (toxic > usual * total) & (evidence > _MIN_EVIDENCE)
+    )
     best = telling.orderBy(F.desc(evidence), "feature").limit(count)
     return pd.Index([row.feature for row in best.collect()], np.int64)
 

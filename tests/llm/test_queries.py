@@ -74,7 +74,7 @@ def test_the_samples_neighbours_have_a_high_recall(spark, medium_dir):
 
 def test_the_command_line_writes_shards_and_their_listing(spark, small_dir, tmp_path):
     main(["document_shards", "--data", small_dir, "--output", str(tmp_path)])
-    shards = spark.read.parquet(str(tmp_path / "shards"))
+    shards = spark.read.parquet(str(tmp_path / "shards" / "rows"))
     assert dict(shards.select("doc_id", "text").collect()) == texts_of(small_dir)
     assert spark.read.parquet(str(tmp_path / "document_shards")).count() == shards.count()
 
