@@ -14,8 +14,10 @@ from pyspark.sql.streaming.state import GroupState
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A vote's fields, in the order that sorts a movie's votes from the oldest to the one that counts.
-_VOTE = np.dtype([("movie_id", "<i8"), ("is_dated", "?"), ("ts", "<i8"), ("rating", "<f8")])
+# A vote's fields, in the order that sorts a pair's votes from the oldest to the one that counts.
+_VOTE = np.dtype(
+    [("user_id", "<i8"), ("movie_id", "<i8"), ("is_dated", "?"), ("ts", "<i8"), ("rating", "<f8")]
+)
 
 
 def distinct_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -28,7 +30,7 @@ def distinct_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def latest_votes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each batch with just the vote that counts for every user and movie."""
     for batch in batches:
-        ordered = batch.sort_by([(name, "ascending") for name in ("user_id", *_VOTE.names)])
+        ordered = batch.sort_by([(name, "ascending") for name in _VOTE.names])
         users, movies = (ordered[name].to_numpy() for name in ("user_id", "movie_id"))
         yield ordered.filter(_is_last(users) | _is_last(movies))
 
@@ -36,24 +38,21 @@ def latest_votes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def recast_votes(
     _: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Update one user's stored votes, and tell each movie's change in ``voters`` and ``votes``."""
-    before = after = np.frombuffer(state.get[0] if state.exists else b"", _VOTE)
+    """Update an entry's votes, and tell each change to a movie's ``voters`` and ``votes``."""
+    stored = np.frombuffer(state.get[0] if state.exists else b"", _VOTE)
     for rows in arrivals:
-        votes = np.empty(len(after) + len(rows), _VOTE)
-        votes[: len(after)] = after
-        for name in _VOTE.names:
-            votes[name][len(after) :] = rows[name].to_numpy()
-        votes = votes[np.lexsort([votes[name] for name in reversed(_VOTE.names)])]
-        after = votes[_is_last(votes["movie_id"])]
-    state.update((after.tobytes(),))
-
-    voters, moves = np.ones(len(after), np.int64), after["rating"].copy()
-    known = after["movie_id"].searchsorted(before["movie_id"])
-    voters[known] = 0
-    moves[known] -= before["rating"]
-    changed = (voters > 0) | (moves != 0)
-    columns = {"movie_id": after["movie_id"], "voters": voters, "votes": moves}
-    yield pd.DataFrame({name: values[changed] for name, values in columns.items()}, copy=False)
+        arrived = np.rec.fromarrays([rows[name].to_numpy() for name in _VOTE.names], _VOTE)
+        votes = np.concatenate([arrived, stored])
+        # The sort is stable, so a stored vote wins over a copy of itself.
+        order = np.lexsort([votes[name] for name in reversed(_VOTE.names)])
+        votes = votes[order]
+        counts_now = _is_last(votes["user_id"]) | _is_last(votes["movie_id"])
+        change = counts_now.astype(np.int64) - (order >= len(arrived))
+        stored, moved, change = votes[counts_now], votes[change != 0], change[change != 0]
+        yield pd.DataFrame(
+            {"movie_id": moved["movie_id"], "voters": change, "votes": change * moved["rating"]}
+        )
+    state.update((stored.tobytes(),))
 
 
 def _is_last(keys: np.ndarray) -> np.ndarray:
