@@ -4,7 +4,8 @@ Filtering: `licenses`, `toxicity`, `quality`. Deduplication: `simhash`, `passage
 `embedding_dedup`. Search: `neighbours`. Output: `bpe`, `packing`, `sharding`.
 
 Documents are DataFrames with ``doc_id`` and ``text``, embeddings with ``vec_id`` and ``embedding``.
-Any other columns are ignored or passed through. `queries` runs each operator on a data folder.
+Any other columns are ignored or passed through, whatever their names. Texts are always read whole,
+and an empty table gives an empty result. `queries` runs each operator on a data folder.
 
 Spark partitions and shuffles all work; NumPy handles one bounded block at a time. That code travels
 to the executors by value, so the package need not be installed there.

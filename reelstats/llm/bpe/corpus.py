@@ -88,7 +88,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, lexicon_path: str | None = N
 
     The ids are the same with any lexicon for this vocabulary, or none: it only saves merging. No
     special tokens are added, but the spelling of one in a text becomes its id. A null or empty text
-    has no ids. Null and repeated ``doc_id``s pass through.
+    has no ids. Null and repeated ``doc_id``s pass through, other columns are ignored, and an empty
+    table gives no rows.
     """
     encoder = _encoder(docs.sparkSession, vocabulary, lexicon_path)
     return docs.select(doc_id(), whole_text()).mapInArrow(encoder, _ENCODED)

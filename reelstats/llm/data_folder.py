@@ -30,15 +30,15 @@ def standard_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     return load_vocabulary(os.path.join(folder, TOKENIZER_FILE))
 
 
-def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
-    """Fit on the folder's labels of ``docs``, but for the third that is held out to measure it."""
-    labels = read_corpus_table(docs.sparkSession, data_dir, "labels")
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """Fit on the folder's labelled documents, but for the third that is held out to measure it."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     return fit_toxicity_model(docs, labels.where(~is_held_out()))
 
 
-def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
-    """Fit on the grades that the folder's labels give ``docs``."""
-    labels = read_corpus_table(docs.sparkSession, data_dir, "labels")
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """Fit on the grades that the folder's labels give its documents."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     readable = F.when(F.col("toxic") > 0, READABLE).otherwise(READABLE_AND_CIVIL)
     grade = F.when(F.col("quality") > 0, readable).when(F.col("quality") == 0, JUNK)
     return fit_quality_model(docs, labels.select("doc_id", grade.alias("grade")))

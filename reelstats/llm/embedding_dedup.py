@@ -75,7 +75,8 @@ def near_duplicate_vectors(
 
     A vector links with nothing if it is null, zero, not of the most common length, or has a null or
     non-finite component. Repeated rows link with each other and get the same result. A row with a
-    null id links like any other, but names no component and is not kept.
+    null id links like any other, but names no component and is not kept. Other columns are ignored,
+    and an empty table gives no rows.
     """
     if not (0 < min_cosine <= 1 and 0 < recall <= 1):
         raise ValueError("min_cosine and recall must be between 0 and 1")

@@ -55,7 +55,8 @@ def scan_licenses(
 
     Words are runs of letters and digits, in lower case. A template of fewer than ``shingle_words``
     is one shingle. Documents without a match, such as null or empty ones, have no row. Rows with
-    the same id, null included, are reported as one document.
+    the same id, null included, are reported as one document. Texts of any length are searched
+    whole, other columns are ignored, and an empty table gives no rows.
     """
     if not (0 < min_containment <= 1 and 0 < miss_probability < 1):
         raise ValueError("min_containment and miss_probability must be between 0 and 1")

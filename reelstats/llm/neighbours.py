@@ -123,7 +123,7 @@ def nearest_neighbours(
     A row takes no part if its id is null, or its vector is null, zero, not of the embeddings' most
     common length, or has a null or non-finite component. A query never finds its own id, and gets
     all others if there are too few. A repeated embedding is found repeatedly. A repeated query id
-    is searched once, with its greatest vector.
+    is searched once, with its greatest vector. Other columns are ignored; empty tables give no row.
     """
     if count < 1 or not 0 < confidence < 1:
         raise ValueError("count must be positive and confidence between 0 and 1")

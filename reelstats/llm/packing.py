@@ -58,7 +58,8 @@ def pack(
     """Give each piece a ``sequence_id`` and its ``offset`` there, without gaps from 0.
 
     Only ``length`` is read, and must be between 1 and ``max_tokens``. All other columns are passed
-    on, unless they have one of the two new names. Pieces of equal length are interchangeable.
+    on, unless they have one of the two new names. Pieces of equal length are interchangeable, a
+    repeated row is a piece of its own, and no pieces give no sequences.
 
     The lengths are dealt at random into blocks of about ``block_pieces``, which are packed side by
     side. Every block has the corpus's mix of lengths, so this costs about one sequence per block.

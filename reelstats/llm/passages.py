@@ -72,7 +72,8 @@ def remove_repeated_passages(
 
     Earlier means a lower ``doc_id``, so the first copy of a passage stays. Null ids come last, and
     equal ids are ordered by a hash of their text. Repeats within one document stay, as do rows that
-    repeat both id and text. A null, empty or short text is returned as it is.
+    repeat both id and text. A null, empty or short text is returned as it is, a text of any length
+    is searched whole, and an empty table gives no rows.
     """
     columns = carry(docs, replaced=["text", "removed_words", "removed_spans"])
     removed = F.aggregate("spans", F.lit(0), lambda total, span: total + span.end - span.start)

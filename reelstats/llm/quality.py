@@ -125,6 +125,7 @@ def grade_documents(
     A row is selected if it reaches ``min_grade`` with at least ``min_probability``. Columns with
     these names are replaced. Only the text counts, all of it, and nothing is shuffled. A model that
     has seen one grade gives it to all texts; one that has seen none expects null and selects all.
+    A null or blank text has score 0, and every row is kept as it is, whatever its id.
     """
     score = F.col("latent_score")
     tail = model.tail_probability(score, min_grade)

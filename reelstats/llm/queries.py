@@ -62,7 +62,7 @@ def bpe_round_trip(
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, by a model that has not seen the labels of the held-out third."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return score_toxicity(docs, toxicity_model(docs, data_dir)).select(
+    return score_toxicity(docs, toxicity_model(spark, data_dir)).select(
         "doc_id",
         is_held_out().alias("held_out"),
         "score",
@@ -78,7 +78,7 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's expected grade, and whether it is likely to be better than junk."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    graded = grade_documents(docs, quality_model(docs, data_dir), min_grade=READABLE)
+    graded = grade_documents(docs, quality_model(spark, data_dir), min_grade=READABLE)
     return graded.select("doc_id", "expected_grade", "tail_probability", "selected")
 
 

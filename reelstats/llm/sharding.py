@@ -52,7 +52,7 @@ def assign_shards(
 
     A shard is named ``h`` and its bits. ``size`` is a row's bytes, by default those of its
     ``text``; null counts as 0. No shard is empty, and none exceeds ``max_bytes`` unless it is a
-    single larger row. Columns with the added names are replaced.
+    single larger row. Columns with the added names are replaced; an empty table has no shards.
 
     Rows with the same key, null included, share a shard as long as they fit into one. No further
     bit of the key could split them, so beyond that they go to overflow shards (``o`` and bits),

@@ -62,6 +62,7 @@ def near_duplicate_groups(
 
     A null or blank text has fingerprint 0 and is linked like any other. Repeated rows are repeated
     in the result. A null id links but names no component, so a group of only such rows has null.
+    Texts of any length are hashed whole, other columns are ignored, and no rows give no rows.
     """
     prints = _fingerprints(docs, shingle_words)
     nodes = materialize(aggregate(prints, "node", first_id=F.min("doc_id")), "distinct")
@@ -79,7 +80,7 @@ def drop_near_duplicates(
     """One row, with all its columns, for each of the `near_duplicate_groups`.
 
     The lowest id stays and null ids come last. Rows with the same id are ordered by a hash of their
-    text, and a repeated row stays only once.
+    text, and a repeated row stays only once. Null and blank texts form one group.
     """
     prints = _fingerprints(docs, shingle_words)
     nodes = materialize(aggregate(prints, "node", first=F.min(F.struct(*IDENTITY))), "distinct")

@@ -8,6 +8,7 @@ The model is a sparse logistic regression on the words of a text and their stems
 never negative, so harmless words cannot outweigh an insult, however long the text is.
 """
 
+import logging
 import re
 import unicodedata
 from collections.abc import Sequence
@@ -63,6 +64,8 @@ _MIN_EVIDENCE = 5.0
 _HUNDREDTHS = 100
 _SENTENCES_AT_ONCE = 2048
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -109,6 +112,8 @@ def fit_toxicity_model(
     _, identity_features = _find_features(pa.array(terms, pa.string()))
     features = identity_features.append(_telling_features(sample, max_features)).unique()
     examples, is_toxic = collect_examples(sample, lambda texts: _find_features(texts, features)[0])
+    if not is_toxic.any():
+        log.warning("no toxic example among %d, so no text will be called toxic", len(is_toxic))
     swaps = _swap_matrix(sample, identity_terms, identity_features)
     pairing, named = pairing_weight * len(is_toxic) * swaps, slice(len(identity_features))
 
@@ -135,7 +140,8 @@ def score_toxicity(
 ) -> DataFrame:
     """Add ``score`` and ``is_toxic`` (from ``threshold`` on) to every row, replacing such columns.
 
-    Only the text counts, all of it, so equal texts get equal scores. Nothing is shuffled.
+    Only the text counts, all of it, so equal texts get equal scores. A null or empty one gets the
+    lowest. Every row is kept as it is, whatever its id, and nothing is shuffled.
     """
     scored = docs.withColumn("score", model.score())
     return scored.withColumn("is_toxic", F.col("score") >= threshold)
