@@ -1,7 +1,11 @@
 """From raw documents to packed training sequences.
 
 Filtering comes first, so that a rejected document is never the copy that deduplication keeps. Each
-stage takes the documents that the one before it kept; the data folder supplies the labels.
+stage takes the documents that the one before it kept. The two classifiers learn from the data
+folder's labelled examples, so they also work on a batch that has no labels of its own.
+
+Every stage reads texts whole and takes an empty table. All but the last keep any further columns,
+whatever their names, with their nulls.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,22 +22,28 @@ from reelstats.runtime.scratch import LoopState, frees_scratch
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the toxicity classifier rejects."""
-    return drop_toxic(docs, data_folder.toxicity_model(docs, sf_dir))
+    """Drop the documents that the toxicity classifier rejects. Null texts score lowest."""
+    return drop_toxic(docs, data_folder.toxicity_model(spark, sf_dir))
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are more likely junk than not."""
-    return select_by_quality(docs, data_folder.quality_model(docs, sf_dir), data_folder.READABLE)
+    """Drop the documents that are more likely junk than not. A null text counts as an empty one."""
+    return select_by_quality(docs, data_folder.quality_model(spark, sf_dir), data_folder.READABLE)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group with close SimHash fingerprints."""
+    """Keep the first document of each group with close SimHash fingerprints.
+
+    Repeated rows fall into one group, as do all null and blank texts.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages that an earlier document has, and recount ``n_chars`` if it is there."""
+    """Cut the passages that an earlier document has, and recount ``n_chars`` if it is there.
+
+    A document that loses all its words goes. Null and empty texts stay as they are.
+    """
     cleaned = drop_repeated_passages(docs, min_words=50)
     if "n_chars" not in docs.columns:
         return cleaned
@@ -42,7 +52,10 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every piece of every document, with its sequence and its offset there."""
+    """The token ids of every piece of every document, with its sequence and its offset there.
+
+    A null or empty text is packed as a lone separator.
+    """
     return pack(cut_into_pieces(encode(docs, data_folder.standard_vocabulary())))
 
 
