@@ -100,8 +100,8 @@ def near_duplicate_vectors(
     )
 
     random = np.random.default_rng(seed)
-    sample = draw_sample(nodes, census._replace(rows=size["rows"]), sample_rows)
-    sample = sample if len(sample) else np.ones((1, census.dimension))
+    sample = draw_sample(nodes.select("embedding"), size["rows"], sample_rows)
+    sample = matrix_of(sample, census.dimension) if len(sample) else np.ones((1, census.dimension))
     quantiser = learn_quantiser(sample[1::2], random)
     tables = plan_tables(quantiser, sample[::2], size["rows"], min_cosine, recall, random)
     # Half the linking angle, less a margin for rounding.

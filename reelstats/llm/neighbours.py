@@ -36,8 +36,8 @@ from reelstats.operators.totals import aggregate
 from reelstats.runtime.scratch import materialize
 
 _LEAF_ROWS = 256
-# The top of the tree is only as deep as leaves this many sampled vectors for each cell.
-_SAMPLED_PER_CELL = 8
+# How many sampled vectors place each cell's cuts, and about how few may have to do.
+_SAMPLED_PER_CELL, _LEAST_PER_CELL = 512, 8
 # More than rounding can change a squared distance on the unit sphere by.
 _NOISE = 1e-12
 _FOUND = "query_id bigint, vec_ids array<bigint>, scores array<double>"
@@ -110,7 +110,7 @@ def nearest_neighbours(
     confidence: float = 0.97,
     projections: int = 8,
     block_rows: int = 16_384,
-    sample_rows: int = 32_768,
+    sample_rows: int = 1_000_000,
     seed: int = 0,
 ) -> DataFrame:
     """For each query, the ``count`` other embeddings found with the largest inner products.
@@ -118,7 +118,7 @@ def nearest_neighbours(
     Both tables have ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank`` from 1, ``vec_id``
     and the exact ``score`` in double precision; ties go to the lower id. Each true neighbour is
     found with probability ``confidence`` or more. All embeddings are indexed, in blocks of about
-    ``block_rows``; at most ``sample_rows`` are brought to this process to place the top cuts.
+    ``block_rows``; at most ``sample_rows`` projections reach this process, to place the top cuts.
 
     A row takes no part if its id is null, or its vector is null, zero, not of the embeddings' most
     common length, or has a null or non-finite component. A query never finds its own id, and gets
@@ -134,11 +134,14 @@ def nearest_neighbours(
 
     matrix = np.random.default_rng(seed).standard_normal((census.dimension + 1, projections))
     projection = Projection(matrix, census.max_norm, chi_square_quantile(confidence, projections))
-    sample = projection.of_points(draw_sample(points, census, sample_rows))
-    depth = min(census.rows // block_rows, len(sample) // (2 * _SAMPLED_PER_CELL)).bit_length()
-    top = KdTree(sample, depth)
-    points = _located(points, top, projection.of_points, census.dimension)
-    asking = _located(asking, top, projection.of_queries, census.dimension)
+    of_point, of_query = (
+        _projected(project, census.dimension)
+        for project in (projection.of_points, projection.of_queries)
+    )
+    depth = min(census.rows // block_rows, sample_rows // _LEAST_PER_CELL).bit_length()
+    wanted = min(_SAMPLED_PER_CELL << depth, sample_rows)
+    top = KdTree(matrix_of(draw_sample(points, census.rows, wanted, of_point), projections), depth)
+    points, asking = _located(points, of_point, top), _located(asking, of_query, top)
 
     # Written down, because row numbers may change when a lost task is run again.
     points = materialize(points.withColumn("lot", F.monotonically_increasing_id()), "projected")
@@ -178,17 +181,22 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     return high
 
 
-def _located(vectors: DataFrame, top: KdTree, project: Callable, dimension: int) -> DataFrame:
+def _projected(project: Callable[[np.ndarray], np.ndarray], dimension: int) -> Column:
+    def project_all(embeddings: pa.Array) -> pa.Array:
+        at = project(matrix_of(embeddings, dimension))
+        return pa.ListArray.from_arrays(np.arange(len(at) + 1) * at.shape[1], at.ravel())
+
+    return F.arrow_udf(project_all, "array<double>")("embedding")
+
+
+def _located(vectors: DataFrame, projected: Column, top: KdTree) -> DataFrame:
     """Add each vector's projection, ``at``, and the ``cell`` in which that lies."""
     axes, cuts = top.axes, top.cuts
 
-    def locate(embeddings: pa.Array) -> pa.Array:
-        at = project(matrix_of(embeddings, dimension))
-        lists = pa.ListArray.from_arrays(np.arange(len(at) + 1) * at.shape[1], at.ravel())
-        return pa.StructArray.from_arrays([lists, leaves_of(at, axes, cuts)], ["at", "cell"])
+    def cells_of(at: pa.Array) -> pa.Array:
+        return pa.array(leaves_of(matrix_of(at, len(at[0])), axes, cuts))
 
-    place = F.arrow_udf(locate, "at array<double>, cell bigint")("embedding")
-    return vectors.withColumn("place", place).select("vec_id", "embedding", "place.*")
+    return vectors.withColumns({"at": projected, "cell": F.arrow_udf(cells_of, "long")(projected)})
 
 
 class _Cells:

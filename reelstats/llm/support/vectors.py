@@ -36,11 +36,13 @@ def is_comparable(census: Census) -> Column:
     return F.coalesce((F.size("embedding") == census.dimension) & _is_sound(), F.lit(False))
 
 
-def draw_sample(vectors: DataFrame, census: Census, max_rows: int) -> np.ndarray:
-    """Up to ``max_rows`` of the comparable vectors, chosen and ordered by their hashes."""
-    draw = F.xxhash64("embedding")
-    drawn = vectors.where(F.pmod(draw, max(census.rows, 1)) < max_rows).select("embedding")
-    return matrix_of(drawn.orderBy(draw).limit(max_rows).toArrow()["embedding"], census.dimension)
+def draw_sample(
+    vectors: DataFrame, rows: int, max_rows: int, value: Column | str = "embedding"
+) -> pa.ChunkedArray:
+    """``value`` for up to ``max_rows`` of a table's ``rows``, chosen and ordered by hash."""
+    drawn = vectors.withColumn("draw", F.xxhash64(*vectors.columns))
+    drawn = drawn.where(F.pmod("draw", max(rows, 1)) < max_rows).select("draw", value)
+    return drawn.orderBy("draw").limit(max_rows).toArrow().column(1)
 
 
 def matrix_of(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
