@@ -125,7 +125,7 @@ def _turned(start: np.ndarray, towards: np.ndarray, cosine: float) -> np.ndarray
 
 def _substrings(length: int, random: np.random.Generator) -> np.ndarray:
     """Cut the code into disjoint substrings, and shuffle its bits when they are used up."""
-    per_round = CODE_BITS // length
+    per_code = CODE_BITS // length
     orders = [np.arange(CODE_BITS)]
-    orders += [random.permutation(CODE_BITS) for _ in range(_MAX_TABLES // per_round)]
-    return np.array(orders)[:, : per_round * length].reshape(-1, length)[:_MAX_TABLES]
+    orders += [random.permutation(CODE_BITS) for _ in range(_MAX_TABLES // per_code)]
+    return np.array(orders)[:, : per_code * length].reshape(-1, length)[:_MAX_TABLES]

@@ -42,7 +42,7 @@ class KdTree:
     def nearest_first(self, target: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Batches of rows and their squared distances, ascending (Hjaltason and Samet 1999).
 
-        Nodes are opened nearest first, twice as many leaves in each round. A point is handed out
+        Nodes are opened nearest first, twice as many leaves each time. A point is handed out
         once no unopened node can hold a nearer one, so a search that stops early reads little.
         """
         bounds = box_distances(self._lows, self._highs, target).tolist()

@@ -40,7 +40,7 @@ def with_roots(nodes: DataFrame, edges: DataFrame, block_edges: int = BLOCK_EDGE
 
     ``edges`` are any number of `stars`. A pass merges the stars within blocks of about
     ``block_edges`` edges and then moves every edge on to its root's root, which at least matches
-    a round of star contraction (Kiveris et al. 2014). Blocks follow the leaves and not the roots,
+    a step of star contraction (Kiveris et al. 2014). Blocks follow the leaves and not the roots,
     so a huge component is spread like any other edges.
     """
     loop = LoopState(nodes.sparkSession, "components")

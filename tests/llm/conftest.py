@@ -3,6 +3,7 @@
 import os
 from collections.abc import Iterator
 
+import hypothesis
 import pytest
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -12,6 +13,16 @@ from reelstats.llm.data_folder import TOKENIZER_FILE, standard_vocabulary
 from tests.llm.corpora import AT_SCALE
 from tests.support import settings
 
+# The same examples in every run, and no time limits, as Spark keeps the machine busy.
+hypothesis.settings.register_profile(
+    "corpus",
+    database=None,
+    deadline=None,
+    derandomize=True,
+    suppress_health_check=[hypothesis.HealthCheck.too_slow],
+)
+hypothesis.settings.load_profile("corpus")
+
 
 @pytest.fixture
 def at_scale(spark) -> Iterator[SparkSession]:

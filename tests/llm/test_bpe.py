@@ -38,7 +38,7 @@ def lexicon_of(folder, entries):
     return Lexicon(str(path))
 
 
-@settings(max_examples=600, deadline=None)
+@settings(max_examples=600)
 @given(st.lists(texts, max_size=4))
 def test_any_texts_split_and_merge_as_in_the_library(vocabulary, tokenizer, batch):
     words, offsets = split_words(pa.array(batch, pa.string()), vocabulary.added_tokens)
@@ -60,7 +60,6 @@ def test_long_words_merge_as_in_the_library(vocabulary, tokenizer, length, alpha
 words = st.text("abé", min_size=1, max_size=5).map(str.encode)
 
 
-@settings(deadline=None)
 @given(st.dictionaries(words, st.lists(st.integers(0, 2), max_size=4)), st.lists(words))
 def test_a_lexicon_knows_just_its_words(tmp_path_factory, entries, others):
     asked = [*others, *entries]
