@@ -16,7 +16,7 @@ from reelstats.models.forecast import forecast_genre_volume, market_curve
 from reelstats.models.genres import infer_movie_genres, taste_clusters
 from reelstats.models.holdout import hold_out_newest
 from reelstats.models.prediction import predict_ratings
-from reelstats.models.recommendations import movie_embedding_neighbours, recommend
+from reelstats.models.recommendations import learn_tastes, movie_embedding_neighbours, recommend
 from reelstats.registry import queries_in
 from reelstats.runtime.session import run_concurrently
 from reelstats.sources.tables import read_table, read_tables
@@ -131,6 +131,18 @@ def test_a_niche_movie_beats_many_popular_ones_for_the_user_it_suits(spark):
     assert rows_of(picks) == [(-20, 1, -10)]
 
 
+def test_every_trained_movie_competes_by_its_learned_score(spark):
+    pairs = [(user, movie) for user, movie, _, _ in two_taste_groups(300, 200)]
+    rated = frame(spark, pairs, "user_id bigint, movie_id bigint")
+    users, movies = (dict(rows_of(vectors)) for vectors in learn_tastes(rated))
+    picks = recommend(rated, rated.select("user_id").distinct(), count=1).collect()
+    assert len(picks) == len(users)
+    for user, _, picked in picks:
+        unseen = movies.keys() - {movie for rater, movie in pairs if rater == user}
+        scores = {movie: np.dot(users[user], movies[movie]) for movie in unseen}
+        assert scores[picked] == pytest.approx(max(scores.values()), abs=1e-4)
+
+
 def test_neighbours_share_a_taste_even_without_a_common_rater(spark):
     ratings = [row for row in two_taste_groups() if (row[1], row[0] % 4) not in {(0, 0), (2, 2)}]
     movies = frame(spark, [(n, n, f"Movie {n}", None) for n in range(39)], "movies")
