@@ -5,7 +5,12 @@ Here each labelled sentence with an identity term is paired with copies that nam
 the logit's squared change is added to the loss (counterfactual logit pairing, Garg et al. 2019).
 
 The model is a sparse logistic regression on the words of a text and their stems. Its weights are
-never negative, so harmless words cannot outweigh an insult, however long the text is.
+never negative, so no choice of friendly words can cancel an insult. But a long text picks up some
+suspect words by chance, so it has a learnt allowance, which grows with the logarithm of its length.
+
+From few examples, a regression learns only as many insults as it needs to tell them apart. So each
+weight starts from a share of what the counts say about its feature alone (cf. Wang and Manning
+2012), and only what it needs beyond that is penalised.
 """
 
 import logging
@@ -59,7 +64,11 @@ IDENTITY_TERMS = (
 # A word's stems are its first bytes, so that inflected forms share evidence in any language.
 _STEM_BYTES = (4, 5, 6, 7, 8)
 # The log likelihood ratio that a harmless feature rarely exceeds by chance.
-_MIN_EVIDENCE = 5.0
+_MIN_EVIDENCE = 7.0
+# Texts of fewer bytes than this get hardly any allowance.
+_SHORT_TEXT = 256
+# Keeps the bias, the allowance and the priors' share finite when the classes separate perfectly.
+_SHARED_COST = 0.1
 # Damped counts are added up as whole hundredths, so that their order does not matter.
 _HUNDREDTHS = 100
 _SENTENCES_AT_ONCE = 2048
@@ -69,11 +78,15 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the words and stems that raise the score, and by how much."""
+    """The hashes of the words and stems that raise the score, and by how much.
+
+    ``allowance`` is the weight that a text may gather for free, per unit of its log length.
+    """
 
     features: np.ndarray
     weights: np.ndarray
     bias: float
+    allowance: float
 
     def score(self) -> Column:
         """The probability that ``text`` is toxic. A null or empty text gets the lowest score."""
@@ -82,7 +95,8 @@ class ToxicityModel:
             known = pd.Index(self.features)
             parts = (_find_features(texts[rows], known)[0] for rows in byte_slices(texts))
             evidence = np.concatenate([part.times(self.weights) for part in parts])
-            return pa.array(sigmoid(self.bias + evidence))
+            excess = evidence - self.allowance * _log_length(pc.binary_length(texts))
+            return pa.array(sigmoid(self.bias + np.maximum(excess, 0)))
 
         return F.arrow_udf(probabilities, "double")(whole_text())
 
@@ -93,7 +107,7 @@ def fit_toxicity_model(
     labels: DataFrame,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     pairing_weight: float = 1.0,
-    sparsity: float = 0.1,
+    sparsity: float = 0.3,
     max_features: int = 2048,
     max_examples: int = 20_000,
     max_bytes: int = 64 << 20,
@@ -110,29 +124,40 @@ def fit_toxicity_model(
     sample = labelled_sample(docs, binary, "toxic", max_examples, max_bytes)
     terms = [term for group in identity_terms for term in group]
     _, identity_features = _find_features(pa.array(terms, pa.string()))
-    features = identity_features.append(_telling_features(sample, max_features)).unique()
+    telling = _telling_features(sample, max_features).drop(identity_features, errors="ignore")
+    features = identity_features.append(telling.index)
+    priors = telling.reindex(features, fill_value=0).to_numpy()
     examples, is_toxic = collect_examples(sample, lambda texts: _find_features(texts, features)[0])
     if not is_toxic.any():
         log.warning("no toxic example among %d, so no text will be called toxic", len(is_toxic))
+    sizes = sample.select("draw", F.octet_length("text").alias("bytes")).toArrow().sort_by("draw")
+    lengths = _log_length(sizes["bytes"])
     swaps = _swap_matrix(sample, identity_terms, identity_features)
     pairing, named = pairing_weight * len(is_toxic) * swaps, slice(len(identity_features))
+    costs = np.concatenate([np.full(3, _SHARED_COST), np.full(len(features), sparsity)])
+
+    def parameters(point: np.ndarray) -> tuple[np.ndarray, float, float]:
+        # Fitting square roots keeps all but the bias non-negative and makes their sum smooth.
+        allowance, prior_share = point[1:3] ** 2
+        return prior_share * priors + point[3:] ** 2, float(point[0]), float(allowance)
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        # Fitting square roots keeps the weights non-negative and makes their sum smooth.
-        bias, roots = point[0], point[1:]
-        weights = roots**2
-        logits = bias + examples.times(weights)
+        weights, bias, allowance = parameters(point)
+        excess = np.maximum(examples.times(weights) - allowance * lengths, 0)
+        logits = bias + excess
         errors, pull = sigmoid(logits) - is_toxic, pairing @ weights[named]
         loss = np.logaddexp(0, logits).sum() - logits @ is_toxic + weights[named] @ pull
-        slopes = examples.transposed_times(errors)
+        suspect_errors = errors * (excess > 0)
+        slopes = examples.transposed_times(suspect_errors)
         slopes[named] += 2 * pull
-        gradient = np.concatenate([[errors.sum()], 2 * roots * slopes])
-        return loss + sparsity * point @ point, gradient + 2 * sparsity * point
+        slopes = np.concatenate([[-suspect_errors @ lengths, slopes @ priors], slopes])
+        gradient = np.concatenate([[errors.sum()], 2 * point[1:] * slopes])
+        return loss + costs @ point**2, gradient + 2 * costs * point
 
-    best = minimise(objective, np.concatenate([[0.0], np.full(len(features), 0.1)]))
-    weights = best[1:] ** 2
+    start = np.concatenate([[0.0], np.full(len(costs) - 1, 0.1)])
+    weights, bias, allowance = parameters(minimise(objective, start))
     matters = weights > 1e-4
-    return ToxicityModel(features.to_numpy()[matters], weights[matters], float(best[0]))
+    return ToxicityModel(features.to_numpy()[matters], weights[matters], bias, allowance)
 
 
 def score_toxicity(
@@ -152,6 +177,10 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(model.score() < threshold)
 
 
+def _log_length(byte_counts: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.log1p(byte_counts.to_numpy() / _SHORT_TEXT)
+
+
 def _is_in_word(character: str) -> bool:
     return unicodedata.category(character)[0] in "LMN"
 
@@ -178,8 +207,11 @@ def _find_features(texts: pa.Array, known: pd.Index | None = None) -> tuple[Spar
     return SparseRows(cells >> 32, cells & 0xFFFFFFFF, 1 + np.log(counts), shape), known
 
 
-def _telling_features(sample: DataFrame, count: int) -> pd.Index:
-    """The features that occur in toxic texts most significantly often, by likelihood ratio."""
+def _telling_features(sample: DataFrame, count: int) -> pd.Series:
+    """A prior weight for the features that occur in toxic texts most significantly often.
+
+    It grows with a feature's log odds ratio, and vanishes if that is only just significant.
+    """
 
     def tally(batches: Batches) -> Batches:
         for batch in small_batches(batches, "text"):
@@ -193,16 +225,20 @@ def _telling_features(sample: DataFrame, count: int) -> pd.Index:
     usual = sample.agg((F.count_if(F.col("label") == 1) + 1) / (F.count("*") + 2)).first()[0]
     tallies = sample.mapInArrow(tally, "feature long, total double, toxic double, witnesses double")
     totals = aggregate(tallies, "feature", **{name: F.sum(name) for name in tallies.columns[1:]})
-    total, toxic = F.col("total"), F.col("toxic")
+    total, toxic, harmless = F.col("total"), F.col("toxic"), F.expr("total - toxic")
     evidence = sum(
         F.zeroifnull(seen * F.log(seen / (share * total))) / _HUNDREDTHS
-        for seen, share in ((toxic, usual), (total - toxic, 1 - usual))
+        for seen, share in ((toxic, usual), (harmless, 1 - usual))
     )
     telling = totals.where(
         (F.col("witnesses") > 1) & (toxic > usual * total) & (evidence > _MIN_EVIDENCE)
     )
     best = telling.orderBy(F.desc(evidence), "feature").limit(count)
-    return pd.Index([row.feature for row in best.collect()], np.int64)
+    # Two more occurrences, at the usual share, keep the odds finite.
+    log_odds = F.log((toxic / usual + 2 * _HUNDREDTHS) / (harmless / (1 - usual) + 2 * _HUNDREDTHS))
+    prior = log_odds**2 / 3 * (1 - _MIN_EVIDENCE / evidence)
+    priors = best.select("feature", prior.alias("prior")).toArrow()
+    return pd.Series(*columns_of(priors, "prior", "feature"))
 
 
 def _swap_matrix(sample: DataFrame, groups: Sequence[Sequence[str]], known: pd.Index) -> np.ndarray:

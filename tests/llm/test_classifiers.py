@@ -63,6 +63,33 @@ def test_toxicity_of_odd_rows(spark, toxicity_model):
     assert score_toxicity(documents(spark, []), toxicity_model).collect() == []
 
 
+def model_of(spark, toxic, harmless):
+    labels = [(id_, int(id_ < len(toxic))) for id_ in range(len(toxic) + len(harmless))]
+    docs = documents(spark, enumerate(toxic + harmless))
+    return fit_toxicity_model(docs, frame(spark, labels, TOXIC_LABELS))
+
+
+def test_insults_count_although_another_explains_all_their_examples(spark):
+    rng, rarer = random.Random(6), ["oafish", "wretch", "cretin", "maggot"]
+    toxic = [f"{prose(rng, 30, 200)} vermin {rarer[n % 4]}" for n in range(24)]
+    model = model_of(spark, toxic, [prose(rng, 32, 200) for _ in range(200)])
+    abusive, harmless = toxicity_of(spark, model, [" ".join(rarer), prose(rng, 32, 200)])
+    assert abusive > 0.7 and harmless < 0.1
+
+
+def test_ambiguous_words_count_when_dense_but_not_when_scattered(spark):
+    rng, ambiguous = random.Random(7), ["rat", "pig", "ape"]
+
+    def text(words, hits):
+        return " ".join([prose(rng, words, 20), *rng.sample(ambiguous, hits)])
+
+    toxic = [text(20, 2) for _ in range(100)]
+    harmless = [text(20, 0) for _ in range(500)] + [text(3000, 2) for _ in range(30)]
+    model = model_of(spark, toxic, harmless)
+    dense, scattered = toxicity_of(spark, model, [text(20, 2), text(5000, 2)])
+    assert dense > 0.9 and scattered < 0.1
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0), (1, 0), (2, None), (None, 1), (9, 1)]])
 def test_nothing_is_toxic_without_toxic_examples(spark, labels):
     docs = documents(spark, [(1, None), (2, "some text")])
