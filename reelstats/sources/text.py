@@ -4,13 +4,11 @@ Line numbers decide which of two lines with one id applies, and tell an operator
 line is. Spark reads a large file as many splits, so the numbers come from the split sizes.
 """
 
-import re
-from collections import Counter
 from collections.abc import Callable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstats.runtime.scratch import materialize
@@ -19,6 +17,7 @@ from reelstats.runtime.scratch import materialize
 _MAX_LITERAL_SPLITS = 64
 # Up to this many, 32 MB of shifts for 256 TB of text, they are broadcast.
 _MAX_BROADCAST_SPLITS = 2_000_000
+_NUMBER_WIDTH = 20
 
 
 def read_lines(
@@ -54,34 +53,29 @@ def _scan(spark: SparkSession, path: str, shard: int) -> DataFrame:
     )
 
 
-def _shifts(lines: DataFrame) -> dict[int, int]:
-    """Per split, what to add to its consecutive row ids to get line numbers.
-
-    This collects one short row per input split: no more than Spark held to schedule the scan.
-    """
+def _shifts(lines: DataFrame) -> DataFrame:
+    """Per ``_split``, the ``_shift`` that turns its consecutive row ids into line numbers."""
     splits = lines.groupBy("_split", "shard", "_file", "_start").agg(
         F.min("_row").alias("first"), F.count("*").alias("size")
     )
-    lines_before: Counter[int] = Counter()
-    shifts = {}
-    for split in sorted(splits.collect(), key=_reading_order):
-        shifts[split["_split"]] = lines_before[split.shard] + 1 - split.first
-        lines_before[split.shard] += split.size
-    return shifts
+    reading_order = Window.partitionBy("shard").orderBy(_numbers_padded("_file"), "_file", "_start")
+    lines_before = F.sum("size").over(reading_order) - F.col("size")
+    return splits.select("_split", (lines_before + 1 - F.col("first")).alias("_shift"))
 
 
-def _with_shift(lines: DataFrame, shifts: dict[int, int]) -> DataFrame:
-    if 0 < len(shifts) <= _MAX_LITERAL_SPLITS:
-        entries = ", ".join(f"{split}L, {shift}L" for split, shift in shifts.items())
+def _with_shift(lines: DataFrame, shifts: DataFrame) -> DataFrame:
+    fetched = shifts.limit(_MAX_BROADCAST_SPLITS + 1).toArrow()
+    if 0 < len(fetched) <= _MAX_LITERAL_SPLITS:
+        entries = ", ".join(f"{row['_split']}L, {row['_shift']}L" for row in fetched.to_pylist())
         return lines.withColumn("_shift", F.expr(f"map({entries})[_split]"))
-    columns = [pa.array(values, pa.int64()) for values in (list(shifts), list(shifts.values()))]
-    table = lines.sparkSession.createDataFrame(pa.table(columns, names=["_split", "_shift"]))
-    if len(shifts) <= _MAX_BROADCAST_SPLITS:
-        table = F.broadcast(table)
+    if len(fetched) <= _MAX_BROADCAST_SPLITS:
+        table = F.broadcast(lines.sparkSession.createDataFrame(fetched))
+    else:
+        table = materialize(shifts, "shifts")
     return lines.join(table, "_split", "left")
 
 
-def _reading_order(split: Row) -> tuple[str, str, int]:
-    """Numbers in names compare as numbers, so ``part-100000`` follows ``part-99999``."""
-    padded = re.sub(r"[0-9]+", lambda digits: digits[0].zfill(20), split["_file"])
-    return padded, split["_file"], split["_start"]
+def _numbers_padded(name: str) -> Column:
+    """A name with its numbers at one width, so that ``part-100000`` follows ``part-99999``."""
+    widened = F.regexp_replace(name, "([0-9]+)", "0" * _NUMBER_WIDTH + "$1")
+    return F.regexp_replace(widened, f"0*([0-9]{{{_NUMBER_WIDTH},}})", "$1")

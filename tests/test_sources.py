@@ -12,7 +12,15 @@ from reelstats.runtime.scratch import LoopState, frees_scratch, materialize, sha
 from reelstats.sources.commits import CommitTable
 from reelstats.sources.outputs import write_table
 from reelstats.sources.text import read_lines
-from tests.support import assert_same_rows, frame, records_moved, rows_of, settings
+from tests.support import (
+    NO_BROADCASTS,
+    assert_same_rows,
+    executed_plan,
+    frame,
+    records_moved,
+    rows_of,
+    settings,
+)
 
 COUNTS = "id bigint, n bigint"
 
@@ -26,6 +34,17 @@ def test_lines_are_numbered_across_few_and_many_splits(spark, tmp_path, line_end
     assert_same_rows(numbered.select("line_no", "line"), enumerate(lines, start=1))
 
 
+def test_lines_are_numbered_when_the_splits_are_too_many_to_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("reelstats.sources.text._MAX_LITERAL_SPLITS", 1)
+    monkeypatch.setattr("reelstats.sources.text._MAX_BROADCAST_SPLITS", 2)
+    lines = [f"line {number}" for number in range(100)]
+    (tmp_path / "lines.txt").write_text("\n".join(lines))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "101", **NO_BROADCASTS}):
+        numbered = read_lines(spark, [str(tmp_path / "lines.txt")]).select("line_no", "line")
+        assert_same_rows(numbered, enumerate(lines, start=1))
+    assert "Broadcast" not in executed_plan(numbered)
+
+
 def test_a_folder_reads_as_its_files_in_order_and_each_path_is_a_shard(spark, tmp_path):
     (tmp_path / "parts").mkdir()
     contents = {"part-99999": "a\nb\n", "part-100000": "long c\nlong d\n", "part-100001": ""}
