@@ -9,13 +9,13 @@ import logging
 from abc import ABC, abstractmethod
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelstats.operators.dimensions import current_movies, current_users
 from reelstats.operators.lookups import last_per_key, salted_lookup
-from reelstats.operators.totals import aggregate
+from reelstats.operators.totals import aggregate, counted, totals_by
 from reelstats.plans.core import movie_totals
 from reelstats.runtime import files
 from reelstats.runtime.scratch import frees_scratch, materialize
@@ -29,8 +29,12 @@ log = logging.getLogger(__name__)
 
 def delivery_id(lines: DataFrame) -> str:
     """Names a delivery by its content: the number of lines and a checksum over all of them."""
+    return lines.agg(_digest(lines)).first()[0]
+
+
+def _digest(lines: DataFrame) -> Column:
     checksum = F.bit_xor(F.xxhash64(*sorted(lines.columns)))
-    return lines.agg(F.concat_ws("_", F.count("*"), F.hex(checksum))).first()[0]
+    return F.concat_ws("_", F.count("*"), F.hex(checksum))
 
 
 class Store(ABC):
@@ -63,10 +67,7 @@ class Store(ABC):
         if any(self.table.history(lambda commit: commit.label == delivery)):
             log.info("delivery %s is already in %s", delivery, self.folder)
             return False
-        write_quarantine(self.line_format.rejected(lines), self.folder, delivery)
-        changes = self._changes(self.table.read(), self.line_format.accepted(lines))
-        self.table.commit(self.table.next_number(), changes, label=delivery)
-        log.info("merged delivery %s into %s", delivery, self.folder)
+        self._apply(delivery, self.line_format.accepted(lines), self.line_format.rejected(lines))
         return True
 
     def applied(self) -> list[str]:
@@ -85,6 +86,12 @@ class Store(ABC):
         rows = self._as_stored(self.table.read(before=None if as_of is None else as_of + 1))
         return rows.to(StructType.fromDDL(SCHEMAS[self.line_format.table]))
 
+    def _apply(self, delivery: str, delivered: DataFrame, rejected: DataFrame) -> None:
+        write_quarantine(rejected, self.folder, delivery)
+        changes = self._changes(self.table.read(), delivered)
+        self.table.commit(self.table.next_number(), changes, label=delivery)
+        log.info("merged delivery %s into %s", delivery, self.folder)
+
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         """By default a key has one row, so it can stand in for the line number."""
         return rows.withColumn("line_no", F.col(self.key[0])) if self.key else rows
@@ -205,14 +212,29 @@ class MovieTotals(Store):
     schema = "movie_id bigint, stored_count bigint, added_count bigint, rating_sum double"
     key = ("movie_id",)
 
+    @frees_scratch
     def merge(self, lines: DataFrame, known_id: str | None = None) -> bool:
-        """Apply each rating file as a delivery of its own, so that one sent again is skipped."""
-        if known_id:
-            return super().merge(lines, known_id)
-        any_new = False
-        for (shard,) in sorted(lines.select("shard").distinct().collect()):
-            any_new |= super().merge(lines.where(F.col("shard") == shard))
-        return any_new
+        """Apply each rating file as a delivery of its own, so that one sent again is skipped.
+
+        The lines are read three times, however many files they come from: for the files' ids, their
+        totals and their quarantines. Each commit then reads only its own part of the last two. The
+        ids are always those of single files, so ``known_id`` is not needed.
+        """
+        applied = set(self.applied())
+        offered = aggregate(lines, "shard", delivery=_digest(lines)).collect()
+        new = {shard: delivery for shard, delivery in sorted(offered) if delivery not in applied}
+        log.info("%d of %d files are new to %s", len(new), len(offered), self.folder)
+        if not new:
+            return False
+        lines = lines.where(F.col("shard").isin(list(new)))
+        added = totals_by(counted(RATINGS.accepted(lines), "movie_id"), "shard", "movie_id")
+        added = materialize(added, "added", partition_by="shard")
+        rejected = RATINGS.rejected(lines)
+        rejected = materialize(rejected, "rejected", partition_by="shard").select(rejected.columns)
+        for shard, delivery in new.items():
+            in_file = F.col("shard") == shard
+            self._apply(delivery, added.where(in_file), rejected.where(in_file))
+        return True
 
     def read(self) -> DataFrame:
         """Each movie id's ratings from the history and from deliveries, and their mean."""
@@ -236,7 +258,8 @@ class MovieTotals(Store):
         )
 
     def _changes(self, current: DataFrame, delivered: DataFrame) -> DataFrame:
-        added = movie_totals(delivered).toDF("movie_id", "new_sum", "new_count")
+        """Here the delivered lines arrive as their totals per movie."""
+        added = delivered.drop("shard").toDF("movie_id", "new_sum", "new_count")
         return (
             added.join(current, "movie_id", "left")
             .fillna(0)

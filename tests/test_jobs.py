@@ -17,6 +17,7 @@ from tests.support import (
     executed_plan,
     frame,
     ratings_frame,
+    records_moved,
     rows_of,
     write_data_folder,
 )
@@ -128,6 +129,20 @@ def test_totals_resume_after_a_stop_between_two_files(spark, tmp_path, monkeypat
     assert_same_rows(restarted.read(), [(1, 1, 2, 3, 3.0), (2, 0, 2, 2, 3.0)])
 
 
+def test_totals_do_not_read_the_whole_delivery_for_each_of_its_files(spark, tmp_path):
+    # Every thousandth line is made up to be faulty, all of them in the first file.
+    line = "if(id % 1000 = 0, 'faulty', concat_ws(',', id, id % 2, 4, 0)) AS line"
+    lines = spark.range(10_000).selectExpr("id AS line_no", "int(id % 5) AS shard", line)
+    store = MovieTotals(spark, str(tmp_path))
+    store.seed(ratings_frame(spark, [(1, 1, 4.0)]))
+    with records_moved(spark) as moved:
+        assert store.merge(lines)
+    assert moved["read"] < 3.1 * 10_000
+    assert_same_rows(store.read(), [(0, 0, 4990, 4990, 4.0), (1, 1, 5000, 5001, 4.0)])
+    quarantines = [pq.read_table(tmp_path / "quarantine" / name) for name in store.applied()]
+    assert [table["shard"].to_pylist() for table in quarantines] == [[]] * 4 + [[0] * 10]
+
+
 def test_the_wide_table_is_split_by_year_and_replaced_as_a_whole(spark, tmp_path):
     lookups = [frame(spark, [], table) for table in ("movies", "users", "occupations")]
     for times in ([0, 10**9], [0, None]):
