@@ -65,6 +65,8 @@ IDENTITY_TERMS = (
 _STEM_BYTES = (4, 5, 6, 7, 8)
 # The log likelihood ratio that a harmless feature rarely exceeds by chance.
 _MIN_EVIDENCE = 7.0
+# A prior plays a lower log odds ratio down and a higher one up, so ambiguous words count little.
+_CLEAR_LOG_ODDS = 3
 # Texts of fewer bytes than this get hardly any allowance.
 _SHORT_TEXT = 256
 # Keeps the bias, the allowance and the priors' share finite when the classes separate perfectly.
@@ -117,8 +119,9 @@ def fit_toxicity_model(
     The fit uses a sample of at most ``max_examples`` whole texts and ``max_bytes``. Spark counts
     their words and keeps the ``max_features`` that point to toxicity most clearly; only their
     occurrences reach this process. ``pairing_weight`` scales the mean squared change of the logit
-    under swaps against the mean log loss, and ``sparsity`` is the cost of a unit of weight against
-    the summed log loss. Without toxic examples, every text gets one score of at most 0.5.
+    under swaps against the mean log loss, and ``sparsity`` is the cost of a unit of weight beyond
+    its prior against the summed log loss. Identity terms have no prior. Without toxic examples,
+    every text gets one score of at most 0.5.
     """
     binary = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic"))
     sample = labelled_sample(docs, binary, "toxic", max_examples, max_bytes)
@@ -236,13 +239,13 @@ def _telling_features(sample: DataFrame, count: int) -> pd.Series:
     best = telling.orderBy(F.desc(evidence), "feature").limit(count)
     # Two more occurrences, at the usual share, keep the odds finite.
     log_odds = F.log((toxic / usual + 2 * _HUNDREDTHS) / (harmless / (1 - usual) + 2 * _HUNDREDTHS))
-    prior = log_odds**2 / 3 * (1 - _MIN_EVIDENCE / evidence)
+    prior = log_odds**2 / _CLEAR_LOG_ODDS * (1 - _MIN_EVIDENCE / evidence)
     priors = best.select("feature", prior.alias("prior")).toArrow()
     return pd.Series(*columns_of(priors, "prior", "feature"))
 
 
 def _swap_matrix(sample: DataFrame, groups: Sequence[Sequence[str]], known: pd.Index) -> np.ndarray:
-    """M such that w M w is the mean squared change of a sentence's logit under a swap.
+    """M such that w M w bounds the mean squared change of a sentence's logit under a swap.
 
     Only the features of identity terms change, so any number of pairs adds up to one small matrix.
     """
