@@ -7,7 +7,8 @@ from reelstats.graph.links import likes, links, votes
 from reelstats.operators.lookups import lookup
 from reelstats.operators.ordering import top_per_group
 from reelstats.operators.overlaps import overlaps
-from reelstats.operators.totals import MIN_RATINGS, PAIR, aggregate
+from reelstats.operators.spread import spread
+from reelstats.operators.totals import MIN_RATINGS, PAIR, aggregate, counted
 from reelstats.runtime.scratch import frees_scratch, materialize
 
 # Two accounts are compared if their MinHash signatures agree on enough whole bands. At a Jaccard
@@ -17,9 +18,11 @@ HASHES_PER_BAND = 6
 MIN_EQUAL_BANDS = 2
 
 
+@frees_scratch
 def movie_pair_similarity(ratings: DataFrame, min_common: int = MIN_RATINGS) -> DataFrame:
     """The cosine between the votes of every two movies that share ``min_common`` raters."""
-    voters = votes(ratings).selectExpr("user_id AS group", "movie_id AS member", "vote AS weight")
+    cast = votes(spread(counted(ratings, *PAIR), *PAIR))
+    voters = cast.selectExpr("user_id AS group", "movie_id AS member", "vote AS weight")
     return overlaps(materialize(voters, "votes"), min_common).selectExpr(
         "least(member_a, member_b) AS movie_a",
         "greatest(member_a, member_b) AS movie_b",

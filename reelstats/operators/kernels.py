@@ -16,46 +16,77 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Rows per dense product, which bounds its memory.
 _SLICE = 256
 _BATCHES_AT_ONCE = 64
+_PAIRS_AT_ONCE = 500_000
 # More than floating-point error can change a cosine by.
 _NOISE = 1e-12
 _NEIGHBOURS = pa.schema({"id": pa.int64(), "neighbour": pa.int64(), "cosine": pa.float64()})
+_TAILS = pa.schema({"tile": pa.int32(), "tails": pa.binary()})
 _PICKS = pa.schema({"user_id": pa.int64(), "movie_id": pa.int64(), "score": pa.float64()})
 
 
-def tile_overlaps(tile: pa.Table, min_shared: int, closest: int | None) -> pa.Table:
-    """Count the groups that the members of two stripes share. A row lists one group's members.
+def tails_by_tile(batches: Iterable[pa.RecordBatch], ranges: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Each sorted list from where it enters a range, packed per tile. Its ``heads`` lie in that."""
+    firsts, salts = (ranges[name].to_numpy() for name in ("first", "salts"))
+    first_tile = np.cumsum(salts) - salts
+    for lists in batches:
+        entries = {name: lists[name].flatten().to_numpy() for name in ("member", "weight", "marks")}
+        lengths = lists["member"].value_lengths().to_numpy()
+        row = np.repeat(np.arange(len(lists)), lengths)
+        within = firsts.searchsorted(entries["member"], side="right") - 1
+        starts = np.flatnonzero(np.diff(row, prepend=-1) | np.diff(within, prepend=-1))
+        heads = np.diff(starts, append=len(row)).astype(np.int32)
+        row, within = row[starts], within[starts]
+        widths = np.cumsum(lengths)[row] - starts
+        tile = first_tile[within] + lists["group"].to_numpy()[row] % salts[within]
+        useful = np.flatnonzero(widths > 1)
+        for number, at in places_by(tile[useful]):
+            some = useful[at]
+            places, offsets = runs(starts[some], widths[some]), np.append(0, widths[some].cumsum())
+            tails = {
+                name: pa.ListArray.from_arrays(offsets, values[places])
+                for name, values in entries.items()
+            }
+            tails |= {"is_salted": salts[within[some]] > 1, "heads": heads[some]}
+            yield pa.record_batch([[number], [pack(pa.table(tails))]], schema=_TAILS)
+
+
+def tile_overlaps(tile: pa.Table, min_shared: int, closest: int | None, bits: int) -> pa.Table:
+    """Count the groups that the heads of the lists share with the members after them.
 
     A tile without salts has all groups of its pairs, so it returns only those that qualify.
     """
-    lists = [tile[side].combine_chunks() for side in "ab"]
-    entries = pa.concat_arrays([each.flatten() for each in lists])
-    ids, weight, size, aside = (field.to_numpy() for field in entries.flatten())
-    ids, first, member = np.unique(ids, return_index=True, return_inverse=True)
-    size, aside = size[first], aside[first]
-
-    row, widths = lists[0].value_parent_indices().to_numpy(), lists[1].value_lengths().to_numpy()
-    left = np.repeat(np.arange(len(row)), widths[row])
-    shifts = len(row) + np.cumsum(widths)[row] - np.cumsum(widths[row])
-    right = np.arange(len(left)) + shifts[left]
-    if tile["stripe_a"][0] == tile["stripe_b"][0]:
-        once = member[left] < member[right]
-        left, right = left[once], right[once]
-    cells, pair = np.unique(member[left] * len(ids) + member[right], return_inverse=True)
-    shared, product = np.bincount(pair), np.bincount(pair, weight[left] * weight[right])
-
-    a, b = np.divmod(cells, len(ids))
-    kept = np.arange(len(cells))
-    if tile["salts"][0].as_py() == 1:
-        in_all = shared + np.bitwise_count(aside[a] & aside[b])
-        kept = np.flatnonzero(in_all >= min_shared)
-        if closest:
-            jaccard = in_all / (size[a] + size[b] - in_all)
-            kept = kept[_is_among_best(a[kept], b[kept], jaccard[kept], closest)]
-    a, b = a[kept], b[kept]
-    in_order = (size[a] < size[b]) | (size[a] == size[b]) & (a < b)
-    a, b = np.where(in_order, [a, b], [b, a])
-    columns = [ids[a], ids[b], shared[kept], product[kept].astype(np.float64)]
-    return pa.table(columns, ["member_a", "member_b", "shared", "product"])
+    tile = pa.concat_tables(map(unpack, tile["tails"])).combine_chunks()
+    ids, weight, marks = (_flat(tile, name) for name in ("member", "weight", "marks"))
+    distinct = np.sort(pa.array(ids).unique().to_numpy())
+    ids, member = distinct, distinct.searchsorted(ids)
+    size, aside = np.empty((2, len(ids)), np.int64)
+    size[member], aside[member] = np.divmod(marks, 2**bits)
+
+    lengths = tile["member"].combine_chunks().value_lengths().to_numpy()
+    ends, counts = np.cumsum(lengths), tile["heads"].to_numpy()
+    heads = runs(ends - lengths, counts)
+    widths = np.repeat(ends, counts) - heads - 1
+    # A portion has all pairs of its heads, so that their counts are complete.
+    order = np.argsort(member[heads], kind="stable")
+    work = np.cumsum(np.bincount(member[heads], widths))[member[heads[order]]]
+    is_salted, found = tile["is_salted"][0].as_py(), []
+    for some in _portions(order, work):
+        left, right = np.repeat(heads[some], widths[some]), runs(heads[some] + 1, widths[some])
+        cells, pair = np.unique(member[left] * len(ids) + member[right], return_inverse=True)
+        shared, product = np.bincount(pair), np.bincount(pair, weight[left] * weight[right])
+
+        a, b = np.divmod(cells, len(ids))
+        kept = np.arange(len(cells))
+        if not is_salted:
+            in_all = shared + np.bitwise_count(aside[a] & aside[b])
+            kept = np.flatnonzero(in_all >= min_shared)
+            if closest:
+                jaccard = in_all / (size[a] + size[b] - in_all)
+                kept = kept[_is_among_best(a[kept], b[kept], jaccard[kept], closest)]
+        figures = [shared[kept], product[kept].astype(np.float64), np.full(len(kept), is_salted)]
+        names = ["member_a", "member_b", "shared", "product", "is_salted"]
+        found.append(pa.table([ids[a[kept]], ids[b[kept]], *figures], names))
+    return pa.concat_tables(found)
 
 
 def peel_block(block: pa.Table, min_links: int) -> pa.Table:
@@ -199,6 +230,37 @@ def solve_each(
     return pa.array(np.linalg.solve(left, right)[:, :, 0].tolist())
 
 
+def pack(table: pa.Table) -> bytes:
+    """A table as one compressed value, which shuffles in a fraction of the bytes of its rows."""
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, table.schema, options=options) as stream:
+        stream.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def unpack(cell: pa.BinaryScalar) -> pa.Table:
+    """The table that `pack` made this value of."""
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    return pa.ipc.open_stream(cell.as_buffer(), options=options).read_all()
+
+
+def places_by(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct number with the places where it stands, both ascending."""
+    order = np.argsort(numbers, kind="stable")
+    distinct, starts = np.unique(numbers[order], return_index=True)
+    return zip(distinct.tolist(), np.split(order, starts)[1:], strict=True)
+
+
+def runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each start, that many consecutive numbers."""
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+
+
+def _portions(items: np.ndarray, work_so_far: np.ndarray) -> list[np.ndarray]:
+    return np.split(items, np.flatnonzero(np.diff(work_so_far // _PAIRS_AT_ONCE)) + 1)
+
+
 def _is_among_best(a: np.ndarray, b: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:
     """Whether a pair is among the ``count`` best of either end; ties to the lower partner."""
     ends, partners = np.concatenate([a, b]), np.concatenate([b, a])

@@ -1,33 +1,37 @@
 """Which members share enough groups: movies that share raters, accounts that share hash buckets.
 
-Joining the memberships to themselves would shuffle every pair of every group, and a single huge
-group would square its size. Here the answer is a sparse matrix product, cut into square tiles from
-which only the qualifying pairs come out. The result is exact.
+Joining the memberships to themselves would shuffle a row for every pair of every group. Here the
+answer is a sparse matrix product, cut into tiles from which only the qualifying pairs come out. The
+result is exact.
 
-* The members are dealt into stripes, and a tile pairs two stripes. So a long group is copied once
-  per stripe, which is about the square root of the number of tiles.
+* A pair belongs to the tile of its lower member, and a tile is a range of members with a bounded
+  number of pairs. A group sends the tail of its sorted list to each tile that it has members in. So
+  at most one list entry moves per pair, however many tiles there are.
 * The largest groups, fewer than ``min_shared``, stay out of the product. A qualifying pair has
   another group in common, so it is still found, and their part is added to it afterwards.
-* A member with too many groups for one tile has a stripe of its own, whose tiles are salted.
+* A member with too many pairs for one tile has several, among which its groups are salted.
 """
 
-import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.operators.kernels import tile_overlaps
+from reelstats.operators.kernels import tails_by_tile, tile_overlaps
 from reelstats.operators.lookups import lookup
+from reelstats.operators.ordering import with_running
+from reelstats.operators.spread import spread
 from reelstats.operators.totals import aggregate
-from reelstats.runtime.scratch import materialize, measure
+from reelstats.runtime.scratch import frees_scratch, materialize
 
-# Multiplications per tile. One takes about 60 bytes of memory.
+# Multiplications per tile. One takes up to 25 bytes of memory.
 TILE_WORK = 2_000_000
-# Each group that is set aside costs a column per member.
+# Each group that is set aside costs a bit per list entry.
 _MAX_ASIDE = 8
 
 
+@frees_scratch
 def overlaps(
     memberships: DataFrame, min_shared: int, tile_work: int = TILE_WORK, closest: int | None = None
 ) -> DataFrame:
@@ -45,74 +49,87 @@ def overlaps(
         its number of groups (``size_a``, ``size_b``) and the Euclidean norm of all its weights
         (``norm_a``, ``norm_b``).
     """
-    groups, total = measure(
-        aggregate(memberships, "group", group_size=F.count("*")).where("group_size > 1"),
-        "groups",
-        work=F.zeroifnull(F.sum(F.pow("group_size", 2))),
-    )
-    largest = groups.orderBy(F.desc("group_size"), "group").limit(min(min_shared - 1, _MAX_ASIDE))
-    aside = dict(largest.collect())
-    work = max(1.0, total["work"] - sum(size**2 for size in aside.values()))
-    groups = groups.where(~F.col("group").isin(*aside))
+    groups = aggregate(spread(memberships.select("group"), "group"), "group", size=F.count("*"))
+    largest = groups.where("size > 1").orderBy(F.desc("size"), "group")
+    aside = [row.group for row in largest.limit(min(min_shared - 1, _MAX_ASIDE)).collect()]
 
     members = aggregate(
         memberships,
         "member",
         size=F.count("*"),
         norm=F.sqrt(F.sum(F.col("weight") * F.col("weight"))),
-        aside=_weights_in(list(aside)),
+        aside=_weights_in(aside),
     )
     members = materialize(members.where(F.col("size") >= min_shared), "members")
-    aside_bits = (F.isnotnull(F.col("aside")[n]).cast("int") * 2**n for n in range(len(aside)))
+    # A bit for each group that is set aside, and above those the size if the tiles need it.
+    bits = (F.isnotnull(F.col("aside")[n]).cast("int") * 2**n for n in range(len(aside)))
+    marks = sum(bits, F.col("size") * (2**_MAX_ASIDE if closest else 0)).alias("marks")
     entries = lookup(
-        lookup(memberships, groups, "group", "left_semi"),
-        members.select("member", "size", sum(aside_bits, F.lit(0)).alias("aside")),
-        "member",
-    )
-    tiles = _tiles(entries, math.ceil(math.sqrt(work / tile_work)), max(1, tile_work // 8))
-    parts = tiles.groupBy("stripe_a", "stripe_b", "salt").applyInArrow(
-        lambda tile: tile_overlaps(tile, min_shared, closest),
-        "member_a long, member_b long, shared long, product double",
+        memberships.where(~F.col("group").isin(*aside)), members.select("member", marks), "member"
     )
-    sums = {name: F.sum(name) for name in ("shared", "product")}
-    found = aggregate(parts, "member_a", "member_b", **sums)
+    listed = F.sort_array(F.collect_list(F.struct("member", "weight", "marks")))
+    lists = aggregate(spread(entries, "group"), "group", listed=listed).where("size(listed) > 1")
+    lists = lists.select("group", "listed.member", "listed.weight", "listed.marks")
+    found = _products(materialize(lists, "lists"), tile_work, min_shared, closest)
     return _completed(found, members, len(aside)).where(F.col("shared") >= min_shared)
 
 
 def _weights_in(groups: Sequence[int]) -> Column:
-    """A member's weight in each of the groups; null where it does not belong."""
+    """A member's weight in each of the groups; null where it does not belong, or if in none."""
     weights = (F.max(F.when(F.col("group") == group, F.col("weight"))) for group in groups)
-    return F.array(*weights).cast("array<double>")
-
-
-def _tiles(entries: DataFrame, stripes: int, groups_per_salt: int) -> DataFrame:
-    """For each group and each two stripes that it has members in, those members as ``a``, ``b``."""
-    salts, digest = F.ceil(F.col("size") / groups_per_salt), F.xxhash64("member")
-    lists = aggregate(
-        entries,
-        "group",
-        F.when(salts > 1, digest).otherwise(F.pmod(digest, stripes)),
-        salts,
-        listed=F.collect_list(F.struct("member", "weight", "size", "aside")),
+    return F.when(F.bool_or(F.col("group").isin(*groups)), F.array(*weights).cast("array<double>"))
+
+
+def _products(lists: DataFrame, tile_work: int, min_shared: int, closest: int | None) -> DataFrame:
+    """``shared`` and ``product`` within the lists, for the pairs that can qualify."""
+    ranges = _ranges(lists, tile_work)
+    tiles = max(1, sum(ranges["salts"].to_pylist()))
+    parts = (
+        lists.withColumn("group", F.xxhash64("group"))
+        .mapInArrow(lambda batches: tails_by_tile(batches, ranges), "tile int, tails binary")
+        .repartitionById(tiles, F.col("tile"))
+        .groupBy("tile")
+        .applyInArrow(
+            lambda tile: tile_overlaps(tile, min_shared, closest, _MAX_ASIDE),
+            "member_a long, member_b long, shared long, product double, is_salted boolean",
+        )
     )
-    sides = (lists.toDF("group", f"stripe_{side}", f"salts_{side}", side) for side in "ab")
-    return (
-        lookup(*sides, "group")
-        .where("stripe_a <= stripe_b")
-        .withColumn("salts", F.greatest("salts_a", "salts_b"))
-        .withColumn("salt", F.pmod(F.xxhash64("group"), "salts"))
-        .drop("group", "salts_a", "salts_b")
+    parts = materialize(parts, "products")
+    sums = {name: F.sum(name) for name in ("shared", "product")}
+    merged = aggregate(parts.where("is_salted"), "member_a", "member_b", **sums)
+    return parts.where("NOT is_salted").drop("is_salted").unionByName(merged)
+
+
+def _ranges(lists: DataFrame, tile_work: int) -> pa.Table:
+    """The ``first`` member of each range, ascending, and its number of tiles, ``salts``."""
+    places = lists.select(F.size("member").alias("size"), F.posexplode("member"))
+    loads = aggregate(places, F.col("col").alias("member"), work=F.expr("sum(size - pos - 1)"))
+    loads = with_running(loads, ["member"], {"so_far": (F.sum, F.col("work"))})
+    # A member with more than a tile's work always begins a stretch, and is a range by itself.
+    ranges = aggregate(
+        loads,
+        F.expr(f"so_far DIV {tile_work}"),
+        F.greatest(F.ceil(F.col("work") / tile_work), F.lit(1)).alias("salts"),
+        first=F.min("member"),
     )
+    return ranges.select("first", "salts").toArrow().sort_by("first")
 
 
 def _completed(pairs: DataFrame, members: DataFrame, aside_count: int) -> DataFrame:
-    """Add both members' figures, and the part of the groups that were set aside."""
+    """Add both members' figures and the part of the groups set aside; put the smaller first."""
     for side in "ab":
         figures = members.toDF(*(f"{name}_{side}" for name in members.columns))
         pairs = lookup(pairs, figures, f"member_{side}")
     products = [F.expr(f"aside_a[{n}] * aside_b[{n}]") for n in range(aside_count)]
+    in_order = F.col("size_a") <= F.col("size_b")
+    sides = {
+        f"{name}_{own}": F.when(in_order, F.col(f"{name}_{own}")).otherwise(F.col(f"{name}_{other}"))
+        for name in ("member", "size", "norm")
+        for own, other in ("ab", "ba")
+    }
     return pairs.withColumns(
         {
+            **sides,
             "shared": sum((F.isnotnull(each).cast("int") for each in products), F.col("shared")),
             "product": sum((F.zeroifnull(each) for each in products), F.col("product")),
         }

@@ -6,6 +6,7 @@ Spark its true size, so a later join broadcasts it only if it really is small.
 
 import re
 import tempfile
+import time
 import uuid
 from collections.abc import Callable
 from contextvars import ContextVar
@@ -20,6 +21,9 @@ Measured = tuple[DataFrame, dict[str, Any]]
 Arguments = ParamSpec("Arguments")
 Result = TypeVar("Result")
 
+# A write that takes this long has left enough shuffle files to be worth a garbage collection.
+_LONG_WRITE_SECONDS = 10
+
 # The folders of the tables that the innermost running `frees_scratch` job has written.
 _job_tables: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("job_tables")
 
@@ -112,7 +116,11 @@ class LoopState:
 def _write(
     rows: DataFrame, path: str, metrics: dict[str, Column], partition_by: str | None = None
 ) -> Measured:
+    began = time.monotonic()
     rows.write.parquet(path, partitionBy=partition_by)
+    if time.monotonic() - began > _LONG_WRITE_SECONDS:
+        # Spark frees a finished shuffle only once its plan is collected, which can take 30 minutes.
+        rows.sparkSession._jvm.System.gc()
     table = rows.sparkSession.read.schema(rows.schema).parquet(path)
     if not metrics:
         return table, {}
