@@ -8,11 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions.vectors import vector_sum
-from reelstats.graph.links import MAX_ORDINARY_LINKS, LinkBlocks
-from reelstats.operators.kernels import solve_each, symmetric
-from reelstats.operators.totals import aggregate
+from reelstats.graph.links import MAX_ORDINARY_LINKS
+from reelstats.graph.packed import PackedLinks
+from reelstats.models.kernels import HalfSteps
+from reelstats.operators.kernels import symmetric
 from reelstats.runtime.scratch import LoopState, frees_scratch, materialize
 
+# A block has room for this many of the largest users that are kept whole.
+_USERS_PER_BLOCK = 20
+
 
 class Factors(NamedTuple):
     """``user_id, vector`` and ``movie_id, vector``. A dot product of the two estimates a value."""
@@ -25,9 +29,10 @@ class Factors(NamedTuple):
 class Factorizer:
     """Alternating least squares for 64-bit ids of any popularity.
 
-    A vector is solved from a few sums over its id's votes. Sums can be taken in parts, so an id
-    with more than ``max_votes_per_block`` is spread over tasks without changing the result. MLlib's
-    ALS would hold all its votes in one task, and takes only 32-bit ids.
+    A vector is solved from a few sums over its id's votes. Sums can be taken in parts, so every
+    movie, and a user with more than ``max_votes_per_block``, is spread over tasks without changing
+    the result. MLlib's ALS would hold all its votes in one task, and takes only 32-bit ids. The
+    users' vectors, by far the larger side, are solved and used inside their blocks.
 
     With ``implicit``, a value is the confidence that the user cares for the movie, and absent pairs
     count as weak evidence that they don't (Hu, Koren and Volinsky 2008).
@@ -47,35 +52,38 @@ class Factorizer:
         start = F.array(*(draw / 2.0**63 for draw in draws)).alias("vector")
         movies = values.select("movie_id").distinct().select("movie_id", start)
         loop = LoopState(values.sparkSession, "vectors")
-        with (
-            LinkBlocks(values, "user_id", self.max_votes_per_block) as by_user,
-            LinkBlocks(values, "movie_id", self.max_votes_per_block) as by_movie,
-        ):
-            users, _ = loop.save(self._best_vectors(by_user, movies))
+        movies, _ = loop.save(movies)
+        limit = self.max_votes_per_block
+        with PackedLinks(values, _USERS_PER_BLOCK * limit, limit) as votes:
             for _ in range(self.passes):
-                movies, _ = loop.save(self._best_vectors(by_movie, users))
-                users, _ = loop.save(self._best_vectors(by_user, movies))
-        return Factors(users, movies)
+                movies, _ = loop.save(self._better_movies(votes, movies))
+            users = self._best_users(votes, movies, self._given(movies))
+            return Factors(materialize(users, "user-vectors"), movies)
 
     def gram(self, vectors: DataFrame) -> np.ndarray:
         """The sum of all vectors' outer products."""
-        return symmetric(np.array(vectors.agg(self._outer_sums("1")).first()[0]), self.dimensions)
-
-    def _best_vectors(self, votes: LinkBlocks, partners: DataFrame) -> DataFrame:
-        """Solve each id's normal equations, given the vectors of the other side."""
-        weight, target = ("value", "(1 + value)") if self.implicit else ("1", "value")
-        equations = aggregate(
-            votes.with_figures(partners),
-            votes.key,
-            matrix=self._outer_sums(weight),
-            ridge=F.count("*") * self.regularization,
-            target=vector_sum("vector", self.dimensions, target),
-        )
-        absent_pairs = self.gram(partners) if self.implicit else 0.0
-        solve = F.arrow_udf(lambda *terms: solve_each(absent_pairs, *terms), "array<double>")
-        return equations.select(votes.key, solve("matrix", "ridge", "target").alias("vector"))
-
-    def _outer_sums(self, weight: str) -> Column:
-        """The lower triangle of the weighted sum of outer products, row by row."""
+        return symmetric(np.array(vectors.agg(self._outer_sums()).first()[0]), self.dimensions)
+
+    def _given(self, partners: DataFrame) -> HalfSteps:
+        """How to solve one side's normal equations, given the vectors of the other."""
+        absent_pairs = self.gram(partners) if self.implicit else np.zeros((self.dimensions,) * 2)
+        return HalfSteps(self.implicit, self.regularization, absent_pairs)
+
+    def _best_users(self, votes: PackedLinks, movies: DataFrame, steps: HalfSteps) -> DataFrame:
+        busy = votes.busy_totals(steps.user_equations, movies)
+        users = votes.apply(steps.users, "user_id long, vector array<double>", movies, busy)
+        return users.dropDuplicates(["user_id"]) if votes.has_busy else users
+
+    def _better_movies(self, votes: PackedLinks, movies: DataFrame) -> DataFrame:
+        """The best vectors for the movies, given the users' best ones for their present vectors."""
+        for_users = self._given(movies)
+        for_movies = self._given(self._best_users(votes, movies, for_users))
+        busy = votes.busy_totals(for_users.user_equations, movies)
+        equations = votes.movie_sums(for_users.movie_equations, movies, busy, for_users.unfold)
+        solve = F.arrow_udf(lambda sums: for_movies.vectors(sums), "array<double>")
+        return equations.select("movie_id", solve("sums").alias("vector"))
+
+    def _outer_sums(self) -> Column:
+        """The lower triangle of the sum of outer products, row by row."""
         rows = range(self.dimensions)
-        return F.concat(*(vector_sum("vector", n + 1, f"{weight} * vector[{n}]") for n in rows))
+        return F.concat(*(vector_sum("vector", n + 1, f"vector[{n}]") for n in rows))

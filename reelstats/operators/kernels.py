@@ -197,20 +197,32 @@ def promising_blocks(vectors: pa.ListArray, floors: pa.Array, bounds: pa.Table)
     return pa.array(found, pa.list_(pa.int64()))
 
 
-def best_in_block(users: pa.Table, movies: pa.Table, count: int) -> pa.Table:
-    """Each user's ``count`` best movies that they have not ``seen`` and that reach their floor."""
+def best_in_band(users: pa.Table, movies: pa.Table, count: int) -> pa.Table:
+    """Each user's ``count`` best movies in their ``blocks``, not ``seen`` and up to their floor."""
+    if not users.num_rows or not movies.num_rows:
+        return _PICKS.empty_table()
     movies = movies.sort_by("movie_id")
-    ids, traits, found = movies["movie_id"].to_numpy(), _matrix(movies), [_PICKS.empty_table()]
-    for start in range(0, users.num_rows, _SLICE):
-        part = users.slice(start, _SLICE)
-        scores, seen = _matrix(part) @ traits.T, part["seen"].combine_chunks()
-        scores[seen.value_parent_indices(), ids.searchsorted(seen.flatten())] = np.nan
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-        scores = np.take_along_axis(scores, best, axis=1)
-        rows, places = np.nonzero(scores >= part["floor"].to_numpy()[:, None])
-        columns = [part["user_id"].take(rows), ids[best[rows, places]], scores[rows, places]]
-        found.append(pa.table(columns, schema=_PICKS))
-    return pa.concat_tables(found)
+    ids, block_of = (movies[name].to_numpy() for name in ("movie_id", "block"))
+    tastes, traits, floors = _matrix(users), _matrix(movies), users["floor"].to_numpy()
+    visitor, viewer = (
+        users[name].combine_chunks().value_parent_indices().to_numpy() for name in ("blocks", "seen")
+    )
+    visited, viewed, found = _flat(users, "blocks"), ids.searchsorted(_flat(users, "seen")), []
+    for block in np.unique(visited):
+        visitors, offered = visitor[visited == block], np.flatnonzero(block_of == block)
+        is_here = (block_of[viewed] == block) & np.isin(viewer, visitors)
+        seen = visitors.searchsorted(viewer[is_here]), offered.searchsorted(viewed[is_here])
+        for start in range(0, len(visitors), _SLICE):
+            part = visitors[start : start + _SLICE]
+            scores = tastes[part] @ traits[offered].T
+            own = slice(*seen[0].searchsorted([start, start + _SLICE]))
+            scores[seen[0][own] - start, seen[1][own]] = np.nan
+            rows, places = _best_cells(scores, floors[part], count)
+            found.append((part[rows], ids[offered[places]], scores[rows, places]))
+    user, movie, score = map(np.concatenate, zip(*found, strict=True))
+    order = np.lexsort((movie, -score, user))
+    best = order[np.arange(len(order)) - user[order].searchsorted(user[order]) < count]
+    return pa.table([users["user_id"].take(user[best]), movie[best], score[best]], schema=_PICKS)
 
 
 def symmetric(triangles: np.ndarray, size: int) -> np.ndarray:
@@ -219,17 +231,6 @@ def symmetric(triangles: np.ndarray, size: int) -> np.ndarray:
     return triangles[..., rows * (rows + 1) // 2 + columns]
 
 
-def solve_each(
-    common: np.ndarray | float, triangles: pa.ListArray, ridges: pa.Array, targets: pa.ListArray
-) -> pa.Array:
-    """Per row, the x for which (common + `symmetric` matrix + ridge * identity) x = target."""
-    right = targets.flatten().to_numpy().reshape(len(targets), -1, 1)
-    size = right.shape[1]
-    left = common + symmetric(triangles.flatten().to_numpy().reshape(len(targets), -1), size)
-    left = left + ridges.to_numpy()[:, None, None] * np.eye(size)
-    return pa.array(np.linalg.solve(left, right)[:, :, 0].tolist())
-
-
 def pack(table: pa.Table) -> bytes:
     """A table as one compressed value, which shuffles in a fraction of the bytes of its rows."""
     sink = pa.BufferOutputStream()
@@ -261,6 +262,19 @@ def _portions(items: np.ndarray, work_so_far: np.ndarray) -> list[np.ndarray]:
     return np.split(items, np.flatnonzero(np.diff(work_so_far // _PAIRS_AT_ONCE)) + 1)
 
 
+def _best_cells(scores: np.ndarray, floors: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
+    """Where each row has its ``count`` best scores that reach its floor; ties to the left."""
+    reach = scores >= floors[:, None]
+    crowded = np.flatnonzero(np.count_nonzero(reach, axis=1) > count)
+    if len(crowded):
+        rivals = np.where(reach[crowded], scores[crowded], -np.inf)
+        last = np.partition(rivals, -count, axis=1)[:, [-count]]
+        above, level = rivals > last, rivals == last
+        room = count - above.sum(axis=1, keepdims=True)
+        reach[crowded] = above | level & (level.cumsum(axis=1) <= room)
+    return np.divmod(np.flatnonzero(reach), scores.shape[1])
+
+
 def _is_among_best(a: np.ndarray, b: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:
     """Whether a pair is among the ``count`` best of either end; ties to the lower partner."""
     ends, partners = np.concatenate([a, b]), np.concatenate([b, a])

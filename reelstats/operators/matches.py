@@ -4,6 +4,9 @@ The movies are sorted by the length of their vectors and then by direction, and
 first block holds the longest vectors, which score high with many users. It gives each user a
 ``floor``: a score that enough movies reach. Any other block is searched only for the users whom its
 longest vector and its bounding box both leave a chance to reach their floor.
+
+Consecutive blocks form a band. A user's vector travels once to a band, however many of its blocks
+they visit, and only their best movies of the whole band come back.
 """
 
 import math
@@ -12,13 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions.vectors import dot
-from reelstats.operators.kernels import best_in_block, promising_blocks
+from reelstats.operators.kernels import best_in_band, promising_blocks
 from reelstats.operators.lookups import lookup
 from reelstats.operators.ordering import top_per_group, with_rank
 from reelstats.operators.totals import aggregate
 from reelstats.runtime.scratch import materialize
 
-# A task scores one block for about this many users.
+# A task scores one band for about this many users.
 _LANE_USERS = 8192
 
 
@@ -40,32 +43,39 @@ def best_unseen(
         movies: ``movie_id, vector``, a written table.
         seen: ``user_id, movie_id`` for the pairs to leave out.
     """
-    block_size = max(min_block_size, math.isqrt(movies.count()))
+    movie_count = movies.count()
+    block_size = max(min_block_size, math.isqrt(movie_count))
+    band_size = math.isqrt(movie_count // block_size) + 1
     movies = movies.withColumn("length", F.sqrt(dot("vector", "vector", dimensions)))
     order = [F.desc(F.floor(2 * F.log2("length"))), _direction_code(dimensions), "movie_id"]
     movies = with_rank(movies, order).withColumn("block", F.expr(f"(rank_no - 1) DIV {block_size}"))
-    located = lookup(seen, movies.select("movie_id", "block"), "movie_id")
-    seen = aggregate(located, "user_id", "block", seen=F.collect_set("movie_id"))
+    movies = movies.withColumn("band", _band(F.col("block"), band_size))
+    located = lookup(seen, movies.select("movie_id", "band"), "movie_id")
+    seen = aggregate(located, "user_id", "band", seen=F.collect_set("movie_id"))
     seen = materialize(seen, "seen")
 
-    def search(visits: DataFrame) -> DataFrame:
-        lanes = aggregate(visits, "block", lanes=F.ceil(F.count("*") / _LANE_USERS))
-        asking = lookup(visits.join(seen, ["user_id", "block"], "left"), lanes, "block")
+    def search(plans: DataFrame) -> DataFrame:
+        bands = F.array_distinct(F.transform("blocks", lambda block: _band(block, band_size)))
+        in_band = F.filter("blocks", lambda block: _band(block, band_size) == F.col("band"))
+        visits = plans.withColumn("band", F.explode(bands)).withColumn("blocks", in_band)
+        lanes = aggregate(visits, "band", lanes=F.ceil(F.count("*") / _LANE_USERS))
+        lanes = F.broadcast(materialize(lanes, "lanes"))
+        asking = lookup(visits.join(seen, ["user_id", "band"], "left"), lanes, "band")
         asking = asking.withColumn("lane", F.pmod(F.xxhash64("user_id"), "lanes"))
-        offered = lookup(movies, lanes, "block").selectExpr(
-            "movie_id", "vector", "block", "explode(sequence(0, lanes - 1)) AS lane"
+        offered = lookup(movies, lanes, "band").selectExpr(
+            "movie_id", "vector", "block", "band", "explode(sequence(0, lanes - 1)) AS lane"
         )
         return (
-            asking.groupBy("block", "lane")
-            .cogroup(offered.groupBy("block", "lane"))
+            asking.groupBy("band", "lane")
+            .cogroup(offered.groupBy("band", "lane"))
             .applyInArrow(
-                lambda some_users, block: best_in_block(some_users, block, count),
+                lambda some_users, band: best_in_band(some_users, band, count),
                 "user_id long, movie_id long, score double",
             )
         )
 
     no_floor = F.lit(-math.inf)
-    first = search(users.withColumns({"floor": no_floor, "block": F.lit(0).cast("long")}))
+    first = search(users.withColumns({"floor": no_floor, "blocks": F.expr("array(0L)")}))
     first = materialize(first, "first-picks")
     floors = aggregate(first, "user_id", floor=F.when(F.count("*") == count, F.min("score")))
 
@@ -78,15 +88,20 @@ def best_unseen(
         high=F.array(*map(F.max, axes)),
     ).toArrow()
     promising = F.arrow_udf(lambda *user: promising_blocks(*user, bounds), "array<long>")
-    visits = (
+    plans = (
         users.join(floors, "user_id", "left")
         .withColumn("floor", F.coalesce("floor", no_floor))
-        .withColumn("block", F.explode(promising("vector", "floor")))
+        .withColumn("blocks", promising("vector", "floor"))
     )
-    found = first.union(search(materialize(visits, "visits")))
+    found = first.union(search(materialize(plans, "visits")))
     return top_per_group(found, ["user_id"], [F.desc("score"), "movie_id"], count)
 
 
+def _band(block: Column, band_size: int) -> Column:
+    """The first block is a band by itself."""
+    return F.ceil(block / band_size)
+
+
 def _direction_code(dimensions: int) -> Column:
     """The signs of a vector's components, then which of them are large."""
     signs = (f"vector[{n}] > 0" for n in range(dimensions))

@@ -1,6 +1,8 @@
 """What the heavy analyses shuffle and how they divide their work. All rows are made up."""
 
 from reelstats.graph.similarity import movie_pair_similarity
+from reelstats.models.factors import Factorizer
+from reelstats.operators.matches import best_unseen
 from tests.support import records_moved
 
 
@@ -10,3 +12,27 @@ def test_pairs_are_not_shuffled_as_rows(spark):
         pairs = movie_pair_similarity(ratings, min_common=1)
         assert pairs.where("common_raters = 3 AND round(cosine, 9) = 1").count() == 300 * 299 / 2
     assert moved["shuffled"] < 5 * 900
+
+
+def everybody_rates_all(spark, users=5, movies=400):
+    """Ratings in which every movie is linked to every user."""
+    return spark.range(users * movies, numPartitions=1).selectExpr(
+        f"id % {users} AS user_id", f"id DIV {users} AS movie_id", "4 + id % 3 / 2 AS rating"
+    )
+
+
+def test_taste_vectors_do_not_travel_once_per_vote(spark):
+    values = everybody_rates_all(spark, 50, 40).withColumnRenamed("rating", "value")
+    with records_moved(spark) as moved:
+        assert Factorizer(True, 0.05, passes=3).fit(values).users.count() == 50
+    assert moved["shuffled"] < 1.5 * 2000
+
+
+def test_a_user_travels_once_per_band_of_blocks(spark):
+    users = spark.range(200).selectExpr("id AS user_id", "array(1D) AS vector")
+    movies = spark.range(900).selectExpr("id AS movie_id", "array(2D) AS vector")
+    seen = users.selectExpr("user_id", "0L AS movie_id")
+    with records_moved(spark) as moved:
+        picks = best_unseen(users, movies, seen, 1, 1, min_block_size=1).collect()
+    assert sorted(map(tuple, picks)) == [(user, 1, 2.0, 1) for user in range(200)]
+    assert moved["shuffled"] < 40 * 200
