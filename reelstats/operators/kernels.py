@@ -172,8 +172,11 @@ def nearest_points(asking: pa.Table, block: pa.Table, count: int) -> pa.Table:
         others, points = block["id"].to_numpy(), _matrix(block)
         for start in range(0, asking.num_rows, _SLICE):
             part = asking.slice(start, _SLICE)
+            cosines = _matrix(part) @ points.T
+            in_reach = cosines.max(axis=1) >= part["floor"].to_numpy()
+            part = part.filter(in_reach)
             ids = part["id"].to_numpy()
-            cosines = np.where(ids[:, None] == others, -np.inf, _matrix(part) @ points.T)
+            cosines = np.where(ids[:, None] == others, -np.inf, cosines[in_reach])
             best = np.argpartition(-cosines, min(count, len(others) - 1), axis=1)[:, :count]
             cosines = np.take_along_axis(cosines, best, axis=1)
             rows, places = np.nonzero(cosines >= part["floor"].to_numpy()[:, None])

@@ -35,6 +35,8 @@ def nearest_neighbours(vectors: DataFrame, count: int, block_size: int = 2048) -
     cell_of = F.arrow_udf(lambda column: nearest_pivot(column, pivots), "bigint")
     placed = materialize(vectors.select("id", "vector", cell_of("vector").alias("cell")), "cells")
     cells = aggregate(placed, "cell", chunks=F.ceil(F.count("*") / block_size))
+    # One row per pivot. Joining it by a shuffle would move every searching vector twice.
+    cells = F.broadcast(materialize(cells, "chunks"))
     points = lookup(placed, cells, "cell").withColumn("chunk", F.pmod(F.xxhash64("id"), "chunks"))
     plans = points.groupBy("cell", "chunk").applyInArrow(
         lambda block: cells_to_search(block, pivots, count),

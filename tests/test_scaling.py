@@ -1,9 +1,12 @@
 """What the heavy analyses shuffle and how they divide their work. All rows are made up."""
 
+import numpy as np
+
 from reelstats.graph.similarity import movie_pair_similarity
 from reelstats.models.factors import Factorizer
 from reelstats.operators.matches import best_unseen
-from tests.support import records_moved
+from reelstats.operators.nearest import nearest_neighbours
+from tests.support import NO_BROADCASTS, records_moved, settings, shuffles_of
 
 
 def test_pairs_are_not_shuffled_as_rows(spark):
@@ -36,3 +39,9 @@ def test_a_user_travels_once_per_band_of_blocks(spark):
         picks = best_unseen(users, movies, seen, 1, 1, min_block_size=1).collect()
     assert sorted(map(tuple, picks)) == [(user, 1, 2.0, 1) for user in range(200)]
     assert moved["shuffled"] < 40 * 200
+
+
+def test_searching_vectors_are_not_shuffled_to_learn_the_size_of_a_cell(spark):
+    vectors = spark.createDataFrame(enumerate(np.eye(4).tolist()), "id long, vector array<double>")
+    with settings(spark, NO_BROADCASTS):
+        assert not any("~" in keys for keys in shuffles_of(nearest_neighbours(vectors, 1)))
