@@ -4,6 +4,7 @@ import numpy as np
 
 from reelstats.graph.similarity import movie_pair_similarity
 from reelstats.models.factors import Factorizer
+from reelstats.models.kernels import HalfSteps
 from reelstats.operators.matches import best_unseen
 from reelstats.operators.nearest import nearest_neighbours
 from tests.support import NO_BROADCASTS, records_moved, settings, shuffles_of
@@ -45,3 +46,16 @@ def test_searching_vectors_are_not_shuffled_to_learn_the_size_of_a_cell(spark):
     vectors = spark.createDataFrame(enumerate(np.eye(4).tolist()), "id long, vector array<double>")
     with settings(spark, NO_BROADCASTS):
         assert not any("~" in keys for keys in shuffles_of(nearest_neighbours(vectors, 1)))
+
+
+def test_a_few_votes_travel_unsummed_and_give_the_same_equations():
+    counts = np.array([1, 9, 2, 1])
+    votes = np.random.default_rng(0).normal(size=(counts.sum(), 9))
+    steps = HalfSteps(implicit=False, regularization=0.1, common=np.zeros((8, 8)))
+    folded = steps.fold(counts, votes)
+    equations = steps.unfold(folded, len(counts))
+    assert len(folded) < equations.size / 2
+    for equation, own in zip(equations, np.split(votes, counts.cumsum()[:-1]), strict=True):
+        vectors, values = own[:, :-1], own[:, -1]
+        expected = [*(vectors.T @ vectors)[np.tril_indices(8)], *values @ vectors, len(own)]
+        assert np.allclose(equation, expected)
