@@ -7,7 +7,16 @@ from reelstats.models.factors import Factorizer
 from reelstats.models.kernels import HalfSteps
 from reelstats.operators.matches import best_unseen
 from reelstats.operators.nearest import nearest_neighbours
-from tests.support import NO_BROADCASTS, records_moved, settings, shuffles_of
+from reelstats.streaming.base import rating_stream
+from reelstats.streaming.movies import OneVoteStats
+from tests.support import (
+    NO_BROADCASTS,
+    records_moved,
+    rows_of,
+    settings,
+    shuffles_of,
+    write_data_folder,
+)
 
 
 def test_pairs_are_not_shuffled_as_rows(spark):
@@ -59,3 +68,14 @@ def test_a_few_votes_travel_unsummed_and_give_the_same_equations():
         vectors, values = own[:, :-1], own[:, -1]
         expected = [*(vectors.T @ vectors)[np.tril_indices(8)], *values @ vectors, len(own)]
         assert np.allclose(equation, expected)
+
+
+def test_scattered_ids_share_a_bounded_number_of_state_entries(spark, tmp_path):
+    votes = [(n * 2**20, 7, 4.0, 0, 1) for n in range(300)]
+    data_dir = write_data_folder(tmp_path, {"ratings": votes})
+    job = OneVoteStats(spark, str(tmp_path / "job"), entries=4)
+    stream = job.start(rating_stream(spark, f"{data_dir}/ratings.parquet"))
+    stream.awaitTermination()
+    assert rows_of(job.result()) == [(7, 300, 4.0)]
+    assert max(state.numRowsUpdated for state in stream.recentProgress[0].stateOperators) == 4
+    assert OneVoteStats(spark, job.folder).entries == 4
