@@ -3,11 +3,14 @@
 import logging
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstats.graph.links import links
+from reelstats.graph.community_kernels import added_tallies, part_tallies, user_parts
+from reelstats.graph.links import MAX_ORDINARY_LINKS, links
+from reelstats.graph.packed import PackedLinks
 from reelstats.operators.lookups import lookup
+from reelstats.operators.spread import spread
 from reelstats.operators.totals import PAIR, aggregate
 from reelstats.runtime.scratch import LoopState, frees_scratch, materialize, measure
 
@@ -25,13 +28,18 @@ log = logging.getLogger(__name__)
 
 
 @frees_scratch
-def audience_communities(ratings: DataFrame, min_gain: float = 0.005, seed: int = 0) -> DataFrame:
+def audience_communities(
+    ratings: DataFrame, min_gain: float = 0.005, seed: int = 0, max_links: int = MAX_ORDINARY_LINKS
+) -> DataFrame:
     """Divide linked users and movies into as many communities as raise the bipartite modularity.
 
     All start in one community. An attempt tries to split every community at once, and keeps the
     splits that raise the modularity. Coarse attempts start from a few random parts and find broad
     tastes; fine ones start from single movies and find small circles. They take turns until two in
     a row gain less than ``min_gain``, which is certain to happen as modularity cannot exceed 1.
+
+    The links stay in their blocks throughout. Only those of users with more than ``max_links`` are
+    joined in each pass, which does not change the result.
     """
     if min_gain <= 0:
         raise ValueError("min_gain must be positive")
@@ -41,12 +49,18 @@ def audience_communities(ratings: DataFrame, min_gain: float = 0.005, seed: int
         for key in PAIR
     )
     gains = []
-    while found["links"] and (len(gains) < 2 or max(gains[-2:]) >= min_gain):
-        drawn = F.xxhash64("movie_id", F.lit(seed), F.lit(len(gains)))
-        start = (drawn, 1) if len(gains) % 2 else (F.pmod(drawn, _COARSE_PARTS), _COARSE_PASSES)
-        users, movies, gain = _split(rated, users, movies, found["links"], min_gain, *start)
-        gains.append(gain)
-        log.info("attempt %d: modularity %.4f", len(gains), sum(gains))
+    with PackedLinks(rated, max_links=max_links) as blocks:
+        of_busy = None
+        if blocks.has_busy:
+            of_busy = materialize(lookup(rated, blocks.busy, "user_id", "left_semi"), "busy-links")
+        while found["links"] and (len(gains) < 2 or max(gains[-2:]) >= min_gain):
+            drawn = F.xxhash64("movie_id", F.lit(seed), F.lit(len(gains)))
+            start = (drawn, 1) if len(gains) % 2 else (F.pmod(drawn, _COARSE_PARTS), _COARSE_PASSES)
+            users, movies, gain = _split(
+                blocks, of_busy, users, movies, found["links"], min_gain, *start
+            )
+            gains.append(gain)
+            log.info("attempt %d: modularity %.4f", len(gains), sum(gains))
     if gains and sum(gains) < WEAK_MODULARITY:
         log.warning("the audience has no clear communities: modularity %.3f", sum(gains))
     return _listed("user", users).unionByName(_listed("movie", movies))
@@ -54,7 +68,8 @@ def audience_communities(ratings: DataFrame, min_gain: float = 0.005, seed: int
 
 @frees_scratch
 def _split(
-    rated: DataFrame,
+    blocks: PackedLinks,
+    of_busy: DataFrame | None,
     users: DataFrame,
     movies: DataFrame,
     all_links: int,
@@ -67,26 +82,37 @@ def _split(
     All users and then all movies move to the part of their community that suits them best given
     the other side (Barber 2007), until a pass gains less than ``min_gain``.
     """
-    homes = (side.select(key, "community_id") for key, side in zip(PAIR, (users, movies)))
-    inner = lookup(lookup(rated, next(homes), "user_id"), next(homes), ["movie_id", "community_id"])
-    inner = materialize(inner, "inner-links")
-    loop = LoopState(rated.sparkSession, "parts")
+    homes = materialize(blocks.user_parcels(users.drop("link_count")), "homes")
+    loop, counts = (LoopState(users.sparkSession, label) for label in ("parts", "tallies"))
     moved_movies = movies.withColumn("part", F.xxhash64("community_id", first_part))
     modularity = float("-inf")
     for number in count(1):
-        moved_users, _ = loop.save(_best_parts(inner, users, moved_movies, all_links))
+        shares = aggregate(moved_movies, "part", share=_link_total() / all_links)
+        offers = lookup(moved_movies.select("movie_id", "community_id", "part"), shares, "part")
+        tallies = _tallies(blocks, offers, homes)
+        if of_busy is not None:
+            busy_users, busy_tallies = _busy_choices(of_busy, users, offers)
+            tallies = tallies.unionByName(busy_tallies)
+        tallies, _ = counts.save(tallies)
         moved_movies, total = loop.save(
-            _best_parts(inner, movies, moved_users, all_links), surplus=F.sum("surplus")
+            _best_parts(movies, _movie_options(movies, tallies, all_links)),
+            surplus=F.sum("surplus"),
         )
         before, modularity = modularity, total["surplus"] / all_links
         if modularity - before < (min_gain if number >= min_passes else _NOISE / all_links):
             break
 
+    schema = "user_id long, link_count long, community_id long, part long"
+    moved_users = blocks.apply(user_parts, schema, offers, homes)
+    moved_users = moved_users.withColumn("part", _part_or_own("user_id"))
+    if of_busy is not None:
+        moved_users = moved_users.unionByName(busy_users)
+    inner = aggregate(tallies, "movie_id", links=F.sum("links")).join(movies, "movie_id")
     gain = F.expr(f"surplus - nvl(inner_links, 0) + user_links / {all_links} * movie_links")
     splits = (
         aggregate(moved_movies, "community_id", surplus=F.sum("surplus"), movie_links=_link_total())
         .join(aggregate(users, "community_id", user_links=_link_total()), "community_id")
-        .join(aggregate(inner, "community_id", inner_links=F.count("*")), "community_id", "left")
+        .join(aggregate(inner, "community_id", inner_links=F.sum("links")), "community_id", "left")
         .select("community_id", gain.alias("gain"))
     )
     kept, total = measure(splits.where(F.col("gain") > _NOISE), "splits", gain=F.sum("gain"))
@@ -99,26 +125,68 @@ def _split(
     return *map(regrouped, PAIR, (moved_users, moved_movies)), (total["gain"] or 0) / all_links
 
 
-def _best_parts(
-    inner: DataFrame, members: DataFrame, partners: DataFrame, all_links: int
-) -> DataFrame:
-    """Add the ``part`` to which a member has the greatest ``surplus`` of links over chance.
+def _tallies(blocks: PackedLinks, offers: DataFrame, homes: DataFrame) -> DataFrame:
+    """`added_tallies` once the users have chosen among the parts that their movies offer."""
+    shelves = blocks.blocks
+    parcels = blocks.apply(
+        lambda block: part_tallies(block, shelves), "shelf int, tallies binary", offers, homes
+    )
+    shelved = parcels.repartitionById(shelves, F.col("shelf")).groupBy("shelf")
+    return shelved.applyInArrow(added_tallies, "movie_id long, part long, links long")
+
+
+def _busy_choices(
+    of_busy: DataFrame, users: DataFrame, offers: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """What `user_parts` and `_tallies` give, for the users that no block has whole."""
+    inner = lookup(lookup(of_busy, users, "user_id"), offers, ["movie_id", "community_id"])
+    options = aggregate(inner, "user_id", "part", "share", links=F.count("*"))
+    busy = users.join(of_busy.select("user_id").distinct(), "user_id")
+    moved = materialize(_best_parts(busy, options).drop("surplus"), "busy-parts")
+    labelled = lookup(inner.select(*PAIR), moved, "user_id")
+    tallies = aggregate(labelled, "movie_id", "part", links=F.count("*"))
+    totals = aggregate(moved, "part", links=_link_total())
+    return moved, tallies.unionByName(totals, allowMissingColumns=True)
+
 
-    A member without a link inside its community gets a part of its own.
+def _movie_options(movies: DataFrame, tallies: DataFrame, all_links: int) -> DataFrame:
+    """``movie_id, part, links, share`` for the parts that can be a movie's best.
+
+    One that trails the movie's most linked part by more than the largest share can make up for is
+    dropped before the shares are looked up.
     """
-    key, partner_key = members.columns[0], partners.columns[0]
-    labelled = lookup(inner, partners.select(partner_key, "part"), partner_key)
-    shares = aggregate(partners, "part", share=_link_total() / all_links)
-    options = lookup(aggregate(labelled, key, "part", links=F.count("*")), shares, "part")
+    shares, found = measure(
+        aggregate(tallies.where("movie_id IS NULL"), "part", share=F.sum("links") / all_links),
+        "shares",
+        largest=F.zeroifnull(F.max("share")),
+    )
+    by_movie = spread(tallies.where("movie_id IS NOT NULL"), "movie_id", fan_out=2)
+    options = aggregate(by_movie, "movie_id", "part", links=F.sum("links"))
+    lead = F.max("links").over(Window.partitionBy("movie_id")) - F.col("links")
+    close = (
+        options.withColumn("lead", lead)
+        .join(movies, "movie_id")
+        .where(F.col("lead") <= F.col("link_count") * found["largest"] + _NOISE)
+    )
+    return lookup(close.select(options.columns), shares, "part")
+
+
+def _best_parts(members: DataFrame, options: DataFrame) -> DataFrame:
+    """Add the ``part`` to which a member has the greatest ``surplus`` of links over chance."""
+    key = members.columns[0]
     choice = F.struct(
-        F.expr("nvl(links - link_count * share, 0) AS surplus"),
-        F.expr(f"nvl(part, xxhash64('{key}', {key})) AS part"),
+        F.expr("nvl(links - link_count * share, 0) AS surplus"), _part_or_own(key).alias("part")
     )
     weighed = members.join(options, key, "left")
     best = aggregate(weighed, *members.columns, best=F.max(choice))
     return best.select(*members.columns, "best.*")
 
 
+def _part_or_own(key: str) -> Column:
+    """A member without a link inside its community gets a part of its own."""
+    return F.expr(f"nvl(part, xxhash64('{key}', {key}))")
+
+
 def _link_total() -> Column:
     return F.sum("link_count")
 

@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from reelstats.graph.communities import audience_communities
 from reelstats.graph.similarity import movie_pair_similarity
 from reelstats.models.factors import Factorizer
 from reelstats.models.kernels import HalfSteps
@@ -11,6 +12,7 @@ from reelstats.streaming.base import rating_stream
 from reelstats.streaming.movies import OneVoteStats
 from tests.support import (
     NO_BROADCASTS,
+    ratings_frame,
     records_moved,
     rows_of,
     settings,
@@ -79,3 +81,11 @@ def test_scattered_ids_share_a_bounded_number_of_state_entries(spark, tmp_path):
     assert rows_of(job.result()) == [(7, 300, 4.0)]
     assert max(state.numRowsUpdated for state in stream.recentProgress[0].stateOperators) == 4
     assert OneVoteStats(spark, job.folder).entries == 4
+
+
+def test_busy_users_join_their_community_like_the_others(spark):
+    links = [(user, user % 2 * 10 + n) for user in range(12) for n in range(3 + user // 8)]
+    members = audience_communities(ratings_frame(spark, links), min_gain=0.9, max_links=3).collect()
+    found = {(m.member_id % 2 if m.kind == "user" else m.member_id // 10, m[3]) for m in members}
+    assert len(members) == 20
+    assert len(found) == len({community for _, community in found}) == 2
