@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions.dates import DAY, epoch_day, utc_year
-from reelstats.operators.dimensions import movie_genres, per_genre
+from reelstats.operators.dimensions import explode_genres, movie_genres
 from reelstats.operators.lookups import lookup, salted_lookup
+from reelstats.operators.spread import spread
 from reelstats.operators.totals import PAIR, aggregate, counted, roll_up, totals_by, with_mean
 from reelstats.runtime.scratch import materialize
 
@@ -24,16 +25,17 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
 
 def user_rating_profiles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per rater: activity, mean, what everybody gave the same movies, and most rated genre."""
-    rated = materialize(totals_by(counted(ratings, *PAIR), *PAIR), "rated")
+    rated = materialize(totals_by(spread(counted(ratings, *PAIR), *PAIR), *PAIR), "rated")
     consensus = with_mean(roll_up(rated, "movie_id")).selectExpr("movie_id", "avg_rating AS usual")
     habits = roll_up(
-        lookup(rated, consensus, "movie_id"),
+        spread(lookup(rated, consensus, "movie_id"), "user_id"),
         "user_id",
         movie_count=F.count("*"),
         expected_rating=F.sum(F.col("usual") * F.col("rating_count")) / F.sum("rating_count"),
     )
+    picks = spread(lookup(rated, movie_genres(movies, once=True), "movie_id"), "user_id")
     tastes = aggregate(
-        roll_up(per_genre(rated, movie_genres(movies, once=True)), "user_id", "genre"),
+        roll_up(explode_genres(picks), "user_id", "genre"),
         "user_id",
         top_genre=F.min_by("genre", F.struct(-F.col("rating_count"), "genre")),
     )

@@ -104,7 +104,10 @@ def shuffles_of(result: DataFrame) -> list[str]:
 
 @contextmanager
 def records_moved(spark: SparkSession) -> Iterator[Counter]:
-    """Afterwards, the records that the block's tasks ``read``, ``wrote`` and ``shuffled``."""
+    """Afterwards, the records that the block's tasks ``read``, ``wrote`` and ``shuffled``.
+
+    ``widest`` is the greatest number of tasks in a stage.
+    """
     context, jvm, moved = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
     plain = context.getConf().set("spark.eventLog.compress", "false")
     plain.set("spark.eventLog.rolling.enabled", "false")
@@ -121,7 +124,9 @@ def records_moved(spark: SparkSession) -> Iterator[Counter]:
             context.listenerBus().waitUntilEmpty()
             context.removeSparkListener(event_log)
             event_log.stop()
-        events = map(json.loads, Path(folder, "events").read_bytes().splitlines())
+        events = list(map(json.loads, Path(folder, "events").read_bytes().splitlines()))
+        stages = filter(None, (event.get("Stage Info") for event in events))
+        moved["widest"] = max((stage["Number of Tasks"] for stage in stages), default=0)
         for task in filter(None, (event.get("Task Metrics") for event in events)):
             moved["read"] += task["Input Metrics"]["Records Read"]
             moved["wrote"] += task["Output Metrics"]["Records Written"]

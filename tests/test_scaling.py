@@ -1,17 +1,24 @@
 """What the heavy analyses shuffle and how they divide their work. All rows are made up."""
 
+import os
+
 import numpy as np
+import pytest
 
+from reelstats.definitions import definition_of
 from reelstats.graph.communities import audience_communities
 from reelstats.graph.similarity import movie_pair_similarity
 from reelstats.models.factors import Factorizer
 from reelstats.models.kernels import HalfSteps
+from reelstats.operators import spread
 from reelstats.operators.matches import best_unseen
 from reelstats.operators.nearest import nearest_neighbours
+from reelstats.plans.queries import user_rating_profiles
 from reelstats.streaming.base import rating_stream
 from reelstats.streaming.movies import OneVoteStats
 from tests.support import (
     NO_BROADCASTS,
+    assert_matches_sql,
     ratings_frame,
     records_moved,
     rows_of,
@@ -89,3 +96,18 @@ def test_busy_users_join_their_community_like_the_others(spark):
     found = {(m.member_id % 2 if m.kind == "user" else m.member_id // 10, m[3]) for m in members}
     assert len(members) == 20
     assert len(found) == len({community for _, community in found}) == 2
+
+
+@pytest.fixture
+def small_tasks(awkward_dir, monkeypatch):
+    """Make the awkward ratings count as ten tasks' worth, which is more than the session has."""
+    size = os.path.getsize(f"{awkward_dir}/ratings.parquet")
+    monkeypatch.setattr(spread, "BYTES_PER_TASK", size // 10)
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_profiles_take_more_tasks_for_more_ratings(spark, awkward_dir):
+    with records_moved(spark) as moved:
+        profiles = user_rating_profiles(spark, awkward_dir)
+        assert_matches_sql(profiles, awkward_dir, definition_of(user_rating_profiles))
+    assert moved["widest"] >= 10
