@@ -3,18 +3,19 @@
 import logging
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.graph.links import LinkBlocks
-from reelstats.operators.totals import aggregate
+from reelstats.graph.kernels import Block
+from reelstats.graph.packed import PackedLinks
 from reelstats.runtime.scratch import LoopState
 
 log = logging.getLogger(__name__)
 
 
 def solve_for_movies(
-    links: LinkBlocks,
+    links: PackedLinks,
     equations: DataFrame,
     coupling: float,
     user_prior: float,
@@ -32,7 +33,7 @@ def solve_for_movies(
     that plain iteration does. In this form (Chronopoulos and Gear 1989) a pass is a single job.
 
     Args:
-        links: ``user_id, movie_id, weight``, in blocks by user.
+        links: The links, each with its weight as ``value``.
         equations: ``movie_id, diagonal, target`` for every linked movie. Other columns are kept.
     """
     loop = LoopState(equations.sparkSession, "solver")
@@ -75,11 +76,17 @@ def solve_for_movies(
     raise ArithmeticError(f"residual {totals['worst']} is left after {max_passes} passes")
 
 
-def _through_users(links: LinkBlocks, values: DataFrame, user_prior: float) -> DataFrame:
+def _through_users(links: PackedLinks, values: DataFrame, user_prior: float) -> DataFrame:
     """Send each movie's ``value`` to its users and their means back, as ``echo``."""
-    weight = F.col("weight")
-    informed = links.with_totals(
-        values, value_sum=F.sum(weight * F.col("value")), weight_sum=F.sum(weight)
-    )
-    mean = F.col("value_sum") / (F.col("weight_sum") + user_prior)
-    return aggregate(informed, "movie_id", echo=F.sum(weight * mean))
+
+    def user_sums(block: Block) -> np.ndarray:
+        weighted = block.value * block.movies["value"].to_numpy()[block.movie]
+        return np.column_stack([np.bincount(block.user, term) for term in (weighted, block.value)])
+
+    def echoes(block: Block) -> np.ndarray:
+        value_sum, weight_sum = block.whole(user_sums(block)).T
+        means = value_sum / (weight_sum + user_prior)
+        return np.bincount(block.movie, block.value * means[block.user])
+
+    sums = links.movie_sums(echoes, values, links.busy_totals(user_sums, values))
+    return sums.select("movie_id", F.col("sums")[0].alias("echo"))

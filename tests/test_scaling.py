@@ -7,6 +7,8 @@ import pytest
 
 from reelstats.definitions import definition_of
 from reelstats.graph.communities import audience_communities
+from reelstats.graph.packed import PackedLinks
+from reelstats.graph.scores import leniency_adjusted_means
 from reelstats.graph.similarity import movie_pair_similarity
 from reelstats.models.factors import Factorizer
 from reelstats.models.kernels import HalfSteps
@@ -111,3 +113,22 @@ def test_profiles_take_more_tasks_for_more_ratings(spark, awkward_dir):
         profiles = user_rating_profiles(spark, awkward_dir)
         assert_matches_sql(profiles, awkward_dir, definition_of(user_rating_profiles))
     assert moved["widest"] >= 10
+
+
+def test_leniency_passes_shuffle_no_row_per_link(spark):
+    with records_moved(spark) as moved:
+        assert leniency_adjusted_means(everybody_rates_all(spark, 20, 100)).count() == 100
+    assert moved["shuffled"] < 2.5 * 2000
+
+
+def test_a_user_in_several_blocks_gets_their_whole_total(spark):
+    def sizes(block):
+        return np.bincount(block.user, block.value)[:, None]
+
+    def echoes(block):
+        return np.bincount(block.movie, block.whole(sizes(block))[block.user, 0])
+
+    movies = spark.range(50).selectExpr("id AS movie_id", "0 AS unused")
+    with PackedLinks(everybody_rates_all(spark, 2, 50), block_links=20, max_links=5) as blocks:
+        sums = blocks.movie_sums(echoes, movies, blocks.busy_totals(sizes, movies))
+        assert sorted(rows_of(sums)) == [(movie, [100.0]) for movie in range(50)]
