@@ -31,6 +31,7 @@ def movie_pair_similarity(ratings: DataFrame, min_common: int = MIN_RATINGS) ->
     )
 
 
+@frees_scratch
 def also_liked_recommendations(
     ratings: DataFrame, count: int = 5, neighbours: int = 10, min_common: int = 2
 ) -> DataFrame:
@@ -45,11 +46,14 @@ def also_liked_recommendations(
         _jaccard("shared").alias("overlap"),
     )
     closest = top_per_group(directed, ["movie_id"], [F.desc("overlap"), "neighbour"], neighbours)
-    suggested = lookup(liked, closest.select("movie_id", "neighbour"), "movie_id").selectExpr(
-        "user_id", "neighbour AS movie_id", "false AS is_seen"
-    )
+    lists = materialize(aggregate(closest, "movie_id", ids=F.collect_list("neighbour")), "closest")
+    suggested = lookup(liked, lists, "movie_id").selectExpr("user_id", "ids", "false AS is_seen")
     # The seen movies go through the same aggregate as the votes, which saves an anti join.
-    mentions = suggested.unionByName(ratings.selectExpr(*PAIR, "true AS is_seen"))
+    seen = ratings.dropna(subset=list(PAIR)).selectExpr("user_id", "array(movie_id)", "true")
+    # Neighbours travel as one list per like, and are counted and ranked where they arrive.
+    mentions = spread(suggested.union(seen), "user_id", fan_out=2).selectExpr(
+        "user_id", "explode(ids) AS movie_id", "is_seen"
+    )
     tally = aggregate(mentions, *PAIR, votes=F.count("*"), is_seen=F.bool_or("is_seen"))
     unseen = tally.where("NOT is_seen")
     best = top_per_group(unseen, ["user_id"], [F.desc("votes"), "movie_id"], count)

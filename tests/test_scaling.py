@@ -8,6 +8,7 @@ import pytest
 from reelstats.definitions import definition_of
 from reelstats.graph.communities import audience_communities
 from reelstats.graph.packed import PackedLinks
+from reelstats.graph.queries import also_liked_recommendations
 from reelstats.graph.scores import leniency_adjusted_means
 from reelstats.graph.similarity import movie_pair_similarity
 from reelstats.models.factors import Factorizer
@@ -132,3 +133,10 @@ def test_a_user_in_several_blocks_gets_their_whole_total(spark):
     with PackedLinks(everybody_rates_all(spark, 2, 50), block_links=20, max_links=5) as blocks:
         sums = blocks.movie_sums(echoes, movies, blocks.busy_totals(sizes, movies))
         assert sorted(rows_of(sums)) == [(movie, [100.0]) for movie in range(50)]
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_suggestions_are_counted_and_ranked_after_one_shuffle(spark, awkward_dir):
+    picks = also_liked_recommendations(spark, awkward_dir)
+    assert len(shuffles_of(picks)) == 1
+    assert_matches_sql(picks, awkward_dir, definition_of(also_liked_recommendations))
