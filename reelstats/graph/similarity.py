@@ -70,9 +70,9 @@ def lookalike_raters(
     appears, and about one in a thousand is missed right at a similarity of 0.8. The bands are not
     tuned for a lower ``min_jaccard``.
     """
-    rated = materialize(links(ratings), "links")
-    active = aggregate(rated, "user_id", size=F.count("*")).where(F.col("size") >= min_movies)
-    active = materialize(active, "active-raters")
+    rated = materialize(links(spread(counted(ratings, *PAIR), *PAIR)), "links")
+    sizes = aggregate(spread(rated, "user_id"), "user_id", size=F.count("*"))
+    active = materialize(sizes.where(F.col("size") >= min_movies), "active-raters")
     buckets = materialize(_band_buckets(lookup(rated, active, "user_id", "left_semi")), "buckets")
     candidates = overlaps(buckets, MIN_EQUAL_BANDS).selectExpr(
         "least(member_a, member_b) AS user_a", "greatest(member_a, member_b) AS user_b"
@@ -93,12 +93,12 @@ def lookalike_raters(
 def _band_buckets(rated: DataFrame) -> DataFrame:
     """Each account as a member of one bucket per band.
 
-    Bringing an account's links together first lets its minima combine before the shuffle. Spark
-    still splits a partition that a very busy account would overfill.
+    Bringing an account's links together first lets a task finish the minima of a bounded number of
+    accounts.
     """
     minima = (F.min(F.xxhash64("movie_id", "band", F.lit(n))) for n in range(HASHES_PER_BAND))
     bands = F.explode(F.sequence(F.lit(1), F.lit(BANDS)))
-    banded = rated.hint("rebalance", "user_id").withColumn("band", bands)
+    banded = spread(rated, "user_id", fan_out=2).withColumn("band", bands)
     buckets = aggregate(banded, "user_id", "band", bucket=F.xxhash64(*minima))
     return buckets.selectExpr("bucket AS group", "user_id AS member", "1D AS weight")
 

@@ -8,7 +8,7 @@ import pytest
 from reelstats.definitions import definition_of
 from reelstats.graph.communities import audience_communities
 from reelstats.graph.packed import PackedLinks
-from reelstats.graph.queries import also_liked_recommendations
+from reelstats.graph.queries import also_liked_recommendations, lookalike_raters
 from reelstats.graph.scores import leniency_adjusted_means
 from reelstats.graph.similarity import movie_pair_similarity
 from reelstats.models.factors import Factorizer
@@ -140,3 +140,22 @@ def test_suggestions_are_counted_and_ranked_after_one_shuffle(spark, awkward_dir
     picks = also_liked_recommendations(spark, awkward_dir)
     assert len(shuffles_of(picks)) == 1
     assert_matches_sql(picks, awkward_dir, definition_of(also_liked_recommendations))
+
+
+@pytest.fixture
+def circles_dir(tmp_path, monkeypatch):
+    """Eight circles of five users with ten movies and a genre of their own; ten tasks' worth."""
+    ratings = [(user, user // 5 * 10 + n, 4.0, 0, 1) for user in range(40) for n in range(10)]
+    movies = [(n, n, "", f"Genre {n // 10}") for n in range(80)]
+    folder = write_data_folder(tmp_path, {"ratings": ratings, "movies": movies})
+    size = os.path.getsize(f"{folder}/ratings.parquet")
+    monkeypatch.setattr(spread, "BYTES_PER_TASK", size // 10)
+    monkeypatch.setattr(spread, "_scanned_bytes", lambda _: size)
+    return folder
+
+
+def test_signatures_take_more_tasks_for_more_ratings(spark, circles_dir):
+    with records_moved(spark) as moved:
+        pairs = sorted(rows_of(lookalike_raters(spark, circles_dir)))
+    assert pairs == [(a, b, 10, 1.0) for a in range(40) for b in range(a + 1, a // 5 * 5 + 5)]
+    assert moved["widest"] >= 10
