@@ -12,7 +12,8 @@ from reelstats.graph.links import links
 from reelstats.operators.dimensions import explode_genres, movie_genres
 from reelstats.operators.lookups import lookup
 from reelstats.operators.ordering import with_rank
-from reelstats.operators.totals import MIN_RATINGS, aggregate
+from reelstats.operators.spread import spread
+from reelstats.operators.totals import MIN_RATINGS, PAIR, aggregate, counted
 from reelstats.runtime.scratch import frees_scratch, materialize
 
 # A rater's say is this divided by their number of movies. Whole numbers subtract exactly.
@@ -24,7 +25,7 @@ def taste_clusters(
     ratings: DataFrame, movies: DataFrame, clusters: int = 8, min_movies: int = 5, seed: int = 0
 ) -> DataFrame:
     """Group raters with k-means by the share that each genre has of their movies."""
-    picks = lookup(links(ratings), movie_genres(movies, once=True), "movie_id")
+    picks = spread(lookup(_links(ratings), movie_genres(movies, once=True), "movie_id"), "user_id")
     tastes = aggregate(
         picks.select("user_id", F.posexplode("genre_list").alias("place", "genre")),
         "user_id",
@@ -34,8 +35,9 @@ def taste_clusters(
     )
     tastes = materialize(tastes, "tastes")
     axes = with_rank(tastes.select("genre").distinct(), ["genre"], sql_type="int")
+    placed = lookup(tastes, axes.selectExpr("genre", "rank_no - 1 AS axis"), "genre")
     profiles = aggregate(
-        lookup(tastes, axes.selectExpr("genre", "rank_no - 1 AS axis"), "genre"),
+        spread(placed, "user_id", fan_out=2),
         "user_id",
         movie_count=F.sum("listed_first"),
         total=F.sum("movies"),
@@ -93,3 +95,7 @@ def infer_movie_genres(
         (F.size("genre_list") > 0).alias("is_labelled"),
         predicted_genre=F.min(standing)["genre"],
     )
+
+
+def _links(ratings: DataFrame) -> DataFrame:
+    return links(spread(counted(ratings, *PAIR), *PAIR))

@@ -13,6 +13,7 @@ from reelstats.graph.scores import leniency_adjusted_means
 from reelstats.graph.similarity import movie_pair_similarity
 from reelstats.models.factors import Factorizer
 from reelstats.models.kernels import HalfSteps
+from reelstats.models.queries import taste_clusters
 from reelstats.operators import spread
 from reelstats.operators.matches import best_unseen
 from reelstats.operators.nearest import nearest_neighbours
@@ -159,3 +160,10 @@ def test_signatures_take_more_tasks_for_more_ratings(spark, circles_dir):
         pairs = sorted(rows_of(lookalike_raters(spark, circles_dir)))
     assert pairs == [(a, b, 10, 1.0) for a in range(40) for b in range(a + 1, a // 5 * 5 + 5)]
     assert moved["widest"] >= 10
+
+
+def test_genre_mixes_take_more_tasks_for_more_ratings(spark, circles_dir):
+    with records_moved(spark) as moved:
+        found = {(user // 5, *rest) for user, *rest in taste_clusters(spark, circles_dir).collect()}
+    assert len(found) == len({cluster for _, movies, cluster in found if movies == 10}) == 8
+    assert moved["widest"] >= 10
