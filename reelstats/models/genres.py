@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions.vectors import sparse_vector
-from reelstats.graph.links import links
+from reelstats.graph.links import MAX_ORDINARY_LINKS, links
+from reelstats.graph.packed import PackedLinks
+from reelstats.models.genre_kernels import genre_evidence
 from reelstats.operators.dimensions import explode_genres, movie_genres
 from reelstats.operators.lookups import lookup
 from reelstats.operators.ordering import with_rank
@@ -18,6 +20,8 @@ from reelstats.runtime.scratch import frees_scratch, materialize
 
 # A rater's say is this divided by their number of movies. Whole numbers subtract exactly.
 _SAY_SCALE = 10_000
+# A block returns a row per movie and genre, so it is smaller than usual.
+_BLOCK_LINKS = 1_000_000
 
 
 @frees_scratch
@@ -54,7 +58,10 @@ def taste_clusters(
 
 @frees_scratch
 def infer_movie_genres(
-    ratings: DataFrame, movies: DataFrame, min_raters: int = MIN_RATINGS
+    ratings: DataFrame,
+    movies: DataFrame,
+    min_raters: int = MIN_RATINGS,
+    max_links: int = MAX_ORDINARY_LINKS,
 ) -> DataFrame:
     """Predict each movie's genre from the other movies that its raters rated.
 
@@ -65,8 +72,8 @@ def infer_movie_genres(
     """
     labels = F.array_remove("genre_list", "")
     catalogue = movie_genres(movies, once=True).withColumn("genre_list", labels)
-    rated = materialize(lookup(links(ratings), catalogue, "movie_id"), "links")
-    says = aggregate(rated, "user_id", say=F.ceil(_SAY_SCALE / F.count("*")))
+    rated = materialize(lookup(_links(ratings), catalogue, "movie_id"), "links")
+    says = aggregate(spread(rated, "user_id"), "user_id", say=F.ceil(_SAY_SCALE / F.count("*")))
     voices = lookup(rated, says, "user_id")
     audiences = aggregate(voices, "movie_id", raters=F.count("*"), own_say=F.sum("say"))
     catalogue = materialize(catalogue.join(audiences, "movie_id", "left").fillna(0), "audiences")
@@ -76,12 +83,23 @@ def infer_movie_genres(
         explode_genres(catalogue), "genre", movies=F.count("*"), exposure=F.sum("raters")
     )
     genres = with_rank(genres, [F.desc("movies"), "genre"])
-    tastes = aggregate(explode_genres(voices), "user_id", "genre", evidence=F.sum("say"))
-    heard = lookup(lookup(rated, asked, "movie_id", "left_semi"), tastes, "user_id")
+    with PackedLinks(rated.select(*PAIR), _BLOCK_LINKS, max_links) as blocks:
+        told = catalogue.selectExpr("movie_id", "genre_list", f"raters >= {min_raters} AS is_asked")
+        heard = blocks.apply(
+            lambda block: genre_evidence(block, _SAY_SCALE),
+            "movie_id long, genre string, evidence long",
+            told,
+        )
+        heard = materialize(heard, "evidence")
+    if blocks.has_busy:
+        busy = lookup(voices, blocks.busy, "user_id", "left_semi")
+        tastes = aggregate(explode_genres(busy), "user_id", "genre", evidence=F.sum("say"))
+        of_busy = lookup(lookup(busy, asked, "movie_id", "left_semi"), tastes, "user_id")
+        heard = heard.union(of_busy.select(heard.columns))
     # The most common label of the other movies is at most one place behind all of a movie's own.
     leading = asked.selectExpr("movie_id", "explode(sequence(1L, size(genre_list) + 1)) AS rank_no")
     unheard = lookup(leading, genres, "rank_no").selectExpr("movie_id", "genre", "0L AS evidence")
-    mentions = heard.select(unheard.columns).union(unheard)
+    mentions = spread(heard.union(unheard), "movie_id", fan_out=2)
     options = aggregate(mentions, "movie_id", "genre", evidence=F.sum("evidence"))
 
     is_own = F.array_contains("genre_list", F.col("genre")).cast("int")

@@ -12,12 +12,14 @@ from reelstats.graph.queries import also_liked_recommendations, lookalike_raters
 from reelstats.graph.scores import leniency_adjusted_means
 from reelstats.graph.similarity import movie_pair_similarity
 from reelstats.models.factors import Factorizer
+from reelstats.models.genres import infer_movie_genres
 from reelstats.models.kernels import HalfSteps
 from reelstats.models.queries import taste_clusters
 from reelstats.operators import spread
 from reelstats.operators.matches import best_unseen
 from reelstats.operators.nearest import nearest_neighbours
 from reelstats.plans.queries import user_rating_profiles
+from reelstats.sources.tables import read_tables
 from reelstats.streaming.base import rating_stream
 from reelstats.streaming.movies import OneVoteStats
 from tests.support import (
@@ -167,3 +169,11 @@ def test_genre_mixes_take_more_tasks_for_more_ratings(spark, circles_dir):
         found = {(user // 5, *rest) for user, *rest in taste_clusters(spark, circles_dir).collect()}
     assert len(found) == len({cluster for _, movies, cluster in found if movies == 10}) == 8
     assert moved["widest"] >= 10
+
+
+def test_genre_evidence_takes_more_tasks_and_hears_busy_users(spark, circles_dir):
+    tables = read_tables(spark, circles_dir, "ratings", "movies")
+    with records_moved(spark) as moved:
+        inferred = sorted(rows_of(infer_movie_genres(*tables, max_links=9)))
+    assert inferred == [(n, True, f"Genre {n // 10}") for n in range(80)]
+    assert moved["widest"] >= 10
