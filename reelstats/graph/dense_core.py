@@ -1,16 +1,17 @@
 """The users and movies that keep enough links to each other."""
 
 import logging
-import math
+from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.graph.core_kernels import shared_losses, surviving_links, surviving_users
 from reelstats.graph.links import links
-from reelstats.operators.kernels import peel_block
+from reelstats.graph.packed import PackedLinks
 from reelstats.operators.lookups import lookup
 from reelstats.operators.totals import MIN_RATINGS, aggregate
-from reelstats.runtime.scratch import LoopState, frees_scratch, materialize, measure
+from reelstats.runtime.scratch import LoopState, frees_scratch, materialize
 
 BLOCK_LINKS = 500_000
 
@@ -24,39 +25,72 @@ log = logging.getLogger(__name__)
 
 @frees_scratch
 def dense_rating_core(
-    ratings: DataFrame, min_links: int = MIN_RATINGS, block_links: int = BLOCK_LINKS
+    ratings: DataFrame,
+    min_links: int = MIN_RATINGS,
+    block_links: int = BLOCK_LINKS,
+    patience: int = 12,
 ) -> DataFrame:
     """The largest set of users and movies in which each has ``min_links`` links to the others.
 
-    While many members fall short, the links are cut into blocks of ``block_links``. Each block
-    follows the cascades within it to their end and returns only its surviving links. The last few
-    cascades, which cross blocks, are then followed step by step in a bucketed table, where a step
-    reads only the buckets of the members that just dropped out.
+    The links are cut once into blocks of ``block_links``. In a pass, each block follows the
+    cascades within it to their end and returns only the losses of the members it may share with
+    others. If a few cascades still run after ``patience`` passes, they are followed step by step in
+    a bucketed table, where a step reads only the buckets of the members that just dropped out.
     """
+    rated = materialize(links(ratings), "links")
+    all_links = materialize(_members(rated).withColumnRenamed("core_links", "all_links"), "members")
     loop = LoopState(ratings.sparkSession, "core")
-    alive = materialize(links(ratings), "links")
-    census = {"short": F.count_if(F.col("core_links") < min_links), "ends": F.sum("core_links")}
-    members, found = measure(_members(alive), "members", **census)
-    all_links = members.withColumnRenamed("core_links", "all_links")
-    while found["short"]:
-        blocks = math.ceil(found["ends"] / 2 / block_links)
-        # A user's links stay together, unless they would fill a good part of a block.
-        part = _bucket(F.ceil(F.col("user_links") * _BUCKETS_PER_BLOCK / block_links), "movie_id")
-        dealt = _with_counts(alive, members).withColumn("block", _bucket(blocks, "user_id", part))
-        alive, _ = loop.save(
-            dealt.groupBy("block").applyInArrow(
-                lambda block: peel_block(block, min_links), "user_id long, movie_id long"
+    is_short = F.col("core_links").between(1, min_links - 1)
+    with PackedLinks(rated, block_links, block_links // _BUCKETS_PER_BLOCK) as blocks:
+        buckets = min(_BUCKETS_PER_BLOCK * blocks.blocks, _MAX_BUCKETS)
+        shared = all_links.where(
+            f"kind = 'movie' OR all_links > {block_links // _BUCKETS_PER_BLOCK}"
+        ).withColumn("core_links", F.col("all_links"))
+        for number in count(1):
+            figures = _allowances(blocks, shared, min_links)
+            losses = blocks.apply(
+                lambda block: shared_losses(block, min_links),
+                "member_id long, kind string, lost long",
+                *figures,
             )
+            left = shared.join(aggregate(losses, *_MEMBER, lost=F.sum("lost")), _MEMBER, "left")
+            shared, found = loop.save(
+                left.selectExpr(*_MEMBER, "all_links", "all_links - nvl(lost, 0) AS core_links"),
+                short=F.count_if(is_short),
+            )
+            log.info("%d members still fall short", found["short"])
+            if not found["short"] or number >= patience and found["short"] < buckets:
+                break
+        users = blocks.apply(
+            lambda block: surviving_users(block, min_links),
+            "member_id long, core_links long",
+            *figures,
         )
-        members, found = loop.save(_members(alive), **census)
-        log.info("%d members still fall short", found["short"])
-        buckets = min(_BUCKETS_PER_BLOCK * blocks, _MAX_BUCKETS)
-        if 0 < found["short"] < buckets:
+        members = shared.where("core_links > 0").drop("all_links")
+        members = materialize(members.unionByName(users.withColumn("kind", F.lit("user"))), "core")
+        if found["short"]:
+            alive = blocks.apply(
+                lambda block: surviving_links(block, min_links),
+                "user_id long, movie_id long",
+                *figures,
+            )
             members = _after_cascades(alive, members, min_links, buckets)
-            break
     return members.join(all_links, _MEMBER).select("kind", "member_id", "core_links", "all_links")
 
 
+def _allowances(
+    blocks: PackedLinks, shared: DataFrame, min_links: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The ``links`` that the blocks are told of the movies, and of the busy users."""
+
+    def of(kind: str) -> DataFrame:
+        return shared.where(F.col("kind") == kind).selectExpr(
+            f"member_id AS {kind}_id", f"if(core_links < {min_links}, 0, all_links) AS links"
+        )
+
+    return of("movie"), blocks.user_parcels(of("user")) if blocks.has_busy else None
+
+
 def _members(alive: DataFrame) -> DataFrame:
     ends = alive.selectExpr("stack(2, user_id, 'user', movie_id, 'movie') AS (member_id, kind)")
     return aggregate(ends, *_MEMBER, core_links=F.count("*"))
@@ -70,15 +104,11 @@ def _with_counts(alive: DataFrame, members: DataFrame) -> DataFrame:
     return alive
 
 
-def _bucket(count: Column | int, *key: Column | str) -> Column:
-    return F.pmod(F.xxhash64(*key), count)
-
-
 def _after_cascades(
     alive: DataFrame, members: DataFrame, min_links: int, buckets: int
 ) -> DataFrame:
     """The members that are left once those who fall short have taken all they can with them."""
-    bucket = _bucket(buckets, *_MEMBER)
+    bucket = F.pmod(F.xxhash64(*_MEMBER), buckets)
     ends = _with_counts(alive, members).selectExpr(
         """stack(2,
             user_id, 'user', movie_id, 'movie', movie_links,

@@ -89,32 +89,6 @@ def tile_overlaps(tile: pa.Table, min_shared: int, closest: int | None, bits: in
     return pa.concat_tables(found)
 
 
-def peel_block(block: pa.Table, min_links: int) -> pa.Table:
-    """The links that are left when the members who fall short go, with all whom that takes along.
-
-    ``user_links`` and ``movie_links`` count a member's links in all blocks. Its losses elsewhere
-    are not known here, so nobody goes too early.
-    """
-    pairs = block.select(["user_id", "movie_id"])
-    users, movies = (np.unique(ids.to_numpy(), return_inverse=True)[1] for ids in pairs.columns)
-    # Link n has its user at place n of these arrays, and its movie one block's length further.
-    member = np.concatenate([users, movies + users.max() + 1])
-    links = np.empty(member.max() + 1, np.int64)
-    links[member] = np.concatenate([block["user_links"], block["movie_links"]])
-    counts, places = np.bincount(member), np.argsort(member)
-    ends = np.cumsum(counts)
-
-    is_gone = links < min_links
-    going = np.flatnonzero(is_gone)
-    while len(going):
-        shifts = np.repeat(ends[going] - np.cumsum(counts[going]), counts[going])
-        partners = member[places[np.arange(len(shifts)) + shifts] - len(block)]
-        np.subtract.at(links, partners, 1)
-        going = np.unique(partners[(links[partners] < min_links) & ~is_gone[partners]])
-        is_gone[going] = True
-    return pairs.filter(~is_gone[member].reshape(2, -1).any(axis=0))
-
-
 def frequent_items(batches: Iterable[pa.RecordBatch], tracked: int) -> Iterator[pa.RecordBatch]:
     """A summary of the first column (Misra and Gries 1982): up to ``tracked`` items and counts.
 

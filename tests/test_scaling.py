@@ -7,6 +7,7 @@ import pytest
 
 from reelstats.definitions import definition_of
 from reelstats.graph.communities import audience_communities
+from reelstats.graph.dense_core import dense_rating_core
 from reelstats.graph.packed import PackedLinks
 from reelstats.graph.queries import also_liked_recommendations, lookalike_raters
 from reelstats.graph.scores import leniency_adjusted_means
@@ -177,3 +178,12 @@ def test_genre_evidence_takes_more_tasks_and_hears_busy_users(spark, circles_dir
         inferred = sorted(rows_of(infer_movie_genres(*tables, max_links=9)))
     assert inferred == [(n, True, f"Genre {n // 10}") for n in range(80)]
     assert moved["widest"] >= 10
+
+
+@pytest.mark.parametrize("patience", [1, 12])
+def test_a_cascade_crosses_blocks_and_busy_users(spark, patience):
+    square = [(user, movie) for user in (0, 1) for movie in (0, 1)]
+    chain = [(user, movie) for user in range(2, 7) for movie in (user - 1, user)]
+    core = dense_rating_core(ratings_frame(spark, square + chain), 2, 8, patience)
+    expected = [("movie", 0, 2, 2), ("movie", 1, 2, 3), ("user", 0, 2, 2), ("user", 1, 2, 2)]
+    assert sorted(rows_of(core)) == expected
