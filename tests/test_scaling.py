@@ -10,7 +10,7 @@ from reelstats.graph.communities import audience_communities
 from reelstats.graph.dense_core import dense_rating_core
 from reelstats.graph.packed import PackedLinks
 from reelstats.graph.queries import also_liked_recommendations, lookalike_raters
-from reelstats.graph.scores import leniency_adjusted_means
+from reelstats.graph.scores import leniency_adjusted_means, movie_walk_rank
 from reelstats.graph.similarity import movie_pair_similarity
 from reelstats.models.factors import Factorizer
 from reelstats.models.genres import infer_movie_genres
@@ -187,3 +187,10 @@ def test_a_cascade_crosses_blocks_and_busy_users(spark, patience):
     core = dense_rating_core(ratings_frame(spark, square + chain), 2, 8, patience)
     expected = [("movie", 0, 2, 2), ("movie", 1, 2, 3), ("user", 0, 2, 2), ("user", 1, 2, 2)]
     assert sorted(rows_of(core)) == expected
+
+
+def test_walk_passes_shuffle_no_row_per_link(spark):
+    with records_moved(spark) as moved:
+        scores = [row.score for row in movie_walk_rank(everybody_rates_all(spark, 20, 100)).collect()]
+    assert scores == pytest.approx([1.0] * 100)
+    assert moved["shuffled"] < 2.5 * 2000
