@@ -122,7 +122,7 @@ def _stream(options: argparse.Namespace) -> None:
     kind = STREAMS[options.job]
     job = kind(spark, options.output, *read_tables(spark, options.data, *kind.lookup_tables))
     source = rating_line_stream if kind is IngestRatings else rating_stream
-    job.start(source(spark, options.input), options.every).awaitTermination()
+    job.start(source(spark, options.input, job.batch_bytes()), options.every).awaitTermination()
     job.result().show()
 
 

@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from reelstats.definitions import definition_of
@@ -23,6 +24,7 @@ from reelstats.plans.queries import user_rating_profiles
 from reelstats.sources.tables import read_tables
 from reelstats.streaming.base import rating_stream
 from reelstats.streaming.movies import OneVoteStats
+from reelstats.streaming.queries import stream_trending_movies
 from tests.support import (
     NO_BROADCASTS,
     assert_matches_sql,
@@ -194,3 +196,26 @@ def test_walk_passes_shuffle_no_row_per_link(spark):
         scores = [row.score for row in movie_walk_rank(everybody_rates_all(spark, 20, 100)).collect()]
     assert scores == pytest.approx([1.0] * 100)
     assert moved["shuffled"] < 2.5 * 2000
+
+
+@pytest.fixture
+def in_bounded_batches(spark, awkward_dir, tmp_path, monkeypatch):
+    """Checks that a stream takes two files that overfill a micro-batch one after the other."""
+    ratings, backlog = pq.read_table(f"{awkward_dir}/ratings.parquet"), tmp_path / "ratings.parquet"
+    backlog.mkdir()
+    pq.write_table(ratings[:500], backlog / "a.parquet")
+    pq.write_table(ratings[500:], backlog / "b.parquet")
+    pq.write_table(pq.read_table(f"{awkward_dir}/movies.parquet"), tmp_path / "movies.parquet")
+    tasks = min(8, spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(spread, "BYTES_PER_TASK", os.path.getsize(backlog / "a.parquet") // tasks)
+
+    def check(query):
+        result = query(spark, str(tmp_path), str(tmp_path / "job"))
+        assert_matches_sql(result, awkward_dir, definition_of(query))
+        assert len(list(tmp_path.glob("job/checkpoint/commits/[0-9]*"))) == 2
+
+    return check
+
+
+def test_charts_work_off_a_backlog_in_bounded_batches(in_bounded_batches):
+    in_bounded_batches(stream_trending_movies)
