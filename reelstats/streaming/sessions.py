@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions.dates import DAY
+from reelstats.operators.spread import spread
 from reelstats.operators.totals import counted, roll_up, totals_by, with_mean
 from reelstats.streaming.base import UpsertingJob
 
@@ -19,6 +20,8 @@ class RatingSessions(UpsertingJob):
     state, a micro-batch writes only those it changed, and they are joined up when read.
     """
 
+    has_many_groups = True
+
     def __init__(self, spark: SparkSession, folder: str, max_gap: int = 1800):
         super().__init__(spark, folder)
         self.max_gap = max_gap
@@ -53,6 +56,7 @@ class RatingSessions(UpsertingJob):
 
     def _joined_up(self, spans: DataFrame) -> DataFrame:
         """Merge the spans of each user and ``period`` that no long pause separates."""
+        spans = spread(spans, "user_id", "period")
         in_time = Window.partitionBy("user_id", "period").orderBy("start_ts")
         pause = F.col("start_ts") - F.lag("end_ts").over(in_time)
         numbered = spans.withColumn("opens", F.isnull(pause) | (pause > self.max_gap)).withColumn(

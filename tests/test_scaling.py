@@ -24,7 +24,7 @@ from reelstats.plans.queries import user_rating_profiles
 from reelstats.sources.tables import read_tables
 from reelstats.streaming.base import rating_stream
 from reelstats.streaming.movies import OneVoteStats
-from reelstats.streaming.queries import stream_trending_movies
+from reelstats.streaming.queries import stream_rating_sessions, stream_trending_movies
 from tests.support import (
     NO_BROADCASTS,
     assert_matches_sql,
@@ -219,3 +219,7 @@ def in_bounded_batches(spark, awkward_dir, tmp_path, monkeypatch):
 
 def test_charts_work_off_a_backlog_in_bounded_batches(in_bounded_batches):
     in_bounded_batches(stream_trending_movies)
+
+
+def test_sessions_work_off_a_backlog_in_bounded_batches(in_bounded_batches):
+    in_bounded_batches(stream_rating_sessions)
