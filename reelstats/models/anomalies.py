@@ -11,6 +11,7 @@ from reelstats.functions.dates import LAST_DAY, epoch_day
 from reelstats.functions.stars import HIGHEST_RATING, LOWEST_RATING, clamp_to_scale
 from reelstats.operators.dimensions import current_users
 from reelstats.operators.lookups import salted_lookup
+from reelstats.operators.spread import spread
 from reelstats.operators.totals import PAIR, aggregate, counted
 from reelstats.runtime.scratch import materialize, measure
 
@@ -73,9 +74,10 @@ def _habit_sums(ratings: DataFrame) -> DataFrame:
         F.coalesce(epoch_day("ts"), F.lit(_UNDATED)).alias("day"),
         F.floor(F.col("ts") / 60).alias("minute"),
     )
-    daily = aggregate(events, "movie_id", "day", on_day=F.count("*"), day_sum=F.sum("rating"))
+    by_day = spread(events, "movie_id", "day")
+    daily = aggregate(by_day, "movie_id", "day", on_day=F.count("*"), day_sum=F.sum("rating"))
     movie = Window.partitionBy("movie_id")
-    context = daily.withColumns(
+    context = spread(daily, "movie_id").withColumns(
         {
             "consensus": F.sum("day_sum").over(movie) / F.sum("on_day").over(movie),
             "audience": F.sum("on_day").over(movie),
@@ -85,7 +87,7 @@ def _habit_sums(ratings: DataFrame) -> DataFrame:
     known = salted_lookup(events, materialize(context, "movie-days"), ["movie_id", "day"])
     gap = F.col("rating") - F.col("consensus")
     judged = aggregate(
-        known,
+        spread(known, "user_id"),
         "user_id",
         rating_count=F.count("*"),
         crowding=F.zeroifnull(F.sum(F.log(F.col("on_day") / F.col("usual_day")))),
@@ -96,7 +98,7 @@ def _habit_sums(ratings: DataFrame) -> DataFrame:
         repeated=F.count("*") - F.count_distinct("movie_id"),
     )
     days = aggregate(
-        events.where(F.col("day") != _UNDATED),
+        spread(events.where(F.col("day") != _UNDATED), "user_id"),
         "user_id",
         "day",
         on_day=F.count("*"),

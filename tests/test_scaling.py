@@ -16,7 +16,7 @@ from reelstats.graph.similarity import movie_pair_similarity
 from reelstats.models.factors import Factorizer
 from reelstats.models.genres import infer_movie_genres
 from reelstats.models.kernels import HalfSteps
-from reelstats.models.queries import taste_clusters
+from reelstats.models.queries import suspicious_rater_scores, taste_clusters
 from reelstats.operators import spread
 from reelstats.operators.matches import best_unseen
 from reelstats.operators.nearest import nearest_neighbours
@@ -223,3 +223,10 @@ def test_charts_work_off_a_backlog_in_bounded_batches(in_bounded_batches):
 
 def test_sessions_work_off_a_backlog_in_bounded_batches(in_bounded_batches):
     in_bounded_batches(stream_rating_sessions)
+
+
+def test_habits_take_more_tasks_for_more_ratings(spark, circles_dir):
+    with records_moved(spark) as moved:
+        scores = suspicious_rater_scores(spark, circles_dir).collect()
+    assert [(row.rating_count, round(row.score, 6)) for row in scores] == [(10, 0)] * 40
+    assert moved["widest"] >= 10
