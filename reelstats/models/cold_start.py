@@ -10,15 +10,16 @@ from reelstats.functions.attributes import genre_list
 from reelstats.functions.dates import utc_year
 from reelstats.functions.stars import is_like
 from reelstats.operators.dimensions import current_movies, current_users
-from reelstats.operators.lookups import salted_lookup
+from reelstats.operators.lookups import lookup, salted_lookup
 from reelstats.operators.totals import PAIR, aggregate, counted
-from reelstats.runtime.scratch import measure
+from reelstats.runtime.scratch import frees_scratch, materialize, measure
 
 USER_ATTRIBUTES = ("gender", "age_band", "occupation_id")
 FEATURE_SLOTS = 2**14
 REGULARIZATION = 0.05
 
 
+@frees_scratch
 def cold_start_like_model(
     ratings: DataFrame, users: DataFrame, movies: DataFrame, test_year: int = 2024
 ) -> DataFrame:
@@ -27,22 +28,23 @@ def cold_start_like_model(
     Ratings with equal attributes are merged into one weighted example first, so the cost of fitting
     depends on the variety of attributes and not on the number of ratings.
     """
-    usable, raters = counted(ratings, dated=True), current_users(users, *USER_ATTRIBUTES)
-    described = salted_lookup(usable, current_movies(movies, "genres"), "movie_id")
-    described = salted_lookup(described, raters, "user_id", census=usable)
-    described = described.withColumn("liked", is_like("rating"))
+    usable = counted(ratings, dated=True).withColumn("liked", is_like("rating"))
+    raters = materialize(current_users(users, *USER_ATTRIBUTES), "raters")
+    listed = materialize(current_movies(movies, "genres"), "listed")
     is_earlier = utc_year("ts") < test_year
 
+    # The earlier ratings travel with two ids in place of their attributes.
+    coded = _described(usable.where(is_earlier), _stand_ins(listed), _stand_ins(raters))
+    merged = aggregate(coded, "first_user_id", "first_movie_id", "liked", weight=F.count("*"))
+    merged = lookup(merged.toDF(*PAIR, "liked", "weight"), raters, "user_id")
     examples, training = measure(
-        aggregate(
-            described.where(is_earlier), *USER_ATTRIBUTES, "genres", "liked", weight=F.count("*")
-        ),
+        lookup(merged, listed, "movie_id").drop(*PAIR),
         "examples",
         liked_share=F.expr("coalesce(sum(if(liked, weight, 0)) / sum(weight), 0.5D)"),
         has_both=F.bool_or("liked") & ~F.bool_and("liked"),
     )
     # Ratings lie in time order, so the later ones would otherwise be scored by a few tasks.
-    later = described.where(~is_earlier).hint("rebalance")
+    later = _described(usable.where(~is_earlier), listed, raters).hint("rebalance")
     if training["has_both"]:
         regression = LogisticRegression(weightCol="weight", regParam=REGULARIZATION, maxIter=20)
         model = regression.fit(_with_features(examples.selectExpr("*", "double(liked) AS label")))
@@ -53,6 +55,19 @@ def cold_start_like_model(
     return later.select(*PAIR, "ts", "liked", probability.alias("like_probability"))
 
 
+def _described(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> DataFrame:
+    of_listed = salted_lookup(ratings, movies, "movie_id")
+    return salted_lookup(of_listed, users, "user_id", census=ratings)
+
+
+def _stand_ins(table: DataFrame) -> DataFrame:
+    """For each id in the first column, the lowest one that has the same other columns."""
+    key, *attributes = table.columns
+    keyed = table.select(key, F.to_json(F.struct(*attributes)).alias("attributes"))
+    firsts = aggregate(keyed, "attributes", **{f"first_{key}": F.min(key)})
+    return materialize(lookup(keyed, firsts, "attributes").drop("attributes"), "stand-ins")
+
+
 def _with_features(rows: DataFrame) -> DataFrame:
     """Hash each genre, each user attribute and each attribute's taste for each genre.
 

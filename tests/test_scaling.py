@@ -13,6 +13,7 @@ from reelstats.graph.packed import PackedLinks
 from reelstats.graph.queries import also_liked_recommendations, lookalike_raters
 from reelstats.graph.scores import leniency_adjusted_means, movie_walk_rank
 from reelstats.graph.similarity import movie_pair_similarity
+from reelstats.models import cold_start
 from reelstats.models.factors import Factorizer
 from reelstats.models.genres import infer_movie_genres
 from reelstats.models.kernels import HalfSteps
@@ -28,6 +29,7 @@ from reelstats.streaming.queries import stream_rating_sessions, stream_trending_
 from tests.support import (
     NO_BROADCASTS,
     assert_matches_sql,
+    frame,
     ratings_frame,
     records_moved,
     rows_of,
@@ -230,3 +232,9 @@ def test_habits_take_more_tasks_for_more_ratings(spark, circles_dir):
         scores = suspicious_rater_scores(spark, circles_dir).collect()
     assert [(row.rating_count, round(row.score, 6)) for row in scores] == [(10, 0)] * 40
     assert moved["widest"] >= 10
+
+
+def test_only_equal_attributes_share_a_stand_in(spark):
+    rows = [(1, "F", None), (2, None, "F"), (3, "F", ""), (4, "F", None), (5, None, None)]
+    users = frame(spark, rows, "user_id bigint, gender string, age_band string")
+    assert dict(rows_of(cold_start._stand_ins(users))) == {1: 1, 2: 2, 3: 3, 4: 1, 5: 5}
