@@ -25,7 +25,11 @@ from reelstats.plans.queries import user_rating_profiles
 from reelstats.sources.tables import read_tables
 from reelstats.streaming.base import rating_stream
 from reelstats.streaming.movies import OneVoteStats
-from reelstats.streaming.queries import stream_rating_sessions, stream_trending_movies
+from reelstats.streaming.queries import (
+    stream_genre_daily_stats,
+    stream_rating_sessions,
+    stream_trending_movies,
+)
 from tests.support import (
     NO_BROADCASTS,
     assert_matches_sql,
@@ -238,3 +242,7 @@ def test_only_equal_attributes_share_a_stand_in(spark):
     rows = [(1, "F", None), (2, None, "F"), (3, "F", ""), (4, "F", None), (5, None, None)]
     users = frame(spark, rows, "user_id bigint, gender string, age_band string")
     assert dict(rows_of(cold_start._stand_ins(users))) == {1: 1, 2: 2, 3: 3, 4: 1, 5: 5}
+
+
+def test_genre_days_work_off_a_backlog_in_bounded_batches(in_bounded_batches):
+    in_bounded_batches(stream_genre_daily_stats)
