@@ -5,6 +5,7 @@ votes. The functions travel to the executors by value, so the package need not b
 """
 
 import sys
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -74,12 +75,13 @@ class HalfSteps:
         """Add up links that are in the order of their ``owner``."""
         size = vectors.shape[1]
         sums = np.zeros((owner.max(initial=-1) + 1, size * (size + 3) // 2 + 1))
-        for start in range(0, len(owner), _SLICE):
-            part = slice(start, start + _SLICE)
+        # No owner is cut in two, so that equal votes give equal sums to the last bit.
+        starts = np.unique(owner.searchsorted(owner[::_SLICE]))
+        for part in map(slice, starts, [*starts[1:], None]):
             axes = np.ascontiguousarray(vectors[partner[part]].T)
             weighted = axes * value[part] if self.implicit else axes
-            terms = [weighted[n] * axes[: n + 1] for n in range(size)]
-            terms.append(axes * (1 + value[part] if self.implicit else value[part]))
+            target = axes * (1 + value[part] if self.implicit else value[part])
+            terms = chain((weighted[n] * axes[: n + 1] for n in range(size)), [target])
             firsts = np.flatnonzero(np.diff(owner[part], prepend=-1))
             totals = np.vstack([np.add.reduceat(term, firsts, axis=1) for term in terms])
             sums[owner[part][firsts], :-1] += totals.T
@@ -101,7 +103,7 @@ class FoldedEquations:
 
     def __init__(self, steps: HalfSteps, block: Block, tastes: np.ndarray):
         self._steps, self._block, self._tastes = steps, block, tastes
-        self._order, self._counts = np.argsort(block.movie), np.bincount(block.movie)
+        self._order, self._counts = np.argsort(block.movie, kind="stable"), np.bincount(block.movie)
         self._starts = np.cumsum(self._counts) - self._counts
 
     def __getitem__(self, movies: np.ndarray) -> np.ndarray:

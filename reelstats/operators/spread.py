@@ -22,7 +22,7 @@ def spread(rows: DataFrame, *keys: str, fan_out: float = 1) -> DataFrame:
 
 
 def _scanned_bytes(rows: DataFrame) -> int:
-    """The size of the largest table that is read. Spark's estimates above a join are far too high."""
+    """The size of the largest table read. Spark's estimates above a join are far too high."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     sources = (leaves.apply(place) for place in range(leaves.size()))
     tables = (source.relation() for source in sources if source.nodeName() == "LogicalRelation")
