@@ -42,12 +42,16 @@ class Block:
         shelved = pa.concat_tables(sent[shelf] for shelf in sorted(sent))
         order = np.concatenate([places for _, places in _shelved(self.movies, shelves)])
         self.movies = _beside(self.movies, shelved.take(np.argsort(order)))
+        del sent, shelved
+        # Arrow would keep what it has freed, and NumPy cannot reuse that.
+        pa.default_memory_pool().release_unused()
 
-    def whole(self, sums: np.ndarray) -> np.ndarray:
-        """Sums per user, in which those of busy users become their totals over all blocks."""
+    def whole(self, sums: np.ndarray, first: int = 0) -> np.ndarray:
+        """Sums per user from the ``first`` on; those of busy users become totals of all blocks."""
         if "totals" in self.users.column_names:
-            totals = self.users["totals"]
-            sums[totals.is_valid().to_numpy()] = matrix(totals.drop_null())
+            totals = self.users["totals"].slice(first, len(sums))
+            if totals.null_count < len(totals):
+                sums[totals.is_valid().to_numpy()] = matrix(totals.drop_null())
         return sums
 
 
@@ -100,7 +104,9 @@ def sum_parcels(number: int, block: Block, sums: np.ndarray, shelves: int) -> pa
     return _parcels((number, shelf, pa.table({"sums": sums[at].ravel()})) for shelf, at in parts)
 
 
-def added_up(routes: pa.Table, parcels: pa.Table, unfold: Callable | None) -> pa.Table:
+def added_up(
+    routes: pa.Table, parcels: pa.Table, unfold: Callable | None, finish: Callable | None
+) -> pa.Table:
     """The ``sums`` of a shelf's movies over all blocks."""
     ids = [unpack(route)["movie_id"].to_numpy() for route in routes["content"]]
     movies, totals = np.unique(np.concatenate(ids)), None
@@ -110,7 +116,7 @@ def added_up(routes: pa.Table, parcels: pa.Table, unfold: Callable | None) -> pa
         if totals is None:
             totals = np.zeros((len(movies), sums.shape[1]))
         totals[movies.searchsorted(ids[route])] += sums
-    return pa.table({"movie_id": movies, "sums": as_lists(totals)})
+    return pa.table({"movie_id": movies, "sums": as_lists(finish(totals) if finish else totals)})
 
 
 def busy_sums(block: Block, sums: np.ndarray) -> pa.Table:
@@ -122,7 +128,7 @@ def busy_sums(block: Block, sums: np.ndarray) -> pa.Table:
 
 def matrix(lists: pa.ChunkedArray) -> np.ndarray:
     """Lists of equal length as the rows of a matrix."""
-    return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
 
 
 def as_lists(rows: np.ndarray) -> pa.ListArray:

@@ -41,7 +41,7 @@ class PackedLinks:
     ``max_links`` ``is_busy`` and may lie in several. The movies are hashed onto shelves. A pass
     sends one array of figures from each shelf to each block and one array of sums back, in an order
     that both ends know, so it shuffles neither links nor ids. Blocks and shelves are bounded, and
-    their number grows with the links.
+    their number grows with the links. A movie's sums take the room of ``links_per_sum`` links.
 
     Both are cached on the executors' disks, and a lost part is rebuilt from scratch tables. Use it
     in a ``with`` block, which frees the cache.
@@ -52,6 +52,7 @@ class PackedLinks:
         written: DataFrame,
         block_links: int = BLOCK_LINKS,
         max_links: int = MAX_ORDINARY_LINKS,
+        links_per_sum: int = 5,
     ):
         sizes = aggregate(written, "user_id", links=F.count("*"))
         self.busy, found = measure(sizes.where(sizes.links > max_links), "busy", ids=F.count("*"))
@@ -74,8 +75,8 @@ class PackedLinks:
         packed, found = measure(packed, "blocks", routes=F.zeroifnull(F.sum("movie_count")))
         self._homes = packed.select("block", F.explode("user_ids").alias("user_id"))
 
-        # A movie's sums can be far wider than a link, so a shelf takes fewer of them.
-        shelves = max(min(cores, self.blocks), math.ceil(5 * found["routes"] / block_links))
+        room = links_per_sum * found["routes"]
+        shelves = max(min(cores, self.blocks), math.ceil(room / block_links))
         routes = packed.select("block", "movies").mapInArrow(
             lambda blocks: routes_of(blocks, shelves), _PARCELS
         )
@@ -118,11 +119,13 @@ class PackedLinks:
         movies: DataFrame,
         users: DataFrame | None = None,
         unfold: Callable[[np.ndarray, int], np.ndarray] | None = None,
+        finish: Callable[[np.ndarray], np.ndarray] | None = None,
     ) -> DataFrame:
         """``movie_id, sums``: the rows that ``job`` gives for a block's movies, over all blocks.
 
         If indexing the job's result gives those rows in a shorter form, ``unfold`` restores them
-        from that and their number.
+        from that and their number. ``finish`` maps the complete rows to those returned, which
+        saves each task the second Python process that a UDF behind this step would take.
         """
         shelves = self._shelves
         returned = self._visit(
@@ -134,7 +137,7 @@ class PackedLinks:
         return self._meet(
             "shelf",
             returned,
-            lambda routes, parcels: added_up(routes, parcels, unfold),
+            lambda routes, parcels: added_up(routes, parcels, unfold, finish),
             "movie_id long, sums array<double>",
         )
 

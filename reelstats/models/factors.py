@@ -16,6 +16,11 @@ from reelstats.runtime.scratch import LoopState, frees_scratch, materialize
 
 # A block has room for this many of the largest users that are kept whole.
 _USERS_PER_BLOCK = 20
+# In a large catalogue nearly every vote brings one vector into its block and sends one out. Python
+# holds them outside the heap, where Spark cannot spill them.
+_MAX_BLOCK_VOTES = 500_000
+# Folded sums are never larger than the votes that they stand for.
+_LINKS_PER_SUM = 2
 
 
 class Factors(NamedTuple):
@@ -54,7 +59,8 @@ class Factorizer:
         loop = LoopState(values.sparkSession, "vectors")
         movies, _ = loop.save(movies)
         limit = self.max_votes_per_block
-        with PackedLinks(values, _USERS_PER_BLOCK * limit, limit) as votes:
+        block_votes = min(_USERS_PER_BLOCK * limit, _MAX_BLOCK_VOTES)
+        with PackedLinks(values, block_votes, limit, _LINKS_PER_SUM) as votes:
             for _ in range(self.passes):
                 movies, _ = loop.save(self._better_movies(votes, movies))
             users = self._best_users(votes, movies, self._given(movies))
@@ -70,7 +76,7 @@ class Factorizer:
         return HalfSteps(self.implicit, self.regularization, absent_pairs)
 
     def _best_users(self, votes: PackedLinks, movies: DataFrame, steps: HalfSteps) -> DataFrame:
-        busy = votes.busy_totals(steps.user_equations, movies)
+        busy = votes.busy_totals(steps.busy_equations, movies)
         users = votes.apply(steps.users, "user_id long, vector array<double>", movies, busy)
         return users.dropDuplicates(["user_id"]) if votes.has_busy else users
 
@@ -78,10 +84,11 @@ class Factorizer:
         """The best vectors for the movies, given the users' best ones for their present vectors."""
         for_users = self._given(movies)
         for_movies = self._given(self._best_users(votes, movies, for_users))
-        busy = votes.busy_totals(for_users.user_equations, movies)
-        equations = votes.movie_sums(for_users.movie_equations, movies, busy, for_users.unfold)
-        solve = F.arrow_udf(lambda sums: for_movies.vectors(sums), "array<double>")
-        return equations.select("movie_id", solve("sums").alias("vector"))
+        busy = votes.busy_totals(for_users.busy_equations, movies)
+        solved = votes.movie_sums(
+            for_users.movie_equations, movies, busy, for_users.unfold, for_movies.solve
+        )
+        return solved.toDF("movie_id", "vector")
 
     def _outer_sums(self) -> Column:
         """The lower triangle of the sum of outer products, row by row."""

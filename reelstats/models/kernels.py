@@ -5,6 +5,7 @@ votes. The functions travel to the executors by value, so the package need not b
 """
 
 import sys
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -17,7 +18,7 @@ from reelstats.operators.kernels import runs, symmetric
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Links or equations that are worked on at once, which bounds the memory for their products.
-_SLICE = 16_384
+_SLICE = 8_192
 # Fewer votes than this take less room than their sums.
 _MIN_SUMMED = 6
 
@@ -28,9 +29,15 @@ class HalfSteps:
     def __init__(self, implicit: bool, regularization: float, common: np.ndarray):
         self.implicit, self.regularization, self.common = implicit, regularization, common
 
-    def user_equations(self, block: Block) -> np.ndarray:
-        """The block's part of each user's equation, from the ``vector`` of its movies."""
-        return self._equations(block.user, block.movie, block.value, matrix(block.movies["vector"]))
+    def busy_equations(self, block: Block) -> np.ndarray:
+        """The block's part of each busy user's equation. The other rows are never touched."""
+        is_busy = block.users["is_busy"].to_numpy()
+        links = np.flatnonzero(is_busy[block.user])
+        owner, traits = np.cumsum(is_busy)[block.user[links]] - 1, matrix(block.movies["vector"])
+        sums = self._equations(owner, block.movie[links], block.value[links], traits)
+        equations = np.zeros((len(is_busy), sums.shape[1]))
+        equations[is_busy] = sums
+        return equations
 
     def users(self, block: Block) -> pa.Table:
         """``user_id, vector``. A busy user gets the same row in each of their blocks."""
@@ -58,12 +65,26 @@ class HalfSteps:
         equations[is_few], equations[~is_few] = of_few, summed.reshape(-1, of_few.shape[1])
         return equations
 
-    def vectors(self, equations: pa.ListArray) -> pa.ListArray:
+    def solve(self, equations: np.ndarray) -> np.ndarray:
         """The solution of each equation."""
-        return as_lists(self._solved(matrix(pa.chunked_array([equations]))))
+        size, found = len(self.common), []
+        for start in range(0, len(equations), _SLICE):
+            part = equations[start : start + _SLICE]
+            left = self.common + symmetric(part, size)
+            left[:, range(size), range(size)] += part[:, -1:] * self.regularization
+            found.append(np.linalg.solve(left, part[:, -size - 1 : -1, None])[:, :, 0])
+        return np.concatenate(found)
 
     def _user_vectors(self, block: Block) -> np.ndarray:
-        return self._solved(block.whole(self.user_equations(block)))
+        """An equation is far wider than its solution, so only a slice of them exists at a time."""
+        traits = matrix(block.movies["vector"])
+        vectors = np.empty((len(block.users), len(self.common)))
+        for part in _slices(block.user):
+            first = block.user[part.start]
+            owner = block.user[part] - first
+            sums = self._equations(owner, block.movie[part], block.value[part], traits)
+            vectors[first : first + len(sums)] = self.solve(block.whole(sums, first))
+        return vectors
 
     def _summed(self, counts: np.ndarray, votes: np.ndarray) -> np.ndarray:
         owner = np.repeat(np.arange(len(counts)), counts)
@@ -75,9 +96,7 @@ class HalfSteps:
         """Add up links that are in the order of their ``owner``."""
         size = vectors.shape[1]
         sums = np.zeros((owner.max(initial=-1) + 1, size * (size + 3) // 2 + 1))
-        # No owner is cut in two, so that equal votes give equal sums to the last bit.
-        starts = np.unique(owner.searchsorted(owner[::_SLICE]))
-        for part in map(slice, starts, [*starts[1:], None]):
+        for part in _slices(owner):
             axes = np.ascontiguousarray(vectors[partner[part]].T)
             weighted = axes * value[part] if self.implicit else axes
             target = axes * (1 + value[part] if self.implicit else value[part])
@@ -88,15 +107,6 @@ class HalfSteps:
         sums[:, -1] = np.bincount(owner)
         return sums
 
-    def _solved(self, equations: np.ndarray) -> np.ndarray:
-        size, found = len(self.common), []
-        for start in range(0, len(equations), _SLICE):
-            part = equations[start : start + _SLICE]
-            left = self.common + symmetric(part, size)
-            left[:, range(size), range(size)] += part[:, -1:] * self.regularization
-            found.append(np.linalg.solve(left, part[:, -size - 1 : -1, None])[:, :, 0])
-        return np.concatenate(found)
-
 
 class FoldedEquations:
     """Gives the folded equations of a block's movies when indexed by their places."""
@@ -110,3 +120,9 @@ class FoldedEquations:
         links = self._order[runs(self._starts[movies], self._counts[movies])]
         votes = np.column_stack([self._tastes[self._block.user[links]], self._block.value[links]])
         return self._steps.fold(self._counts[movies], votes)
+
+
+def _slices(owner: np.ndarray) -> Iterator[slice]:
+    """No owner is cut in two, so that equal votes give equal sums to the last bit."""
+    starts = np.unique(owner.searchsorted(owner[::_SLICE]))
+    return map(slice, starts, [*starts[1:], None])

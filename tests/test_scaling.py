@@ -1,8 +1,10 @@
 """What the heavy analyses shuffle and how they divide their work. All rows are made up."""
 
 import os
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -33,6 +35,7 @@ from reelstats.streaming.queries import (
 from tests.support import (
     NO_BROADCASTS,
     assert_matches_sql,
+    executed_plan,
     frame,
     ratings_frame,
     records_moved,
@@ -246,3 +249,29 @@ def test_only_equal_attributes_share_a_stand_in(spark):
 
 def test_genre_days_work_off_a_backlog_in_bounded_batches(in_bounded_batches):
     in_bounded_batches(stream_genre_daily_stats)
+
+
+def test_a_block_of_one_time_raters_never_holds_all_their_equations(spark):
+    users, steps = 150_000, HalfSteps(implicit=False, regularization=2.0, common=np.zeros((8, 8)))
+
+    def solve(block):
+        tracemalloc.start()
+        vectors = steps.users(block)["vector"]
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        right = np.isclose(vectors.combine_chunks().flatten(), 0.1).sum()
+        return pa.table({"peak": [peak], "right": [right]})
+
+    votes = spark.range(users).selectExpr("id AS user_id", "0L AS movie_id")
+    movies = spark.range(1).selectExpr("id AS movie_id", "array_repeat(1D, 8) AS vector")
+    with PackedLinks(votes) as blocks:
+        ((peak, right),) = rows_of(blocks.apply(solve, "peak long, right long", movies))
+    assert right == 8 * users
+    assert peak < 200 * users
+
+
+def test_movies_are_solved_without_a_second_python_process(spark):
+    movies = spark.range(4).selectExpr("id AS movie_id", "array_repeat(1D, 8) AS vector")
+    with PackedLinks(everybody_rates_all(spark, 2, 4)) as blocks:
+        plan = executed_plan(Factorizer(False, 0.1)._better_movies(blocks, movies))
+    assert "EvalPython" not in plan
