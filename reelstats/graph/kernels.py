@@ -19,30 +19,25 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PRIME, MULTIPLIER = 2**31 - 1, 1_583_458_089
 # The shelf named on a parcel that holds figures of users.
 _USERS = -1
-_PARCELS = pa.schema({"block": pa.int32(), "shelf": pa.int32(), "content": pa.binary()})
+_PARCELS = pa.schema({"band": pa.int32(), "shelf": pa.int32(), "content": pa.binary()})
 
 
 class Block:
     """A block's ``users`` and ``movies``, each with the figures sent for them, and its links.
 
     Link n joins row ``user[n]`` of the one table to row ``movie[n]`` of the other and has
-    ``value[n]``. The links are in the order of their users.
+    ``value[n]``. The links are in the order of their users. The movies stand at ``places`` among
+    those of the band.
     """
 
-    def __init__(self, packed: pa.Table, parcels: pa.Table, shelves: int):
-        self.users, self.movies, links = (
-            unpack(packed[name][0]) for name in ("users", "movies", "links")
-        )
+    def __init__(self, packed: pa.Table, movies: pa.Table, users: pa.Table | None):
+        self.users, own, links = (unpack(packed[name][0]) for name in ("users", "movies", "links"))
         self.user, self.movie = (links[end].to_numpy().astype(np.intp) for end in ("user", "movie"))
         self.value = links["value"].to_numpy()
-
-        sent = dict(zip(parcels["shelf"].to_pylist(), map(unpack, parcels["content"])))
-        if _USERS in sent:
-            self.users = _beside(self.users, _rows_for(self.users, sent.pop(_USERS), "user_id"))
-        shelved = pa.concat_tables(sent[shelf] for shelf in sorted(sent))
-        order = np.concatenate([places for _, places in _shelved(self.movies, shelves)])
-        self.movies = _beside(self.movies, shelved.take(np.argsort(order)))
-        del sent, shelved
+        self.places = movies["movie_id"].to_numpy().searchsorted(own["movie_id"].to_numpy())
+        self.movies = movies if len(own) == len(movies) else movies.take(self.places)
+        if users is not None:
+            self.users = _beside(self.users, _rows_for(self.users, users, "user_id"))
         # Arrow would keep what it has freed, and NumPy cannot reuse that.
         pa.default_memory_pool().release_unused()
 
@@ -55,6 +50,34 @@ class Block:
         return sums
 
 
+class Band:
+    """Blocks that share the figures sent for their ``movies``. They are unpacked one at a time."""
+
+    def __init__(self, packed: pa.Table, parcels: pa.Table, shelves: int):
+        self.number, self._packed = packed["band"][0].as_py(), packed
+        sent = dict(zip(parcels["shelf"].to_pylist(), map(unpack, parcels["content"])))
+        self._users, movies = sent.pop(_USERS, None), _movies_of(packed)
+        shelved = pa.concat_tables(sent[shelf] for shelf in sorted(sent))
+        order = np.concatenate([places for _, places in _shelved(movies, shelves)])
+        self.movies = _beside(movies, shelved.take(np.argsort(order)))
+
+    def __iter__(self) -> Iterator[Block]:
+        for row in np.argsort(self._packed["block"].to_numpy()):
+            yield Block(self._packed.slice(row, 1), self.movies, self._users)
+
+    def movie_sums(self, job: Callable[[Block], np.ndarray]) -> np.ndarray:
+        """The rows that ``job`` gives for each block's movies, added up."""
+        if len(self._packed) == 1:
+            return job(*self)
+        totals = None
+        for block in self:
+            sums = job(block)
+            if totals is None:
+                totals = np.zeros((len(self.movies), *sums.shape[1:]))
+            totals[block.places] += sums
+        return totals
+
+
 def pack_block(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A task's links as one row."""
     if not (batches := list(batches)):
@@ -76,31 +99,37 @@ def pack_block(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     )
 
 
-def routes_of(blocks: Iterable[pa.RecordBatch], shelves: int) -> Iterator[pa.RecordBatch]:
-    """For each block and shelf, the ids of the movies that the two have in common."""
-    for batch in blocks:
-        for block, movies in zip(batch["block"].to_pylist(), map(unpack, batch["movies"])):
+def band_movies(packed: pa.Table) -> pa.Table:
+    """The movies of a band's blocks as one row."""
+    ids = _movies_of(packed)
+    return pa.table({"band": packed["band"][:1], "movie_count": [len(ids)], "movies": [pack(ids)]})
+
+
+def routes_of(bands: Iterable[pa.RecordBatch], shelves: int) -> Iterator[pa.RecordBatch]:
+    """For each band and shelf, the ids of the movies that the two have in common."""
+    for batch in bands:
+        for band, movies in zip(batch["band"].to_pylist(), map(unpack, batch["movies"])):
             parts = _shelved(movies, shelves)
-            yield from _parcels((block, shelf, movies.take(at)) for shelf, at in parts).to_batches()
+            yield from _parcels((band, shelf, movies.take(at)) for shelf, at in parts).to_batches()
 
 
 def movie_parcels(routes: pa.Table, figures: pa.Table) -> pa.Table:
-    """A shelf's figures for each block, in the order of its route and therefore without ids."""
+    """A shelf's figures for each band, in the order of its route and therefore without ids."""
     wanted = [unpack(route) for route in routes["content"]]
     rows = _rows_for(pa.concat_tables(wanted), figures, "movie_id") if wanted else figures
     ends = np.cumsum([len(route) for route in wanted])
     parts = (rows[end - len(route) : end] for route, end in zip(wanted, ends))
-    return _parcels(zip(routes["block"].to_pylist(), routes["shelf"].to_pylist(), parts))
+    return _parcels(zip(routes["band"].to_pylist(), routes["shelf"].to_pylist(), parts))
 
 
 def user_parcel(figures: pa.Table) -> pa.Table:
-    """The figures of a block's users as one row."""
-    return _parcels([(figures["block"][0].as_py(), _USERS, figures.drop_columns("block"))])
+    """The figures of a band's users as one row."""
+    return _parcels([(figures["band"][0].as_py(), _USERS, figures.drop_columns("band"))])
 
 
-def sum_parcels(number: int, block: Block, sums: np.ndarray, shelves: int) -> pa.Table:
-    """A block's sums per movie, cut up for the way back to the shelves."""
-    parts = _shelved(block.movies, shelves)
+def sum_parcels(band: Band, sums: np.ndarray, shelves: int) -> pa.Table:
+    """A band's sums per movie, cut up for the way back to the shelves."""
+    number, parts = band.number, _shelved(band.movies, shelves)
     return _parcels((number, shelf, pa.table({"sums": sums[at].ravel()})) for shelf, at in parts)
 
 
@@ -110,7 +139,7 @@ def added_up(
     """The ``sums`` of a shelf's movies over all blocks."""
     ids = [unpack(route)["movie_id"].to_numpy() for route in routes["content"]]
     movies, totals = np.unique(np.concatenate(ids)), None
-    for route, parcel in zip(*(np.argsort(each["block"].to_numpy()) for each in (routes, parcels))):
+    for route, parcel in zip(*(np.argsort(each["band"].to_numpy()) for each in (routes, parcels))):
         flat, count = unpack(parcels["content"][parcel])["sums"].to_numpy(), len(ids[route])
         sums = unfold(flat, count) if unfold else flat.reshape(count, -1)
         if totals is None:
@@ -141,6 +170,15 @@ def shelf_of(ids: np.ndarray, shelves: int) -> np.ndarray:
     return ids % PRIME * MULTIPLIER % PRIME % shelves
 
 
+def _movies_of(packed: pa.Table) -> pa.Table:
+    """The ascending ids of the movies that any of the blocks has."""
+    ids = np.empty(0, np.int64)
+    for movies in map(unpack, packed["movies"]):
+        ids = np.sort(np.append(ids, movies["movie_id"].to_numpy()), kind="stable")
+        ids = ids[np.append(True, ids[1:] != ids[:-1])]
+    return pa.table({"movie_id": ids})
+
+
 def _shelved(movies: pa.Table, shelves: int) -> Iterator[tuple[int, np.ndarray]]:
     """Each shelf that has some of the movies, with their places."""
     return places_by(shelf_of(movies["movie_id"].to_numpy(), shelves))

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from reelstats.graph.kernels import (
     MULTIPLIER,
     PRIME,
+    Band,
     Block,
     added_up,
+    band_movies,
     busy_sums,
     movie_parcels,
     pack_block,
@@ -29,7 +31,7 @@ from reelstats.runtime.scratch import materialize, measure
 BLOCK_LINKS = 2_000_000
 # Fewer links than this are not worth a task of their own.
 _MIN_BLOCK_LINKS = 100_000
-_PARCELS = "block int, shelf int, content binary"
+_PARCELS = "band int, shelf int, content binary"
 
 Sums = Callable[[Block], np.ndarray]
 
@@ -43,6 +45,10 @@ class PackedLinks:
     that both ends know, so it shuffles neither links nor ids. Blocks and shelves are bounded, and
     their number grows with the links. A movie's sums take the room of ``links_per_sum`` links.
 
+    The more blocks there are, the more of them need the same movie. So once every core has one,
+    up to ``band_blocks`` of them form a band, which gets a movie's figures once and returns one
+    sum. That suits narrow sums, since a task holds those of its whole band.
+
     Both are cached on the executors' disks, and a lost part is rebuilt from scratch tables. Use it
     in a ``with`` block, which frees the cache.
     """
@@ -53,6 +59,7 @@ class PackedLinks:
         block_links: int = BLOCK_LINKS,
         max_links: int = MAX_ORDINARY_LINKS,
         links_per_sum: int = 5,
+        band_blocks: int = 1,
     ):
         sizes = aggregate(written, "user_id", links=F.count("*"))
         self.busy, found = measure(sizes.where(sizes.links > max_links), "busy", ids=F.count("*"))
@@ -60,6 +67,7 @@ class PackedLinks:
 
         count, cores = written.count(), written.sparkSession.sparkContext.defaultParallelism
         self.blocks = max(1, min(cores, count // _MIN_BLOCK_LINKS), math.ceil(count / block_links))
+        bands = max(min(cores, self.blocks), math.ceil(self.blocks / band_blocks))
         value = F.col("value").cast("double") if "value" in written.columns else F.lit(1.0)
         dealt = (
             lookup(written, self.busy if self.has_busy else self.busy.limit(0), "user_id", "left")
@@ -73,18 +81,22 @@ class PackedLinks:
             " links binary",
         )
         packed, found = measure(packed, "blocks", routes=F.zeroifnull(F.sum("movie_count")))
-        self._homes = packed.select("block", F.explode("user_ids").alias("user_id"))
-
+        packed = packed.withColumn("band", F.col("block") % bands)
+        self._homes = packed.select("band", F.explode("user_ids").alias("user_id"))
+
+        wanted = packed.select("band", "movies")
+        if bands < self.blocks:
+            schema = "band int, movie_count long, movies binary"
+            merged = wanted.groupBy("band").applyInArrow(band_movies, schema)
+            wanted, found = measure(merged, "wanted", routes=F.sum("movie_count"))
         room = links_per_sum * found["routes"]
         shelves = max(min(cores, self.blocks), math.ceil(room / block_links))
-        routes = packed.select("block", "movies").mapInArrow(
-            lambda blocks: routes_of(blocks, shelves), _PARCELS
-        )
+        routes = wanted.mapInArrow(lambda rows: routes_of(rows, shelves), _PARCELS)
         self._shelves = shelves
         most_tasks = max(cores, count // _MIN_BLOCK_LINKS)
-        self._tasks = {"block": min(self.blocks, most_tasks), "shelf": min(shelves, most_tasks)}
+        self._tasks = {"band": min(bands, most_tasks), "shelf": min(shelves, most_tasks)}
         self._cached = {
-            "block": self._dealt(packed.select("block", "users", "movies", "links"), "block"),
+            "band": self._dealt(packed.select("band", "block", "users", "movies", "links"), "band"),
             "shelf": self._dealt(materialize(routes, "routes"), "shelf"),
         }
 
@@ -111,7 +123,7 @@ class PackedLinks:
             movies: ``movie_id`` and the figures that the blocks get.
             users: What `user_parcels` or `busy_totals` returned.
         """
-        return self._visit(lambda _, block: job(block), schema, movies, users)
+        return self._visit(lambda band: pa.concat_tables(map(job, band)), schema, movies, users)
 
     def movie_sums(
         self,
@@ -124,15 +136,13 @@ class PackedLinks:
         """``movie_id, sums``: the rows that ``job`` gives for a block's movies, over all blocks.
 
         If indexing the job's result gives those rows in a shorter form, ``unfold`` restores them
-        from that and their number. ``finish`` maps the complete rows to those returned, which
-        saves each task the second Python process that a UDF behind this step would take.
+        from that and their number; such a job needs bands of one block. ``finish`` maps the
+        complete rows to those returned, which saves each task the second Python process that a UDF
+        behind this step would take.
         """
         shelves = self._shelves
         returned = self._visit(
-            lambda number, block: sum_parcels(number, block, job(block), shelves),
-            _PARCELS,
-            movies,
-            users,
+            lambda band: sum_parcels(band, band.movie_sums(job), shelves), _PARCELS, movies, users
         )
         return self._meet(
             "shelf",
@@ -144,7 +154,7 @@ class PackedLinks:
     def user_parcels(self, figures: DataFrame) -> DataFrame:
         """``user_id`` and figures of some users, addressed to their blocks."""
         addressed = lookup(self._homes, figures, "user_id")
-        return addressed.groupBy("block").applyInArrow(user_parcel, _PARCELS)
+        return addressed.groupBy("band").applyInArrow(user_parcel, _PARCELS)
 
     def busy_totals(self, job: Sums, movies: DataFrame) -> DataFrame | None:
         """The parcels with which `Block.whole` completes the sums per user that ``job`` gives."""
@@ -160,7 +170,7 @@ class PackedLinks:
 
     def _visit(
         self,
-        job: Callable[[int, Block], pa.Table],
+        job: Callable[[Band], pa.Table],
         schema: str,
         movies: DataFrame,
         users: DataFrame | None,
@@ -169,14 +179,14 @@ class PackedLinks:
         shelf = (F.pmod("movie_id", PRIME) * MULTIPLIER % PRIME % shelves).cast("int")
         parcels = self._meet("shelf", movies.withColumn("shelf", shelf), movie_parcels, _PARCELS)
         return self._meet(
-            "block",
+            "band",
             parcels if users is None else parcels.union(users),
-            lambda packed, sent: job(packed["block"][0].as_py(), Block(packed, sent, shelves)),
+            lambda packed, sent: job(Band(packed, sent, shelves)),
             schema,
         )
 
     def _meet(self, key: str, moving: DataFrame, job: Callable, schema: str) -> DataFrame:
-        """Bring rows to the cached blocks or shelves, which stay where they are."""
+        """Bring rows to the cached bands or shelves, which stay where they are."""
         cached = self._cached[key]
         staying = cached.select(*(F.col(name).alias(name) for name in cached.columns))
         pairs = staying.groupBy(key).cogroup(self._dealt(moving, key).groupBy(key))

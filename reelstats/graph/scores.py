@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.graph.links import LinkBlocks, likes, votes
-from reelstats.graph.packed import PackedLinks
-from reelstats.graph.solver import solve_for_movies
+from reelstats.graph.solver import solve_for_movies, solver_links
 from reelstats.operators.lookups import lookup
+from reelstats.operators.spread import spread
 from reelstats.operators.totals import PAIR, aggregate, counted, roll_up, totals_by
 from reelstats.runtime.scratch import LoopState, frees_scratch, materialize, measure
 
@@ -37,7 +37,7 @@ def leniency_adjusted_means(
         rating_count=F.sum(count),
     )
     # No offset is further from its best value than the largest residual divided by the penalty.
-    with PackedLinks(rated.select(*PAIR, count.alias("value"))) as weighted:
+    with solver_links(rated.select(*PAIR, count.alias("value"))) as weighted:
         offsets = solve_for_movies(
             weighted, equations, coupling=1.0, user_prior=penalty, tolerance=tolerance * penalty
         )
@@ -51,9 +51,9 @@ def movie_walk_rank(ratings: DataFrame, jump: float = 0.15, tolerance: float = 1
     The equations are stated for score per liker, in which they are symmetric. No score's relative
     error exceeds ``tolerance``.
     """
-    liked = materialize(likes(ratings), "likes")
+    liked = materialize(likes(spread(ratings, *PAIR)), "likes")
     equations = aggregate(liked, "movie_id", diagonal=F.count("*"), target=F.lit(jump))
-    with PackedLinks(liked) as weighted:
+    with solver_links(liked) as weighted:
         per_liker = solve_for_movies(
             weighted, equations, coupling=1 - jump, user_prior=0.0, tolerance=tolerance * jump
         )

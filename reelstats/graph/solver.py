@@ -11,9 +11,17 @@ from reelstats.graph.kernels import Block
 from reelstats.graph.packed import PackedLinks
 from reelstats.runtime.scratch import LoopState
 
+_BLOCK_LINKS = 1_000_000
+_BAND_BLOCKS = 16
+
 log = logging.getLogger(__name__)
 
 
+def solver_links(written: DataFrame, block_links: int = _BLOCK_LINKS) -> PackedLinks:
+    """Links arranged for `solve_for_movies`. It sends one number per movie, so bands are wide."""
+    return PackedLinks(written, block_links, links_per_sum=1, band_blocks=_BAND_BLOCKS)
+
+
 def solve_for_movies(
     links: PackedLinks,
     equations: DataFrame,

@@ -106,7 +106,7 @@ def shuffles_of(result: DataFrame) -> list[str]:
 def records_moved(spark: SparkSession) -> Iterator[Counter]:
     """Afterwards, the records that the block's tasks ``read``, ``wrote`` and ``shuffled``.
 
-    ``widest`` is the greatest number of tasks in a stage.
+    ``widest`` is the greatest number of tasks in a stage, and ``bytes`` the size of all shuffles.
     """
     context, jvm, moved = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
     plain = context.getConf().set("spark.eventLog.compress", "false")
@@ -131,6 +131,7 @@ def records_moved(spark: SparkSession) -> Iterator[Counter]:
             moved["read"] += task["Input Metrics"]["Records Read"]
             moved["wrote"] += task["Output Metrics"]["Records Written"]
             moved["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+            moved["bytes"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
 
 
 @contextmanager

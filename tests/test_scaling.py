@@ -15,6 +15,7 @@ from reelstats.graph.packed import PackedLinks
 from reelstats.graph.queries import also_liked_recommendations, lookalike_raters
 from reelstats.graph.scores import leniency_adjusted_means, movie_walk_rank
 from reelstats.graph.similarity import movie_pair_similarity
+from reelstats.graph.solver import solve_for_movies, solver_links
 from reelstats.models import cold_start
 from reelstats.models.factors import Factorizer
 from reelstats.models.genres import infer_movie_genres
@@ -275,3 +276,34 @@ def test_movies_are_solved_without_a_second_python_process(spark):
     with PackedLinks(everybody_rates_all(spark, 2, 4)) as blocks:
         plan = executed_plan(Factorizer(False, 0.1)._better_movies(blocks, movies))
     assert "EvalPython" not in plan
+
+
+def test_more_blocks_do_not_make_a_solver_pass_send_more(spark):
+    cores = spark.sparkContext.defaultParallelism
+    liked = everybody_rates_all(spark, 8 * cores, 500)
+    equations = spark.range(500).selectExpr(
+        "id AS movie_id", f"{8 * cores} AS diagonal", "sin(id) AS target"
+    )
+
+    def bytes_sent(users_per_block):
+        with solver_links(liked, users_per_block * 500) as links, records_moved(spark) as moved:
+            solved = solve_for_movies(links, equations, 0.5, 0.0, 1e-9).orderBy("movie_id")
+        targets = np.sin(np.arange(500))
+        scores = [row.solution * row.diagonal for row in solved.collect()]
+        assert scores == pytest.approx(targets + targets.mean())
+        return moved["bytes"]
+
+    assert bytes_sent(1) < 1.2 * bytes_sent(8)
+
+
+def test_a_band_adds_up_blocks_with_different_movies_and_shared_users(spark):
+    def sizes(block):
+        return np.bincount(block.user, block.movies["size"].to_numpy()[block.movie])[:, None]
+
+    def echoes(block):
+        return np.bincount(block.movie, block.whole(sizes(block))[block.user, 0])
+
+    movies = spark.range(50).selectExpr("id AS movie_id", "id AS size")
+    with PackedLinks(everybody_rates_all(spark, 3, 50), 4, 5, 1, band_blocks=16) as blocks:
+        sums = blocks.movie_sums(echoes, movies, blocks.busy_totals(sizes, movies))
+        assert sorted(rows_of(sums)) == [(movie, [3.0 * sum(range(50))]) for movie in range(50)]
