@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelstats.operators.dimensions import current_movies, current_users
-from reelstats.operators.lookups import last_per_key, salted_lookup
+from reelstats.operators.lookups import fits_in_memory, last_per_key, salted_lookup
+from reelstats.operators.parcels import without_matches
 from reelstats.operators.totals import aggregate, counted, totals_by
 from reelstats.plans.core import movie_totals
 from reelstats.runtime import files
-from reelstats.runtime.scratch import frees_scratch, materialize
+from reelstats.runtime.scratch import COMPACT, frees_scratch, materialize
 from reelstats.sources.commits import CommitTable
 from reelstats.sources.delivery import MOVIES, OCCUPATIONS, RATINGS, USERS, LineFormat
 from reelstats.sources.outputs import write_quarantine
@@ -47,10 +48,12 @@ class Store(ABC):
     schema: ClassVar[str]
     # The columns by which a merged row replaces a stored one; none if rows are only ever added.
     key: ClassVar[tuple[str, ...]] = ()
+    writer_options: ClassVar[dict[str, str]] = {}
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self.table = CommitTable(spark, files.child(folder, "table"), self.schema, self.key)
+        path = files.child(folder, "table")
+        self.table = CommitTable(spark, path, self.schema, self.key, options=self.writer_options)
 
     def seed(self, stored: DataFrame) -> None:
         """Start the table from what was stored before. Does nothing once the table exists."""
@@ -191,15 +194,19 @@ class RatingHistory(Store):
 
     line_format = RATINGS
     schema = "line_no bigint, shard int, user_id bigint, movie_id bigint, rating double, ts bigint"
+    writer_options = COMPACT
 
     def _initial(self, stored: DataFrame) -> DataFrame:
         return stored.withColumn("line_no", F.lit(None))
 
     def _changes(self, current: DataFrame, delivered: DataFrame) -> DataFrame:
-        # The history dwarfs a delivery. Narrowing it down to the delivered values first lets Spark
-        # broadcast a small delivery and leave the history unshuffled.
-        values = list(RATINGS.fields)
-        delivered = materialize(delivered, "delivered")
+        # Ratings arrive roughly in time order, which parcels keep if the time comes first.
+        values = ["ts", "user_id", "movie_id", "rating"]
+        delivered = materialize(delivered, "delivered", options=COMPACT)
+        if not fits_in_memory(delivered):
+            return without_matches(delivered, current, values)
+        # The history dwarfs a small delivery. Narrowing it down to the delivered values first lets
+        # Spark broadcast those and leave the history unshuffled.
         offered = delivered.select(values).distinct()
         sent_again = salted_lookup(current.select(values), offered, values, "left_semi").distinct()
         return salted_lookup(delivered, materialize(sent_again, "sent-again"), values, "left_anti")

@@ -22,21 +22,22 @@ from reelstats.jobs.merges import (
     delivery_id,
 )
 from reelstats.plans import core
+from reelstats.plans.audience_totals import AudienceTotals
 from reelstats.runtime import files
-from reelstats.runtime.scratch import frees_scratch
+from reelstats.runtime.scratch import COMPACT, frees_scratch, materialize
 from reelstats.runtime.session import run_concurrently
 from reelstats.sources.delivery import FORMATS, require_files
 from reelstats.sources.outputs import write_table
 from reelstats.sources.tables import read_table
 from reelstats.sources.text import read_lines
 
-# The six analyses, each with the tables that it takes.
+# The six analyses, each with the tables that it takes. "shared" is the version's `AudienceTotals`.
 ANALYSES = {
-    "movie_stats": (core.movie_stats, "ratings", "movies"),
-    "genre_stats": (core.genre_stats, "ratings", "movies"),
-    "movie_gender_stats": (core.movie_gender_stats, "ratings", "users", "movies"),
-    "movie_age_stats": (core.movie_age_stats, "ratings", "users", "movies"),
-    "occupation_stats": (core.occupation_stats, "ratings", "users", "occupations"),
+    "movie_stats": (core.movie_stats, "ratings", "movies", "shared"),
+    "genre_stats": (core.genre_stats, "ratings", "movies", "shared"),
+    "movie_gender_stats": (core.movie_gender_stats, "ratings", "users", "movies", "shared"),
+    "movie_age_stats": (core.movie_age_stats, "ratings", "users", "movies", "shared"),
+    "occupation_stats": (core.occupation_stats, "ratings", "users", "occupations", "shared"),
     "yearly_stats": (core.yearly_stats, "ratings"),
 }
 
@@ -88,7 +89,8 @@ class VersionedStore:
         require_files(self.spark, delivery_dir, FORMATS)
 
         def read(table: str) -> tuple[str, DataFrame, str]:
-            lines = read_lines(self.spark, self._stores[table].line_format.paths(delivery_dir))
+            paths = self._stores[table].line_format.paths(delivery_dir)
+            lines = read_lines(self.spark, paths, options=COMPACT)
             return table, lines, delivery_id(lines)
 
         parts = run_concurrently(self.spark, read, self._stores)
@@ -138,6 +140,9 @@ def write_analyses(store: VersionedStore, version: int, output_dir: str) -> None
     if files.exists(store.spark, marker := files.child(folder, "_FINISHED")):
         return
     tables = store.tables(version)
+    # Four analyses read the catalogue, and each would combine its commits again.
+    tables["movies"] = materialize(tables["movies"], "catalogue", options=COMPACT)
+    tables["shared"] = AudienceTotals(tables["ratings"], tables["users"])
 
     def write(name: str) -> None:
         analysis, *inputs = ANALYSES[name]

@@ -2,6 +2,8 @@
 
 Every finite rating counts, repeats included. Each analysis drops only the ratings that it cannot
 place, so their totals differ; `reelstats.plans.quality.report_reconciliation` says by how much.
+Analyses that run together can take the ``shared`` totals of their ratings and users, so that the
+two are joined and added up only once.
 """
 
 from collections.abc import Mapping
@@ -16,6 +18,7 @@ from reelstats.operators.dimensions import (
     movie_genres,
     per_catalogue_line,
     user_occupations,
+    with_occupation,
     with_user_labels,
 )
 from reelstats.operators.lookups import salted_lookup
@@ -30,16 +33,19 @@ from reelstats.operators.totals import (
     totals_by,
     with_mean,
 )
+from reelstats.plans.audience_totals import AudienceTotals
 
+Shared = AudienceTotals | None
 
-def movie_totals(ratings: DataFrame) -> DataFrame:
+
+def movie_totals(ratings: DataFrame, shared: Shared = None) -> DataFrame:
     """``rating_sum`` and ``rating_count`` per movie id, listed in the catalogue or not."""
-    return totals_by(counted(ratings, "movie_id"), "movie_id")
+    return shared.by_movie() if shared else totals_by(counted(ratings, "movie_id"), "movie_id")
 
 
-def movie_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+def movie_stats(ratings: DataFrame, movies: DataFrame, shared: Shared = None) -> DataFrame:
     """Mean and count for every catalogue line whose movie is rated."""
-    return per_catalogue_line(with_mean(movie_totals(ratings)), movies)
+    return per_catalogue_line(with_mean(movie_totals(ratings, shared)), movies)
 
 
 def top_movie(ratings: DataFrame, movies: DataFrame, min_count: int = MIN_RATINGS) -> DataFrame:
@@ -53,9 +59,9 @@ def best_of(stats: DataFrame, min_count: int = MIN_RATINGS) -> DataFrame:
     return contenders.orderBy(*best_first("movie_id"), "line_no").limit(1).drop("line_no")
 
 
-def genre_means(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+def genre_means(ratings: DataFrame, movies: DataFrame, shared: Shared = None) -> DataFrame:
     """Mean and count per genre. A rating counts in full for every genre that its movie lists."""
-    return means_per_genre(movie_totals(ratings), movies)
+    return means_per_genre(movie_totals(ratings, shared), movies)
 
 
 def means_per_genre(totals: DataFrame, movies: DataFrame) -> DataFrame:
@@ -64,40 +70,57 @@ def means_per_genre(totals: DataFrame, movies: DataFrame) -> DataFrame:
     return with_mean(roll_up(explode_genres(listed), "genre"))
 
 
-def genre_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+def genre_stats(ratings: DataFrame, movies: DataFrame, shared: Shared = None) -> DataFrame:
     """`genre_means` with ``rank_no``, best first."""
-    return with_rank(genre_means(ratings, movies), best_first("genre"), sql_type="int")
+    return with_rank(genre_means(ratings, movies, shared), best_first("genre"), sql_type="int")
 
 
-def movie_gender_stats(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
+def movie_gender_stats(
+    ratings: DataFrame, users: DataFrame, movies: DataFrame, shared: Shared = None
+) -> DataFrame:
     """Each rated catalogue line's mean and count for the genders F and M, side by side."""
-    return per_catalogue_line(movie_cells(ratings, users, "gender", GENDERS), movies)
+    return per_catalogue_line(movie_cells(ratings, users, "gender", GENDERS, shared), movies)
 
 
-def movie_age_stats(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
+def movie_age_stats(
+    ratings: DataFrame, users: DataFrame, movies: DataFrame, shared: Shared = None
+) -> DataFrame:
     """Each rated catalogue line's mean and count for the six age bands, side by side."""
-    return per_catalogue_line(movie_cells(ratings, users, "age_band", AGE_BANDS), movies)
+    return per_catalogue_line(movie_cells(ratings, users, "age_band", AGE_BANDS, shared), movies)
 
 
 def movie_cells(
-    ratings: DataFrame, users: DataFrame, attribute: str, cells: Mapping[str, str]
+    ratings: DataFrame,
+    users: DataFrame,
+    attribute: str,
+    cells: Mapping[str, str],
+    shared: Shared = None,
 ) -> DataFrame:
     """Per rated movie id, a mean and a count for each listed value of a user attribute."""
+    if shared:
+        return shared.movie_cells(cells)
     raters = current_users(users, attribute)
     labelled = salted_lookup(counted(ratings, "movie_id"), raters, "user_id", "left")
     return pivot_means(labelled, "movie_id", attribute, cells)
 
 
-def occupation_means(ratings: DataFrame, users: DataFrame, occupations: DataFrame) -> DataFrame:
+def occupation_means(
+    ratings: DataFrame, users: DataFrame, occupations: DataFrame, shared: Shared = None
+) -> DataFrame:
     """Mean and count per occupation name; unmatched users and occupations are ``Unknown``."""
+    if shared:
+        named = with_occupation(shared.by_occupation(), occupations)
+        return with_mean(roll_up(named, "occupation"))
     per_user = totals_by(counted(ratings), "user_id")
     labelled = with_user_labels(per_user, user_occupations(users, occupations))
     return with_mean(roll_up(labelled, "occupation"))
 
 
-def occupation_stats(ratings: DataFrame, users: DataFrame, occupations: DataFrame) -> DataFrame:
+def occupation_stats(
+    ratings: DataFrame, users: DataFrame, occupations: DataFrame, shared: Shared = None
+) -> DataFrame:
     """`occupation_means` with ``rank_no``, best first."""
-    means = occupation_means(ratings, users, occupations)
+    means = occupation_means(ratings, users, occupations, shared)
     return with_rank(means, best_first("occupation"), sql_type="int")
 
 

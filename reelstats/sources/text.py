@@ -4,7 +4,7 @@ Line numbers decide which of two lines with one id applies, and tell an operator
 line is. Spark reads a large file as many splits, so the numbers come from the split sizes.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -24,6 +24,7 @@ def read_lines(
     spark: SparkSession,
     paths: Sequence[str],
     prepare: Callable[[DataFrame], DataFrame] | None = None,
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """``shard, line, line_no`` for UTF-8 text with CRLF or LF line ends.
 
@@ -32,11 +33,11 @@ def read_lines(
 
     The text is scanned once, into a scratch table, because a second scan may be split differently
     when the cluster has changed size. ``prepare`` can add or change columns on the way there, so
-    that parsing is also paid once; it must keep every row.
+    that parsing is also paid once; it must keep every row. ``options`` go to that table's writer.
     """
     scans = (_scan(spark, path, shard) for shard, path in enumerate(paths, start=1))
     lines = reduce(DataFrame.unionByName, scans)
-    lines = materialize(prepare(lines) if prepare else lines, "lines")
+    lines = materialize(prepare(lines) if prepare else lines, "lines", options=options)
     shifted = _with_shift(lines, _shifts(lines))
     numbered = shifted.withColumn("line_no", F.col("_row") + F.col("_shift"))
     return numbered.drop("_file", "_start", "_split", "_row", "_shift")

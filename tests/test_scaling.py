@@ -16,14 +16,17 @@ from reelstats.graph.queries import also_liked_recommendations, lookalike_raters
 from reelstats.graph.scores import leniency_adjusted_means, movie_walk_rank
 from reelstats.graph.similarity import movie_pair_similarity
 from reelstats.graph.solver import solve_for_movies, solver_links
+from reelstats.jobs.merges import RatingHistory
+from reelstats.jobs.refresh import ANALYSES, VersionedStore, write_analyses
 from reelstats.models import cold_start
 from reelstats.models.factors import Factorizer
 from reelstats.models.genres import infer_movie_genres
 from reelstats.models.kernels import HalfSteps
 from reelstats.models.queries import suspicious_rater_scores, taste_clusters
-from reelstats.operators import spread
+from reelstats.operators import parcels, spread
 from reelstats.operators.matches import best_unseen
 from reelstats.operators.nearest import nearest_neighbours
+from reelstats.plans.audience_totals import AudienceTotals
 from reelstats.plans.queries import user_rating_profiles
 from reelstats.sources.tables import read_tables
 from reelstats.streaming.base import rating_stream
@@ -36,6 +39,7 @@ from reelstats.streaming.queries import (
 from tests.support import (
     NO_BROADCASTS,
     assert_matches_sql,
+    assert_same_rows,
     executed_plan,
     frame,
     ratings_frame,
@@ -307,3 +311,69 @@ def test_a_band_adds_up_blocks_with_different_movies_and_shared_users(spark):
     with PackedLinks(everybody_rates_all(spark, 3, 50), 4, 5, 1, band_blocks=16) as blocks:
         sums = blocks.movie_sums(echoes, movies, blocks.busy_totals(sizes, movies))
         assert sorted(rows_of(sums)) == [(movie, [3.0 * sum(range(50))]) for movie in range(50)]
+
+
+def scattered_ratings(spark, count=100_000):
+    """Ratings of 300 movies by 1,000 users, and the bytes of shuffling them once as rows."""
+    ratings = spark.range(count, numPartitions=1).selectExpr(
+        "pmod(xxhash64(id), 1000) AS user_id",
+        "pmod(xxhash64(id, 1), 300) AS movie_id",
+        "pmod(xxhash64(id, 2), 10) / 2 AS rating",
+        "id * 50 AS ts",
+        "1 AS shard",
+    )
+    with records_moved(spark) as moved:
+        ratings.repartition("user_id").write.format("noop").mode("append").save()
+    return ratings, moved["bytes"]
+
+
+def test_the_analyses_of_a_version_shuffle_less_than_its_ratings_once(spark, tmp_path):
+    ratings, once = scattered_ratings(spark)
+    users = [(n, n, "FM"[n % 2], n % 70, n % 9, "") for n in range(1000)]
+    movies = [(n, n, "", "Farce") for n in range(300)]
+    tables = {"ratings": rows_of(ratings), "users": users, "movies": movies}
+    store = VersionedStore(spark, str(tmp_path / "store"))
+    store.seed(write_data_folder(tmp_path, tables))
+    with settings(spark, NO_BROADCASTS), records_moved(spark) as moved:
+        write_analyses(store, 1, str(tmp_path / "out"))
+    genders = spark.read.parquet(str(tmp_path / "out" / "version_1" / "movie_gender_stats"))
+    assert rows_of(genders.selectExpr("sum(f_count + m_count)")) == [(100_000,)]
+    assert moved["bytes"] < once
+
+
+def test_a_large_delivery_is_merged_in_less_than_one_shuffle_of_the_history(spark, tmp_path):
+    ratings, once = scattered_ratings(spark)
+    lines = ratings.where("ts % 200 = 0").selectExpr(
+        "shard", "concat_ws(',', user_id, movie_id, rating, ts + ts % 400) AS line", "ts AS line_no"
+    )
+    history = RatingHistory(spark, str(tmp_path))
+    history.seed(ratings)
+    with settings(spark, NO_BROADCASTS), records_moved(spark) as moved:
+        history.merge(lines)
+    added = history.read().where("line_no IS NOT NULL").select("line_no")
+    assert sorted(rows_of(added)) == [(n,) for n in range(200, 5_000_000, 400)]
+    assert moved["bytes"] < once
+
+
+def test_parcels_match_rows_as_an_anti_join_does(spark, monkeypatch):
+    monkeypatch.setattr(parcels, "HELD_ROWS", 500)
+    odd = [(1, -0.0), (2, 0.0), (3, -0.0), (None, 1.0), (4, None), (2**62 + 1, 1.0)]
+    keys = odd + [(7, 1.0), (8, 1.0)] * 900 + [(n, 2.0) for n in range(300)]
+    rows = frame(spark, [(n, *key) for n, key in enumerate(keys)], "n int, a bigint, b double")
+    known = [(1, 0.0), (2, -0.0), (None, 1.0), (4, None), (2**62, 1.0), *[(7, 1.0), (9, 1.0)] * 900]
+    others = frame(spark, known + [(n, 2.0) for n in range(0, 300, 2)], "a bigint, b double")
+    for left, right in ((rows, others), (rows, others.limit(0)), (rows.limit(0), others)):
+        expected = left.join(right, ["a", "b"], "left_anti").select(rows.columns)
+        assert_same_rows(parcels.without_matches(left, right, ["a", "b"]), rows_of(expected))
+
+
+def test_shared_totals_in_many_buckets_give_each_analysis_its_rows(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(parcels, "STREAMED_ROWS", 200)
+    names = ("ratings", "users", "movies", "occupations")
+    tables = dict(zip(names, read_tables(spark, awkward_dir, *names), strict=True))
+    totals = AudienceTotals(tables["ratings"], tables["users"])
+    for analysis, *inputs in ANALYSES.values():
+        alone = analysis(*(tables.get(name) for name in inputs))
+        together = analysis(*(tables.get(name, totals) for name in inputs))
+        assert together.dtypes == alone.dtypes
+        assert_same_rows(together, rows_of(alone))
