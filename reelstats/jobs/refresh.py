@@ -7,7 +7,7 @@ old version reads the same for good.
 
 import hashlib
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,8 +38,11 @@ ANALYSES = {
     "movie_gender_stats": (core.movie_gender_stats, "ratings", "users", "movies", "shared"),
     "movie_age_stats": (core.movie_age_stats, "ratings", "users", "movies", "shared"),
     "occupation_stats": (core.occupation_stats, "ratings", "users", "occupations", "shared"),
-    "yearly_stats": (core.yearly_stats, "ratings"),
+    "yearly_stats": (core.yearly_stats, "ratings", "shared"),
 }
+# Up to this many versions share their passes over the ratings. Their totals lie in one scratch
+# table that each of them reads, so a long backlog is worked off in groups.
+VERSIONS_PER_PASS = 4
 
 log = logging.getLogger(__name__)
 
@@ -67,6 +70,21 @@ class VersionedStore:
         commits = zip(self._stores.items(), self.versions()[version], strict=True)
         return {table: store.stored(as_of=commit) for (table, store), commit in commits}
 
+    def totals(self, versions: Sequence[int]) -> dict[int, AudienceTotals]:
+        """The totals of each of these versions, oldest first.
+
+        Ratings are only ever added, so those of the newest version serve the older ones too.
+        """
+        published, history = self.versions(), self._stores["ratings"].table
+        commits = [published[version][list(self._stores).index("ratings")] for version in versions]
+        places = (F.when(F.col("commit") <= last, place) for place, last in enumerate(commits))
+        totals = AudienceTotals(
+            history.read_with_commits(before=commits[-1] + 1),
+            *(self.tables(version)["users"] for version in versions),
+            since=F.coalesce(*places),
+        )
+        return {version: totals.of_version(place) for place, version in enumerate(versions)}
+
     def seed(self, data_dir: str) -> None:
         """Write a data folder's tables as version 1. Does nothing once that exists."""
 
@@ -128,21 +146,33 @@ def refresh(
     if data_dir:
         store.seed(data_dir)
     store.merge(delivery_dir)
-    for version in store.versions():
-        write_analyses(store, version, output_dir)
+
+    @frees_scratch
+    def analyse(versions: Sequence[int]) -> None:
+        for version, shared in store.totals(versions).items():
+            write_analyses(store, version, output_dir, shared)
+
+    missing = [n for n in store.versions() if not files.exists(spark, _marker(output_dir, n))]
+    for first in range(0, len(missing), VERSIONS_PER_PASS):
+        analyse(missing[first : first + VERSIONS_PER_PASS])
     return list(store.versions())
 
 
 @frees_scratch
-def write_analyses(store: VersionedStore, version: int, output_dir: str) -> None:
-    """Write the six analyses of one version, unless they are finished already."""
+def write_analyses(
+    store: VersionedStore, version: int, output_dir: str, shared: core.Shared = None
+) -> None:
+    """Write the six analyses of one version, unless they are finished already.
+
+    ``shared`` is the version's `VersionedStore.totals`, if they have been worked out already.
+    """
     folder = files.child(output_dir, f"version_{version}")
-    if files.exists(store.spark, marker := files.child(folder, "_FINISHED")):
+    if files.exists(store.spark, marker := _marker(output_dir, version)):
         return
     tables = store.tables(version)
     # Four analyses read the catalogue, and each would combine its commits again.
     tables["movies"] = materialize(tables["movies"], "catalogue", options=COMPACT)
-    tables["shared"] = AudienceTotals(tables["ratings"], tables["users"])
+    tables["shared"] = shared or store.totals([version])[version]
 
     def write(name: str) -> None:
         analysis, *inputs = ANALYSES[name]
@@ -175,6 +205,10 @@ def read_analyses(spark: SparkSession, output_dir: str, versions: list[int]) ->
     return reduce(DataFrame.union, tables).where("rating_count > 0")
 
 
+def _marker(output_dir: str, version: int) -> str:
+    return files.child(output_dir, f"version_{version}", "_FINISHED")
+
+
 def _movie_cells(cells: Mapping[str, str]) -> list[Column]:
     return [
         _cell(F.col("movie_id"), F.lit(label), f"{prefix}_avg", f"{prefix}_count")

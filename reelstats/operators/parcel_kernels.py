@@ -66,20 +66,34 @@ def unmatched(rows: pa.Table, others: Iterator[pa.Table], keys: Sequence[str]) -
     return _batches(rows.filter(is_new))
 
 
-def audience_sums(raters: pa.Table, ratings: Iterator[pa.Table], buckets: int) -> Batches:
-    """Parcels of ``id, cell, rating_sum, rating_count`` per movie and cell, and per occupation."""
+def audience_sums(
+    raters: pa.Table, ratings: Iterator[pa.Table], buckets: int, versions: int
+) -> Batches:
+    """Parcels of ``version, id, cell, rating_sum, rating_count`` per movie cell and occupation.
+
+    A rating counts from the version ``since`` on. Each version's sums fill ``buckets`` buckets.
+    """
     for chunk in ratings:
-        labels = raters.take(pc.index_in(chunk["user_id"], raters["user_id"]))
-        for ids, cells, is_wanted in (
-            (chunk["movie_id"], labels["cell"].fill_null(0), chunk["movie_id"].is_valid()),
-            (labels["occupation_id"], np.full(len(chunk), OCCUPATION_CELL, np.int8), None),
-        ):
-            rows = pa.table({"id": ids, "cell": cells, "rating": chunk["rating"]})
-            rows = rows if is_wanted is None else rows.filter(is_wanted)
-            groups = rows.group_by(["id", "cell"], use_threads=False)
-            sums = groups.aggregate([("rating", "sum"), ("rating", "count")]).sort_by("id")
-            digest = sums["id"].fill_null(0).to_numpy().view(np.uint64) * _SCATTER >> 32
-            yield from _dealt(sums, digest % buckets, is_held=False)
+        for version in range(versions):
+            yield from _version_sums(raters, chunk, buckets, version)
+
+
+def _version_sums(raters: pa.Table, chunk: pa.Table, buckets: int, version: int) -> Batches:
+    raters = raters.filter(pc.equal(raters["version"], version))
+    places = pc.index_in(chunk["user_id"], raters["user_id"].combine_chunks())
+    labels = raters.select(["cell", "occupation_id"]).take(places)
+    in_version = pc.less_equal(chunk["since"], version)
+    of_a_movie = pc.and_(in_version, chunk["movie_id"].is_valid())
+    for ids, cells, is_wanted in (
+        (chunk["movie_id"], labels["cell"].fill_null(0), of_a_movie),
+        (labels["occupation_id"], np.full(len(chunk), OCCUPATION_CELL, np.int8), in_version),
+    ):
+        rows = pa.table({"id": ids, "cell": cells, "rating": chunk["rating"]}).filter(is_wanted)
+        groups = rows.group_by(["id", "cell"], use_threads=False)
+        sums = groups.aggregate([("rating", "sum"), ("rating", "count")]).sort_by("id")
+        sums = sums.add_column(0, "version", pa.array(np.full(len(sums), version, np.int32)))
+        digest = sums["id"].fill_null(0).to_numpy().view(np.uint64) * _SCATTER >> 32
+        yield from _dealt(sums, version * buckets + digest % buckets, is_held=False)
 
 
 def _comparable(rows: pa.Table, keys: Sequence[str]) -> pa.Table:

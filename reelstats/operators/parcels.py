@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from reelstats.operators.lookups import is_frequent
 from reelstats.operators.parcel_kernels import Meeting, contents_of, meet, parcels_of, unmatched
+from reelstats.operators.spread import estimated_rows
 
 PARCELS = "bucket int, is_held boolean, content binary"
 HELD_ROWS = 400_000
@@ -22,8 +23,12 @@ _MIN_ROWS = 100_000
 
 
 def bucket_count(held: DataFrame, streamed: DataFrame) -> int:
-    """How many buckets it takes for two tables to `meet_in_buckets`."""
-    in_memory, passing = held.count(), streamed.count()
+    """How many buckets it takes for two tables to `meet_in_buckets`.
+
+    The held rows fill a task's memory, so they are counted. The streamed ones stay compressed until
+    their turn, so the size of their files will do if they have any.
+    """
+    in_memory, passing = held.count(), estimated_rows(streamed) or streamed.count()
     cores = min(held.sparkSession.sparkContext.defaultParallelism, passing // _MIN_ROWS)
     return max(1, cores, math.ceil(in_memory / HELD_ROWS), math.ceil(passing / STREAMED_ROWS))
 
@@ -34,10 +39,12 @@ def with_buckets(
     """Both with a ``bucket``, in which a fact finds the table's rows with the same ``keys``.
 
     The facts of a frequent key are spread over the buckets, and each bucket gets one copy of that
-    key's distinct rows in the table. The keys have the same types on both sides.
+    key's distinct rows in the table. Finding those takes a second scan of the table, so it is done
+    only for keys that would fill a tenth of a bucket. The keys have the same types on both sides.
     """
     digest = F.xxhash64(*keys)
-    is_hot = is_frequent(digest, facts.select(*keys).union(table.select(*keys)))
+    census = facts.select(*keys).union(table.select(*keys))
+    is_hot = is_frequent(digest, census, min_rows=HELD_ROWS // 10)
     home = F.pmod(digest, buckets)
     # Unlike a random salt, the task's number is the same when a lost task is run again.
     salted = F.pmod(home + F.when(is_hot, F.spark_partition_id()).otherwise(0), buckets)

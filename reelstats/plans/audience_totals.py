@@ -1,11 +1,14 @@
 """One join of ratings and users that serves the analyses by movie, audience and occupation."""
 
 from collections.abc import Mapping
+from copy import copy
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions.attributes import AGE_BANDS, GENDERS
+from reelstats.functions.dates import utc_year
 from reelstats.operators.dimensions import current_users
 from reelstats.operators.parcel_kernels import OCCUPATION_CELL, audience_sums
 from reelstats.operators.parcels import (
@@ -15,30 +18,33 @@ from reelstats.operators.parcels import (
     meet_in_buckets,
     with_buckets,
 )
-from reelstats.operators.totals import counted, roll_up
+from reelstats.operators.totals import counted, means_by, roll_up
 from reelstats.runtime.scratch import COMPACT, materialize
 
 # A user's cell is their gender's number times this, plus their age band's. 0 stands for neither.
 _BANDS = len(AGE_BANDS) + 1
+_SUMS = "version int, id long, cell byte, rating_sum double, rating_count long"
 
 
 class AudienceTotals:
-    """A written table of sums and counts per movie, also by gender and age, and per occupation."""
+    """Written totals per movie, also by gender and age, per occupation and per year.
 
-    def __init__(self, ratings: DataFrame, users: DataFrame):
-        cell = _number("gender", GENDERS) * _BANDS + _number("age_band", AGE_BANDS)
-        raters = current_users(users, "gender", "age_band", "occupation_id").select(
-            "user_id", cell.cast("tinyint").alias("cell"), "occupation_id"
-        )
-        raters = materialize(raters, "raters", options=COMPACT)
+    Several versions of a growing history can share the passes over it. Then ``users`` has a table
+    for each, oldest first, and ``since`` tells the first of them, counted from 0, that holds a
+    rating. The methods give the figures of the first version; `of_version` picks another.
+    """
+
+    def __init__(self, ratings: DataFrame, *users: DataFrame, since: Column | int = 0):
+        ratings, versions = ratings.withColumn("since", F.lit(since)), len(users)
+        raters = reduce(DataFrame.union, map(_raters, users, range(versions)))
         buckets = bucket_count(raters, ratings)
-        rated = counted(ratings).select("user_id", "movie_id", "rating")
+        rated = counted(ratings).select("user_id", "movie_id", "rating", "since")
         rated, raters = with_buckets(rated, raters, ["user_id"], buckets)
         parcels = meet_in_buckets(
-            raters, rated, buckets, lambda *sides: audience_sums(*sides, buckets), PARCELS
+            raters, rated, buckets, lambda *sides: audience_sums(*sides, buckets, versions), PARCELS
         )
-        # All sums of an id arrive in one task, so the aggregate sends on one row for it.
-        sums = deliver(parcels, buckets, "id long, cell byte, rating_sum double, rating_count long")
+        # A version's sums of an id all arrive in one task, so the aggregate sends on one row.
+        sums = deliver(parcels, versions * buckets, _SUMS)
 
         figures = {}
         for cells, number in ((GENDERS, f"cell DIV {_BANDS}"), (AGE_BANDS, f"cell % {_BANDS}")):
@@ -47,7 +53,16 @@ class AudienceTotals:
                     in_cell = f"if({number} = {wanted}, rating_{name}, 0)"
                     figures[f"{prefix}_{name}"] = F.sum(F.expr(in_cell))
         is_movie = (F.col("cell") != OCCUPATION_CELL).alias("is_movie")
-        self._table = materialize(roll_up(sums, is_movie, "id", **figures), "audience-totals")
+        totals = roll_up(sums, "version", is_movie, "id", **figures)
+        self._table = materialize(totals, "audience-totals")
+        self._years = materialize(_yearly_means(ratings, versions), "yearly-means")
+        self._version = 0
+
+    def of_version(self, version: int) -> "AudienceTotals":
+        """The totals of one of the versions, counted from 0."""
+        chosen = copy(self)
+        chosen._version = version
+        return chosen
 
     def by_movie(self) -> DataFrame:
         """``rating_sum`` and ``rating_count`` per rated movie id."""
@@ -55,7 +70,7 @@ class AudienceTotals:
 
     def by_occupation(self) -> DataFrame:
         """The same per ``occupation_id``, which is null for the ratings of unlisted users too."""
-        rows = self._table.where("NOT is_movie")
+        rows = self._own(self._table).where("NOT is_movie")
         return rows.selectExpr("id AS occupation_id", "rating_sum", "rating_count")
 
     def movie_cells(self, cells: Mapping[str, str]) -> DataFrame:
@@ -66,8 +81,29 @@ class AudienceTotals:
             figures += [mean.alias(f"{prefix}_avg"), f"{prefix}_count"]
         return self._movies().select("movie_id", *figures)
 
+    def yearly_means(self) -> DataFrame:
+        """``avg_rating`` and ``rating_count`` per ``rating_year``."""
+        return self._own(self._years)
+
     def _movies(self) -> DataFrame:
-        return self._table.where("is_movie").withColumnRenamed("id", "movie_id")
+        return self._own(self._table).where("is_movie").withColumnRenamed("id", "movie_id")
+
+    def _own(self, table: DataFrame) -> DataFrame:
+        return table.where(F.col("version") == self._version).drop("version")
+
+
+def _raters(users: DataFrame, version: int) -> DataFrame:
+    cell = _number("gender", GENDERS) * _BANDS + _number("age_band", AGE_BANDS)
+    listed = current_users(users, "gender", "age_band", "occupation_id")
+    raters = listed.select("user_id", cell.cast("tinyint").alias("cell"), "occupation_id")
+    return materialize(raters, "raters", options=COMPACT).withColumn("version", F.lit(version))
+
+
+def _yearly_means(ratings: DataFrame, versions: int) -> DataFrame:
+    """Years need no user, so they are added up at the scan and stay out of the join's shuffle."""
+    dated = counted(ratings, dated=True).withColumn("rating_year", utc_year("ts"))
+    in_versions = dated.withColumn("version", F.explode(F.lit(list(range(versions)))))
+    return means_by(in_versions.where("version >= since"), "version", "rating_year")
 
 
 def _number(attribute: str, cells: Mapping[str, str]) -> Column:

@@ -124,6 +124,8 @@ def occupation_stats(
     return with_rank(means, best_first("occupation"), sql_type="int")
 
 
-def yearly_stats(ratings: DataFrame) -> DataFrame:
+def yearly_stats(ratings: DataFrame, shared: Shared = None) -> DataFrame:
     """Mean and count per UTC year in which the rating was given."""
+    if shared:
+        return shared.yearly_means()
     return means_by(counted(ratings, dated=True), utc_year("ts").alias("rating_year"))

@@ -17,7 +17,7 @@ from reelstats.graph.scores import leniency_adjusted_means, movie_walk_rank
 from reelstats.graph.similarity import movie_pair_similarity
 from reelstats.graph.solver import solve_for_movies, solver_links
 from reelstats.jobs.merges import RatingHistory
-from reelstats.jobs.refresh import ANALYSES, VersionedStore, write_analyses
+from reelstats.jobs.refresh import ANALYSES, VersionedStore, refresh, write_analyses
 from reelstats.models import cold_start
 from reelstats.models.factors import Factorizer
 from reelstats.models.genres import infer_movie_genres
@@ -36,6 +36,7 @@ from reelstats.streaming.queries import (
     stream_rating_sessions,
     stream_trending_movies,
 )
+from tests.datasets import SMALL_DELIVERY, write_delivery
 from tests.support import (
     NO_BROADCASTS,
     assert_matches_sql,
@@ -377,3 +378,55 @@ def test_shared_totals_in_many_buckets_give_each_analysis_its_rows(spark, awkwar
         together = analysis(*(tables.get(name, totals) for name in inputs))
         assert together.dtypes == alone.dtypes
         assert_same_rows(together, rows_of(alone))
+
+
+def test_two_versions_share_their_passes_over_the_history(spark, tmp_path):
+    ratings = [(n % 500, n % 7, 4.0, n, 1) for n in range(20_000)]
+    store, delivery = VersionedStore(spark, f"{tmp_path}/store"), write_delivery(tmp_path / "in")
+    store.seed(write_data_folder(tmp_path, {"ratings": ratings}))
+    store.merge(delivery)
+    with records_moved(spark) as moved:
+        assert refresh(spark, f"{tmp_path}/store", delivery, f"{tmp_path}/out") == [1, 2]
+    # The census of hot users, the join and the years.
+    assert moved["read"] < 3.1 * len(ratings)
+
+
+@pytest.mark.parametrize("seed", ["awkward_dir", "empty_dir"])
+def test_versions_analysed_together_keep_their_own_ratings_and_users(
+    spark, tmp_path, monkeypatch, request, seed
+):
+    monkeypatch.setattr(parcels, "STREAMED_ROWS", 200)
+    monkeypatch.setattr("reelstats.jobs.refresh.VERSIONS_PER_PASS", 2)
+    store = VersionedStore(spark, f"{tmp_path}/store")
+    store.seed(request.getfixturevalue(seed))
+    store.merge(write_delivery(tmp_path / "first"))
+    # The rating files are sent again, so versions 2 and 3 share their commit of the history.
+    moved_on = write_delivery(tmp_path / "second", SMALL_DELIVERY | {"users.txt": ["1,M,60,2,"]})
+    assert refresh(spark, f"{tmp_path}/store", moved_on, f"{tmp_path}/out") == [1, 2, 3]
+    for version in store.versions():
+        tables = store.tables(version)
+        for name, (analysis, *inputs) in ANALYSES.items():
+            alone = analysis(*map(tables.get, inputs))
+            written = spark.read.parquet(f"{tmp_path}/out/version_{version}/{name}")
+            assert written.dtypes == alone.dtypes
+            assert_same_rows(written, rows_of(alone))
+
+
+def test_buckets_multiply_with_the_streamed_table_without_a_scan(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(parcels, "STREAMED_ROWS", 200)
+    (ratings,) = read_tables(spark, awkward_dir, "ratings")
+    with records_moved(spark) as moved:
+        assert parcels.bucket_count(frame(spark, [], "users"), ratings) > 2
+    assert moved["read"] == 0
+
+
+@pytest.mark.parametrize(("flood", "scans"), [(0, 1), (10_000, 2)])
+def test_only_a_flood_of_one_key_costs_a_second_scan(spark, tmp_path, monkeypatch, flood, scans):
+    monkeypatch.setattr(parcels, "HELD_ROWS", 20_000)
+    keys = spark.range(20_000, numPartitions=16).selectExpr(f"if(id < {flood}, 0, id) AS key")
+    keys.write.parquet(path := str(tmp_path / "keys"))
+    facts, table = parcels.with_buckets(keys, spark.read.parquet(path), ["key"], 8)
+    assert max(size for _, size in facts.groupBy("bucket").count().collect()) < 20_000 / 6
+    with records_moved(spark) as moved:
+        table.write.format("noop").mode("append").save()
+    assert moved["read"] == scans * 20_000
