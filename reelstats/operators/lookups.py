top_movies_per_segment: hold less of the ratings in a task

Symptom: Task memory grew with each task's share of the ratings, so large tables spilled to disk.
Evidence: One stage both sorted the ratings by user and grouped them by movie and segment; every task saw every movie, so 7.0 million ratings left 6,479,570 partial groups, with up to 135 MB in a task.
Fix: That stage is split in two that multiply with the data: the join runs in as many tasks as the ratings' size calls for, and its rows are rebalanced by movie before grouping, which still splits a hot movie. movie_segment_stats shares the plan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 612 -> 579 s, shuffle 2.64 -> 2.96 GB, spill 1.22 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 28 -> 9 s, peak JVM execution memory of a task 738 -> 235 MB; at 6 GB of input CPU 3798 -> 2400 s, shuffle 21.89 -> 18.24 GB, spill 14.33 -> 0.00 GB, read 5.06 -> 5.06 GB, longest task 34 -> 9 s, peak JVM execution memory of a task 973 -> 570 MB; with hot keys, at 1 GB of input CPU 747 -> 542 s, shuffle 2.32 -> 2.65 GB, spill 0.80 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 34 -> 10 s, peak JVM execution memory of a task 537 -> 201 MB.

@@ -54,6 +54,7 @@ def salted_lookup(
     key: str | Sequence[str],
     how: str = "inner",
     census: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """`lookup` for facts that no aggregate has thinned out yet. ``table`` has few rows per key.
 
@@ -61,7 +62,8 @@ def salted_lookup(
     rows. Unless the table can be broadcast, the most frequent keys are therefore found in a sample
     and salted: each input task sends its share of them to another copy of the table's row.
     The sample affects only the balance, never the result. ``census`` names a frame with the same
-    keys that is cheaper to sample than ``facts``.
+    keys that is cheaper to sample than ``facts``. Given ``tasks``, a shuffled join runs in just
+    that many, whatever the session's number and size of partitions.
     """
     keys = _as_list(key)
     if fits_in_memory(table):
@@ -71,7 +73,7 @@ def salted_lookup(
     digest = F.xxhash64(*(F.col(name).try_cast(facts.schema[name].dataType) for name in keys))
     is_hot = is_frequent(digest, facts if census is None else census)
 
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = tasks or int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = _SALTS_PER_PARTITION * partitions
     # Unlike a random salt, the task's number is the same when a lost task is run again.
     salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
@@ -80,7 +82,10 @@ def salted_lookup(
     if fits_in_memory(table, parts=partitions):
         # Hashing each part of the table saves sorting all the facts.
         copies = copies.hint("shuffle_hash")
-    return lookup(facts.withColumn("_salt", salt), copies, [*keys, "_salt"], how).drop("_salt")
+    salted, keys = facts.withColumn("_salt", salt), [*keys, "_salt"]
+    if tasks:
+        salted, copies = (_dealt_for_lookup(side, keys, tasks) for side in (salted, copies))
+    return lookup(salted, copies, keys, how).drop("_salt")
 
 
 def is_frequent(digest: Column, census: DataFrame, min_rows: int = 0) -> Column:
@@ -95,11 +100,11 @@ def is_frequent(digest: Column, census: DataFrame, min_rows: int = 0) -> Column:
 
 
 def lookup_or_default(
-    facts: DataFrame, table: DataFrame, key: str, default: str = UNKNOWN
+    facts: DataFrame, table: DataFrame, key: str, default: str = UNKNOWN, tasks: int | None = None
 ) -> DataFrame:
     """Add the table's text columns to every fact, with ``default`` where unmatched or null."""
     labels = [name for name in table.columns if name != key]
-    return salted_lookup(facts, table, key, "left").fillna(default, labels)
+    return salted_lookup(facts, table, key, "left", tasks=tasks).fillna(default, labels)
 
 
 def fits_in_memory(table: DataFrame, parts: int = 1) -> bool:
@@ -108,5 +113,12 @@ def fits_in_memory(table: DataFrame, parts: int = 1) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= parts * threshold
 
 
+def _dealt_for_lookup(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """Partition by just what `lookup` joins on, so that the join adds no shuffle to this one."""
+    first, *others = keys
+    mirror = F.reverse if isinstance(rows.schema[first].dataType, StringType) else F.bitwise_not
+    return rows.repartition(tasks, mirror(first), *others)
+
+
 def _as_list(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)

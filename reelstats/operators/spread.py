@@ -22,6 +22,12 @@ def spread(rows: DataFrame, *keys: str, fan_out: float = 1) -> DataFrame:
     return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
 
 
+def join_tasks(rows: DataFrame) -> int | None:
+    """How many tasks a join needs to sort ``rows`` in small parts; none if one per core will do."""
+    tasks = math.ceil(_scanned_bytes(rows) / BYTES_PER_TASK)
+    return tasks if tasks > rows.sparkSession.sparkContext.defaultParallelism else None
+
+
 def estimated_rows(rows: DataFrame) -> int:
     """About how many narrow rows the files that ``rows`` scans hold. It runs no job."""
     return _scanned_bytes(rows) // _BYTES_PER_ROW

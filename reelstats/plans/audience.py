@@ -19,6 +19,7 @@ from reelstats.operators.dimensions import (
 )
 from reelstats.operators.lookups import lookup, lookup_or_default, salted_lookup
 from reelstats.operators.ordering import best_first, top_per_group
+from reelstats.operators.spread import join_tasks
 from reelstats.operators.totals import (
     MIN_RATINGS,
     aggregate,
@@ -36,9 +37,12 @@ from reelstats.runtime.scratch import frees_scratch, materialize, measure
 
 def movie_segment_stats(ratings: DataFrame, users: DataFrame, occupations: DataFrame) -> DataFrame:
     """Mean and count per movie id and audience segment, ``Unknown`` and rare segments included."""
-    segments = user_segments(users, occupations)
-    labelled = lookup_or_default(counted(ratings, "movie_id"), segments, "user_id")
-    stacked = labelled.unpivot(["movie_id", "rating"], AUDIENCE_DIMENSIONS, "dimension", "segment")
+    rated, segments = counted(ratings, "movie_id"), user_segments(users, occupations)
+    labelled = lookup_or_default(rated, segments, "user_id", tasks=join_tasks(ratings))
+    # A task of the join sees every movie, so it would hold about a group for each of its ratings.
+    # Dealt out by movie the ratings combine at once, and a rebalance still splits a hot movie.
+    by_movie = labelled.hint("rebalance", "movie_id")
+    stacked = by_movie.unpivot(["movie_id", "rating"], AUDIENCE_DIMENSIONS, "dimension", "segment")
     return means_by(stacked, "movie_id", "dimension", "segment")
 
 

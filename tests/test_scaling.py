@@ -26,8 +26,9 @@ from reelstats.models.queries import suspicious_rater_scores, taste_clusters
 from reelstats.operators import parcels, spread
 from reelstats.operators.matches import best_unseen
 from reelstats.operators.nearest import nearest_neighbours
+from reelstats.plans.audience import movie_segment_stats
 from reelstats.plans.audience_totals import AudienceTotals
-from reelstats.plans.queries import user_rating_profiles
+from reelstats.plans.queries import top_movies_per_segment, user_rating_profiles
 from reelstats.sources.tables import read_tables
 from reelstats.streaming.base import rating_stream
 from reelstats.streaming.movies import OneVoteStats
@@ -430,3 +431,38 @@ def test_only_a_flood_of_one_key_costs_a_second_scan(spark, tmp_path, monkeypatc
     with records_moved(spark) as moved:
         table.write.format("noop").mode("append").save()
     assert moved["read"] == scans * 20_000
+
+
+def test_favourites_join_in_more_tasks_for_more_ratings(spark, awkward_dir, monkeypatch):
+    tasks = spark.sparkContext.defaultParallelism + 9
+    size = os.path.getsize(f"{awkward_dir}/ratings.parquet")
+    monkeypatch.setattr(spread, "BYTES_PER_TASK", size // tasks)
+    with settings(spark, NO_BROADCASTS), records_moved(spark) as moved:
+        favourites = top_movies_per_segment(spark, awkward_dir)
+        assert sum("~" in keys and "user_id" in keys for keys in shuffles_of(favourites)) == 2
+        assert_matches_sql(favourites, awkward_dir, definition_of(top_movies_per_segment))
+    assert moved["widest"] >= tasks
+
+
+def unlisted_raters_stats(spark, movie_id):
+    """The segment figures of 40,000 ratings that eight tasks read, each by an unlisted user."""
+    ratings = spark.range(40_000, numPartitions=8).selectExpr(
+        "id AS user_id", f"{movie_id} AS movie_id", "sin(id) AS rating"
+    )
+    return movie_segment_stats(ratings, frame(spark, [], "users"), frame(spark, [], "occupations"))
+
+
+def test_a_task_holds_the_segments_of_its_own_movies_only(spark):
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, unmerged), records_moved(spark) as moved:
+        stats = unlisted_raters_stats(spark, "id % 5000").collect()
+    assert [(row.segment, row.rating_count) for row in stats] == [("Unknown", 8)] * 15_000
+    # Each rating and each group once, where eight tasks with all groups would send 120,000.
+    assert moved["shuffled"] < 1.1 * (40_000 + 15_000)
+
+
+def test_the_segments_of_a_hot_movie_are_added_up_by_several_tasks(spark):
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
+        stats = unlisted_raters_stats(spark, "if(id % 2 = 0, 0, id % 100)")
+        assert [row.rating_count for row in stats.collect() if row.movie_id == 0] == [20_000] * 3
+    assert "skewed" in executed_plan(stats)
