@@ -20,11 +20,13 @@ from reelstats.plans.report_totals import ReportTotals
 from reelstats.runtime import files
 from reelstats.runtime.scratch import frees_scratch, materialize
 from reelstats.runtime.session import run_concurrently
-from reelstats.sources.delivery import FORMATS, RATINGS, USERS, LineFormat, require_files
+from reelstats.sources.delivery import FORMATS, MOVIES, RATINGS, USERS, LineFormat, require_files
 from reelstats.sources.outputs import write_quarantine, write_text
-from reelstats.sources.text import read_lines
+from reelstats.sources.text import read_lines, read_lines_with_sample
 
 FINISHED = "_FINISHED-"
+# The reports that need just these fields of the movies share one join with them.
+_TITLE_FIELDS = ["movie_id", "title"]
 
 log = logging.getLogger(__name__)
 
@@ -55,17 +57,22 @@ def run_reports(
     log.info("%d of %d reports to write", len(pending), len(reports))
     if not pending:
         return pending
-    parsed = _parse_inputs(spark, input_dir, [reports[name] for name in pending])
+    parsed, census = _parse_inputs(spark, input_dir, [reports[name] for name in pending])
     keys = {reports[name].key for name in pending}
     passes = [
-        lambda: ReportTotals(parsed[RATINGS], parsed.get(USERS), keys),
+        lambda: ReportTotals(parsed[RATINGS], parsed.get(USERS), keys, census),
         lambda: _faulty_lines(parsed),
     ]
     totals, faulty = run_concurrently(spark, lambda run: run(), passes)
+    totals_of = dict.fromkeys(pending, totals)
+    listings = [name for name in pending if reports[name].needs.get(MOVIES) == _TITLE_FIELDS]
+    if len(listings) > 1:
+        movies = parsed[MOVIES].where(reports[listings[0]].can_use(MOVIES))
+        totals_of |= dict.fromkeys(listings, totals.with_titles(movies))
 
     def produce(name: str) -> None:
         write_quarantine(_unusable_lines(reports[name], faulty), output_dir, name)
-        write_text(_report_lines(reports[name], totals, parsed), output_dir, name)
+        write_text(_report_lines(reports[name], totals_of[name], parsed), output_dir, name)
         files.touch(spark, marker(name))
         log.info("finished %s", name)
 
@@ -95,10 +102,14 @@ def _formats_for(reports: Iterable[Report]) -> list[LineFormat]:
 
 def _parse_inputs(
     spark: SparkSession, input_dir: str, reports: Sequence[Report]
-) -> dict[LineFormat, DataFrame]:
-    """The needed fields of each input. Only lines bound for a quarantine keep their text."""
+) -> tuple[dict[LineFormat, DataFrame], DataFrame | None]:
+    """The needed fields of each input, and a sample of the ratings' user ids if users are needed.
 
-    def parse(line_format: LineFormat) -> DataFrame:
+    Only lines bound for a quarantine keep their text.
+    """
+    formats = _formats_for(reports)
+
+    def parse(line_format: LineFormat) -> tuple[DataFrame, DataFrame | None]:
         readers = [report for report in reports if line_format in report.needs]
         unused = set(line_format.fields).difference(*(each.needs[line_format] for each in readers))
         kept_text = F.when(~all_of(each.can_use(line_format) for each in readers), F.col("line"))
@@ -107,10 +118,13 @@ def _parse_inputs(
             parsed = line_format.parse(lines).withColumn("line", kept_text)
             return parsed.drop("field_count", *unused)
 
-        return read_lines(spark, line_format.paths(input_dir), prepare)
+        paths = line_format.paths(input_dir)
+        if line_format is RATINGS and USERS in formats:
+            return read_lines_with_sample(spark, paths, prepare, "user_id")
+        return read_lines(spark, paths, prepare), None
 
-    formats = _formats_for(reports)
-    return dict(zip(formats, run_concurrently(spark, parse, formats), strict=True))
+    tables, samples = zip(*run_concurrently(spark, parse, formats), strict=True)
+    return dict(zip(formats, tables, strict=True)), samples[formats.index(RATINGS)]
 
 
 def _report_lines(

@@ -33,7 +33,7 @@ def movie_report(
     totals: DataFrame, movies: DataFrame, min_count: int = MIN_RATINGS, header: str = MOVIE_HEADER
 ) -> DataFrame:
     """From totals per movie: every rated movie by id, then the best one with enough ratings."""
-    stats = per_catalogue_line(with_mean(totals), movies)
+    stats = _titled(with_mean(totals), movies)
     line = stats_line(MovieID="movie_id", Title="title")
     closing = best_movie_lines(stats, min_count)
     return _in_order(header, stats, line, ["movie_id", "line_no"], closing)
@@ -64,13 +64,13 @@ def movie_gender_report(
     cells: DataFrame, movies: DataFrame, header: str = GENDER_HEADER
 ) -> DataFrame:
     """From `core.movie_cells`: every rated movie by id, with a cell each for F and M."""
-    stats = per_catalogue_line(cells, movies)
+    stats = _titled(cells, movies)
     return _in_order(header, stats, cells_line(GENDERS), ["movie_id", "line_no"])
 
 
 def movie_age_report(cells: DataFrame, movies: DataFrame, header: str = AGE_HEADER) -> DataFrame:
     """From `core.movie_cells`: every rated movie by id, with a cell for each age band."""
-    stats = per_catalogue_line(cells, movies)
+    stats = _titled(cells, movies)
     return _in_order(header, stats, cells_line(AGE_BANDS), ["movie_id", "line_no"])
 
 
@@ -98,6 +98,11 @@ def cells_line(cells: Mapping[str, str]) -> Column:
     return labelled_line({"MovieID": "movie_id", "Title": "title", **filled})
 
 
+def _titled(figures: DataFrame, movies: DataFrame) -> DataFrame:
+    """The figures per catalogue line, unless `ReportTotals.with_titles` has seen to that."""
+    return figures if "title" in figures.columns else per_catalogue_line(figures, movies)
+
+
 def _in_order(
     header: str, body: DataFrame, line: Column, order: Order, closing: DataFrame | None = None
 ) -> DataFrame:

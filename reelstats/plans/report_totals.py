@@ -5,12 +5,14 @@ user id still counts for its movie and year, and a user line with a faulty age s
 """
 
 from collections.abc import Collection, Mapping
+from copy import copy
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions.attributes import AGE_BANDS, GENDERS, age_band
 from reelstats.functions.dates import utc_year
+from reelstats.operators.dimensions import per_catalogue_line
 from reelstats.operators.lookups import salted_lookup
 from reelstats.operators.totals import aggregate, counted, totals_by
 from reelstats.runtime.scratch import materialize
@@ -19,15 +21,24 @@ _CELLS = {"gender": GENDERS, "age_band": AGE_BANDS}
 
 
 class ReportTotals:
-    """A written table of sums and counts by each of ``movie_id, occupation_id, rating_year``."""
+    """A written table of sums and counts by each of ``movie_id, occupation_id, rating_year``.
 
-    def __init__(self, ratings: DataFrame, users: DataFrame | None, keys: Collection[str]):
+    ``census`` is a sample of the ratings in which to look for hot users, to save a scan of all.
+    """
+
+    def __init__(
+        self,
+        ratings: DataFrame,
+        users: DataFrame | None,
+        keys: Collection[str],
+        census: DataFrame | None = None,
+    ):
         rated, cells = counted(ratings), {}
         if "rating_year" in keys:
             rated = rated.withColumn("rating_year", utc_year("ts").cast("bigint")).drop("ts")
         if users is not None:
             raters = _raters(users)
-            rated = salted_lookup(rated, raters, "user_id", "left")
+            rated = salted_lookup(rated, raters, "user_id", "left", census)
             cells["with_user"] = "user_id IS NOT NULL"
             for attribute in _CELLS.keys() & raters.columns:
                 prefixes = enumerate(_CELLS[attribute].values(), start=1)
@@ -40,10 +51,19 @@ class ReportTotals:
         self._keys = sorted(keys)
         by_key = rated.select("*", F.posexplode(F.array(self._keys)).alias("grain", "id"))
         self._table = materialize(totals_by(by_key, "grain", "id", **figures), "report-totals")
+        self._labels = ()
+
+    def with_titles(self, movies: DataFrame) -> "ReportTotals":
+        """Only the movies' totals, written once per catalogue line with ``line_no, title``."""
+        titled = copy(self)
+        titled._table = materialize(per_catalogue_line(self._rows("movie_id"), movies), "titled")
+        titled._labels = ("line_no", "title")
+        return titled
 
     def by(self, key: str) -> DataFrame:
         """``rating_sum`` and ``rating_count`` of all ratings per movie id or year."""
-        return self._rows(key).where(F.isnotnull(key)).select(key, "rating_sum", "rating_count")
+        rows = self._rows(key).where(F.isnotnull(key))
+        return rows.select(key, *self._labels, "rating_sum", "rating_count")
 
     def by_occupation(self) -> DataFrame:
         """The same for ratings with a user id; ``occupation_id`` is null for unmatched users."""
@@ -56,7 +76,7 @@ class ReportTotals:
         means = (f"{prefix}_sum / {prefix}_count AS {prefix}_avg" for prefix in cells.values())
         counts = (f"{prefix}_count" for prefix in cells.values())
         movies = self._rows("movie_id").where("movie_id IS NOT NULL AND with_user_count > 0")
-        return movies.selectExpr("movie_id", *means, *counts)
+        return movies.selectExpr("movie_id", *self._labels, *means, *counts)
 
     def _rows(self, key: str) -> DataFrame:
         rows = self._table.where(F.col("grain") == self._keys.index(key))

@@ -18,6 +18,7 @@ _MAX_LITERAL_SPLITS = 64
 # Up to this many, 32 MB of shifts for 256 TB of text, they are broadcast.
 _MAX_BROADCAST_SPLITS = 2_000_000
 _NUMBER_WIDTH = 20
+_SAMPLE_ONE_IN = 100
 
 
 def read_lines(
@@ -35,10 +36,39 @@ def read_lines(
     when the cluster has changed size. ``prepare`` can add or change columns on the way there, so
     that parsing is also paid once; it must keep every row. ``options`` go to that table's writer.
     """
-    scans = (_scan(spark, path, shard) for shard, path in enumerate(paths, start=1))
-    lines = reduce(DataFrame.unionByName, scans)
+    lines = _scan_shards(spark, paths)
     lines = materialize(prepare(lines) if prepare else lines, "lines", options=options)
-    shifted = _with_shift(lines, _shifts(lines))
+    return _numbered(lines, _sizes(lines, "_split", "shard", "_file", "_start"))
+
+
+def read_lines_with_sample(
+    spark: SparkSession,
+    paths: Sequence[str],
+    prepare: Callable[[DataFrame], DataFrame],
+    column: str,
+) -> tuple[DataFrame, DataFrame]:
+    """`read_lines`, and a written table with the prepared ``column`` of 1% of the lines.
+
+    The pass that measures the splits draws the sample, so it costs no scan of its own.
+    """
+    lines = materialize(prepare(_scan_shards(spark, paths)), "lines")
+    # Every line counts towards its split. A sampled one also has a copy in a group of its own.
+    copies = F.when(F.xxhash64("_row") % _SAMPLE_ONE_IN == 0, F.lit([False, True]))
+    copied = lines.withColumn("_is_copy", F.explode(copies.otherwise(F.lit([False]))))
+    is_copy = F.col("_is_copy")
+    keys = [F.when(~is_copy, F.col("_file")).alias("_file")]
+    keys += [F.when(is_copy, F.col(name)).alias(name) for name in ("_row", column)]
+    groups = materialize(_sizes(copied, is_copy, "_split", "shard", "_start", *keys), "sample")
+    return _numbered(lines, groups.where(~is_copy)), groups.where(is_copy).select(column)
+
+
+def _scan_shards(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    scans = (_scan(spark, path, shard) for shard, path in enumerate(paths, start=1))
+    return reduce(DataFrame.unionByName, scans)
+
+
+def _numbered(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    shifted = _with_shift(lines, _shifts(splits))
     numbered = shifted.withColumn("line_no", F.col("_row") + F.col("_shift"))
     return numbered.drop("_file", "_start", "_split", "_row", "_shift")
 
@@ -54,11 +84,12 @@ def _scan(spark: SparkSession, path: str, shard: int) -> DataFrame:
     )
 
 
-def _shifts(lines: DataFrame) -> DataFrame:
+def _sizes(lines: DataFrame, *keys: Column | str) -> DataFrame:
+    return lines.groupBy(*keys).agg(F.min("_row").alias("first"), F.count("*").alias("size"))
+
+
+def _shifts(splits: DataFrame) -> DataFrame:
     """Per ``_split``, the ``_shift`` that turns its consecutive row ids into line numbers."""
-    splits = lines.groupBy("_split", "shard", "_file", "_start").agg(
-        F.min("_row").alias("first"), F.count("*").alias("size")
-    )
     reading_order = Window.partitionBy("shard").orderBy(_numbers_padded("_file"), "_file", "_start")
     lines_before = F.sum("size").over(reading_order) - F.col("size")
     return splits.select("_split", (lines_before + 1 - F.col("first")).alias("_shift"))

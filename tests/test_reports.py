@@ -12,6 +12,7 @@ from reelstats.plans.report_layouts import REPORTS
 from tests.datasets import SMALL_DELIVERY, write_delivery
 from tests.support import NO_BROADCASTS, assert_same_rows, records_moved, settings, sql_rows
 
+LISTINGS = ["movie_report", "movie_gender_report", "movie_age_report"]
 EXPECTED = {
     "movie_report": [
         "--- DANH SÁCH PHIM - ĐIỂM TRUNG BÌNH - SỐ LƯỢT ĐÁNH GIÁ ---",
@@ -116,6 +117,39 @@ def test_the_six_reports_share_their_passes_over_the_ratings(spark, tmp_path):
     assert moved["shuffled"] < 1.3 * len(lines)
 
 
+def test_the_search_for_hot_users_takes_no_pass_of_its_own(spark, tmp_path):
+    lines = [f"{n % 500},{n % 7},4.0,{n}" for n in range(20_000)] + ["made up to be faulty"]
+    delivery = write_delivery(tmp_path / "in", SMALL_DELIVERY | {"ratings_1.txt": lines})
+    with settings(spark, NO_BROADCASTS), records_moved(spark) as shuffled_join:
+        run_reports(spark, delivery, str(tmp_path / "out"), ["occupation_report"])
+    with records_moved(spark) as broadcast_join:
+        run_reports(spark, delivery, str(tmp_path / "other"), ["occupation_report"])
+    assert shuffled_join["read"] - broadcast_join["read"] < 0.02 * len(lines)
+
+
+def test_the_listings_share_one_join_with_the_catalogue(spark, tmp_path):
+    movies = [f"{n},Title {n},Farce" for n in range(5000)]
+    delivery = write_delivery(tmp_path / "in", SMALL_DELIVERY | {"movies.txt": movies})
+    with settings(spark, NO_BROADCASTS), records_moved(spark) as moved:
+        run_reports(spark, delivery, str(tmp_path / "out"), LISTINGS)
+    assert moved["shuffled"] < 1.1 * len(movies)
+
+
+def test_listings_written_together_treat_odd_lines_as_each_does_alone(spark, tmp_path):
+    # Lines corrupted on purpose for this test. Movie 2 has no rating with a user id.
+    odd = {
+        "movies.txt": ["1,First,Farce", "1,First,Farce", "1", "x,No id,", "2,,", "", "3,No genres"],
+        "ratings_1.txt": ["1,1,4.0,0", "1,1,4.0,0", "x,2,3.0,0", "1,x,2.0,0", "", "404,3,1,x"],
+        "ratings_2.txt": [],
+    }
+    delivery = write_delivery(tmp_path / "in", SMALL_DELIVERY | odd)
+    run_reports(spark, delivery, str(tmp_path / "together"), LISTINGS)
+    for name, size in zip(LISTINGS, (6, 4, 4), strict=True):
+        run_reports(spark, delivery, str(tmp_path / "alone"), [name])
+        assert written(tmp_path / "together", name) == written(tmp_path / "alone", name)
+        assert len(written(tmp_path / "together", name)) == size
+
+
 def test_reports_without_ratings_keep_their_headers(spark, tmp_path):
     delivery = write_delivery(tmp_path / "in", dict.fromkeys(SMALL_DELIVERY, ()))
     run_reports(spark, delivery, str(tmp_path / "out"))

@@ -8,10 +8,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from reelstats.operators.lookups import is_frequent
 from reelstats.runtime.scratch import LoopState, frees_scratch, materialize, shared_folder
 from reelstats.sources.commits import CommitTable
 from reelstats.sources.outputs import write_table
-from reelstats.sources.text import read_lines
+from reelstats.sources.text import read_lines, read_lines_with_sample
 from tests.support import (
     NO_BROADCASTS,
     assert_same_rows,
@@ -57,6 +58,16 @@ def test_a_folder_reads_as_its_files_in_order_and_each_path_is_a_shard(spark, tm
     assert_same_rows(numbered, expected)
 
 
+def test_a_sample_shows_a_late_flood_and_leaves_the_numbers_right(spark, tmp_path):
+    texts = [*map(str, range(1, 400_001)), *["0"] * 100_000]
+    (path := tmp_path / "lines.txt").write_text("\n".join(texts))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300k"}):
+        lines, sample = read_lines_with_sample(spark, [str(path)], lambda rows: rows, "line")
+    assert lines.where("line = if(line_no <= 400000, line_no, 0)").count() == len(texts)
+    assert sample.count() < 0.02 * len(texts)
+    assert lines.where(is_frequent(F.col("line"), sample)).count() >= 100_000
+
+
 def test_an_output_never_replaces_foreign_files(spark, tmp_path):
     (tmp_path / "result").mkdir()
     (tmp_path / "result" / "notes.txt").write_text("keep me")
